@@ -1,0 +1,33 @@
+"""How far a stream has got in event time, carried from one micro-batch to the next."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopsignal.operators.lateness import with_watermark
+from shopsignal.streaming.job import Job
+
+
+class EventClock:
+    """The newest ``ts`` that a job has seen. It must be advanced by every batch."""
+
+    def __init__(self, job: Job):
+        self._readings = job.log_table("history/clock", "ts timestamp")
+
+    def after(self, batch_id: int) -> Column:
+        """The time at the end of a batch, null if there has been no event."""
+        reading = self._readings.written_by(batch_id).select(F.unix_micros("ts")).first()
+        return F.timestamp_micros(F.lit(reading[0] if reading else None).cast("bigint"))
+
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        self._readings.append(batch.agg(F.greatest(F.max("ts"), self.after(batch_id - 1)).alias("ts")), batch_id)
+
+    def stamp(self, batch: DataFrame, batch_id: int, delay: timedelta) -> DataFrame:
+        """Advance, and give each record the ``watermark_ts`` that held when it arrived.
+
+        The batch is read several times, so it should be cached. The stamps do not depend on batch boundaries
+        as long as batches are cut along ``seq``.
+        """
+        self.advance(batch, batch_id)
+        return with_watermark(batch, delay, self.after(batch_id - 1))
