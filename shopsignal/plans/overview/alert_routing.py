@@ -1,9 +1,16 @@
-"""Login, click-fraud and order alerts as one labelled stream."""
+"""Login, click-fraud and order alerts as one labelled stream.
+
+Every event and alert names the account or order that it is about as its ``subject_id``.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, shifted
+from shopsignal.functions.time import DAY, ZERO, shifted
 from shopsignal.operators.filters import known
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import first_rows
@@ -11,20 +18,27 @@ from shopsignal.plans.accounts.rules import FAILURE_SPAN, consecutive_failures,
 from shopsignal.plans.marketing.click_cap import DAILY_CAP
 from shopsignal.plans.payments.orders import PAY_WITHIN, created, creates_and_pays, paid, paid_in_time
 from shopsignal.sources.tables import stream_table
-from shopsignal.storage import cached
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
+from shopsignal.storage import cached
 
 ALERT_SCHEMA = "label string, seq bigint, subject_id bigint, alert_ts timestamp"
 
 
-def _login_alerts(logins: DataFrame) -> DataFrame:
-    return consecutive_failures(logins).select("seq", "user_id", "last_fail_ts")
+@dataclass(frozen=True)
+class Rule:
+    """How one label's events become its alerts.
 
+    Attributes:
+        alerts: turns events into the ``seq``, subject and time of each alert.
+        decisive: reduces a batch to the events that can ever matter, which are all that is kept.
+    """
 
-def _click_warnings(clicks: DataFrame) -> DataFrame:
-    return DAILY_CAP.warnings(clicks).select("seq", "user_id", "ts")
+    alerts: Callable[[DataFrame], DataFrame]
+    reach: Reach
+    decisive: Callable[[DataFrame], DataFrame] = lambda events: events
+    wait: timedelta = ZERO
 
 
 def _order_timeouts(events: DataFrame) -> DataFrame:
@@ -34,11 +48,27 @@ def _order_timeouts(events: DataFrame) -> DataFrame:
         first_create["ts"].alias("create_ts"),
         F.min(F.when(paid(), F.col("ts"))).alias("pay_ts"),
     )
-    return known(orders, "create_ts").where(~paid_in_time()).select("seq", "order_id", shifted("create_ts", PAY_WITHIN))
-
-
-def _first_of_each_kind(order_events: DataFrame) -> DataFrame:
-    return first_rows(order_events, ["order_id", "event_type"], ["ts", "seq"], 1)
+    timed_out = known(orders, "create_ts").where(~paid_in_time())
+    return timed_out.select("seq", "order_id", shifted("create_ts", PAY_WITHIN))
+
+
+RULES = {
+    "login": Rule(
+        alerts=lambda logins: consecutive_failures(logins).select("seq", "user_id", "last_fail_ts"),
+        reach=Reach(["subject_id"], back=FAILURE_SPAN),
+    ),
+    "warning": Rule(
+        alerts=lambda clicks: DAILY_CAP.warnings(clicks).select("seq", "user_id", "ts"),
+        reach=Reach(["subject_id"], back=DAY, ahead=DAY),
+        decisive=DAILY_CAP.decisive,
+    ),
+    "timeout": Rule(
+        alerts=_order_timeouts,
+        reach=Reach(["subject_id"], back=None),
+        decisive=lambda events: first_rows(events, ["order_id", "event_type"], ["ts", "seq"], 1),
+        wait=PAY_WITHIN,
+    ),
+}
 
 
 def run_alert_routing(job: Job, logins: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -46,27 +76,22 @@ def run_alert_routing(job: Job, logins: DataFrame, clicks: DataFrame, orders: Da
 
     If the job stops between two outputs, the batch is replayed and completes only the missing ones.
     """
+    account, order = F.col("user_id").alias("subject_id"), F.col("order_id").alias("subject_id")
     inputs = {
-        "login": usable_logins(logins).select("seq", "user_id", "event_type", "ts"),
-        "warning": known(clicks, "user_id", "ad_id", "ts").select("seq", "user_id", "ad_id", "ts"),
-        "timeout": creates_and_pays(orders).select("seq", "order_id", "event_type", "ts"),
-    }
-    # Per label: the history, which of a batch's events are worth keeping in it, and the rule.
-    rules = {
-        "login": (History(job, "logins", Reach(["user_id"], FAILURE_SPAN)), lambda events: events, _login_alerts),
-        "warning": (History(job, "clicks", Reach(["user_id", "ad_id"], DAY, DAY)), DAILY_CAP.decisive, _click_warnings),
-        "timeout": (History(job, "orders", Reach(["order_id"], None), wait=PAY_WITHIN), _first_of_each_kind, _order_timeouts),
+        "login": usable_logins(logins).select(account, "seq", "user_id", "event_type", "ts"),
+        "warning": known(clicks, "user_id", "ad_id", "ts").select(account, "seq", "user_id", "ad_id", "ts"),
+        "timeout": creates_and_pays(orders).select(order, "seq", "order_id", "event_type", "ts"),
     }
-    outputs = RoutedOutputs(job, "label", inputs, ALERT_SCHEMA, ["seq"], dated_by="alert_ts")
+    outputs = RoutedOutputs(job, "label", RULES, ALERT_SCHEMA, ["seq"], dated_by="alert_ts")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            for label, (history, worth_keeping, rule) in rules.items():
-                columns = inputs[label].columns
-                events = batch.where(F.col("label") == label).select(columns)
-                refresh = history.add(worth_keeping(events).select(columns), batch_id)
-                alerts = rule(refresh.events).toDF("seq", "subject_id", "alert_ts").withColumn("label", F.lit(label))
-                refresh.publish(outputs.tables[label], alerts.where(refresh.has_passed(F.col("alert_ts"))))
+            for label, rule in RULES.items():
+                events = rule.decisive(batch.where(F.col("label") == label)).select(inputs[label].columns)
+                refresh = History(job, label, rule.reach, wait=rule.wait).add(events, batch_id)
+                alerts = rule.alerts(refresh.events).toDF("seq", "subject_id", "alert_ts")
+                due = alerts.where(refresh.has_passed(F.col("alert_ts")))
+                refresh.publish(outputs.tables[label], due.withColumn("label", F.lit(label)))
 
     job.process(stack(*(events.withColumn("label", F.lit(label)) for label, events in inputs.items())), route)
     return outputs.read()
