@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shopsignal.operators.joins import lookup, stack
 from shopsignal.storage import materialize
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
+_EXTRAPOLATED_PASS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,6 +68,10 @@ def _flow(links: DataFrame, values: DataFrame) -> DataFrame:
     return sent.select(F.col("target").alias("node"), (F.col("value") * F.col("weight")).alias("value"))
 
 
+def _gather(own: DataFrame, received: DataFrame) -> DataFrame:
+    return own.union(received).groupBy("node").agg(F.sum("value").alias("value"))
+
+
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node`` and ``score`` for a walk along ``source``, ``target`` and ``weight``, the link's probability.
 
@@ -79,21 +84,30 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     links = materialize(links.withColumn("weight", F.col("weight") * damping))
     has_links = links.select(F.col("source").alias("node"), F.lit(True).alias("has_links"))
     nodes = materialize(stack(nodes, has_links).groupBy("node").agg(F.max("has_links").alias("has_links")))
-    values = nodes.withColumns({"value": F.lit(1.0), "before": F.lit(0.0)})
-    while True:
-        leaving = F.col("value") * F.when(F.col("has_links"), 1 - damping).otherwise(1.0)
-        jump = values.agg(F.coalesce(F.avg(leaving), F.lit(1.0))).first()[0]
-        jumps = nodes.withColumn("value", F.lit(jump))
+    leaving_share = F.when(F.col("has_links"), 1 - damping).otherwise(1.0)
+    start = nodes.withColumn("value", F.lit(1.0))
+    for passes in count(1):
+        jump = start.agg(F.coalesce(F.avg(F.col("value") * leaving_share), F.lit(1.0))).first()[0]
+        jumps = nodes.select("node", F.lit(jump).alias("value"))
+        values = start
         for _ in range(_STEPS_PER_PASS - 1):
-            values = stack(jumps, _flow(links, values)).groupBy("node").agg(F.sum("value").alias("value"))
-        values = materialize(
-            stack(jumps, _flow(links, values), values.withColumnRenamed("value", "before"))
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.max("before").alias("before"), F.max("has_links").alias("has_links"))
+            values = _gather(jumps, _flow(links, values))
+        last_step = stack(
+            jumps,
+            _flow(links, values),
+            values.withColumnRenamed("value", "before"),
+            start.select("node", "has_links", F.col("value").alias("start")),
         )
+        carried = (F.max(name).alias(name) for name in ("before", "start", "has_links"))
+        start = materialize(last_step.groupBy("node").agg(F.sum("value").alias("value"), *carried))
+        total, change = start.agg(F.sum("value"), F.max(F.abs(F.col("value") - F.col("before")))).first()
         # Normalizing can double the error, and a margin covers the terms of higher order.
-        if values.where(F.abs(F.col("value") - F.col("before")) > 0.45 * tolerance * jump).isEmpty():
-            return values.select("node", (F.col("value") / values.agg(F.sum("value")).scalar()).alias("score"))
+        if total is None or change <= 0.45 * tolerance * jump:
+            return start.select("node", (F.col("value") / total).alias("score"))
+        if passes == _EXTRAPOLATED_PASS:
+            # What error is left by now sits in loops without exit, and shrinks by exactly `damping` per step.
+            shrunk = damping**_STEPS_PER_PASS
+            start = start.withColumn("value", F.greatest((F.col("value") - shrunk * F.col("start")) / (1 - shrunk), F.lit(jump)))
 
 
 def reach_probability(links: DataFrame, goals: DataFrame, steps: int) -> DataFrame:
@@ -106,7 +120,7 @@ def reach_probability(links: DataFrame, goals: DataFrame, steps: int) -> DataFra
     backwards = materialize(backwards.join(goals.select(F.col("node").alias("target")), "target", "left_anti"))
     values = goals
     for step in range(1, steps + 1):
-        values = stack(goals, _flow(backwards, values)).groupBy("node").agg(F.sum("value").alias("value"))
+        values = _gather(goals, _flow(backwards, values))
         if step % _STEPS_PER_PASS == 0:
             values = materialize(values)
     return values.select("node", F.least("value", F.lit(1.0)).alias("reach"))

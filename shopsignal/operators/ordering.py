@@ -10,8 +10,9 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shopsignal.session import shuffle_partitions
 
@@ -66,7 +67,8 @@ class Timeline:
         self._ordinals = [
             F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order
         ]
-        self._position = F.array(self._key_hash, *self._ordinals)
+        parts = [self._key_hash, *self._ordinals]
+        self._position = F.struct(*(part.alias(f"p{index}") for index, part in enumerate(parts)))
         self._cuts = self._place_cuts(rows)
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
@@ -77,24 +79,25 @@ class Timeline:
         """Add each aggregate, taken over the later rows of the same key, under its name."""
         return self._scan(rows, aggregates, reverse=True)
 
-    def slice_number(self) -> Column:
-        """0 for a key that stays whole, else a number that rises along the key's rows."""
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: 0 for a key that stays whole, else a number that rises along the key's rows.
+
+        It is a binary search through the cuts with one projection per level, which Spark compiles.
+        """
         if not self._cuts:
-            return F.lit(0)
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
-        strides = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-        cuts_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: passed
-            + F.when(F.get(cuts, passed + stride - 1) <= self._position, stride).otherwise(0),
-        )
-        return F.when(self._is_hot(), cuts_passed + 1).otherwise(0)
+            return rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
+        level_type = ArrayType(rows.schema["_position"].dataType)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = [cut.asDict() for cut in self._cuts[2**level - 1 :: 2 ** (level + 1)]]
+            pivot = F.get(F.from_json(F.lit(json.dumps(pivots)), level_type), "_slice")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(pivot <= F.col("_position"), 1).otherwise(0))
+        return rows.withColumn("_slice", F.when(self._is_hot(), F.col("_slice") + 1).otherwise(0)).drop("_position")
 
     def _is_hot(self) -> Column:
         return self._key_hash.isin(sorted({cut[0] for cut in self._cuts}))
 
-    def _place_cuts(self, rows: DataFrame) -> list[list[int]]:
+    def _place_cuts(self, rows: DataFrame) -> list[Row]:
         """Fewer than ``MAX_SLICES`` positions within hot keys, from a probe of fixed expected size."""
         row_count = rows.count()
         slices = min(
@@ -117,7 +120,7 @@ class Timeline:
         if not self._cuts:
             return within(rows, self._keys)
 
-        sliced = rows.withColumn("_slice", self.slice_number())
+        sliced = self.sliced(rows)
         groups = [*self._keys, "_slice"]
         # One row per slice of a hot key, so at most twice MAX_SLICES rows are broadcast.
         carried = F.broadcast(self._carried(sliced.where(self._is_hot()), aggregates, reverse))

@@ -23,7 +23,7 @@ from shopsignal.sources.feeds import LOGIN
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import stream_table
 from shopsignal.storage import cached
-from shopsignal.streaming.arrival import EventClock
+from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 

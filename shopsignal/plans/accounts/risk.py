@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.time import calendar_day
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.graph import connected_components, shortest_paths
 from shopsignal.operators.joins import lookup, stack
-from shopsignal.plans.accounts.rules import consecutive_failures, failed, usable_logins
+from shopsignal.operators.sequences import ARRIVAL_ORDER
+from shopsignal.plans.accounts.rules import burst_alerts, consecutive_failures, failed, usable_logins
 from shopsignal.plans.behavior import BUY
 from shopsignal.plans.marketing.click_cap import DAILY_CAP, read_clicks
 from shopsignal.sources.tables import read_table
@@ -28,6 +30,20 @@ def account_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.groupBy("user_id").agg(*totals).where(F.col("login_alerts") + F.col("click_warnings") > 0)
 
 
+def login_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the three failed-login rules over the log: how many alerts and accounts each raises per day."""
+    logins = usable_logins(read_table(spark, data_dir, "login_log"))
+    rules = {
+        "burst": burst_alerts(logins),
+        "pair_by_arrival": consecutive_failures(logins, ARRIVAL_ORDER),
+        "pair_by_event_time": consecutive_failures(logins),
+    }
+    alerts = stack(*(raised.withColumn("rule", F.lit(rule)) for rule, raised in rules.items()))
+    return alerts.groupBy(calendar_day("last_fail_ts").alias("event_day"), "rule").agg(
+        F.count("*").alias("alerts"), F.count_distinct("user_id").alias("accounts")
+    )
+
+
 def _address_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``user_id`` and ``ip`` of a successful login, with the address's ``first_user`` and ``users``."""
     logins = known(read_table(spark, data_dir, "login_log"), "user_id", "ip").where(~failed())

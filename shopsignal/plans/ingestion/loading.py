@@ -10,8 +10,6 @@ from shopsignal.sources.topics import BEHAVIOR_TOPIC, read_messages, write_topic
 from shopsignal.storage import cached
 from shopsignal.streaming.job import Job
 
-LANDED_SCHEMA = "partition int, offset bigint, line string, topic string"
-
 
 class MalformedLineError(ValueError):
     """A strict load met a line that is not in its feed's format."""
@@ -59,9 +57,7 @@ def run_land_messages(job: Job, messages: DataFrame) -> DataFrame:
     Returns a line per topic that sums up all that has landed.
     """
     decoded = messages.select("topic", "partition", "offset", F.col("value").cast("string").alias("line"))
-    job.add_file_sink("messages", decoded, partition_by=["topic"])
-    job.run()
-    landed = job.spark.read.schema(LANDED_SCHEMA).parquet(job.folder("messages").path)
+    landed = job.append_to("messages", decoded, partition_by=["topic"])
     return landed.groupBy("topic").agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("line").isNull()).alias("null_values"),

@@ -16,7 +16,7 @@ from shopsignal.sources.feeds import ACCESS
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
 from shopsignal.storage import cached, new_folder, write_table
-from shopsignal.streaming.arrival import EventClock
+from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RankingReports, changed_rankings

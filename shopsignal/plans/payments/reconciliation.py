@@ -16,21 +16,13 @@ from shopsignal.operators.filters import known
 from shopsignal.operators.joins import asof_join, interval_join, lookup, nearest_join, stack
 from shopsignal.operators.sequences import pair_neighbours
 from shopsignal.plans.payments.orders import paid, paid_in_time, read_milestones
-from shopsignal.sources.feeds import ORDER, RECEIPT
-from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
-from shopsignal.streaming.history import History, Reach
-from shopsignal.streaming.job import Job
-from shopsignal.streaming.outputs import RoutedOutputs
+from shopsignal.streaming.watermarks import closed_interval_join
 
 RECEIPT_BEFORE = 3 * SECOND
 RECEIPT_AFTER = 5 * SECOND
 
 MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = STATUSES = ("matched", "unmatched_payment", "unmatched_receipt")
-RECONCILED_SCHEMA = (
-    "status string, tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
-    "receipt_seq bigint, pay_channel string, receipt_ts timestamp, ts timestamp"
-)
 
 
 def valid_payments(order_events: DataFrame) -> DataFrame:
@@ -45,8 +37,12 @@ def _status(pay_seq: Column, receipt_seq: Column) -> Column:
 def reconcile(
     payments: DataFrame, receipts: DataFrame, before: timedelta = RECEIPT_BEFORE, after: timedelta = RECEIPT_AFTER
 ) -> DataFrame:
-    """Every matching pair, and every payment and receipt without a match, told apart by ``status``."""
-    return interval_join(payments, receipts, "tx_id", before, after).select(
+    """Every matching pair, and every payment and receipt without a match, told apart by ``status``.
+
+    Streams must have watermarks.
+    """
+    join = closed_interval_join if payments.isStreaming else interval_join
+    return join(payments, receipts, "tx_id", before, after).select(
         _status(F.col("left.seq"), F.col("right.seq")).alias("status"),
         F.coalesce("left.tx_id", "right.tx_id").alias("tx_id"),
         F.col("left.seq").alias("pay_seq"),
@@ -58,36 +54,6 @@ def reconcile(
     )
 
 
-def run_reconcile_payments(job: Job, order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Match a stream of order lines with a stream of receipt lines, however far either lags behind.
-
-    Writes ``matched``, ``unmatched_payment`` and ``unmatched_receipt``. A row is reported as unmatched once
-    its wait is over, and is withdrawn if its partner arrives after all.
-    """
-    outputs = RoutedOutputs(job, "status", STATUSES, RECONCILED_SCHEMA, ["pay_seq", "receipt_seq"], dated_by="ts")
-    longest_wait = max(RECEIPT_BEFORE, RECEIPT_AFTER)
-    history = History(job, "transactions", Reach(["tx_id"], longest_wait, longest_wait), wait=longest_wait)
-    payments, receipts = valid_payments(job.parse(ORDER, order_lines)), job.parse(RECEIPT, receipt_lines)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
-        reconciled = reconcile(
-            known(refresh.events, "order_id").select(payments.columns),
-            known(refresh.events, "pay_channel").select(receipts.columns),
-        ).withColumn("ts", F.coalesce("pay_ts", "receipt_ts"))
-        deadline = F.coalesce(shifted("pay_ts", RECEIPT_AFTER), shifted("receipt_ts", RECEIPT_BEFORE))
-        outputs.route(reconciled.where((F.col("status") == MATCHED) | refresh.has_passed(deadline)), refresh.publish)
-
-    job.process(stack(payments, receipts), match)
-    return outputs.read().drop("ts")
-
-
-def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed payments and receipts, matched, with what is left on either side."""
-    job = Job.in_shared_folder(spark, "reconcile_payments")
-    return run_reconcile_payments(job, stream_feed(spark, data_dir, ORDER), stream_feed(spark, data_dir, RECEIPT))
-
-
 def _read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_payments(read_table(spark, data_dir, "order_log"))
 
@@ -102,6 +68,12 @@ def _with_first_match(rows: DataFrame, partners: DataFrame, before: timedelta, a
     return joined.withColumn("match", F.when(F.col("match.ts") <= shifted("ts", after), F.col("match")))
 
 
+def matched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged payment beside each receipt that confirms it."""
+    reconciled = reconcile(_read_payments(spark, data_dir), _read_receipts(spark, data_dir))
+    return known(reconciled, "pay_seq", "receipt_seq").drop("status")
+
+
 def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile so that a match uses up its payment and its receipt, and nothing is settled twice.
 

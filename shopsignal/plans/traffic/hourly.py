@@ -15,16 +15,11 @@ from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table, stream_table
 from shopsignal.storage import cached
-from shopsignal.streaming.aggregates import (
-    add_to_counts,
-    event_window,
-    first_sightings,
-    running_counts,
-    stored_windows,
-)
+from shopsignal.streaming.aggregates import add_to_counts, first_sightings, running_counts, stored_windows
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable
+from shopsignal.streaming.watermarks import event_window
 
 
 def _hourly_table(job: Job, name: str, measures: str) -> KeyedTable:

@@ -7,12 +7,14 @@ functions take a batch or a stream with the columns ``seq`` and ``line``.
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.parsing import parse_epoch_seconds, parse_integer, parse_log_date
+from shopsignal.functions.time import ZERO
 
 QUARANTINE_SCHEMA = "seq bigint, line string, error string"
 
@@ -32,7 +34,6 @@ def _id(name: str) -> Field:
 
 
 _EPOCH_SECONDS = Field("ts", "timestamp", parse_epoch_seconds, "bad_time")
-_LOG_DATE = Field("ts", "timestamp", parse_log_date, "bad_time")
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,16 @@ class Feed:
         return self.inspect(lines).where(F.col("error").isNotNull()).select("seq", "line", "error")
 
 
+def access_feed(utc_offset: timedelta = ZERO) -> Feed:
+    """The log of a web server whose clock runs at ``utc_offset``. The zone that a line states is ignored."""
+    time = Field("ts", "timestamp", lambda text: parse_log_date(text, utc_offset), "bad_time")
+    return Feed("access", " ", (Field("ip"), Field("user_id"), None, time, None, Field("http_method"), Field("url")))
+
+
 BEHAVIOR = Feed(
     "behavior", ",", (_id("user_id"), _id("item_id"), _id("category_id"), Field("behavior"), _EPOCH_SECONDS)
 )
-ACCESS = Feed(
-    "access", " ", (Field("ip"), Field("user_id"), None, _LOG_DATE, None, Field("http_method"), Field("url"))
-)
+ACCESS = access_feed()
 AD_CLICK = Feed("ad_click", ",", (_id("user_id"), _id("ad_id"), Field("province"), Field("city"), _EPOCH_SECONDS))
 LOGIN = Feed("login", ",", (_id("user_id"), Field("ip"), Field("event_type"), _EPOCH_SECONDS))
 ORDER = Feed("order", ",", (_id("order_id"), Field("event_type"), Field("tx_id"), _EPOCH_SECONDS))

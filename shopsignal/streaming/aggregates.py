@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from shopsignal.operators.ranking import top_n_per_window
 from shopsignal.operators.windows import Windows
 from shopsignal.storage import cached
-from shopsignal.streaming.job import interval
 from shopsignal.streaming.tables import KeyedTable
-
-
-def event_window(windows: Windows) -> Column:
-    """A grouping column ``window`` whose state a watermark can expire. It suits small overlaps only."""
-    return F.window("ts", interval(windows.size), interval(windows.slide))
+from shopsignal.streaming.watermarks import event_window
 
 
 def running_counts(events: DataFrame, keys: Sequence[str], windows: Windows, name: str) -> DataFrame:

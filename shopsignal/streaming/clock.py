@@ -9,6 +9,12 @@ from shopsignal.operators.lateness import with_watermark
 from shopsignal.streaming.job import Job
 
 
+def newest_time(rows: DataFrame, column: str) -> Column:
+    """The greatest time in ``column`` as a constant, null if there is none."""
+    newest = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+
 class EventClock:
     """The newest ``ts`` that a job has seen. It must be advanced by every batch."""
 
@@ -17,8 +23,7 @@ class EventClock:
 
     def after(self, batch_id: int) -> Column:
         """The time at the end of a batch, null if there has been no event."""
-        reading = self._readings.written_by(batch_id).select(F.unix_micros("ts")).first()
-        return F.timestamp_micros(F.lit(reading[0] if reading else None).cast("bigint"))
+        return newest_time(self._readings.written_by(batch_id), "ts")
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.append(batch.agg(F.greatest(F.max("ts"), self.after(batch_id - 1)).alias("ts")), batch_id)

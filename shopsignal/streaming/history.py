@@ -7,79 +7,117 @@ slot of time) that its events can affect, runs the batch operator on the events
 stores the difference from what was published before.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, period_number, shifted
+from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, period_boundary, period_number, shifted
 from shopsignal.operators.joins import lookup
+from shopsignal.streaming.clock import newest_time
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, LogTable
 
 _SLOT_LENGTHS = (MINUTE, 15 * MINUTE, HOUR, DAY)
+_MOST_PUSHED_RANGES = 32
+_EPOCH_DAY = date(1970, 1, 1)
 
 
-@dataclass(frozen=True)
-class Reach:
-    """What a result depends on: the events of its own key, from ``back`` before its time to ``ahead`` after.
+def covering_ranges(numbers: Sequence[int], limit: int) -> list[tuple[int, int]]:
+    """At most ``limit`` inclusive ranges that cover the sorted ``numbers`` and leave out their widest gaps."""
+    if not numbers:
+        return []
+    gaps = [(low, high) for low, high in pairwise(numbers) if high - low > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limit - 1])
+    return list(zip([numbers[0], *(high for _, high in widest)], [*(low for low, _ in widest), numbers[-1]]))
 
-    If ``back`` is None, any event of the key may matter.
-    """
-
-    keys: Sequence[str]
-    back: timedelta | None = ZERO
-    ahead: timedelta = ZERO
 
-    @property
-    def slot(self) -> timedelta:
-        return next((length for length in _SLOT_LENGTHS if length >= max(self.back, self.ahead)), DAY)
+@dataclass(frozen=True)
+class WholeKeys:
+    """A set of keys, each for all time."""
 
-    def results_affected_by(self, events: DataFrame, time: str, days: Sequence[date]) -> "Cells":
-        return self._cells(events, time, days, inputs=False)
+    members: DataFrame
 
-    def inputs_needed_for(self, events: DataFrame, time: str, days: Sequence[date]) -> "Cells":
-        return self._cells(events, time, days, inputs=True)
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        return lookup(rows, self.members, self.members.columns, "left_semi").select(rows.columns)
 
-    def _cells(self, events: DataFrame, time: str, days: Sequence[date], inputs: bool) -> "Cells":
-        if self.back is None:
-            return Cells(events.select(*self.keys).distinct(), None, None)
-        earlier, later = -(-self.ahead // self.slot), -(-self.back // self.slot)
-        if inputs:
-            earlier = later = earlier + later
-        own = period_number(time, self.slot)
-        slots = F.explode(F.sequence(own - earlier, own + later)).alias("_slot")
-        shifts = range(-earlier * self.slot // DAY, -(-later * self.slot // DAY) + 1)
-        nearby_days = sorted({day + shift * DAY for day in days for shift in shifts})
-        return Cells(events.select(*self.keys, slots).distinct(), self.slot, nearby_days)
+    def read(self, table: LogTable, before: int) -> DataFrame:
+        return self.select(table.read(before=before), table.dated_by)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A set of keys, each for all time or for some slots of it, and the days on which those lie."""
+    """A set of keys, each for some slots of time. ``slots`` lists the numbers of all slots that occur."""
 
     members: DataFrame
-    slot: timedelta | None
-    days: Sequence[date] | None
+    slot: timedelta
+    slots: Sequence[int]
+
+    def select(self, rows: DataFrame, time: str) -> DataFrame:
+        """The ``rows`` in these cells. Plain time ranges come first, since they let a scan skip row groups."""
 
-    def select(self, rows: DataFrame, time: str | None) -> DataFrame:
-        slotted = rows.withColumn("_slot", period_number(time, self.slot)) if self.slot else rows
+        def start_of(slot: int) -> Column:
+            return period_boundary(F.lit(slot).cast("bigint"), self.slot)
+
+        ranges = covering_ranges(self.slots, _MOST_PUSHED_RANGES)
+        inside = ((F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1)) for first, last in ranges)
+        slotted = rows.where(reduce(operator.or_, inside, F.lit(False))).withColumn("_slot", period_number(time, self.slot))
         return lookup(slotted, self.members, self.members.columns, "left_semi").select(rows.columns)
 
     def read(self, table: LogTable, before: int) -> DataFrame:
-        return self.select(table.read(self.days, before), table.dated_by)
+        days = {_EPOCH_DAY + slot * self.slot for slot in self.slots}
+        return self.select(table.read(days, before), table.dated_by)
+
+
+@dataclass(frozen=True)
+class Reach:
+    """What a result depends on: the events of its own key, from ``back`` before its time to ``ahead`` after.
+
+    If ``back`` is None, any event of the key may matter.
+    """
+
+    keys: Sequence[str]
+    back: timedelta | None = ZERO
+    ahead: timedelta = ZERO
+
+    def around(self, events: DataFrame, time: str) -> tuple[Cells | WholeKeys, Cells | WholeKeys]:
+        """The cells whose results ``events`` can change, and the cells whose events those results need."""
+        if self.back is None:
+            keys = WholeKeys(events.select(*self.keys).distinct())
+            return keys, keys
+        slot = next((length for length in _SLOT_LENGTHS if length >= max(self.back, self.ahead)), DAY)
+        own = period_number(time, slot)
+        touched = [row[0] for row in events.select(own).distinct().collect()]
+
+        def widened(earlier: int, later: int) -> Cells:
+            members = events.select(*self.keys, F.explode(F.sequence(own - earlier, own + later)).alias("_slot"))
+            slots = {number + shift for number in touched for shift in range(-earlier, later + 1)}
+            return Cells(members.distinct(), slot, sorted(slots))
+
+        slots_back, slots_ahead = -(-self.back // slot), -(-self.ahead // slot)
+        return widened(slots_ahead, slots_back), widened(slots_ahead + slots_back, slots_ahead + slots_back)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """One micro-batch's work: compute results from ``events`` and hand them to ``publish``."""
+    """One micro-batch's work: compute results from ``events`` and hand them to ``publish``.
+
+    Attributes:
+        events: the new events and the stored ones around them.
+        earlier_events: the stored ones alone.
+        affected: where results can have changed; None if there is nothing but new events.
+        now: the stream's newest event time; None at the end of the input.
+    """
 
     batch_id: int
     events: DataFrame
     earlier_events: DataFrame
-    affected: Cells | None
+    affected: Cells | WholeKeys | None
     now: Column | None
 
     def has_passed(self, deadline: Column) -> Column:
@@ -98,8 +136,8 @@ class Refresh:
 class History:
     """The events that a job has seen, kept in ``history/<name>`` by the day of their ``time`` column.
 
-    ``wait`` is for results that stay unannounced until that long after an event, such as timeouts: events
-    are looked at again once the stream has moved past their wait.
+    ``wait`` is for results whose deadline is that long after an event, such as timeouts. It acts as a timer:
+    an event is looked at again by the batch that takes the stream past its deadline.
     """
 
     job: Job
@@ -111,23 +149,20 @@ class History:
     def add(self, batch: DataFrame, batch_id: int) -> Refresh:
         schema = ", ".join(f"{name} {kind}" for name, kind in batch.dtypes)
         table = self.job.log_table(f"history/{self.name}", schema, self.time)
-        days = table.append(batch, batch_id)
-        fresh = table.written_by(batch_id, days)
+        fresh = table.written_by(batch_id, table.append(batch, batch_id))
         now = self._newest(table, before=batch_id + 1) if self.wait and self.job.follow else None
-        previous_day = table.last_day(before=batch_id)
-        if previous_day is None:
+        if table.last_day(before=batch_id) is None:
             return Refresh(batch_id, fresh, fresh.limit(0), None, now)
-
-        if self.wait:
-            recent_days = [previous_day - back * DAY for back in range(self.wait // DAY + 2)]
-            waiting_since = shifted(self._newest(table, before=batch_id), -self.wait)
-            fresh = fresh.union(table.read(recent_days, batch_id).where(F.col(self.time) >= waiting_since))
-            days += recent_days
-        needed = self.reach.inputs_needed_for(fresh, self.time, days)
-        affected = self.reach.results_affected_by(fresh, self.time, days)
+        triggers = fresh.union(self._fallen_due(table, batch_id, now)) if self.wait else fresh
+        affected, needed = self.reach.around(triggers, self.time)
         return Refresh(batch_id, needed.read(table, batch_id + 1), needed.read(table, batch_id), affected, now)
 
+    def _fallen_due(self, table: LogTable, batch_id: int, now: Column | None) -> DataFrame:
+        recent_days = [table.last_day(batch_id) - back * DAY for back in range(self.wait // DAY + 2)]
+        was_waiting = F.col(self.time) > shifted(self._newest(table, batch_id), -self.wait)
+        waiting = table.read(recent_days, batch_id).where(was_waiting)
+        return waiting if now is None else waiting.where(F.col(self.time) <= shifted(now, -self.wait))
+
     def _newest(self, table: LogTable, before: int) -> Column:
         day = table.last_day(before)
-        newest = table.read([day] if day else [], before).agg(F.unix_micros(F.max(self.time))).first()[0]
-        return F.timestamp_micros(F.lit(newest).cast("bigint"))
+        return newest_time(table.read([day] if day else [], before), self.time)

@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.functions.time import micros
 from shopsignal.session import default_settings
 from shopsignal.sources.feeds import Feed
 from shopsignal.storage import Location, new_folder
 from shopsignal.streaming.tables import KeyedTable, LogTable
+from shopsignal.streaming.watermarks import bounded_disorder, interval
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -26,11 +26,6 @@ STATE_SETTINGS = {
 }
 
 
-def interval(duration: timedelta) -> str:
-    """A duration in the notation of Spark's streaming API."""
-    return f"{micros(duration)} microseconds"
-
-
 @dataclass
 class Job:
     """One run of a streaming job. A run with the ``output`` of an earlier one resumes where that stopped.
@@ -64,17 +59,12 @@ class Job:
 
     def parse(self, feed: Feed, lines: DataFrame) -> DataFrame:
         """The records in a stream of lines. Malformed lines will go to ``quarantine/<feed>``."""
-        self.add_file_sink(f"quarantine/{feed.name}", feed.rejects(lines))
+        self._add_file_sink(f"quarantine/{feed.name}", feed.rejects(lines))
         return feed.records(lines)
 
     def bounded(self, events: DataFrame) -> DataFrame:
         """The stream with a watermark on ``ts``, if ``max_lateness`` is set."""
-        return events if self.max_lateness is None else events.withWatermark("ts", interval(self.max_lateness))
-
-    def add_file_sink(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Have the run append a stream to the Parquet table ``name``, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", self.folder(name).path)
-        self._writers[name] = writer.partitionBy(*partition_by) if partition_by else writer
+        return events if self.max_lateness is None else bounded_disorder(events, self.max_lateness)
 
     def load_once(self, load: Callable[[int], object]) -> None:
         """Fill the job's tables as a batch that precedes the stream's first, unless an earlier run has."""
@@ -89,9 +79,19 @@ class Job:
         After a failure the last batch is passed again, with the same id and rows.
         """
         self._writers["results"] = rows.writeStream.outputMode("update").foreachBatch(handle)
-        self.run()
+        self._run()
+
+    def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Run the job, appending ``rows`` to the Parquet table ``name``. Returns that table."""
+        self._add_file_sink(name, rows, partition_by)
+        self._run()
+        return self.spark.read.schema(rows.schema).parquet(self.folder(name).path).select(rows.columns)
+
+    def _add_file_sink(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.writeStream.format("parquet").option("path", self.folder(name).path)
+        self._writers[name] = writer.partitionBy(*partition_by) if partition_by else writer
 
-    def run(self) -> None:
+    def _run(self) -> None:
         """Run all of the job's queries side by side, until the input ends or one of them fails."""
         trigger = {"processingTime": interval(self.follow)} if self.follow else {"availableNow": True}
         writers, self._writers = self._writers, {}

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import ranking_report, write_reports
@@ -14,6 +15,15 @@ from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, write_once
 
 
+def write_labelled(rows: DataFrame, label: str | None, sink: str = "console", **options: str) -> StreamingQuery | None:
+    """Emit ``rows`` to a Spark sink, under an optional label in column ``output``. A stream is started."""
+    labelled = rows.select(F.lit(label).alias("output"), "*") if label else rows
+    if rows.isStreaming:
+        return labelled.writeStream.format(sink).options(**options).start()
+    labelled.write.format(sink).options(**options).save()
+    return None
+
+
 class RoutedOutputs:
     """One table for each value of ``column``, named after that value."""
 

@@ -45,3 +45,8 @@ def empty_shop(tmp_path_factory) -> str:
 def tiny_slices(monkeypatch):
     """Treat even a handful of rows as a hot key, so that small inputs take the path of large ones."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+
+
+@pytest.fixture(params=["sample_shop", "odd_shop", "empty_shop"])
+def any_shop(request) -> str:
+    return request.getfixturevalue(request.param)
