@@ -29,18 +29,17 @@ def predict_probability(training: DataFrame, rows: DataFrame, features: Sequence
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def cluster(rows: DataFrame, features: Sequence[Column], k: int, starts: int = 2) -> DataFrame:
-    """Add ``segment``, from 0 to ``k - 1``, by the best of several k-means runs. Read twice, so materialize.
+def cluster(rows: DataFrame, features: Sequence[Column], k: int) -> DataFrame:
+    """Add ``segment``, from 0 to ``k - 1``, by k-means. ``rows`` are read twice, so materialize them.
 
     Equal points are merged and weighted first, which shrinks count data by orders of magnitude.
     """
-    points = rows.groupBy(F.array(*features).alias("point")).agg(F.count("*").alias("weight"))
-    points = materialize(points.select(array_to_vector(F.col("point")).alias("features"), "weight"))
-    if points.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
-    models = (
-        KMeans(k=k, weightCol="weight", predictionCol="segment", seed=seed, maxIter=60, tol=5e-3).fit(points)
-        for seed in range(starts)
-    )
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(rows.withColumn("features", _vector(features))).drop("features")
+    points = materialize(rows.groupBy(F.array(*features).alias("point")).agg(F.count("*").alias("weight")))
+    few = sorted(row.point for row in points.take(k + 1))
+    if len(few) <= k:
+        position = F.array_position(F.lit(few).cast("array<array<double>>"), F.array(*features))
+        return rows.withColumn("segment", (position - 1).cast("int"))
+    points = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    # With k steps of seeding, even points at very unequal distances yield k different seeds.
+    k_means = KMeans(k=k, initSteps=k, seed=0, maxIter=60, tol=5e-3, weightCol="weight", predictionCol="segment")
+    return k_means.fit(points).transform(rows.withColumn("features", _vector(features))).drop("features")

@@ -12,7 +12,7 @@ from shopsignal.functions.time import calendar_day
 from shopsignal.operators.filters import known
 from shopsignal.plans.accounts.scoring import abusive_account_scores, login_anomaly_scores, score_abuse, score_logins
 from shopsignal.plans.shoppers.models import purchase_propensity, score_next_day_purchases, shopper_segments
-from shopsignal.plans.shoppers.recommendations import item_recommendations, similar_items
+from shopsignal.plans.shoppers.recommendations import find_similar, item_recommendations, similar_items
 from shopsignal.plans.traffic.forecast import forecast_last_day, traffic_forecast
 from shopsignal.sources.tables import SCHEMAS, read_table
 from tests.support import frame, numbered, rows_of, sql_rows, write_shop
@@ -171,11 +171,18 @@ def test_every_established_item_gets_five_similar_ones(spark, any_shop):
     established, lists = {row[0] for row in sql_rows(any_shop, viewers)}, defaultdict(list)
     for item, _, other, similarity in rows_of(similar_items(spark, any_shop)):
         lists[item].append((similarity, other))
-    assert set(lists) == established
-    for item, similar in lists.items():
-        similarities, others = zip(*similar)
+    assert set(lists) <= established
+    for item in established:
+        similarities, others = [pair[0] for pair in lists[item]], [pair[1] for pair in lists[item]]
         assert len(others) == len(set(others) & established - {item}) == min(5, len(established) - 1)
-        assert list(similarities) == sorted(similarities, reverse=True)
+        assert similarities == sorted(similarities, reverse=True)
+
+
+def test_popular_items_fill_the_list_of_an_item_without_context(spark):
+    viewers = {1: [1], 2: [1], 3: [2, 3], 4: [4]}
+    views = numbered([(user, item, None, "pv", None) for item, users in viewers.items() for user in users])
+    similar = find_similar(frame(spark, views, SCHEMAS["behavior_log"]), count=1, min_viewers=1)
+    assert rows_of(similar) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0), (3, 1, 1, 0.0), (4, 1, 3, 0.0)]
 
 
 def test_similar_items_share_the_categories_that_they_never_saw(spark, sample_shop):
