@@ -59,7 +59,7 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
 
 def _run_streaming_job(job: StreamingJob, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     given = vars(arguments)
-    streams = [open_stream(spark, given[name], source, arguments.files_per_batch) for name, source in job.inputs.items()]
+    streams = [open_stream(spark, given[name], kind, arguments.files_per_batch) for name, kind in job.inputs.items()]
     logged = [spark.read.schema(SCHEMAS[job.history]).parquet(arguments.history)] if job.history else []
     return job.run(_job(spark, arguments), *logged, *streams, **{name: given[name] for name in _defaults(job.run)})
 

@@ -1,15 +1,18 @@
-"""Graph algorithms as repeated joins. Lineage is cut in the shared folder after every pass."""
+"""Connectivity and distances as repeated joins. Lineage is cut in the shared folder after every pass."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup, stack
-from shopsignal.storage import materialize
+from shopsignal.storage import materialize, store
 
-_STEPS_PER_PASS = 6
-_EXTRAPOLATED_PASS = 3
+# Most graphs are searched through in this many levels, and only deeper ones are worth shortcuts.
+_PLAIN_LEVELS = 10
+# Enough for corridors of a billion nodes; a closed loop would go on doubling for ever.
+_MOST_DOUBLINGS = 30
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     low, high, parent = F.col("low"), F.col("high"), F.col("parent")
     ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = materialize(ordered.where(high != low).distinct())
+    links = store(ordered.where(high != low).distinct())
     settled = None
     while True:
         # A step only ever merges links or lowers one of their ends, so these two figures reveal any change.
@@ -37,90 +40,65 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = with_parent(large_star, "high").select(
             F.when(low == parent, high).otherwise(low).alias("high"), parent.alias("low")
         )
-        links = materialize(small_star.distinct())
+        links = store(small_star.distinct())
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Breadth-first search along ``source`` to ``target`` from the distinct ``node`` values of ``origins``.
+    """Search along distinct edges from ``source`` to ``target``, starting at each ``node`` of ``origins``.
 
-    Returns each reachable ``node``, its ``distance`` in edges and the smallest ``origin`` at that distance.
-    The edges are read once per level, so they should be materialized.
+    Returns every reachable ``node``, its ``distance`` in edges and the smallest ``origin`` at that distance.
+    Each pass extends the ways that the last one improved. A search that runs deep also gets shortcuts through
+    corridors, so that a long chain takes a logarithmic number of passes. The edges should be materialized.
     """
-    frontier = materialize(origins.select("node", F.lit(0).alias("distance"), F.col("node").alias("origin")))
-    levels = [frontier]
-    for distance in count(1):
-        if frontier.isEmpty():
-            return stack(*levels)
-        if len(levels) > _STEPS_PER_PASS:
-            levels = [materialize(stack(*levels).hint("rebalance"))]
-        neighbours = (
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(distance).alias("distance"), F.min("origin").alias("origin"))
+    roads = edges.select("source", "target", F.lit(1).cast("bigint").alias("length"))
+    shortcuts = _corridor_shortcuts(edges)
+    no_distance = F.lit(0).cast("bigint").alias("distance")
+    ways = materialize(origins.select("node", F.struct(no_distance, F.col("node").alias("origin")).alias("way")))
+    improved = ways
+    for level in count(1):
+        if level > _PLAIN_LEVELS and (longer := next(shortcuts, None)) is not None:
+            roads = roads.union(longer)
+        extended = F.col("way").withField("distance", F.col("way.distance") + F.col("length"))
+        offers = roads.join(improved.select(F.col("node").alias("source"), "way"), "source").select(
+            F.col("target").alias("node"), extended.alias("way")
         )
-        frontier = materialize(neighbours.join(stack(*levels), "node", "left_anti"))
-        levels.append(frontier)
-
-
-def _flow(links: DataFrame, values: DataFrame) -> DataFrame:
-    """What each ``node`` sends along its links: ``value`` times the link's ``weight``, at the target."""
-    sent = lookup(links, values.select(F.col("node").alias("source"), "value"), ["source"])
-    return sent.select(F.col("target").alias("node"), (F.col("value") * F.col("weight")).alias("value"))
-
-
-def _gather(own: DataFrame, received: DataFrame) -> DataFrame:
-    return own.union(received).groupBy("node").agg(F.sum("value").alias("value"))
-
-
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``node`` and ``score`` for a walk along ``source``, ``target`` and ``weight``, the link's probability.
-
-    The walker jumps to a uniformly drawn node with probability ``1 - damping``, and always from a node
-    without links. Scores sum to 1 and each has a relative error below ``tolerance``.
-
-    Up to scale the scores solve ``x = jump + damping * flow(x)`` for any positive ``jump``. Once a step
-    changes no value by more than a share of ``jump``, each value is within that share of the solution.
-    """
-    links = materialize(links.withColumn("weight", F.col("weight") * damping))
-    has_links = links.select(F.col("source").alias("node"), F.lit(True).alias("has_links"))
-    nodes = materialize(stack(nodes, has_links).groupBy("node").agg(F.max("has_links").alias("has_links")))
-    leaving_share = F.when(F.col("has_links"), 1 - damping).otherwise(1.0)
-    start = nodes.withColumn("value", F.lit(1.0))
-    for passes in count(1):
-        jump = start.agg(F.coalesce(F.avg(F.col("value") * leaving_share), F.lit(1.0))).first()[0]
-        jumps = nodes.select("node", F.lit(jump).alias("value"))
-        values = start
-        for _ in range(_STEPS_PER_PASS - 1):
-            values = _gather(jumps, _flow(links, values))
-        last_step = stack(
-            jumps,
-            _flow(links, values),
-            values.withColumnRenamed("value", "before"),
-            start.select("node", "has_links", F.col("value").alias("start")),
+        ways = materialize(
+            stack(ways.withColumn("known", F.col("way")), offers)
+            .groupBy("node")
+            .agg(F.min("way").alias("way"), F.min("known").alias("known"))
         )
-        carried = (F.max(name).alias(name) for name in ("before", "start", "has_links"))
-        start = materialize(last_step.groupBy("node").agg(F.sum("value").alias("value"), *carried))
-        total, change = start.agg(F.sum("value"), F.max(F.abs(F.col("value") - F.col("before")))).first()
-        # Normalizing can double the error, and a margin covers the terms of higher order.
-        if total is None or change <= 0.45 * tolerance * jump:
-            return start.select("node", (F.col("value") / total).alias("score"))
-        if passes == _EXTRAPOLATED_PASS:
-            # What error is left by now sits in loops without exit, and shrinks by exactly `damping` per step.
-            shrunk = damping**_STEPS_PER_PASS
-            start = start.withColumn("value", F.greatest((F.col("value") - shrunk * F.col("start")) / (1 - shrunk), F.lit(jump)))
+        improved = ways.where(~F.col("way").eqNullSafe(F.col("known")))
+        if improved.isEmpty():
+            return ways.select("node", F.col("way.distance").cast("int").alias("distance"), "way.origin")
 
 
-def reach_probability(links: DataFrame, goals: DataFrame, steps: int) -> DataFrame:
-    """``node`` and ``reach``, the chance that a walk from it meets a ``node`` of ``goals`` within ``steps``.
+def _corridor_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Paths of doubling ``length`` through nodes with just one way on, never more of them than there are edges.
 
-    Links are ``source``, ``target`` and ``weight``, their probability. Nodes with no chance are left out.
+    A path starts with the edge from ``source`` to ``second`` and ends with that from ``last`` to ``target``.
     """
-    goals = materialize(goals.select("node", F.lit(1.0).alias("value")))
-    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    backwards = materialize(backwards.join(goals.select(F.col("node").alias("target")), "target", "left_anti"))
-    values = goals
-    for step in range(1, steps + 1):
-        values = _gather(goals, _flow(backwards, values))
-        if step % _STEPS_PER_PASS == 0:
-            values = materialize(values)
-    return values.select("node", F.least("value", F.lit(1.0)).alias("reach"))
+    narrow = (
+        edges.groupBy(F.col("source").alias("second"))
+        .agg(F.count("*").alias("exits"), F.array_distinct(F.array(F.min("target"), F.max("target"))).alias("to"))
+        .where(F.col("exits") <= 2)
+    )
+    onward = F.array_except("to", F.array("source"))
+    paths = (
+        lookup(edges.select("source", F.col("target").alias("second")), narrow, ["second"])
+        .where(F.size(onward) == 1)
+        .select("source", "second", F.col("second").alias("last"), F.get(onward, 0).alias("target"))
+        .withColumn("length", F.lit(2).cast("bigint"))
+    )
+    for _ in range(_MOST_DOUBLINGS):
+        paths = store(paths)
+        if paths.isEmpty():
+            return
+        yield paths.select("source", "target", "length")
+        sequels = paths.toDF("last", "target", "new_last", "new_target", "sequel_length")
+        paths = paths.join(sequels, ["last", "target"]).select(
+            "source",
+            "second",
+            F.col("new_last").alias("last"),
+            F.col("new_target").alias("target"),
+            (F.col("length") + F.col("sequel_length") - 1).alias("length"),
+        )

@@ -4,6 +4,7 @@ Spark's own watermark moves once per micro-batch, so what it drops depends on ba
 here is replayed record by record from the arrival number ``seq``, and is the same on every run.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import shifted
 from shopsignal.operators.ordering import Timeline, highest
-from shopsignal.operators.windows import Windows
+from shopsignal.operators.windows import Windows, sum_ranges
 
 
 def with_watermark(events: DataFrame, delay: timedelta, newest_before: Column | None = None) -> DataFrame:
@@ -41,6 +42,10 @@ class ClosingWindows:
         """Add the range of windows in which each event counts. It is empty for a late event."""
         return stamped.withColumns({"first_window": self.first_open(), "last_window": self.windows.last("ts")})
 
+    def count(self, stamped: DataFrame, keys: Sequence[str], name: str = "events") -> DataFrame:
+        """``window_end``, ``keys`` and the final number of events, stragglers included."""
+        return self.windows.expand(sum_ranges(self.ranges(stamped).withColumn(name, F.lit(1)), keys, [name]))
+
     def late_events(self, stamped: DataFrame) -> DataFrame:
         """The events that missed every one of their windows, each with its ``last_window_end``."""
         last = self.windows.last("ts")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, ZERO, floor_div, period_boundary, period_end, period_number
+from shopsignal.session import shuffle_partitions
 
 # Running sums restart every 2^12 windows, which bounds the rows that one key can bring to a task.
 _CHUNK_BITS = 12
@@ -89,7 +90,8 @@ def sum_ranges(ranges: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
     in_order = Window.partitionBy(*keys, "_chunk").orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = steps.select(
+    # Spans are small but stand for many windows. Naming a task count keeps Spark from merging their tasks.
+    spans = steps.repartition(shuffle_partitions(steps.sparkSession), *keys, "_chunk").select(
         *keys,
         F.col("_at").alias("first_window"),
         (F.lead("_at").over(in_order) - 1).alias("last_window"),

@@ -58,7 +58,7 @@ def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     The users of an address are linked to its smallest user only, so a gateway adds one edge per user.
     """
     uses = materialize(_address_uses(spark, data_dir))
-    components = connected_components(uses.select(F.col("user_id").alias("source"), F.col("first_user").alias("target")))
+    components = connected_components(uses.select("user_id", "first_user").toDF("source", "target"))
     # Counting an address at its first user counts it once in its ring.
     users = uses.groupBy("user_id").agg(F.count_if(F.col("user_id") == F.col("first_user")).alias("addresses"))
     members = users.join(components.withColumnRenamed("node", "user_id"), "user_id", "left").withColumn(
@@ -73,14 +73,8 @@ def blacklist_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Addresses are nodes of their own, so the users of a gateway are never paired with each other.
     """
-
-    def node(user_id: str | None = None, ip: str | None = None):
-        return F.struct(
-            (F.col(user_id) if user_id else F.lit(None)).cast("bigint").alias("user_id"),
-            (F.col(ip) if ip else F.lit(None)).cast("string").alias("ip"),
-        )
-
-    user, address = node(user_id="user_id"), node(ip="ip")
+    user = F.struct("user_id", F.lit(None).cast("string").alias("ip"))
+    address = F.struct(F.lit(None).cast("bigint").alias("user_id"), "ip")
     both_ways = F.array(
         F.struct(user.alias("source"), address.alias("target")), F.struct(address.alias("source"), user.alias("target"))
     )

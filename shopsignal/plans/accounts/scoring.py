@@ -97,30 +97,28 @@ def score_logins(logins: DataFrame) -> DataFrame:
         "address": F.coalesce("ip", F.lit("")),
         "pace": F.when(F.col("previous").isNull(), -1).otherwise(F.floor(F.log(float(PACE_BASE), pause))),
     }
-    observed = materialize(
-        with_previous(logins, ["user_id"], ["ts"])
-        .withColumns({name: value.cast("string") for name, value in traits.items()})
-        .withColumn("teaches", F.coalesce(~failed(), F.lit(False)).cast("int"))
-        .unpivot([*logins.columns, "teaches"], list(traits), "trait", "value")
+    described = materialize(
+        with_previous(logins, ["user_id"], ["ts"]).select(
+            "seq",
+            "user_id",
+            F.coalesce(~failed(), F.lit(False)).cast("int").alias("teaches"),
+            *(value.cast("string").alias(name) for name, value in traits.items()),
+        )
     )
-    counted = observed
-    for name, keys in {
-        "own_hits": ["user_id", "trait", "value"],
-        "own_logins": ["user_id", "trait"],
-        "all_hits": ["trait", "value"],
-    }.items():
-        counted = lookup(counted, observed.groupBy(keys).agg(F.sum("teaches").alias(name)), keys)
+    observed = described.unpivot(["seq", "user_id", "teaches"], list(traits), "trait", "value")
+    habits = observed.groupBy("user_id", "trait", "value").agg(F.sum("teaches").alias("own_hits"))
+    customs = habits.groupBy("trait", "value").agg(F.sum("own_hits").alias("all_hits"))
+    histories = described.groupBy("user_id").agg(F.sum("teaches").alias("own_logins"))
+    model = lookup(lookup(habits, customs, ["trait", "value"]), histories, ["user_id"])
 
     def others(name: str) -> Column:
         return F.col(name) - F.col("teaches")
 
     overall_share = (others("all_hits") + 1) / (logins.where(~failed()).count() + 2)
-    share = (others("own_hits") + PRIOR_LOGINS * overall_share) / (others("own_logins") + PRIOR_LOGINS)
-    surprise = -F.log2(share)
-    return counted.groupBy(logins.columns).agg(
-        *(F.max(F.when(F.col("trait") == name, surprise)).alias(f"{name}_surprise") for name in traits),
-        F.sum(surprise).alias("score"),
-    )
+    surprise = -F.log2((others("own_hits") + PRIOR_LOGINS * overall_share) / (others("own_logins") + PRIOR_LOGINS))
+    parts = (F.max(F.when(F.col("trait") == name, surprise)).alias(f"{name}_surprise") for name in traits)
+    judged = lookup(observed, model, ["user_id", "trait", "value"])
+    return logins.join(judged.groupBy("seq").agg(*parts, F.sum(surprise).alias("score")), "seq")
 
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

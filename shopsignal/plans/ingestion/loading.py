@@ -37,12 +37,14 @@ def run_ingest(job: Job, lines: DataFrame, feed: Feed, strict: bool = False) ->
     return stack(records.read(), quarantine.read().drop("line"))
 
 
-def publish_lines(spark: SparkSession, source: str, destination: str, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
+def publish_lines(
+    spark: SparkSession, source: str, destination: str, topic: str = BEHAVIOR_TOPIC, line_end: str | None = None
+) -> DataFrame:
     """Publish every line of the text files at ``source``, unparsed, as a keyless message of ``topic``.
 
     Returns the topic's messages as read back from ``destination``, a broker or its stand-in folder.
     """
-    write_topic(read_bare_lines(spark, source), destination, topic)
+    write_topic(read_bare_lines(spark, source, line_end), destination, topic, order="origin")
     return read_messages(spark, destination, [topic], streaming=False).select(
         "topic",
         F.col("key").cast("string").alias("message_key"),

@@ -30,9 +30,8 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each log's records lag behind the newest earlier arrival, to choose watermark delays."""
-    records = stack(
-        *(known(read_table(spark, data_dir, name), "ts").select(F.lit(name).alias("log_name"), "seq", "ts") for name in ARRIVAL_LOGS)
-    )
+    logs = (read_table(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in ARRIVAL_LOGS)
+    records = known(stack(*(log.select("log_name", "seq", "ts") for log in logs)), "ts")
     stamped = Timeline(records, ["log_name"], ["seq"]).before(records, newest=highest(F.col("ts")))
     lag = F.greatest(seconds_between("ts", "newest"), F.lit(0.0))
     return stamped.groupBy("log_name").agg(

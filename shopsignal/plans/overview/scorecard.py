@@ -1,6 +1,6 @@
 """The shop's main figures, day by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import calendar_day
@@ -18,7 +18,7 @@ def daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     def log(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
-    def per_day(rows: DataFrame, time: str = "ts"):
+    def per_day(rows: DataFrame, time: str = "ts") -> GroupedData:
         return known(rows, time).groupBy(calendar_day(time).alias("event_day"))
 
     rows, users = F.count("*"), F.count_distinct("user_id")

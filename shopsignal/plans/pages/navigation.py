@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import MINUTE, seconds_between, shifted
 from shopsignal.operators.filters import known
-from shopsignal.operators.graph import pagerank, reach_probability, shortest_paths
+from shopsignal.operators.graph import shortest_paths
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ordering import with_previous
+from shopsignal.operators.walks import pagerank, reach_probability
 from shopsignal.plans.pages.rankings import page_requests
 from shopsignal.sources.tables import read_table
 from shopsignal.storage import materialize

@@ -4,10 +4,12 @@ A window is first ranked when the watermark, one second behind the newest reques
 stragglers for one more minute and is then final.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, SECOND, period_start, shifted
+from shopsignal.functions.time import MINUTE, SECOND, ZERO, period_start, shifted
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.lateness import ClosingWindows, with_watermark
 from shopsignal.operators.ranking import PAGE_LABEL, top_n_over_spans
@@ -51,7 +53,7 @@ class PageRankings:
         self._history = History(job, "requests", Reach([], back=PAGE_WINDOWS.size))
         self._top = top
 
-    def update(self, batch: DataFrame, batch_id: int) -> list:
+    def update(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Returns the days on which rankings changed."""
         with cached(batch), cached(self.clock.stamp(batch, batch_id, WATERMARK_DELAY)) as stamped:
             self._late.append(late_requests(stamped), batch_id)
@@ -117,9 +119,9 @@ def late_page_requests(spark: SparkSession, data_dir: str, output: str | None =
 
 def _first_and_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of each URL's requests that were on time, and of its stragglers."""
-    first_on_time = ClosingWindows(PAGE_WINDOWS, lateness=0 * SECOND).first_open()
+    first_on_time = ClosingWindows(PAGE_WINDOWS, lateness=ZERO).first_open()
 
-    def counted(first, last, on_time: int):
+    def counted(first: Column, last: Column, on_time: int) -> Column:
         return F.struct(
             first.alias("first_window"),
             last.alias("last_window"),
@@ -148,7 +150,7 @@ def hot_page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         both_counts.where(F.col("requests") > 0), PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"]
     )
 
-    def in_ranking(ranking: str, column: str):
+    def in_ranking(ranking: str, column: str) -> Column:
         return F.max(F.when(F.col("ranking") == ranking, F.col(column)))
 
     side_by_side = ranked.groupBy("window_end", "place").agg(

@@ -40,11 +40,8 @@ def creates_and_pays(events: DataFrame) -> DataFrame:
 
 def order_milestones(events: DataFrame) -> DataFrame:
     """Each order's earliest ``create_ts`` and ``pay_ts``, null if absent. Works on streams too."""
-    return (
-        creates_and_pays(events)
-        .groupBy("order_id")
-        .agg(F.min(F.when(created(), F.col("ts"))).alias("create_ts"), F.min(F.when(paid(), F.col("ts"))).alias("pay_ts"))
-    )
+    create_ts, pay_ts = (F.min(F.when(happened, F.col("ts"))) for happened in (created(), paid()))
+    return creates_and_pays(events).groupBy("order_id").agg(create_ts.alias("create_ts"), pay_ts.alias("pay_ts"))
 
 
 def paid_in_time(timeout: timedelta = PAY_WITHIN) -> Column:
@@ -62,8 +59,8 @@ def outcome(timeout: timedelta = PAY_WITHIN) -> Column:
     )
 
 
-def label_of(message: Column) -> Column:
-    return F.when(message == PAID, "paid").otherwise("timeout")
+def _labelled(message: Column) -> dict[str, Column]:
+    return {"label": F.when(message == PAID, "paid").otherwise("timeout"), "msg": message}
 
 
 def order_status(milestones: DataFrame, timeout: timedelta = PAY_WITHIN, grace: timedelta | None = None) -> DataFrame:
@@ -78,7 +75,7 @@ def order_status(milestones: DataFrame, timeout: timedelta = PAY_WITHIN, grace:
         apart = F.array(F.struct(create, absent.alias("pay_ts")), F.struct(absent.alias("create_ts"), pay))
         parts = F.when(strangers, apart).otherwise(F.array(F.struct(create, pay)))
         milestones = milestones.select("order_id", F.inline(parts))
-    return milestones.withColumns({"label": label_of(outcome(timeout)), "msg": outcome(timeout)})
+    return milestones.withColumns(_labelled(outcome(timeout)))
 
 
 def creation_verdicts(events: DataFrame, timeout: timedelta = PAY_WITHIN) -> DataFrame:
@@ -86,7 +83,7 @@ def creation_verdicts(events: DataFrame, timeout: timedelta = PAY_WITHIN) -> Dat
     followed = match_followed_by(events, ["order_id"], created(), paid(), timeout)
     timed_out = F.concat(F.lit(TIMEOUT_PREFIX), F.unix_millis("deadline_ts"))
     message = F.when(F.col("second_ts").isNotNull(), PAID).otherwise(timed_out)
-    return followed.select("seq", "order_id", label_of(message).alias("label"), message.alias("msg"), "ts", "deadline_ts")
+    return followed.select("seq", "order_id", "ts", "deadline_ts").withColumns(_labelled(message))
 
 
 def read_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +156,9 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pay_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of the time from creating an order to paying it, to judge the deadline."""
     quantiles = F.percentile_approx(_wait_seconds(), list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
+    named = (quantiles[index].alias(name) for index, name in enumerate(LATENCY_QUANTILES))
     return (
         known(read_milestones(spark, data_dir), "create_ts", "pay_ts")
         .groupBy(calendar_day("create_ts").alias("event_day"))
-        .agg(F.count("*").alias("paid_orders"), *(quantiles[at].alias(name) for at, name in enumerate(LATENCY_QUANTILES)))
+        .agg(F.count("*").alias("paid_orders"), *named)
     )

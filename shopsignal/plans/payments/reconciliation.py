@@ -30,8 +30,9 @@ def valid_payments(order_events: DataFrame) -> DataFrame:
     return known(order_events, "ts").where(paid() & (F.col("tx_id") != "")).select("seq", "order_id", "tx_id", "ts")
 
 
-def _status(pay_seq: Column, receipt_seq: Column) -> Column:
-    return F.when(receipt_seq.isNull(), UNMATCHED_PAYMENT).when(pay_seq.isNull(), UNMATCHED_RECEIPT).otherwise(MATCHED)
+def _status(pay_seq: str, receipt_seq: str) -> Column:
+    unmatched = F.when(F.isnull(receipt_seq), UNMATCHED_PAYMENT).when(F.isnull(pay_seq), UNMATCHED_RECEIPT)
+    return unmatched.otherwise(MATCHED).alias("status")
 
 
 def reconcile(
@@ -43,7 +44,7 @@ def reconcile(
     """
     join = closed_interval_join if payments.isStreaming else interval_join
     return join(payments, receipts, "tx_id", before, after).select(
-        _status(F.col("left.seq"), F.col("right.seq")).alias("status"),
+        _status("left.seq", "right.seq"),
         F.coalesce("left.tx_id", "right.tx_id").alias("tx_id"),
         F.col("left.seq").alias("pay_seq"),
         "left.order_id",
@@ -84,8 +85,8 @@ def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
         known(_read_receipts(spark, data_dir), "tx_id").select("seq", "tx_id", "ts", F.lit(1).alias("is_receipt")),
     )
     is_receipt = F.col("is_receipt") == 1
-    waits_until = F.when(is_receipt, shifted("previous.ts", RECEIPT_AFTER)).otherwise(shifted("previous.ts", RECEIPT_BEFORE))
-    fits = (F.col("is_receipt") != F.col("previous.is_receipt")) & (F.col("ts") <= waits_until)
+    earliest = F.when(is_receipt, shifted("ts", -RECEIPT_AFTER)).otherwise(shifted("ts", -RECEIPT_BEFORE))
+    fits = (F.col("previous.is_receipt") != F.col("is_receipt")) & (F.col("previous.ts") >= earliest)
     return (
         pair_neighbours(rows, ["tx_id"], ["ts", "is_receipt", "seq"], fits)
         .groupBy("tx_id", "pair")
@@ -94,7 +95,7 @@ def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("order_id").alias("order_id"),
             F.max(F.when(is_receipt, F.col("seq"))).alias("receipt_seq"),
         )
-        .select(_status(F.col("pay_seq"), F.col("receipt_seq")).alias("status"), "tx_id", "pay_seq", "order_id", "receipt_seq")
+        .select(_status("pay_seq", "receipt_seq"), "tx_id", "pay_seq", "order_id", "receipt_seq")
     )
 
 
@@ -105,7 +106,8 @@ def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         gap = seconds_between("ts", f"{side}.ts")
         return F.when(gap.isNotNull(), F.struct(F.abs(gap).alias("distance"), f"{side}.seq", gap.alias("gap")))
 
-    matched = (F.col("earlier.ts") >= shifted("ts", -RECEIPT_BEFORE)) | (F.col("later.ts") <= shifted("ts", RECEIPT_AFTER))
+    earliest, latest = shifted("ts", -RECEIPT_BEFORE), shifted("ts", RECEIPT_AFTER)
+    matched = (F.col("earlier.ts") >= earliest) | (F.col("later.ts") <= latest)
     gap = F.col("nearest.gap")
     return (
         nearest_join(_read_payments(spark, data_dir), known(_read_receipts(spark, data_dir), "tx_id"), ["tx_id"])
@@ -138,9 +140,10 @@ def unmatched_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("same_id"), "out_of_time")
         .when(F.col("similar_id"), "id_spelling")
         .otherwise("no_payment")
+        .alias("reason")
     )
     return lookup(unmatched, spellings, ["spelling"], "left").select(
-        F.col("seq").alias("receipt_seq"), "tx_id", "pay_channel", F.col("ts").alias("receipt_ts"), reason.alias("reason")
+        F.col("seq").alias("receipt_seq"), "tx_id", "pay_channel", F.col("ts").alias("receipt_ts"), reason
     )
 
 

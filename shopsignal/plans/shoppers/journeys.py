@@ -55,7 +55,8 @@ def run_user_sessions(job: Job, events: DataFrame) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in the behavior log."""
-    return run_user_sessions(Job.in_shared_folder(spark, "user_sessions"), stream_table(spark, data_dir, "behavior_log"))
+    job = Job.in_shared_folder(spark, "user_sessions")
+    return run_user_sessions(job, stream_table(spark, data_dir, "behavior_log"))
 
 
 def run_abandoned_carts(job: Job, events: DataFrame) -> DataFrame:
@@ -109,4 +110,5 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = repeated_pairs(buys.select(F.col("user_id").alias("owner"), F.col("item_id").alias("item")).distinct())
     pairs = pairs.withColumnsRenamed({"shared": "shared_buyers", "owners_a": "buyers_a", "owners_b": "buyers_b"})
     all_buyers = buys.agg(F.count_distinct("user_id")).scalar()
-    return pairs.withColumn("lift", F.col("shared_buyers").cast("double") * all_buyers / (F.col("buyers_a").cast("double") * F.col("buyers_b")))
+    shared_by_chance = F.col("buyers_a") / all_buyers * F.col("buyers_b")
+    return pairs.withColumn("lift", F.col("shared_buyers") / shared_by_chance)

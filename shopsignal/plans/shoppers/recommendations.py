@@ -7,7 +7,7 @@ from shopsignal.functions.time import HOUR, period_number
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.joins import lookup, stack
 from shopsignal.operators.ordering import with_row_number
-from shopsignal.operators.ranking import top_n
+from shopsignal.operators.ranking import first_rows, top_n
 from shopsignal.plans.behavior import VIEW, with_age
 from shopsignal.sources.tables import read_table
 from shopsignal.storage import materialize
@@ -91,21 +91,20 @@ def find_similar(views: DataFrame, count: int = SIMILAR_ITEMS, min_viewers: int
         .agg(F.count_distinct("user_id").alias("users"))
     )
     both_ways = F.array(
-        *(F.struct(f"{one}.item_id", F.col(f"{other}.item_id").alias("similar_item_id")) for one, other in ("ab", "ba"))
+        *(F.struct(f"{one}.item_id", F.col(other).alias("other")) for one, other in (("a", "b"), ("b", "a")))
     )
     similarity = F.col("users") / (F.sqrt("a.viewers") * F.sqrt("b.viewers"))
     learned = contexts.select(F.inline(both_ways), similarity.alias("similarity"))
 
-    popular = [row.item_id for row in established.orderBy(F.desc("viewers"), "item_id").take(count + 1)]
-    fillers = established.select(
-        "item_id", F.explode(F.lit(popular).cast("array<bigint>")).alias("similar_item_id"), F.lit(0.0).alias("similarity")
-    )
+    popular = established.orderBy(F.desc("viewers"), "item_id").limit(count + 1).agg(F.collect_list(item)).scalar()
+    fillers = established.withColumn("popular", popular).select("item_id", F.explode("popular").alias("other"))
     candidates = (
-        stack(learned, fillers.where(F.col("item_id") != F.col("similar_item_id")))
-        .groupBy("item_id", "similar_item_id")
-        .agg(F.max("similarity").alias("similarity"))
+        stack(learned, fillers.where(F.col("item_id") != F.col("other.item_id")))
+        .groupBy("item_id", F.col("other.item_id").alias("similar_item_id"), F.col("other.viewers").alias("viewers"))
+        .agg(F.coalesce(F.max("similarity"), F.lit(0.0)).alias("similarity"))
     )
-    return top_n(candidates, ["item_id"], "similar_item_id", "similarity", count)
+    ranked = first_rows(candidates, ["item_id"], [F.desc("similarity"), F.desc("viewers"), "similar_item_id"], count)
+    return ranked.select("item_id", "place", "similar_item_id", "similarity")
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

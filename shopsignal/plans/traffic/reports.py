@@ -48,7 +48,9 @@ def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute periods with over three times the view rate of the hour before, and their top item."""
     per_item = window_count(read_views(spark, data_dir), ["item_id"], tumbling_windows(SPIKE_PERIOD), "views")
     standing = F.when(F.col("item_id").isNotNull(), F.struct((-F.col("views")).alias("rank"), "item_id", "views"))
-    periods = materialize(per_item.groupBy("window_end").agg(F.sum("views").alias("views"), F.min(standing).alias("top")))
+    periods = materialize(
+        per_item.groupBy("window_end").agg(F.sum("views").alias("views"), F.min(standing).alias("top"))
+    )
     # Dated at its own end, a period counts in the twelve windows that end after it.
     elapsed = periods.select(F.col("window_end").alias("ts"), F.col("views").alias("prior_views"))
     prior = window_sum(elapsed, [], SPIKE_BASELINE, "prior_views")

@@ -4,6 +4,10 @@ with counts as (
     where behavior = 'pv'
     group by all
 )
-select window_end, row_number() over (partition by window_end order by views desc, item_id)::int as place, item_id, views
+select
+    window_end,
+    row_number() over (partition by window_end order by views desc, item_id)::int as place,
+    item_id,
+    views
 from counts
 qualify place <= 5

@@ -28,19 +28,13 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select(F.concat_ws("\t", "seq", "line")).write.text(path)
 
 
-def read_bare_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``seq`` and ``line`` from ordinary text files, numbered by file name and then position in the file.
+def read_bare_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Each ``line`` of ordinary text files, with an ``origin`` that sorts by file name and place in the file.
 
-    The numbers rise from 0 with gaps and may differ between reads, so store the result before using it.
+    Without ``line_end``, a line ends at a line feed, a carriage return or both.
     """
-    text = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("position"),
-    )
-    in_order = text.orderBy("file_path", "file_block_start", "position")
-    return in_order.select(F.monotonically_increasing_id().alias("seq"), "line")
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep=line_end).select(origin.alias("origin"), F.col("value").alias("line"))
 
 
 def lines_of(landed: DataFrame, feed: Feed) -> DataFrame:

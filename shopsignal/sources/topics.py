@@ -44,16 +44,17 @@ def read_messages(
 
 def read_topic(spark: SparkSession, location: str, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
     """A topic as a stream of ``seq`` and ``line``. ``seq`` is unique and rises within each partition."""
+    partitions = MAX_TOPIC_PARTITIONS if location.startswith(BROKER_PREFIX) else 1
     return read_messages(spark, location, [topic]).select(
-        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
-        F.col("value").cast("string").alias("line"),
+        (F.col("offset") * partitions + F.col("partition")).alias("seq"), F.col("value").cast("string").alias("line")
     )
 
 
-def write_topic(lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPIC) -> None:
-    """Publish each non-null line as a keyless message whose value is the line's UTF-8 bytes.
+def write_topic(lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPIC, order: str = "seq") -> None:
+    """Publish each non-null ``line`` as a keyless message whose value is the line's UTF-8 bytes.
 
-    A broker assigns offsets itself. In a folder they follow ``seq``, after the topic's earlier messages.
+    A broker assigns offsets itself. In a folder they rise, with gaps, along the column ``order`` and follow
+    the topic's earlier messages.
     """
     present = lines.where(F.col("line").isNotNull())
     message = [
@@ -64,8 +65,8 @@ def write_topic(lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPIC) ->
     if location.startswith(BROKER_PREFIX):
         present.select(message).write.format("kafka").options(**broker_options(location)).save()
         return
-    offset = F.col("seq") + _next_offset(lines.sparkSession, location, topic)
-    stored = present.select(*message, F.lit(0).alias("partition"), offset.alias("offset"))
+    offset = F.monotonically_increasing_id() + _next_offset(lines.sparkSession, location, topic)
+    stored = present.orderBy(order).select(*message, F.lit(0).alias("partition"), offset.alias("offset"))
     stored.write.mode("append").parquet(location)
 
 

@@ -1,53 +1,50 @@
 """Folders on the cluster's shared file system, and intermediate results kept there."""
 
+import copy
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
     """A path on any file system that Spark can reach."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        return child
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @property
+    def _handle(self) -> JavaObject:
+        return self._hadoop_path(self.path)
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._files.exists(self._handle)
 
     def is_file(self) -> bool:
-        file_system, path = self._resolve()
-        return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+        return self.exists() and self._files.getFileStatus(self._handle).isFile()
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly below this one."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        statuses = self._files.listStatus(self._handle) if self.exists() else []
+        names = (status.getPath().getName() for status in statuses)
         return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
     def create(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self._files.mkdirs(self._handle)
 
     def move_to(self, target: "Location") -> None:
-        file_system, path = self._resolve()
-        _, target_path = target._resolve()
-        file_system.mkdirs(target_path.getParent())
-        if not file_system.rename(path, target_path):
+        self._files.mkdirs(target._handle.getParent())
+        if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
@@ -57,8 +54,7 @@ class Location:
         try:
             yield draft
         finally:
-            file_system, path = draft._resolve()
-            file_system.delete(path, True)
+            self._files.delete(draft._handle, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,6 +88,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table, which also resets Spark's estimate of the size of ``rows``.
+
+    A checkpoint inherits the estimate, and a loop that joins its result with itself would square it each time.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of the block."""

@@ -23,6 +23,8 @@ class EventClock:
 
     def after(self, batch_id: int) -> Column:
         """The time at the end of a batch, null if there has been no event."""
+        if batch_id < 0:
+            return F.lit(None).cast("timestamp")
         return newest_time(self._readings.written_by(batch_id), "ts")
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:

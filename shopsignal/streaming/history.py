@@ -66,7 +66,8 @@ class Cells:
 
         ranges = covering_ranges(self.slots, _MOST_PUSHED_RANGES)
         inside = ((F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1)) for first, last in ranges)
-        slotted = rows.where(reduce(operator.or_, inside, F.lit(False))).withColumn("_slot", period_number(time, self.slot))
+        near = rows.where(reduce(operator.or_, inside, F.lit(False)))
+        slotted = near.withColumn("_slot", period_number(time, self.slot))
         return lookup(slotted, self.members, self.members.columns, "left_semi").select(rows.columns)
 
     def read(self, table: LogTable, before: int) -> DataFrame:

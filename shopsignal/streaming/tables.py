@@ -118,6 +118,13 @@ class LogTable:
         return reader.option("basePath", self.folder.path).parquet(*folders).drop("day")
 
 
+def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that stand after all ``changes``, as read from the folder of a ``KeyedTable``."""
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_id"), "retracted")
+    newest = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+    return newest.where(~F.col("retracted")).drop("_age", "retracted", "day", "batch_id")
+
+
 @dataclass(frozen=True)
 class KeyedTable(LogTable):
     """A table in which a later row replaces the earlier one of the same ``key``.
@@ -148,8 +155,7 @@ class KeyedTable(LogTable):
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
         if len({batch_id for batch_id, _ in batches}) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"), "retracted")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+            return current_rows(rows, self.key)
         return rows.where(~F.col("retracted")).select(self.columns)
 
     @property

@@ -44,7 +44,8 @@ def closed_top_n(events: DataFrame, entry: str, windows: Windows, score: str, n:
 
     counts = events.groupBy(event_window(windows), entry).count()
     bucket = F.pmod(F.xxhash64(entry), _RANKING_BUCKETS)
-    per_bucket = counts.groupBy("window", bucket).agg(best(F.collect_list(F.struct((-F.col("count")).alias("rank"), entry))))
+    standing = F.struct((-F.col("count")).alias("rank"), entry)
+    per_bucket = counts.groupBy("window", bucket).agg(best(F.collect_list(standing)))
     per_window = per_bucket.groupBy("window").agg(best(F.flatten(F.collect_list("best"))))
     return per_window.select("window", F.posexplode("best")).select(
         F.col("window.end").alias("window_end"),

@@ -13,14 +13,14 @@ from tests.support import at, epoch, write_shop
 BIGGEST_ID, SMALLEST_ID = 2**63 - 1, -(2**63)
 # Midnight at UTC, a clock change in the tests' session zone, midnight at UTC+8, and the next midnight.
 BUSY_MOMENTS = (0, 19_800, 57_600, 86_400)
-URLS = ("/", "/", "/", "/checkout", "/Checkout", "/item/1?ref=a,b", "/商品", "/\U0001f600", "/￮", "", "/a", "/b")
+URLS = ("/", "/", "/", "/checkout", "/Checkout", "/item/1?ref=a,b", "/商品", "/\U0001f600", "/\uffee", "", "/a", "/b")
 
 MALFORMED_LINES = {
     "behavior": [
         "1,2,3,pv",
         "user_id,item_id,category_id,behavior,seconds",
         f" 1,2,3,pv,{epoch(0)}",
-        f"﻿1,2,3,pv,{epoch(0)}",
+        f"\ufeff1,2,3,pv,{epoch(0)}",
         f"1,{2**63},3,pv,{epoch(0)}",
         f"1,2,3.0,pv,{epoch(0)}",
         f"١,2,3,pv,{epoch(0)}",
@@ -52,7 +52,7 @@ UNUSUAL_LINES = {
     "ad_click": [f"1,1,,,{epoch(3)},"],
     "login": [f"01,,fail,{epoch(3)}", f"1,,,{epoch(40)}"],
     "order": [f"-5,create,,{epoch(3)},", f"-5,pay,,{epoch(903)}"],
-    "receipt": [f",,{epoch(3)}", f"﻿t1,card,{epoch(3)}"],
+    "receipt": [f",,{epoch(3)}", f"\ufefft1,card,{epoch(3)}"],
 }
 
 
@@ -63,6 +63,9 @@ class _Dice(random.Random):
             return self.choice((BIGGEST_ID, SMALLEST_ID, -7, 0))
         return 1 if self.random() < 0.35 else self.randint(2, count)
 
+    def address(self, count: int) -> str:
+        return f"10.0.0.{self.key(count) % 250}"
+
     def moment(self) -> int:
         spread = self.choice((8, 8, 40, 70, 1000, 4000))
         return self.choice(BUSY_MOMENTS) + self.randint(-spread, spread) + self.choice((0, 0, 0, 900, 1800, 3600))
@@ -74,41 +77,59 @@ class _Dice(random.Random):
         return sorted(sent, key=lambda event: event[time_at] + self.choice(delays) + self.random())
 
 
-def _events(dice: _Dice) -> dict[str, list[tuple]]:
+def _shopping(dice: _Dice) -> list[tuple]:
     behaviors = ("pv",) * 6 + ("cart", "cart", "fav", "buy", "buy", "PV", "pv ", "uv")
     items = [dice.key(25) for _ in range(1500)]
-    behavior = [
-        (dice.key(30), item, item % 3 + (dice.random() < 0.1), dice.choice(behaviors), dice.moment()) for item in items
-    ]
-    access = [
-        (f"10.0.0.{dice.key(9) % 250}", "-", dice.moment(), dice.choice(("GET",) * 8 + ("get", "POST")), dice.choice(URLS))
-        for _ in range(1500)
-    ]
-    access += [("10.0.0.99", "-", 100 + step // 2, "GET", f"/list/{step}") for step in range(14)]
-    access += [("10.0.0.98", "-", 130 + step // 3, "GET", dice.choice(URLS)) for step in range(45)]
-    access.append(("10.0.0.99", "-", 99, "GET", "/"))
-    ad_click = [
-        (dice.key(12), dice.key(4), dice.choice(("North", "north", "", "南")), "Town", dice.moment()) for _ in range(2400)
+    return [
+        (dice.key(60), item, item % 3 + (dice.random() < 0.1), dice.choice(behaviors), dice.moment()) for item in items
     ]
+
+
+def _requests(dice: _Dice) -> list[tuple]:
+    methods = ("GET",) * 8 + ("get", "POST")
+    visits = [(dice.address(9), "-", dice.moment(), dice.choice(methods), dice.choice(URLS)) for _ in range(1500)]
+    crawl = [("10.0.0.99", "-", 100 + step, "GET", f"/list/{step}" if step else "/") for step in range(16)]
+    flood = [("10.0.0.98", "-", 130 + step // 3, "GET", dice.choice(URLS)) for step in range(45)]
+    return visits + crawl + flood
+
+
+def _clicks(dice: _Dice) -> list[tuple]:
+    provinces = ("North", "north", "", "南")
+    return [(dice.key(12), dice.key(4), dice.choice(provinces), "Town", dice.moment()) for _ in range(2400)]
+
+
+def _logins(dice: _Dice) -> list[tuple]:
     outcomes = ("fail",) * 12 + ("success", "success", "success", "FAIL", "locked")
-    login = [(dice.key(40), f"10.0.0.{dice.key(150) % 250}", dice.choice(outcomes), dice.moment()) for _ in range(1500)]
-    login += [(2, "10.0.1.1", "fail", 3580 + second) for second in range(60) if second % 7]
+    attempts = [(dice.key(40), dice.address(150), dice.choice(outcomes), dice.moment()) for _ in range(1500)]
+    return attempts + [(2, "10.0.1.1", "fail", 3580 + second) for second in range(60) if second % 7]
+
+
+def _orders(dice: _Dice) -> list[tuple]:
     kinds = ("create",) * 4 + ("pay",) * 4 + ("modify", "Pay")
-    order = [
-        (dice.key(300), dice.choice(kinds), dice.choice(("", *[f"t{dice.key(200)}"] * 6)), dice.moment())
-        for _ in range(1200)
-    ]
-    receipt = [
-        (dice.choice((tx, tx, tx, tx, tx.upper(), f" {tx} ", tx + "x")), dice.choice(("card", "bank", "")), ts + dice.randint(-5, 7))
-        for _, _, tx, ts in dice.sample(order, 700)
-    ]
+    transactions = [f"t{dice.key(200)}" if dice.random() < 0.85 else "" for _ in range(1200)]
+    return [(dice.key(300), dice.choice(kinds), tx, dice.moment()) for tx in transactions]
+
+
+def _receipt(dice: _Dice, tx: str, paid_at: int) -> tuple:
+    spelling = dice.choice((tx, tx, tx, tx, tx.upper(), f" {tx} ", tx + "x"))
+    return spelling, dice.choice(("card", "bank", "")), paid_at + dice.randint(-5, 7)
+
+
+def _promotions(dice: _Dice) -> list[tuple]:
+    steps = ("view", "view", "view", "download", "download", "install", "uninstall", "View")
+    channels = ("store", "chat")
+    return [(f"device-{dice.key(40)}", dice.choice(steps), dice.choice(channels), dice.moment()) for _ in range(500)]
+
+
+def _events(dice: _Dice) -> dict[str, list[tuple]]:
+    orders = _orders(dice)
     return {
-        "behavior": dice.arrivals(behavior),
-        "access": dice.arrivals(access, time_at=2),
-        "ad_click": dice.arrivals(ad_click),
-        "login": dice.arrivals(login),
-        "order": dice.arrivals(order),
-        "receipt": dice.arrivals(receipt),
+        "behavior": dice.arrivals(_shopping(dice)),
+        "access": dice.arrivals(_requests(dice), time_at=2),
+        "ad_click": dice.arrivals(_clicks(dice)),
+        "login": dice.arrivals(_logins(dice)),
+        "order": dice.arrivals(orders),
+        "receipt": dice.arrivals([_receipt(dice, *order[2:]) for order in dice.sample(orders, 700)]),
     }
 
 
@@ -145,10 +166,7 @@ def write_odd_shop(folder: Path, seed: int = 1) -> str:
     dice = _Dice(seed)
     events = _events(dice)
     tables = {f"{feed}_log": _log(dice, rows, 2 if feed == "access" else -1) for feed, rows in events.items()}
-
-    steps = ("view", "view", "view", "download", "download", "install", "uninstall", "View")
-    promotions = [(f"device-{dice.key(40)}", dice.choice(steps), dice.choice(("store", "chat")), dice.moment()) for _ in range(500)]
-    marketing = _log(dice, dice.arrivals(promotions), -1)
+    marketing = _log(dice, dice.arrivals(_promotions(dice)), -1)
     resent = [(-index, "behavior", _line("behavior", event)) for index, event in enumerate(events["behavior"][-40:], 1)]
     verdicts = ("abusive", "clean", "clean", "Clean", None)
     return write_shop(

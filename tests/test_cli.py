@@ -19,8 +19,8 @@ def test_help_lists_jobs_and_reports():
 
 def test_a_file_is_published_to_a_topic_and_ranked_from_there(spark, tmp_path):
     (tmp_path / "views.csv").write_text("".join(f"1,{item},1,pv,{epoch(0)}\n" for item in (5, 6, 6)))
-    main(["publish-lines", "--input", f"{tmp_path}/views.csv", "--destination", f"{tmp_path}/topics", "--topic", "views"])
-    main(["hot-items", "--input", f"{tmp_path}/topics#views", "--output", f"{tmp_path}/out", "--top", "1"])
+    main(["publish-lines", "--input", f"{tmp_path}/views.csv", "--destination", f"{tmp_path}/bus", "--topic", "views"])
+    main(["hot-items", "--input", f"{tmp_path}/bus#views", "--output", f"{tmp_path}/out", "--top", "1"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rankings"), "item_id", "views") == [(6, 2)] * 12
 
 
@@ -28,7 +28,8 @@ def test_text_files_are_taken_one_per_batch(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for seq in (1, 2):
         (tmp_path / "in" / f"{seq}.txt").write_text(f"{seq}\tt{seq},card,{epoch(0)}\n")
-    main(["ingest-receipt", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", "--files-per-batch", "1", "--strict"])
+    folders = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    main(["ingest-receipt", *folders, "--files-per-batch", "1", "--strict"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/receipt"), "batch_id") == [(0,), (1,)]
 
 

@@ -18,10 +18,11 @@ from tests.support import numbered, rows_of, sql_rows, write_shop
 def crowded_shop(tmp_path_factory) -> str:
     """So many users, URLs and waits that no sketch can stay exact."""
     crowd = range(150_000)
+    pages = [n if n % 2 else math.isqrt(n % 4000) for n in crowd]
     return write_shop(
         tmp_path_factory.mktemp("crowded_shop"),
         behavior_log=numbered([(n % 90_000, 1, 1, "pv", n % 7 * 20_000) for n in crowd]),
-        access_log=numbered([("10.0.0.1", "-", n % 1000, "GET", f"/{n if n % 2 else math.isqrt(n % 4000)}") for n in crowd]),
+        access_log=numbered([("10.0.0.1", "-", n % 1000, "GET", f"/{pages[n]}") for n in crowd]),
         ad_click_log=numbered([(n % 70_001, n % 3, "", "", 0) for n in crowd]),
         order_log=numbered([(n // 2, "pay" if n % 2 else "create", "", n % 2 * (n * n % 50_021)) for n in crowd]),
     )

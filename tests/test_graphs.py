@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shopsignal.operators.graph import connected_components, pagerank, shortest_paths
+from shopsignal.operators.graph import connected_components, shortest_paths
+from shopsignal.operators.walks import pagerank
 from shopsignal.plans.accounts.risk import account_rings, blacklist_proximity
 from shopsignal.plans.pages.navigation import checkout_reach, page_click_depth, page_importance
 from shopsignal.sql import definition
@@ -84,10 +85,8 @@ def test_page_click_depth(spark, any_shop):
         onward[source].add(target)
         backward[target].add(source)
     depths = {url: distance for url, (distance, _) in search(onward, ["/"]).items()}
-    expected = [
-        (url, depths.get(url), min((via for via in backward[url] if depths.get(via) == depths.get(url, 0) - 1), default=None))
-        for url in requests
-    ]
+    ways_in = {url: [via for via in backward[url] if depths.get(via) == depth - 1] for url, depth in depths.items()}
+    expected = [(url, depths.get(url), min(ways_in.get(url, []), default=None)) for url in requests]
     assert_same_rows(page_click_depth(spark, any_shop), expected)
 
 
@@ -105,7 +104,7 @@ def test_checkout_reach(spark, any_shop):
 
 
 def test_components_of_long_chains_in_random_order(spark):
-    nodes = random.Random(1).sample(range(-500, 500), 600)
+    nodes = random.Random(1).sample(range(-50_000, 50_000), 30_000)
     chains = (nodes[:400], nodes[400:])
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])] + [(nodes[0], nodes[0])]
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
@@ -115,13 +114,14 @@ def test_components_of_long_chains_in_random_order(spark):
 @pytest.mark.parametrize("seed, two_way", [(1, False), (2, True)])
 def test_shortest_paths_along_a_chain_with_a_few_crossings(spark, seed, two_way):
     dice = random.Random(seed)
-    edges = {(node, node + 1) for node in range(60)} | {(dice.randint(0, 70), dice.randint(0, 70)) for _ in range(8)}
+    edges = {(node, node + 1) for node in range(3000)} | {(5000, 5001), (5001, 5002), (5002, 5000)}
+    edges |= {(dice.randint(0, 3010), dice.randint(0, 3010)) for _ in range(4)}
     edges |= {(target, source) for source, target in edges if two_way}
     neighbours = defaultdict(set)
     for source, target in edges:
         neighbours[source].add(target)
-    found = shortest_paths(frame(spark, list(edges), EDGES), frame(spark, [(0,), (6,), (99,)], "node bigint"))
-    assert_same_rows(found, [(node, *way) for node, way in search(neighbours, [0, 6, 99]).items()])
+    found = shortest_paths(frame(spark, list(edges), EDGES), frame(spark, [(0,), (6,), (-1,)], "node bigint"))
+    assert_same_rows(found, [(node, *way) for node, way in search(neighbours, [0, 6, -1]).items()])
 
 
 def test_pagerank_with_traps_dead_ends_and_lone_nodes(spark):

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from shopsignal.functions.time import HOUR
 from shopsignal.plans.ingestion.loading import publish_lines, run_ingest, run_land_messages
 from shopsignal.plans.ingestion.merging import run_merge_behavior
+from shopsignal.session import default_settings
 from shopsignal.sources.feeds import BEHAVIOR, FEEDS, ORDER, access_feed
 from shopsignal.sources.lines import read_bare_lines, read_feed, read_lines, write_lines
 from shopsignal.sources.topics import MESSAGE_SCHEMA, broker_options, read_messages, subscription_options
@@ -41,15 +42,18 @@ def test_a_server_log_can_be_read_in_the_servers_zone(spark):
 
 
 def test_numbered_text_files_keep_every_character(spark, tmp_path):
-    lines = [(-1, "﻿a\tb"), (2, ""), (3, None), (4, " c\r"), (5, "\\N,\"é\x00")]
+    lines = [(-1, "\ufeffa\tb"), (2, ""), (3, None), (4, " c\r"), (5, "\\N,\"é\x00")]
     write_lines(frame(spark, lines, LINE_SCHEMA), str(tmp_path / "text"))
     assert rows_of(read_lines(spark, str(tmp_path / "text"))) == lines
 
 
-def test_ordinary_files_are_numbered_in_reading_order(spark, tmp_path):
-    (tmp_path / "b.csv").write_text("".join(f"b{n}\n" for n in range(300)))
+def test_ordinary_files_can_be_put_in_reading_order(spark, tmp_path):
+    many = [f"b{number}" for number in range(300)]
+    (tmp_path / "b.csv").write_text("\n".join(many))
     (tmp_path / "a.csv").write_bytes(b"z\r\n\r\ny")
-    assert [line for _, line in rows_of(read_bare_lines(spark, str(tmp_path)))] == ["z", "", "y", *(f"b{n}" for n in range(300))]
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        in_order = read_bare_lines(spark, str(tmp_path)).orderBy("origin").collect()
+    assert [row.line for row in in_order] == ["z", "", "y", *many]
 
 
 def test_published_lines_come_back_unchanged_and_after_earlier_ones(spark, tmp_path):
@@ -74,7 +78,8 @@ def test_broker_options():
 
 def test_messages_land_once_in_their_topics_folder_across_restarts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA)
-    deliveries = ([(None, "é".encode(), "a/b", 0, 4), (None, None, "7", 0, 1)], [(None, "é".encode(), "a/b", 0, 9)], [])
+    value = "é".encode()
+    deliveries = ([(None, value, "a/b", 0, 4), (None, None, "7", 0, 1)], [(None, value, "a/b", 0, 9)], [])
     for messages in deliveries:
         inbox.deliver(messages)
         landed = run_land_messages(Job(spark, str(tmp_path / "out")), inbox.stream())
@@ -88,5 +93,6 @@ def test_merging_writes_only_days_with_new_records_and_nothing_twice(spark, tmp_
     for _ in range(2):
         inbox.deliver_lines(f"1,2,3,pv,{epoch(-5)}", f"1,2,3,buy,{epoch(5)}", f"01,2,3,buy,{epoch(5)}")
         run_merge_behavior(Job(spark, str(tmp_path / "out")), logged, inbox.stream())
-        assert rows_of(spark.read.parquet(str(table)), "behavior", "ts") == [("buy", 5), ("pv", None), ("pv", -5), ("pv", 5)]
+        merged = spark.read.parquet(str(table))
+        assert rows_of(merged, "behavior", "ts") == [("buy", 5), ("pv", None), ("pv", -5), ("pv", 5)]
     assert [folder.name for folder in (table / "day=2025-03-08").iterdir()] == ["batch_id=-1"]

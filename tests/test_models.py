@@ -70,7 +70,8 @@ def test_abuse_scores_cover_every_account(spark, any_shop):
 
 
 def test_abuse_scores_predict_verdicts_that_they_have_not_seen(spark, sample_shop):
-    reviews, clicks, logins = (read_table(spark, sample_shop, name) for name in ("account_reviews", "ad_click_log", "login_log"))
+    tables = ("account_reviews", "ad_click_log", "login_log")
+    reviews, clicks, logins = (read_table(spark, sample_shop, name) for name in tables)
     scored = rows_of(score_abuse(reviews, clicks, logins))
     held_out = [(score, verdict == "abusive") for _, verdict, is_held_out, score in scored if is_held_out and verdict]
     assert area_under_curve(held_out) >= 0.8
@@ -116,8 +117,8 @@ def test_shopper_segments_are_tight(spark, sample_shop):
 
 def test_shopper_segments_count_every_users_actions(spark, any_shop):
     counts = ", ".join(f"count(*) filter (behavior = '{behavior}')" for behavior in ("pv", "cart", "fav", "buy"))
-    expected = sql_rows(any_shop, f"select user_id, {counts} from behavior_log where user_id is not null group by 1 order by 1")
-    assert [row[:5] for row in rows_of(shopper_segments(spark, any_shop))] == expected
+    per_user = f"select user_id, {counts} from behavior_log where user_id is not null group by 1 order by 1"
+    assert [row[:5] for row in rows_of(shopper_segments(spark, any_shop))] == sql_rows(any_shop, per_user)
 
 
 @pytest.mark.parametrize("kinds", [1, 3, 5, 6])
@@ -202,4 +203,5 @@ def test_an_attack_stands_out_although_it_outnumbers_the_owners_logins(spark):
     habits = [(user, f"10.0.0.{user}", "success", day * 86_400 + 36_000) for user in range(10) for day in range(20)]
     attack = [(1, "10.9.9.9", "fail", 1000 + second) for second in range(200)] + [(1, "10.9.9.9", "success", 1200)]
     scores = rows_of(score_logins(frame(spark, numbered(habits + attack), SCHEMAS["login_log"])), "ip", "score")
-    assert min(score for ip, score in scores if ip == "10.9.9.9") > max(score for ip, score in scores if ip != "10.9.9.9")
+    most_unusual_habit = max(score for ip, score in scores if ip != "10.9.9.9")
+    assert all(score > most_unusual_habit for ip, score in scores if ip == "10.9.9.9")

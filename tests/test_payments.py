@@ -87,7 +87,9 @@ def _walk_one_to_one(shop: str):
     )
 
     def leftover(tx_id, _, is_receipt, seq, order_id):
-        return ("unmatched_receipt", tx_id, None, None, seq) if is_receipt else ("unmatched_payment", tx_id, seq, order_id, None)
+        if is_receipt:
+            return "unmatched_receipt", tx_id, None, None, seq
+        return "unmatched_payment", tx_id, seq, order_id, None
 
     waiting = {}
     for row in rows:

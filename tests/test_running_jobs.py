@@ -145,8 +145,9 @@ def test_late_logins_shift_the_bursts_after_them(job, inbox, min_failures):
     rows = numbered(
         [(dice.randint(1, 40), "", dice.choice(outcomes), n // 25 - 15 - dice.randint(0, 4)) for n in range(900)]
     )
+    lines = [f"{user},,{outcome},{epoch(ts)}" for _, user, _, outcome, ts in rows]
     for start in range(0, 900, 300):
-        inbox.deliver_lines(*(f"{user},,{outcome},{epoch(ts)}" for _, user, _, outcome, ts in rows[start : start + 300]))
+        inbox.deliver_lines(*lines[start : start + 300])
         alerts = run_login_burst_alerts(job, inbox.stream(), min_failures)
     assert_same_rows(alerts.drop("msg"), walk_bursts(rows, min_failures, span=2))
 
@@ -166,9 +167,11 @@ def test_a_timeout_waits_for_its_deadline_and_a_late_payment_corrects_it(job, in
 def test_a_receipt_that_lags_far_behind_withdraws_the_unmatched_payment(spark, job, inbox, tmp_path):
     receipts = Inbox(spark, tmp_path / "receipts")
     inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(90_000)}")
-    assert rows_of(follow(run_reconcile_payments, job, inbox, receipts), "status", "tx_id") == [("unmatched_payment", "a")]
+    reconciled = follow(run_reconcile_payments, job, inbox, receipts)
+    assert rows_of(reconciled, "status", "tx_id") == [("unmatched_payment", "a")]
     receipts.deliver_lines(f"a,card,{epoch(-3)}")
-    assert rows_of(follow(run_reconcile_payments, job, inbox, receipts), "status", "tx_id") == [("matched", "a")]
+    reconciled = follow(run_reconcile_payments, job, inbox, receipts)
+    assert rows_of(reconciled, "status", "tx_id") == [("matched", "a")]
 
 
 def test_a_late_event_joins_two_sessions(spark, job, tmp_path):

@@ -23,8 +23,9 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     table = LogTable(Location(spark, str(tmp_path)), "id bigint")
+    fails_on_the_last_row = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken"))
     with pytest.raises(Exception, match="broken"):
-        table.append(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("broken")).alias("id")), 0)
+        table.append(spark.range(8).withColumn("id", fails_on_the_last_row), 0)
     assert table.read().isEmpty()
 
 

@@ -105,7 +105,7 @@ def test_users_that_collide_in_a_small_bitmap_count_once(spark, bits, visitors):
 
 def test_a_straggler_counts_only_in_the_windows_that_are_still_open(spark):
     closing = ClosingWindows(sliding_windows(10 * MINUTE, 5 * SECOND), MINUTE)
-    stamped = with_watermark(frame(spark, numbered([(1001,), (340,), (339,), (345,)]), "seq bigint, ts timestamp"), SECOND)
-    assert rows_of(closing.late_events(stamped), "ts", "watermark_ts", "last_window_end") == [(339, 1000, 935), (340, 1000, 940)]
-    straggler = closing.ranges(stamped.where(F.col("seq") == 4))
-    assert rows_of(closing.windows.expand(straggler), "window_end") == [(945,)]
+    events = frame(spark, numbered([(1001,), (340,), (339,), (345,)]), "seq bigint, ts timestamp")
+    stamped = with_watermark(events, SECOND)
+    assert rows_of(closing.late_events(stamped).drop("seq")) == [(339, 1000, 935), (340, 1000, 940)]
+    assert rows_of(closing.count(stamped, []))[:2] == [(945, 1), (1005, 1)]
