@@ -1,5 +1,7 @@
 """Streaming jobs that alert on attacks on accounts. Each writes ``alerts`` unless it says otherwise."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from shopsignal.plans.behavior import BUY
 from shopsignal.sources.feeds import LOGIN
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import stream_table
-from shopsignal.storage import cached
 from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
@@ -41,44 +42,56 @@ TAKEOVER_SCHEMA = (
 HELD_SCHEMA = "buy_seq bigint, user_id bigint, item_id bigint, buy_ts timestamp, alerts bigint, last_alert_ts timestamp"
 
 
-def run_login_burst_alerts(job: Job, lines: DataFrame, min_failures: int = 2) -> DataFrame:
-    """Alert once per burst of at least ``min_failures`` failed logins of an account within two seconds.
+class BurstKeeper:
+    """Keeps a job's burst ``alerts`` up to date.
 
-    A late login can shift every later burst of its account but no earlier one. So each batch recomputes an
-    account from just before its earliest new login, or from the end of a burst that reaches past that point.
+    A late login can shift every later burst of its account but no earlier one. So a batch *cuts* each account
+    two seconds before its earliest new login, leaves the bursts that start before the cut, and redoes the rest.
     """
-    burst_key = ["user_id", "first_fail_ts"]
-    logins = job.log_table("history/logins", LOGIN_SCHEMA, dated_by="ts")
-    alerts = job.keyed_table("alerts", BURST_SCHEMA, burst_key, dated_by="first_fail_ts")
-    # Bursts too small for an alert still decide where the next one can start.
-    outputs = [(alerts, min_failures)]
-    if min_failures > 2:
-        outputs.append((job.keyed_table("history/bursts", BURST_SCHEMA, burst_key, dated_by="first_fail_ts"), 2))
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        fresh_days = logins.append(batch, batch_id)
-        fresh = logins.written_by(batch_id, fresh_days)
-        if not fresh_days or logins.last_day(before=batch_id) is None:
-            for table, least in outputs:
+    def __init__(self, job: Job, min_failures: int):
+        key = ["user_id", "first_fail_ts"]
+        self.alerts = job.keyed_table("alerts", BURST_SCHEMA, key, dated_by="first_fail_ts")
+        self._job = job
+        self._logins = job.log_table("history/logins", LOGIN_SCHEMA, dated_by="ts")
+        self._tables_by_least_failures = {min_failures: self.alerts}
+        if min_failures > 2:
+            # Any burst of two decides where the next one can start, even if it is too small for an alert.
+            self._tables_by_least_failures[2] = job.keyed_table("history/bursts", BURST_SCHEMA, key, "first_fail_ts")
+        self._bursts = self._tables_by_least_failures[min(min_failures, 2)]
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        fresh_days = self._logins.append(batch, batch_id)
+        fresh = self._logins.written_by(batch_id, fresh_days)
+        if not fresh_days or self._logins.last_day(before=batch_id) is None:
+            for least, table in self._tables_by_least_failures.items():
                 table.append(burst_alerts(fresh, least), batch_id)
             return
 
-        days = [day for day in logins.days() if day >= min(fresh_days) - DAY]
+        days = self._logins.days(since=min(fresh_days) - DAY)
         cuts = fresh.groupBy("user_id").agg(shifted(F.min("ts"), -FAILURE_SPAN).alias("cut"))
-        settled = F.col("first_fail_ts") < F.col("cut")
-        known_bursts = lookup(outputs[-1][0].read(days, batch_id), cuts, ["user_id"])
-        starts = stack(cuts, known_bursts.where(settled)).groupBy("user_id", "cut").agg(
-            F.max("last_fail_ts").alias("taken_until")
-        )
+        logins = self._job.cached(self._logins_after(cuts, days, batch_id))
+        for least, table in self._tables_by_least_failures.items():
+            published = lookup(table.read(days, batch_id), cuts, ["user_id"])
+            table.revise(published.where(F.col("first_fail_ts") >= F.col("cut")), burst_alerts(logins, least), batch_id)
+
+    def _logins_after(self, cuts: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """Each account's logins from its cut on, less those that a burst from before the cut has taken."""
+        bursts = lookup(self._bursts.read(days, batch_id), cuts, ["user_id"])
+        settled = bursts.where(F.col("first_fail_ts") < F.col("cut"))
+        starts = stack(cuts, settled).groupBy("user_id", "cut").agg(F.max("last_fail_ts").alias("taken_until"))
         untaken = F.col("taken_until").isNull() | (F.col("ts") > F.col("taken_until"))
-        events = lookup(logins.read(days), starts, ["user_id"]).where((F.col("ts") >= F.col("cut")) & untaken)
-        with cached(events):
-            for table, least in outputs:
-                published = lookup(table.read(days, batch_id), cuts, ["user_id"]).where(~settled)
-                table.revise(published, burst_alerts(events, least), batch_id)
+        return lookup(self._logins.read(days), starts, ["user_id"]).where((F.col("ts") >= F.col("cut")) & untaken)
 
-    job.process(job.parse(LOGIN, lines), alert)
-    return alerts.read()
+
+def run_login_burst_alerts(job: Job, lines: DataFrame, min_failures: int = 2) -> DataFrame:
+    """Alert once per burst of at least ``min_failures`` failed logins of an account within two seconds.
+
+    A success within those two seconds cancels the burst, even if it arrives late.
+    """
+    keeper = BurstKeeper(job, min_failures)
+    job.process(job.parse(LOGIN, lines), keeper.update)
+    return keeper.alerts.read()
 
 
 def login_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +111,10 @@ def run_login_pair_alerts(job: Job, lines: DataFrame) -> DataFrame:
     unanswered = job.log_table("history/last_failures", LOGIN_SCHEMA)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        with cached(unanswered.written_by(batch_id - 1).unionByName(batch.drop("ip"))) as logins:
-            alerts.append(consecutive_failures(logins, ARRIVAL_ORDER), batch_id)
-            last_logins = logins.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("login"))
-            unanswered.append(last_logins.select("login.*").where(failed()), batch_id)
+        logins = job.cached(unanswered.written_by(batch_id - 1).unionByName(batch.drop("ip")))
+        alerts.append(consecutive_failures(logins, ARRIVAL_ORDER), batch_id)
+        last_logins = logins.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("login"))
+        unanswered.append(last_logins.select("login.*").where(failed()), batch_id)
 
     job.process(job.parse(LOGIN, lines), alert)
     return alerts.read()
@@ -124,9 +137,8 @@ def run_login_pattern_alerts(job: Job, lines: DataFrame) -> DataFrame:
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         in_time = F.col("watermark_ts").isNull() | (F.col("ts") > F.col("watermark_ts"))
-        with cached(batch):
-            stamped = clock.stamp(batch, batch_id, TOLERATED_DISORDER)
-            refresh = history.add(stamped.where(in_time).select(batch.columns), batch_id)
+        stamped = clock.stamp(batch, batch_id, TOLERATED_DISORDER)
+        refresh = history.add(stamped.where(in_time).select(batch.columns), batch_id)
         refresh.publish(alerts, consecutive_failures(refresh.events))
 
     job.process(job.parse(LOGIN, lines).drop("ip"), alert)
@@ -191,10 +203,9 @@ def run_buys_after_alert(job: Job, logins: DataFrame, events: DataFrame) -> Data
         refresh = history.add(batch, batch_id)
         purchases = refresh.events.where(F.col("event_type").isNull())
         alerts = consecutive_failures(usable_logins(refresh.events)).withColumnRenamed("last_fail_ts", "ts")
-        with cached(alerts):
-            suspect = trailing_count_join(purchases, alerts, ["user_id"], HOLD_AFTER_ALERT)
-            names = {"seq": "buy_seq", "ts": "buy_ts", "matches": "alerts", "last_match_ts": "last_alert_ts"}
-            refresh.publish(held, suspect.withColumnsRenamed(names))
+        suspect = trailing_count_join(purchases, job.cached(alerts), ["user_id"], HOLD_AFTER_ALERT)
+        names = {"seq": "buy_seq", "ts": "buy_ts", "matches": "alerts", "last_match_ts": "last_alert_ts"}
+        refresh.publish(held, suspect.withColumnsRenamed(names))
 
     job.process(stack(usable_logins(logins).drop("ip"), buys), hold)
     return held.read()

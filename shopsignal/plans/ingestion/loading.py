@@ -7,7 +7,6 @@ from shopsignal.operators.joins import stack
 from shopsignal.sources.feeds import QUARANTINE_SCHEMA, Feed
 from shopsignal.sources.lines import read_bare_lines
 from shopsignal.sources.topics import BEHAVIOR_TOPIC, read_messages, write_topic
-from shopsignal.storage import cached
 from shopsignal.streaming.job import Job
 
 
@@ -25,12 +24,12 @@ def run_ingest(job: Job, lines: DataFrame, feed: Feed, strict: bool = False) ->
     quarantine = job.log_table(f"quarantine/{feed.name}", QUARANTINE_SCHEMA)
 
     def load(inspected: DataFrame, batch_id: int) -> None:
-        with cached(inspected):
-            malformed = inspected.where(F.col("error").isNotNull())
-            if strict and (example := malformed.first()):
-                raise MalformedLineError(f"malformed {feed.name} line {example.seq}: {example.error}")
-            records.append(inspected.where(F.col("error").isNull()), batch_id)
-            quarantine.append(malformed, batch_id)
+        inspected = job.cached(inspected)
+        malformed = inspected.where(F.col("error").isNotNull())
+        if strict and (example := malformed.first()):
+            raise MalformedLineError(f"malformed {feed.name} line {example.seq}: {example.error}")
+        records.append(inspected.where(F.col("error").isNull()), batch_id)
+        quarantine.append(malformed, batch_id)
 
     only_if_malformed = F.when(F.col("error").isNotNull(), F.col("line"))
     job.process(feed.inspect(lines).withColumn("line", only_if_malformed), load)

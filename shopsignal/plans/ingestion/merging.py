@@ -9,7 +9,6 @@ from shopsignal.operators.joins import stack
 from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
-from shopsignal.storage import cached
 from shopsignal.streaming.job import INITIAL_BATCH, Job
 
 RECORD_IDENTITY = [field.name for field in BEHAVIOR.fields]
@@ -26,10 +25,10 @@ def run_merge_behavior(job: Job, logged: DataFrame, lines: DataFrame) -> DataFra
     event_day = calendar_day("ts").alias("event_day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(RECORD_IDENTITY).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))) as new:
-            stored = table.read(table.days_of(new), before=batch_id).select(RECORD_IDENTITY).distinct()
-            table.append(new.join(stored, RECORD_IDENTITY, "left_anti"), batch_id)
-            offered.append(new.groupBy(event_day).agg(F.sum("copies").alias("offered")), batch_id)
+        new = job.cached(batch.groupBy(RECORD_IDENTITY).agg(F.min("seq").alias("seq"), F.count("*").alias("copies")))
+        stored = table.read(table.days_of(new), before=batch_id).select(RECORD_IDENTITY).distinct()
+        table.append(new.join(stored, RECORD_IDENTITY, "left_anti"), batch_id)
+        offered.append(new.groupBy(event_day).agg(F.sum("copies").alias("offered")), batch_id)
 
     job.load_once(lambda batch_id: table.append(logged, batch_id))
     job.process(job.parse(BEHAVIOR, lines), merge)

@@ -17,7 +17,7 @@ from shopsignal.operators.windows import sliding_windows, sum_ranges
 from shopsignal.sources.feeds import ACCESS
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
-from shopsignal.storage import cached, new_folder, write_table
+from shopsignal.storage import new_folder, write_table
 from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
@@ -51,16 +51,16 @@ class PageRankings:
         self.clock = EventClock(job)
         self._late = job.log_table("late", LATE_SCHEMA)
         self._history = History(job, "requests", Reach([], back=PAGE_WINDOWS.size))
-        self._top = top
+        self._job, self._top = job, top
 
     def update(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Returns the days on which rankings changed."""
-        with cached(batch), cached(self.clock.stamp(batch, batch_id, WATERMARK_DELAY)) as stamped:
-            self._late.append(late_requests(stamped), batch_id)
-            pane = period_start("ts", PAGE_WINDOWS.slide).alias("ts")
-            ranges = CLOSING.ranges(page_requests(stamped)).where(F.col("first_window") <= F.col("last_window"))
-            counted = ranges.groupBy(pane, "url", "first_window", "last_window").agg(F.count("*").alias("requests"))
-            refresh = self._history.add(counted, batch_id)
+        stamped = self._job.cached(self.clock.stamp(batch, batch_id, WATERMARK_DELAY))
+        self._late.append(late_requests(stamped), batch_id)
+        pane = period_start("ts", PAGE_WINDOWS.slide).alias("ts")
+        ranges = CLOSING.ranges(page_requests(stamped)).where(F.col("first_window") <= F.col("last_window"))
+        counted = ranges.groupBy(pane, "url", "first_window", "last_window").agg(F.count("*").alias("requests"))
+        refresh = self._history.add(counted, batch_id)
         spans = sum_ranges(refresh.events, ["url"], ["requests"])
         return refresh.publish(self.table, top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", self._top))
 

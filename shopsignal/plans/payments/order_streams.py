@@ -21,7 +21,6 @@ from shopsignal.plans.payments.orders import (
 from shopsignal.sources.feeds import ORDER
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
-from shopsignal.storage import cached
 from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
@@ -64,16 +63,16 @@ def run_order_audit(job: Job, lines: DataFrame) -> DataFrame:
     clock = EventClock(job)
 
     def audit(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            orders = stack(changed, waiting.written_by(batch_id - 1).join(changed, "order_id", "left_anti"))
-            if job.follow:
-                clock.advance(changed.select(F.greatest("create_ts", "pay_ts").alias("ts")), batch_id)
-                is_open = F.col("pay_ts").isNull() & (shifted("create_ts", PAY_WITHIN) > clock.after(batch_id))
-                waiting.append(orders.where(is_open), batch_id)
-                orders = orders.where(~is_open)
-            for label, table in outputs.tables.items():
-                outcomes = order_status(orders).withColumn("retracted", F.col("label") != label)
-                table.append(outcomes if batch_id > 0 else outcomes.where(~F.col("retracted")), batch_id)
+        changed = job.cached(changed)
+        orders = stack(changed, waiting.written_by(batch_id - 1).join(changed, "order_id", "left_anti"))
+        if job.follow:
+            clock.advance(changed.select(F.greatest("create_ts", "pay_ts").alias("ts")), batch_id)
+            is_open = F.col("pay_ts").isNull() & (shifted("create_ts", PAY_WITHIN) > clock.after(batch_id))
+            waiting.append(orders.where(is_open), batch_id)
+            orders = orders.where(~is_open)
+        for label, table in outputs.tables.items():
+            outcomes = order_status(orders).withColumn("retracted", F.col("label") != label)
+            table.append(outcomes if batch_id > 0 else outcomes.where(~F.col("retracted")), batch_id)
 
     job.process(order_milestones(job.parse(ORDER, lines)), audit)
     return outputs.read()
@@ -95,12 +94,12 @@ def run_order_status(job: Job, logged: DataFrame, lines: DataFrame) -> DataFrame
         statuses.append(order_milestones(logged).withColumns({"old_status": outcome(), "status": outcome()}), batch_id)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(order_milestones(batch)) as touched:
-            stored = statuses.read(before=batch_id, keys=touched)
-            merged = stack(stored, touched).groupBy("order_id").agg(
-                *(F.min(name).alias(name) for name in ("create_ts", "pay_ts", "old_status"))
-            )
-            statuses.append(merged.withColumn("status", outcome()), batch_id)
+        touched = job.cached(order_milestones(batch))
+        stored = statuses.read(before=batch_id, keys=touched)
+        merged = stack(stored, touched).groupBy("order_id").agg(
+            *(F.min(name).alias(name) for name in ("create_ts", "pay_ts", "old_status"))
+        )
+        statuses.append(merged.withColumn("status", outcome()), batch_id)
 
     job.load_once(load)
     job.process(job.parse(ORDER, lines), upsert)

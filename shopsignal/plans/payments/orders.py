@@ -83,7 +83,7 @@ def creation_verdicts(events: DataFrame, timeout: timedelta = PAY_WITHIN) -> Dat
     followed = match_followed_by(events, ["order_id"], created(), paid(), timeout)
     timed_out = F.concat(F.lit(TIMEOUT_PREFIX), F.unix_millis("deadline_ts"))
     message = F.when(F.col("second_ts").isNotNull(), PAID).otherwise(timed_out)
-    return followed.select("seq", "order_id", "ts", "deadline_ts").withColumns(_labelled(message))
+    return followed.withColumns(_labelled(message)).select("seq", "order_id", "label", "msg", "ts", "deadline_ts")
 
 
 def read_milestones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from shopsignal.operators.sequences import match_timeouts
 from shopsignal.operators.sessions import merge_sessions, session_pieces
 from shopsignal.plans.behavior import BUY, CART, FAVOURITE, VIEW, did
 from shopsignal.sources.tables import read_table, stream_table
-from shopsignal.storage import cached
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.tables import KeyedTable
 
 SESSION_GAP = 30 * MINUTE
 SESSION_SCHEMA = (
@@ -38,21 +38,26 @@ def run_user_sessions(job: Job, events: DataFrame) -> DataFrame:
         if sessions.last_day(before=batch_id) is None:
             sessions.append(merge_sessions(pieces, "user_id", SESSION_GAP, measures), batch_id)
             return
-        with cached(pieces):
-            reach = pieces.groupBy("user_id").agg(
-                shifted(F.min("session_start"), -SESSION_GAP).alias("since"),
-                shifted(F.max("session_end"), SESSION_GAP).alias("until"),
-            )
-            first_day = reach.agg(F.min(calendar_day("since"))).first()[0]
-            stored = sessions.read([day for day in sessions.days() if first_day and day >= first_day], batch_id)
-            in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-            near = lookup(stored, reach, ["user_id"]).where(in_reach).select(sessions.columns)
-            sessions.revise(near, merge_sessions(stack(near, pieces), "user_id", SESSION_GAP, measures), batch_id)
+        pieces = job.cached(pieces)
+        near = _sessions_near(sessions, pieces, batch_id)
+        sessions.revise(near, merge_sessions(stack(near, pieces), "user_id", SESSION_GAP, measures), batch_id)
 
     job.process(known(events, "user_id", "ts").select("user_id", "behavior", "ts"), extend)
     return sessions.read()
 
 
+def _sessions_near(sessions: KeyedTable, pieces: DataFrame, batch_id: int) -> DataFrame:
+    """The stored sessions that lie between a user's new pieces or within the gap of them."""
+    reach = pieces.groupBy("user_id").agg(
+        shifted(F.min("session_start"), -SESSION_GAP).alias("since"),
+        shifted(F.max("session_end"), SESSION_GAP).alias("until"),
+    )
+    first_day = reach.agg(F.min(calendar_day("since"))).first()[0]
+    stored = sessions.read(sessions.days(since=first_day) if first_day else [], batch_id)
+    in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+    return lookup(stored, reach, ["user_id"]).where(in_reach).select(sessions.columns)
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in the behavior log."""
     job = Job.in_shared_folder(spark, "user_sessions")

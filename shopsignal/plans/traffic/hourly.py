@@ -14,7 +14,6 @@ from shopsignal.plans.behavior import VIEW
 from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table, stream_table
-from shopsignal.storage import cached
 from shopsignal.streaming.aggregates import add_to_counts, first_sightings, running_counts, stored_windows
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
@@ -48,8 +47,8 @@ def run_unique_visitors(job: Job, lines: DataFrame, behavior: str = VIEW) -> Dat
     totals = _hourly_table(job, "visitors", "visitors bigint")
 
     def count(newcomers: DataFrame, batch_id: int) -> None:
-        with cached(newcomers.groupBy("window_end").agg(F.count("*").alias("visitors"))) as increments:
-            add_to_counts(totals, increments, "visitors", batch_id)
+        increments = job.cached(newcomers.groupBy("window_end").agg(F.count("*").alias("visitors")))
+        add_to_counts(totals, increments, "visitors", batch_id)
 
     job.process(first_sightings(job.bounded(views), "user_id", HOURLY), count)
     return totals.read()
@@ -100,12 +99,12 @@ def run_running_visitors(job: Job, events: DataFrame) -> DataFrame:
     totals = _hourly_table(job, "visitors", "visitors bigint")
 
     def number(newcomers: DataFrame, batch_id: int) -> None:
-        with cached(newcomers):
-            numbered = with_row_number(newcomers, ["window_end"], ["seq"], "arrival")
-            continued = lookup(numbered, stored_windows(totals, newcomers, batch_id), ["window_end"], "left")
-            so_far = F.col("arrival") + F.coalesce("visitors", F.lit(0))
-            rises.append(continued.withColumn("visitors_so_far", so_far), batch_id)
-            add_to_counts(totals, newcomers.withColumn("visitors", F.lit(1)), "visitors", batch_id)
+        newcomers = job.cached(newcomers)
+        numbered = with_row_number(newcomers, ["window_end"], ["seq"], "arrival")
+        continued = lookup(numbered, stored_windows(totals, newcomers, batch_id), ["window_end"], "left")
+        so_far = F.col("arrival") + F.coalesce("visitors", F.lit(0))
+        rises.append(continued.withColumn("visitors_so_far", so_far), batch_id)
+        add_to_counts(totals, newcomers.withColumn("visitors", F.lit(1)), "visitors", batch_id)
 
     job.process(first_sightings(job.bounded(views), "user_id", HOURLY), number)
     return rises.read()

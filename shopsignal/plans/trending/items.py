@@ -38,7 +38,7 @@ def run_hot_items(job: Job, lines: DataFrame, top: int = TOP_ITEMS) -> DataFrame
     reports = RankingReports(job.folder("reports"), rankings, "item_id", "views", ITEM_LABEL)
 
     def rank(risen: DataFrame, batch_id: int) -> None:
-        changed_days = top_n_revisable(rankings, risen, "item_id", "views", top, batch_id)
+        changed_days = top_n_revisable(job, rankings, risen, "item_id", "views", top, batch_id)
         reports.write(batch_id, changed_days)
 
     job.process(running_counts(job.bounded(views), ["item_id"], ITEM_WINDOWS, "views"), rank)

@@ -94,13 +94,3 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate, and a loop that joins its result with itself would square it each time.
     """
     return write_table(rows, new_folder(rows.sparkSession, "intermediate"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

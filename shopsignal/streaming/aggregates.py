@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators.ranking import top_n_per_window
 from shopsignal.operators.windows import Windows
-from shopsignal.storage import cached
+from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable
 from shopsignal.streaming.watermarks import event_window
 
@@ -46,7 +46,7 @@ def add_to_counts(table: KeyedTable, increments: DataFrame, measure: str, batch_
 
 
 def top_n_revisable(
-    rankings: KeyedTable, risen: DataFrame, entry: str, score: str, n: int, batch_id: int
+    job: Job, rankings: KeyedTable, risen: DataFrame, entry: str, score: str, n: int, batch_id: int
 ) -> list[date]:
     """Rank again the windows in which counts have ``risen``. Returns the days whose rankings changed.
 
@@ -55,7 +55,7 @@ def top_n_revisable(
     challengers = top_n_per_window(risen, entry, score, n)
     if rankings.last_day(batch_id) is None:
         return rankings.append(challengers, batch_id)
-    with cached(challengers):
-        ranked = stored_windows(rankings, challengers, batch_id)
-        latest = ranked.unionByName(challengers).groupBy("window_end", entry).agg(F.max(score).alias(score))
-        return rankings.revise(ranked, top_n_per_window(latest, entry, score, n), batch_id)
+    challengers = job.cached(challengers)
+    ranked = stored_windows(rankings, challengers, batch_id)
+    latest = ranked.unionByName(challengers).groupBy("window_end", entry).agg(F.max(score).alias(score))
+    return rankings.revise(ranked, top_n_per_window(latest, entry, score, n), batch_id)

@@ -19,6 +19,7 @@ class EventClock:
     """The newest ``ts`` that a job has seen. It must be advanced by every batch."""
 
     def __init__(self, job: Job):
+        self._job = job
         self._readings = job.log_table("history/clock", "ts timestamp")
 
     def after(self, batch_id: int) -> Column:
@@ -33,8 +34,8 @@ class EventClock:
     def stamp(self, batch: DataFrame, batch_id: int, delay: timedelta) -> DataFrame:
         """Advance, and give each record the ``watermark_ts`` that held when it arrived.
 
-        The batch is read several times, so it should be cached. The stamps do not depend on batch boundaries
-        as long as batches are cut along ``seq``.
+        The stamps do not depend on batch boundaries as long as batches are cut along ``seq``.
         """
+        batch = self._job.cached(batch)
         self.advance(batch, batch_id)
         return with_watermark(batch, delay, self.after(batch_id - 1))

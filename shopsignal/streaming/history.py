@@ -156,7 +156,8 @@ class History:
             return Refresh(batch_id, fresh, fresh.limit(0), None, now)
         triggers = fresh.union(self._fallen_due(table, batch_id, now)) if self.wait else fresh
         affected, needed = self.reach.around(triggers, self.time)
-        return Refresh(batch_id, needed.read(table, batch_id + 1), needed.read(table, batch_id), affected, now)
+        events = self.job.cached(needed.read(table, batch_id + 1))
+        return Refresh(batch_id, events, needed.read(table, batch_id), affected, now)
 
     def _fallen_due(self, table: LogTable, batch_id: int, now: Column | None) -> DataFrame:
         recent_days = [table.last_day(batch_id) - back * DAY for back in range(self.wait // DAY + 2)]

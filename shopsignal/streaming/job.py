@@ -1,6 +1,7 @@
 """Running a streaming job: its folder, checkpoints, quarantine and trigger."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -17,12 +18,14 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 INITIAL_BATCH = -1
 
-# State lives on disk rather than on the heap, and a batch uploads only what it changed.
 STATE_SETTINGS = {
+    # State lives on disk rather than on the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A hot key's events are merged into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -43,6 +46,7 @@ class Job:
     follow: timedelta | None = None
     max_lateness: timedelta | None = None
     _writers: dict[str, DataStreamWriter] = field(default_factory=dict, init=False, repr=False)
+    _batch_cleanup: ExitStack = field(default_factory=ExitStack, init=False, repr=False)
 
     @classmethod
     def in_shared_folder(cls, spark: SparkSession, name: str) -> "Job":
@@ -66,11 +70,17 @@ class Job:
         """The stream with a watermark on ``ts``, if ``max_lateness`` is set."""
         return events if self.max_lateness is None else bounded_disorder(events, self.max_lateness)
 
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the current batch is done."""
+        self._batch_cleanup.callback(rows.unpersist)
+        return rows.persist()
+
     def load_once(self, load: Callable[[int], object]) -> None:
         """Fill the job's tables as a batch that precedes the stream's first, unless an earlier run has."""
         done = self.folder("checkpoints/initial_load")
         if not done.exists():
-            load(INITIAL_BATCH)
+            with self._batch_cleanup:
+                load(INITIAL_BATCH)
             done.create()
 
     def process(self, rows: DataFrame, handle: BatchHandler) -> None:
@@ -78,7 +88,12 @@ class Job:
 
         After a failure the last batch is passed again, with the same id and rows.
         """
-        self._writers["results"] = rows.writeStream.outputMode("update").foreachBatch(handle)
+
+        def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+            with self._batch_cleanup:
+                handle(batch, batch_id)
+
+        self._writers["results"] = rows.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
         self._run()
 
     def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

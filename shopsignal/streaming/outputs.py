@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import ranking_report, write_reports
-from shopsignal.storage import Location, cached
+from shopsignal.storage import Location
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, write_once
 
@@ -36,14 +36,14 @@ class RoutedOutputs:
         key: Sequence[str],
         dated_by: str | None = None,
     ):
-        self.column = column
+        self._job, self._column = job, column
         self.tables = {label: job.keyed_table(label, schema, key, dated_by) for label in labels}
 
     def route(self, rows: DataFrame, write: Callable[[KeyedTable, DataFrame], object]) -> None:
         """Compute ``rows`` once and let ``write`` store each label's share in its table."""
-        with cached(rows):
-            for label, table in self.tables.items():
-                write(table, rows.where(F.col(self.column) == label))
+        rows = self._job.cached(rows)
+        for label, table in self.tables.items():
+            write(table, rows.where(F.col(self._column) == label))
 
     def read(self) -> DataFrame:
         """The current rows of all outputs."""

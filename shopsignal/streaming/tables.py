@@ -69,8 +69,9 @@ class LogTable:
         """Everything that was ever stored, with its ``batch_id``."""
         return self._scan(self._batches(None, None))
 
-    def days(self) -> list[date]:
-        return _dates(self.folder.partition_values("day"))
+    def days(self, since: date = date.min) -> list[date]:
+        """The days that have a folder, in order."""
+        return [day for day in _dates(self.folder.partition_values("day")) if day >= since]
 
     def last_day(self, before: int) -> date | None:
         """The latest day that had rows before a batch."""

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import ZERO, micros
+from shopsignal.functions.time import SECOND, ZERO, micros, period_number, shifted
 from shopsignal.operators.windows import Windows
 
 # With no delay at all, Spark would drop an event that merely ties with the newest one.
@@ -67,10 +67,22 @@ def closed_interval_join(left: DataFrame, right: DataFrame, key: str, before: ti
     """``interval_join`` for two watermarked streams.
 
     A pair is emitted as soon as both rows are there, and a row without a partner once its wait is over.
+
+    Time is part of the join key, so a reused key meets only its neighbours in time. A row near the edge of
+    its bucket is also a guest in the next, which lets every row find all of its partners at home.
     """
-    left_ts, right_ts = F.col("l.ts"), F.col("r.ts")
-    partner = (F.col(f"l.{key}") == F.col(f"r.{key}")) & right_ts.between(left_ts - before, left_ts + after)
-    return left.alias("l").join(right.alias("r"), partner, "full_outer").select(
-        F.when(left_ts.isNotNull(), F.struct("l.*")).alias("left"),
-        F.when(right_ts.isNotNull(), F.struct("r.*")).alias("right"),
+    width = max(4 * (before + after), SECOND)
+
+    def in_buckets(rows: DataFrame, name: str, back: timedelta, ahead: timedelta) -> DataFrame:
+        reached = F.sequence(period_number(shifted("ts", -back), width), period_number(shifted("ts", ahead), width))
+        return rows.select(key, "ts", F.struct("*").alias(name), F.explode(reached).alias("bucket"))
+
+    lefts = in_buckets(left, "left", before, after).alias("l")
+    rights = in_buckets(right, "right", after, before).alias("r")
+    partner = (
+        (F.col(f"l.{key}") == F.col(f"r.{key}"))
+        & (F.col("l.bucket") == F.col("r.bucket"))
+        & F.col("r.ts").between(F.col("l.ts") - before, F.col("l.ts") + after)
     )
+    at_home = F.coalesce("l.bucket", "r.bucket") == period_number(F.coalesce("l.ts", "r.ts"), width)
+    return lefts.join(rights, partner, "full_outer").where(at_home).select("left", "right")
