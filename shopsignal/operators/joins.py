@@ -22,6 +22,8 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
     which a summary that was just grouped by ``keys`` does not. A second join key makes it do so.
     """
+    if any(dict(rows.dtypes)[key] != dict(summary.dtypes)[key] for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
     fingerprint = F.xxhash64(*keys)
     joined = rows.withColumn("_key", fingerprint).join(summary.withColumn("_key", fingerprint), ["_key", *keys], how)
     return joined.drop("_key")

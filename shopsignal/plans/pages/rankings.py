@@ -143,20 +143,33 @@ def page_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stragglers changed which URL holds a place in an already published top three."""
-    both_counts = _first_and_final_counts(spark, data_dir).unpivot(
-        ["url", "first_window", "last_window"], ["first_count", "final_count"], "ranking", "requests"
-    )
-    ranked = top_n_over_spans(
-        both_counts.where(F.col("requests") > 0), PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"]
-    )
 
-    def in_ranking(ranking: str, column: str) -> Column:
-        return F.max(F.when(F.col("ranking") == ranking, F.col(column)))
+    def entry(ranking: str, count: str) -> Column:
+        return F.struct(F.lit(ranking).alias("ranking"), F.col(count).alias("requests"))
 
-    side_by_side = ranked.groupBy("window_end", "place").agg(
-        in_ranking("first_count", "url").alias("first_url"),
-        in_ranking("first_count", "requests").alias("first_count"),
-        in_ranking("final_count", "url").alias("final_url"),
-        in_ranking("final_count", "requests").alias("final_count"),
+    # Most spans have no stragglers and are the same in both rankings, so they compete only once.
+    entries = F.when(F.col("stragglers") == 0, F.array(entry("both", "final_count"))).otherwise(
+        F.array(entry("first", "first_count"), entry("final", "final_count"))
+    )
+    spans = _first_and_final_counts(spark, data_dir).select("url", "first_window", "last_window", F.inline(entries))
+    spans = spans.where(F.col("requests") > 0)
+    shortlists = top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"])
+
+    def merged(ranking: str) -> Column:
+        standing = F.when(F.col("ranking").isin(ranking, "both"), F.struct(-F.col("requests"), "url", "requests"))
+        return F.slice(F.sort_array(F.collect_list(standing)), 1, TOP_PAGES).alias(ranking)
+
+    return (
+        shortlists.groupBy("window_end")
+        .agg(merged("first"), merged("final"))
+        .select("window_end", F.posexplode(F.arrays_zip("first", "final")).alias("index", "holders"))
+        .select(
+            "window_end",
+            (F.col("index") + 1).alias("place"),
+            F.col("holders.first.url").alias("first_url"),
+            F.col("holders.first.requests").alias("first_count"),
+            F.col("holders.final.url").alias("final_url"),
+            F.col("holders.final.requests").alias("final_count"),
+        )
+        .where(~F.col("final_url").eqNullSafe(F.col("first_url")))
     )
-    return side_by_side.where(~F.col("final_url").eqNullSafe(F.col("first_url")))

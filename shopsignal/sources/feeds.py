@@ -4,11 +4,9 @@ A line is split at every separator, without trimming or unquoting, and further f
 functions take a batch or a stream with the columns ``seq`` and ``line``.
 """
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,10 +113,12 @@ def inspect_mixed(lines: DataFrame) -> DataFrame:
     def by_feed(expression: Callable[[Feed], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("feed") == feed.name, expression(feed)) for feed in FEEDS))
 
-    def time_if_well_formed(feed: Feed) -> Column:
-        values = feed.convert(texts)
-        return F.when(reduce(operator.and_, (value.isNotNull() for value in values.values())), values["ts"])
+    def ids(feed: Feed) -> Column:
+        places = [at for at, field in enumerate(feed.layout) if field and field.convert is parse_integer]
+        return F.array(*(F.get(texts, at) for at in places)).cast("array<string>")
 
+    surplus = F.array_size(texts) - by_feed(lambda feed: F.lit(len(feed.layout)))
+    ids_are_valid = F.forall(by_feed(ids), lambda text: parse_integer(text).isNotNull())
+    time = F.when((surplus >= 0) & ids_are_valid, by_feed(lambda feed: feed.convert(texts)["ts"]))
     split = lines.withColumn("texts", by_feed(lambda feed: F.split("line", feed.separator)))
-    too_wide = F.array_size(texts) > by_feed(lambda feed: F.lit(len(feed.layout)))
-    return split.withColumns({"ts": by_feed(time_if_well_formed), "too_wide": too_wide}).drop("texts")
+    return split.withColumns({"ts": time, "too_wide": surplus > 0}).drop("texts")

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.session import default_settings
+from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from shopsignal.sources.feeds import Feed
 from shopsignal.storage import Location, new_folder
 from shopsignal.streaming.tables import KeyedTable, LogTable
@@ -109,10 +109,11 @@ class Job:
     def _run(self) -> None:
         """Run all of the job's queries side by side, until the input ends or one of them fails."""
         trigger = {"processingTime": interval(self.follow)} if self.follow else {"availableNow": True}
+        settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         writers, self._writers = self._writers, {}
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, STATE_SETTINGS):
+            with default_settings(self.spark, settings):
                 for name, writer in reversed(writers.items()):
                     checkpoint = self.folder(f"checkpoints/{name}").path
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())

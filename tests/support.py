@@ -91,6 +91,11 @@ def sql_rows(shop: str, statement: str) -> list[tuple]:
     return tuples(connect(shop).sql(statement).to_arrow_table())
 
 
+def defined_rows(shop: str, name: str) -> list[tuple]:
+    """The sorted rows of one of the library's SQL statements."""
+    return sql_rows(shop, f"select * from ({definition(name)}) order by all")
+
+
 def assert_matches_sql(result, statement: str, shop: str, may_be_empty: bool = False) -> None:
     """The result has the columns and, in any order, the rows of the statement."""
     database = connect(shop)

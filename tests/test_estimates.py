@@ -10,8 +10,7 @@ from shopsignal.plans.marketing.ads import approx_ad_audience_overlap
 from shopsignal.plans.pages.heavy import approx_heavy_pages
 from shopsignal.plans.payments.orders import approx_pay_latency
 from shopsignal.plans.traffic.estimates import approx_returning_visitors, approx_visitor_rollup
-from shopsignal.sql import definition
-from tests.support import numbered, rows_of, sql_rows, write_shop
+from tests.support import defined_rows, numbered, rows_of, sql_rows, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -34,15 +33,7 @@ def shop(request) -> str:
 
 
 def test_visitor_rollup(spark, shop, tmp_path):
-    exact = sql_rows(
-        shop,
-        """
-        select grain, date_trunc(grain, ts), count(*), count(distinct user_id)
-        from behavior_log, unnest(['day', 'hour', 'week']) as grains(grain)
-        where behavior = 'pv' and user_id is not null and ts is not null
-        group by all order by all
-        """,
-    )
+    exact = defined_rows(shop, "exact_visitor_rollup")
     estimated = rows_of(approx_visitor_rollup(spark, shop, str(tmp_path / "sketches")))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
@@ -51,11 +42,7 @@ def test_visitor_rollup(spark, shop, tmp_path):
 
 
 def test_heavy_pages(spark, shop):
-    counts = """
-        select ts::date, url, count(*), (sum(count(*)) over (partition by ts::date))::bigint from access_log
-        where http_method = 'GET' and url is not null and ts is not null group by 1, 2
-    """
-    exact = {(day, url): (requests, total) for day, url, requests, total in sql_rows(shop, counts)}
+    exact = {(day, url): (requests, total) for day, url, requests, total in defined_rows(shop, "daily_page_requests")}
     reported = rows_of(approx_heavy_pages(spark, shop))
     assert {row[:2] for row in reported} >= {key for key, (requests, total) in exact.items() if requests >= total / 100}
     for day, url, estimate, day_requests in reported:
@@ -64,14 +51,7 @@ def test_heavy_pages(spark, shop):
 
 
 def test_pay_latency(spark, shop):
-    days = sql_rows(
-        shop,
-        f"""
-        select create_ts::date, list_sort(list(greatest(epoch_us(pay_ts) - epoch_us(create_ts), 0) / 1e6))
-        from ({definition("logged_orders")}) where create_ts is not null and pay_ts is not null
-        group by 1 order by 1
-        """,
-    )
+    days = defined_rows(shop, "daily_pay_waits")
     reported = rows_of(approx_pay_latency(spark, shop))
     assert [row[:2] for row in reported] == [(day, len(waits)) for day, waits in days]
     for (_, count, *quantiles), (_, waits) in zip(reported, days):
@@ -92,13 +72,7 @@ def test_audience_overlap(spark, shop):
 
 
 def test_returning_visitors(spark, shop):
-    exact = sql_rows(
-        shop,
-        f"""
-        select user_id, count(*), user_id in (select user_id from behavior_log where behavior = 'pv') is true
-        from ({definition("behavior_lines")}) where behavior = 'pv' group by 1 order by 1
-        """,
-    )
+    exact = defined_rows(shop, "exact_returning_visitors")
     reported = rows_of(approx_returning_visitors(spark, shop))
     assert [row[:2] for row in reported] == [row[:2] for row in exact]
     assert all(answer[2] is True for answer, truth in zip(reported, exact) if truth[2])

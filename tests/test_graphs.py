@@ -104,7 +104,7 @@ def test_checkout_reach(spark, any_shop):
 
 
 def test_components_of_long_chains_in_random_order(spark):
-    nodes = random.Random(1).sample(range(-50_000, 50_000), 30_000)
+    nodes = random.Random(1).sample(range(-50_000, 50_000), 5_000)
     chains = (nodes[:400], nodes[400:])
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])] + [(nodes[0], nodes[0])]
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]

@@ -15,7 +15,7 @@ from shopsignal.plans.shoppers.models import purchase_propensity, score_next_day
 from shopsignal.plans.shoppers.recommendations import find_similar, item_recommendations, similar_items
 from shopsignal.plans.traffic.forecast import forecast_last_day, traffic_forecast
 from shopsignal.sources.tables import SCHEMAS, read_table
-from tests.support import frame, numbered, rows_of, sql_rows, write_shop
+from tests.support import defined_rows, frame, numbered, rows_of, sql_rows, write_shop
 
 
 def area_under_curve(scored) -> float:
@@ -24,17 +24,7 @@ def area_under_curve(scored) -> float:
 
 
 def test_purchase_propensity_scores_everyone_seen_before_the_last_day(spark, any_shop):
-    expected = sql_rows(
-        any_shop,
-        """
-        select user_id, count(*) filter (on_last_day and behavior = 'buy') > 0
-        from (
-            select *, ts::date = max(ts::date) over () as on_last_day from behavior_log
-            where user_id is not null and ts is not null
-        )
-        group by 1 having not bool_and(on_last_day) order by 1
-        """,
-    )
+    expected = defined_rows(any_shop, "last_day_buyers")
     scored = rows_of(purchase_propensity(spark, any_shop))
     assert [(user, bought) for user, _, bought in scored] == expected
     assert all(0 <= score <= 1 for _, score, _ in scored)
@@ -52,18 +42,7 @@ def test_purchase_propensity_predicts_a_day_that_it_has_not_seen(spark, sample_s
 
 
 def test_abuse_scores_cover_every_account(spark, any_shop):
-    expected = sql_rows(
-        any_shop,
-        """
-        select user_id, arg_max(verdict, review_id) filter (verdict in ('abusive', 'clean')), user_id % 5 = 0
-        from (
-            from account_reviews
-            union all by name select user_id from ad_click_log
-            union all by name select user_id from login_log
-        )
-        where user_id is not null group by 1 order by 1
-        """,
-    )
+    expected = defined_rows(any_shop, "account_verdicts")
     scored = rows_of(abusive_account_scores(spark, any_shop))
     assert [row[:3] for row in scored] == expected
     assert all(0 <= row[3] <= 1 for row in scored)
