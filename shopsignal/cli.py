@@ -20,23 +20,27 @@ from shopsignal.sources.tables import SCHEMAS, stream_parquet
 from shopsignal.sources.topics import BEHAVIOR_TOPIC, read_messages, read_topic
 from shopsignal.storage import write_table
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.numbering import stream_numbered_files
 from shopsignal.streaming.outputs import write_labelled
 
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-_LINES_HELP = "{} lines: a folder of the collector's text files, a landing table *.parquet, or BROKER_OR_FOLDER#TOPIC"
+_LINES_HELP = "{} lines: text files, a landing table *.parquet, or BROKER_OR_FOLDER#TOPIC"
 _TOPICS_HELP = "kafka://host:port, or a folder of messages"
 
 
-def open_stream(spark: SparkSession, location: str, source: Feed | str, files_per_batch: int | None) -> DataFrame:
+def _open_stream(job: Job, location: str, source: Feed | str, arguments: argparse.Namespace) -> DataFrame:
     """The stream at ``location`` of a feed's lines or of a table's rows."""
+    spark, files_per_batch = job.spark, arguments.files_per_batch
     if not isinstance(source, Feed):
         return stream_parquet(spark, location, SCHEMAS[source], files_per_batch)
     if "#" in location:
         return read_topic(spark, *location.rsplit("#", 1))
     if location.rstrip("/").endswith(".parquet"):
         return lines_of(stream_parquet(spark, location, SCHEMAS["raw_lines"], files_per_batch), source)
-    return read_lines(spark, location, streaming=True, files_per_batch=files_per_batch)
+    if arguments.numbered:
+        return read_lines(spark, location, streaming=True, files_per_batch=files_per_batch)
+    return stream_numbered_files(job, location, source.name)
 
 
 def _seconds(text: str) -> timedelta:
@@ -57,11 +61,11 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> Job:
     return Job(spark, arguments.output, arguments.follow, arguments.max_lateness)
 
 
-def _run_streaming_job(job: StreamingJob, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    given = vars(arguments)
-    streams = [open_stream(spark, given[name], kind, arguments.files_per_batch) for name, kind in job.inputs.items()]
-    logged = [spark.read.schema(SCHEMAS[job.history]).parquet(arguments.history)] if job.history else []
-    return job.run(_job(spark, arguments), *logged, *streams, **{name: given[name] for name in _defaults(job.run)})
+def _run_streaming_job(listed: StreamingJob, spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    job, given = _job(spark, arguments), vars(arguments)
+    streams = [_open_stream(job, given[name], source, arguments) for name, source in listed.inputs.items()]
+    logged = [spark.read.schema(SCHEMAS[listed.history]).parquet(arguments.history)] if listed.history else []
+    return listed.run(job, *logged, *streams, **{name: given[name] for name in _defaults(listed.run)})
 
 
 def _run_report(report: Callable[..., DataFrame], spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -92,7 +96,9 @@ def _add_streaming_options(parser: argparse.ArgumentParser, job: StreamingJob) -
     if job.history:
         parser.add_argument("--history", required=True, help=f"Parquet files of {job.history}, loaded once")
     _add_job_options(parser)
-    parser.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
+    if any(isinstance(source, Feed) for source in job.inputs.values()):
+        parser.add_argument("--numbered", action="store_true", help="text lines start with their seq and a tab")
+    parser.add_argument("--files-per-batch", type=int, help="the most Parquet or numbered files in a micro-batch")
     for name, default in _defaults(job.run).items():
         if isinstance(default, bool):
             parser.add_argument(_flag(name), action="store_true")

@@ -29,31 +29,39 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("_key")
 
 
-def interval_join(
-    left: DataFrame, right: DataFrame, key: str, before: timedelta, after: timedelta
-) -> DataFrame:
+def interval_join(left: DataFrame, right: DataFrame, key: str, before: timedelta, after: timedelta) -> DataFrame:
     """Full outer join on ``key`` and ``left.ts - before <= right.ts <= left.ts + after``.
 
-    Returns the structs ``left`` and ``right``; a row without a partner has null on the other side. Left rows
-    must be distinct. Time is part of the join key, so a reused key meets only its neighbours in time.
+    Returns the structs ``left`` and ``right``; a row without a partner has null on the other side. Streams
+    need watermarks, and emit such a row once its wait is over.
+
+    Time is part of the join key, so a reused key meets only its neighbours in time. A row near the edge of
+    its bucket is also a guest in the next, which lets every row find all of its partners at home.
     """
-    width = max(before + after, SECOND)
-    earliest, latest = shifted("left.ts", -before), shifted("left.ts", after)
-    first_bucket = period_number(earliest, width)
-    probes = left.select(F.struct("*").alias("left")).withColumn(
-        "_bucket", F.explode(F.array(first_bucket, first_bucket + 1))
-    )
+    width = max(4 * (before + after), SECOND)
+
+    def in_buckets(rows: DataFrame, name: str, back: timedelta, ahead: timedelta) -> DataFrame:
+        reached = F.sequence(period_number(shifted("ts", -back), width), period_number(shifted("ts", ahead), width))
+        visits = rows.select(key, "ts", F.struct("*").alias(name), F.explode(reached).alias("bucket"))
+        return visits.withColumn("at_home", F.col("bucket") == period_number("ts", width))
+
+    lefts = in_buckets(left, "left", before, after).alias("l")
+    rights = in_buckets(right, "right", after, before).alias("r")
     partner = (
-        (F.col("left")[key] == F.col("right")[key])
-        & (F.col("_bucket") == period_number("right.ts", width))
-        & F.col("right.ts").between(earliest, latest)
+        (F.col(f"l.{key}") == F.col(f"r.{key}"))
+        & (F.col("l.bucket") == F.col("r.bucket"))
+        & F.col("r.ts").between(F.col("l.ts") - before, F.col("l.ts") + after)
     )
-    targets = right.select(F.struct("*").alias("right"))
-    # Three joins over the same two shuffles, since adaptive execution cannot split a full outer join.
-    matched = probes.join(targets, partner).drop("_bucket")
-    misses = probes.join(targets, partner, "left_anti").groupBy("left").count()
-    lone_left = misses.where(F.col("count") == 2).drop("count")
-    return stack(matched, lone_left, targets.join(probes, partner, "left_anti"))
+    if left.isStreaming:
+        joined = lefts.join(rights, partner, "full_outer").where(F.coalesce("l.at_home", "r.at_home"))
+    else:
+        # Adaptive execution can split a crowded bucket in each of these joins, but not in a full outer one.
+        joined = stack(
+            lefts.where("at_home").join(rights, partner).select("left", "right"),
+            lefts.where("at_home").join(rights, partner, "left_anti"),
+            rights.where("at_home").join(lefts, partner, "left_anti"),
+        )
+    return joined.select("left", "right")
 
 
 def asof_join(

@@ -43,7 +43,7 @@ def publish_lines(
 
     Returns the topic's messages as read back from ``destination``, a broker or its stand-in folder.
     """
-    write_topic(read_bare_lines(spark, source, line_end), destination, topic, order="origin")
+    write_topic(read_bare_lines(spark, source, line_end=line_end), destination, topic)
     return read_messages(spark, destination, [topic], streaming=False).select(
         "topic",
         F.col("key").cast("string").alias("message_key"),

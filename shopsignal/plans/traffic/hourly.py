@@ -95,11 +95,14 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_running_visitors(job: Job, events: DataFrame) -> DataFrame:
     """Show each hour's visitor count rise with every new visitor, in order of arrival. Writes ``rises``."""
     views = known(keep_events(events, "behavior", VIEW), "user_id", "ts")
-    rises = job.log_table("rises", "window_end timestamp, user_id bigint, seq bigint, visitors_so_far bigint")
+    sightings = job.log_table("history/sightings", "window_end timestamp, user_id bigint, seq bigint")
+    rises = job.log_table("rises", f"{sightings.schema}, visitors_so_far bigint")
     totals = _hourly_table(job, "visitors", "visitors bigint")
 
-    def number(newcomers: DataFrame, batch_id: int) -> None:
-        newcomers = job.cached(newcomers)
+    def number(batch: DataFrame, batch_id: int) -> None:
+        # A stateful batch runs without adaptive execution, which the busiest hour needs. A stored one has it.
+        sightings.append(batch, batch_id)
+        newcomers = sightings.written_by(batch_id)
         numbered = with_row_number(newcomers, ["window_end"], ["seq"], "arrival")
         continued = lookup(numbered, stored_windows(totals, newcomers, batch_id), ["window_end"], "left")
         so_far = F.col("arrival") + F.coalesce("visitors", F.lit(0))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shopsignal.sources.feeds import Feed
 from shopsignal.sources.tables import file_stream, read_table, stream_table, streamable_path
 
+LINE_SCHEMA = "seq bigint, line string"
+
 
 def read_lines(
     spark: SparkSession, path: str, streaming: bool = False, files_per_batch: int | None = None
@@ -28,13 +30,23 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select(F.concat_ws("\t", "seq", "line")).write.text(path)
 
 
-def read_bare_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Each ``line`` of ordinary text files, with an ``origin`` that sorts by file name and place in the file.
+def read_bare_lines(spark: SparkSession, path: str, streaming: bool = False, line_end: str | None = None) -> DataFrame:
+    """Each ``line`` of ordinary text files, with the ``split`` of a file that it was read from.
 
     Without ``line_end``, a line ends at a line feed, a carriage return or both.
     """
-    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return spark.read.text(path, lineSep=line_end).select(origin.alias("origin"), F.col("value").alias("line"))
+    reader = spark.readStream if streaming else spark.read
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return reader.text(streamable_path(spark, path), lineSep=line_end).select(split, F.col("value").alias("line"))
+
+
+def number_lines(bare_lines: DataFrame, first_seq: int = 0) -> DataFrame:
+    """``seq`` and ``line`` for a batch straight from ``read_bare_lines``, by file name and place in the file.
+
+    The numbers have gaps and may differ between runs, so store the result before using it.
+    """
+    in_order = bare_lines.withColumn("_row", F.monotonically_increasing_id()).orderBy("split", "_row")
+    return in_order.select((F.monotonically_increasing_id() + first_seq).alias("seq"), "line")
 
 
 def lines_of(landed: DataFrame, feed: Feed) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.sources.lines import number_lines
 from shopsignal.sources.tables import stream_parquet
 from shopsignal.storage import Location
 
@@ -50,23 +51,21 @@ def read_topic(spark: SparkSession, location: str, topic: str = BEHAVIOR_TOPIC)
     )
 
 
-def write_topic(lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPIC, order: str = "seq") -> None:
-    """Publish each non-null ``line`` as a keyless message whose value is the line's UTF-8 bytes.
+def write_topic(bare_lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPIC) -> None:
+    """Publish each line from ``read_bare_lines`` as a keyless message whose value is its UTF-8 bytes.
 
-    A broker assigns offsets itself. In a folder they rise, with gaps, along the column ``order`` and follow
-    the topic's earlier messages.
+    A broker assigns offsets itself. In a folder they rise in reading order, after the topic's earlier messages.
     """
-    present = lines.where(F.col("line").isNotNull())
     message = [
         F.lit(None).cast("binary").alias("key"),
         F.col("line").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
     ]
     if location.startswith(BROKER_PREFIX):
-        present.select(message).write.format("kafka").options(**broker_options(location)).save()
+        bare_lines.select(message).write.format("kafka").options(**broker_options(location)).save()
         return
-    offset = F.monotonically_increasing_id() + _next_offset(lines.sparkSession, location, topic)
-    stored = present.orderBy(order).select(*message, F.lit(0).alias("partition"), offset.alias("offset"))
+    numbered = number_lines(bare_lines, _next_offset(bare_lines.sparkSession, location, topic))
+    stored = numbered.select(*message, F.lit(0).alias("partition"), F.col("seq").alias("offset"))
     stored.write.mode("append").parquet(location)
 
 

@@ -83,6 +83,12 @@ class Job:
                 load(INITIAL_BATCH)
             done.create()
 
+    def prepare(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
+        """Add a query that writes the job's input. It runs to its end now, or beside a job that follows."""
+        self._writers[name] = rows.writeStream.foreachBatch(handle)
+        if not self.follow:
+            self._run()
+
     def process(self, rows: DataFrame, handle: BatchHandler) -> None:
         """Run the job, passing ``handle`` the new or updated ``rows`` of each micro-batch and its id.
 
@@ -114,6 +120,7 @@ class Job:
         queries: list[StreamingQuery] = []
         try:
             with default_settings(self.spark, settings):
+                # The main query was added last and takes longest.
                 for name, writer in reversed(writers.items()):
                     checkpoint = self.folder(f"checkpoints/{name}").path
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())

@@ -8,11 +8,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shopsignal.sources.lines import LINE_SCHEMA
 from shopsignal.sources.tables import SCHEMAS, stream_parquet
 from shopsignal.sql import definition
 
 ORIGIN = datetime(2025, 3, 9, tzinfo=UTC)
-LINE_SCHEMA = "seq bigint, line string"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

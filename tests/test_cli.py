@@ -24,12 +24,20 @@ def test_a_file_is_published_to_a_topic_and_ranked_from_there(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rankings"), "item_id", "views") == [(6, 2)] * 12
 
 
-def test_text_files_are_taken_one_per_batch(spark, tmp_path):
+def test_ordinary_files_keep_their_arrival_order_across_runs(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, times in (("b.csv", (0, 50)), ("a.csv", (40, 90))):
+        (tmp_path / "in" / name).write_text("".join(f"7,10.0.0.1,fail,{epoch(ts)}\r\n" for ts in times))
+        main(["login-pair-alerts", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/alerts"), "first_fail_ts", "last_fail_ts") == [(50, 40)]
+
+
+def test_numbered_files_are_taken_one_per_batch(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for seq in (1, 2):
         (tmp_path / "in" / f"{seq}.txt").write_text(f"{seq}\tt{seq},card,{epoch(0)}\n")
     folders = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
-    main(["ingest-receipt", *folders, "--files-per-batch", "1", "--strict"])
+    main(["ingest-receipt", *folders, "--numbered", "--files-per-batch", "1", "--strict"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/receipt"), "batch_id") == [(0,), (1,)]
 
 

@@ -8,10 +8,10 @@ from shopsignal.plans.ingestion.loading import publish_lines, run_ingest, run_la
 from shopsignal.plans.ingestion.merging import run_merge_behavior
 from shopsignal.session import default_settings
 from shopsignal.sources.feeds import BEHAVIOR, FEEDS, ORDER, access_feed
-from shopsignal.sources.lines import read_bare_lines, read_feed, read_lines, write_lines
+from shopsignal.sources.lines import LINE_SCHEMA, number_lines, read_bare_lines, read_feed, read_lines, write_lines
 from shopsignal.sources.topics import MESSAGE_SCHEMA, broker_options, read_messages, subscription_options
 from shopsignal.streaming.job import Job
-from tests.support import LINE_SCHEMA, Inbox, assert_matches_definition, epoch, frame, numbered, rows_of
+from tests.support import Inbox, assert_matches_definition, epoch, frame, numbered, rows_of
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -47,13 +47,13 @@ def test_numbered_text_files_keep_every_character(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path / "text"))) == lines
 
 
-def test_ordinary_files_can_be_put_in_reading_order(spark, tmp_path):
+def test_ordinary_files_are_numbered_in_reading_order(spark, tmp_path):
     many = [f"b{number}" for number in range(300)]
     (tmp_path / "b.csv").write_text("\n".join(many))
     (tmp_path / "a.csv").write_bytes(b"z\r\n\r\ny")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        in_order = read_bare_lines(spark, str(tmp_path)).orderBy("origin").collect()
-    assert [row.line for row in in_order] == ["z", "", "y", *many]
+        in_order = rows_of(number_lines(read_bare_lines(spark, str(tmp_path))))
+    assert [line for _, line in in_order] == ["z", "", "y", *many]
 
 
 def test_published_lines_come_back_unchanged_and_after_earlier_ones(spark, tmp_path):
