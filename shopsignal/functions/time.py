@@ -30,6 +30,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(SECOND)
 
 
+def mean_seconds(start: Column | str, end: Column | str) -> Column:
+    """The aggregate mean of ``seconds_between``. Whole microseconds add up to the same sum in any order."""
+    gap = (F.unix_micros(end) - F.unix_micros(start)).cast("double")
+    return F.try_divide(F.sum(gap) / micros(SECOND), F.count(gap))
+
+
 def period_number(ts: Column | str, length: timedelta) -> Column:
     """The number of whole periods between the epoch and ``ts``."""
     return floor_div(F.unix_micros(ts), micros(length))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, seconds_between, shifted
+from shopsignal.functions.time import MINUTE, mean_seconds, shifted
 from shopsignal.operators.filters import known
 from shopsignal.operators.graph import shortest_paths
 from shopsignal.operators.joins import lookup
@@ -28,7 +28,7 @@ def count_moves(requests: DataFrame) -> DataFrame:
     followed = with_previous(requests, ["ip"], ["url", "ts"])
     moves = followed.where(F.col("ts") <= shifted("previous.ts", LONGEST_PAUSE))
     return moves.groupBy(F.col("previous.url").alias("source"), F.col("url").alias("target")).agg(
-        F.count("*").alias("moves"), F.avg(seconds_between("previous.ts", "ts")).alias("mean_seconds")
+        F.count("*").alias("moves"), mean_seconds("previous.ts", "ts").alias("mean_seconds")
     )
 
 

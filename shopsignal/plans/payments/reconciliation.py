@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import SECOND, hour_end, seconds_between, shifted
+from shopsignal.functions.time import SECOND, hour_end, mean_seconds, seconds_between, shifted
 from shopsignal.operators.filters import known
 from shopsignal.operators.joins import asof_join, interval_join, lookup, nearest_join, stack
 from shopsignal.operators.sequences import pair_neighbours
@@ -193,6 +193,6 @@ def pay_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("receipts"),
             F.count("match").alias("matched_receipts"),
             (F.count("match") / F.count("*")).alias("match_rate"),
-            F.avg(seconds_between("match.ts", "ts")).alias("mean_lag_seconds"),
+            mean_seconds("match.ts", "ts").alias("mean_lag_seconds"),
         )
     )

@@ -115,5 +115,5 @@ def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = repeated_pairs(buys.select(F.col("user_id").alias("owner"), F.col("item_id").alias("item")).distinct())
     pairs = pairs.withColumnsRenamed({"shared": "shared_buyers", "owners_a": "buyers_a", "owners_b": "buyers_b"})
     all_buyers = buys.agg(F.count_distinct("user_id")).scalar()
-    shared_by_chance = F.col("buyers_a") / all_buyers * F.col("buyers_b")
-    return pairs.withColumn("lift", F.col("shared_buyers") / shared_by_chance)
+    shared, of_a, of_b = (F.col(name).cast("double") for name in ("shared_buyers", "buyers_a", "buyers_b"))
+    return pairs.withColumn("lift", shared * all_buyers / (of_a * of_b))

@@ -14,10 +14,6 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def has_definition(name: str) -> bool:
-    return name in _files()
-
-
 def definition(name: str) -> str:
     """A self-contained statement over the shop's tables."""
     template = Template(_files()[name].read_text(encoding="utf-8"))

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -119,6 +121,18 @@ def assert_same_rows(result, expected) -> None:
     assert Counter(rows_of(result)) == Counter(expected)
 
 
+@contextmanager
+def side_by_side(request, spark, check):
+    """Start ``check`` for all selected cases of a module, a few at a time and each in a session of its own.
+
+    Small Spark jobs mostly wait for each other, so this takes a fraction of the time. Yields futures by test id.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case.nodeid: pool.submit(check, spark.newSession(), **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 class Inbox:
     """A folder that a stream watches, and to which a test delivers rows."""
 
