@@ -10,7 +10,7 @@ from shopsignal.plans.accounts import alerts, risk, scoring
 from shopsignal.plans.ingestion import loading, merging, quality
 from shopsignal.plans.marketing import ads, channels, click_streams
 from shopsignal.plans.overview import alert_routing, scorecard
-from shopsignal.plans.pages import floods, heavy, navigation, rankings
+from shopsignal.plans.pages import floods, heavy, navigation, rankings, stragglers
 from shopsignal.plans.payments import order_streams, orders, receipt_streams, reconciliation
 from shopsignal.plans.shoppers import journeys, models, recommendations
 from shopsignal.plans.traffic import estimates, forecast, hourly, reports
@@ -79,9 +79,9 @@ REPORTS = (
     items.hot_items_by_visitors,
     items.rising_items,
     items.hot_item_streaks,
-    rankings.late_page_requests,
-    rankings.page_count_revisions,
-    rankings.hot_page_revisions,
+    stragglers.late_page_requests,
+    stragglers.page_count_revisions,
+    stragglers.hot_page_revisions,
     heavy.approx_heavy_pages,
     navigation.page_transitions,
     navigation.page_importance,

@@ -86,7 +86,7 @@ def _land_messages(spark: SparkSession, arguments: argparse.Namespace) -> DataFr
 def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for results and checkpoints; reuse it to resume")
     parser.add_argument("--follow", type=_seconds, metavar="SECONDS", help="keep running, with a batch this often")
-    parser.add_argument("--max-lateness", type=_seconds, metavar="SECONDS", help="watermark delay of the state store")
+    parser.add_argument("--max-lateness", type=_seconds, metavar="SECONDS", help="stop counting events this far behind")
 
 
 def _add_streaming_options(parser: argparse.ArgumentParser, job: StreamingJob) -> None:

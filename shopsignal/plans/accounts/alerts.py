@@ -24,7 +24,6 @@ from shopsignal.plans.behavior import BUY
 from shopsignal.sources.feeds import LOGIN
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import stream_table
-from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 
@@ -90,7 +89,7 @@ def run_login_burst_alerts(job: Job, lines: DataFrame, min_failures: int = 2) ->
     A success within those two seconds cancels the burst, even if it arrives late.
     """
     keeper = BurstKeeper(job, min_failures)
-    job.process(job.parse(LOGIN, lines), keeper.update)
+    job.process_events(job.parse(LOGIN, lines), keeper.update)
     return keeper.alerts.read()
 
 
@@ -111,9 +110,11 @@ def run_login_pair_alerts(job: Job, lines: DataFrame) -> DataFrame:
     unanswered = job.log_table("history/last_failures", LOGIN_SCHEMA)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        logins = job.cached(unanswered.written_by(batch_id - 1).unionByName(batch.drop("ip")))
-        alerts.append(consecutive_failures(logins, ARRIVAL_ORDER), batch_id)
-        last_logins = logins.groupBy("user_id").agg(F.max_by(F.struct("*"), "seq").alias("login"))
+        carried = unanswered.written_by(batch_id - 1).withColumn("is_new", F.lit(0))
+        logins = job.cached(stack(carried, batch.drop("ip").withColumn("is_new", F.lit(1))))
+        arrival = ["is_new", *ARRIVAL_ORDER]
+        alerts.append(consecutive_failures(logins, arrival), batch_id)
+        last_logins = logins.groupBy("user_id").agg(F.max_by(F.struct("*"), F.struct(*arrival)).alias("login"))
         unanswered.append(last_logins.select("login.*").where(failed()), batch_id)
 
     job.process(job.parse(LOGIN, lines), alert)
@@ -132,16 +133,16 @@ def run_login_pattern_alerts(job: Job, lines: DataFrame) -> DataFrame:
     Logins that arrive three or more seconds behind the newest one are ignored.
     """
     alerts = job.keyed_table("alerts", PAIR_SCHEMA, ["seq"], dated_by="last_fail_ts")
-    clock = EventClock(job)
+    clock = job.clock()
     history = History(job, "logins", Reach(["user_id"], back=FAILURE_SPAN))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         in_time = F.col("watermark_ts").isNull() | (F.col("ts") > F.col("watermark_ts"))
-        stamped = clock.stamp(batch, batch_id, TOLERATED_DISORDER)
+        stamped = clock.stamp(job.cached(batch), batch_id, TOLERATED_DISORDER)
         refresh = history.add(stamped.where(in_time).select(batch.columns), batch_id)
         refresh.publish(alerts, consecutive_failures(refresh.events))
 
-    job.process(job.parse(LOGIN, lines).drop("ip"), alert)
+    job.process_events(job.parse(LOGIN, lines).drop("ip"), alert)
     return alerts.read()
 
 
@@ -161,7 +162,7 @@ def run_password_spraying(job: Job, logins: DataFrame, min_accounts: int = SPRAY
         refresh = history.add(batch.groupBy(pane, "ip", "user_id").agg(F.count("*").alias("failures")), batch_id)
         refresh.publish(alerts, spraying_addresses(refresh.events, min_accounts))
 
-    job.process(known(logins.where(failed()), "user_id", "ip", "ts"), flag)
+    job.process_events(known(logins.where(failed()), "user_id", "ip", "ts"), flag)
     return alerts.read()
 
 
@@ -180,7 +181,7 @@ def run_account_takeovers(job: Job, logins: DataFrame) -> DataFrame:
         refresh = history.add(batch, batch_id)
         refresh.publish(alerts, takeover_alerts(refresh.events))
 
-    job.process(usable_logins(logins), alert)
+    job.process_events(usable_logins(logins), alert)
     return alerts.read()
 
 
@@ -207,7 +208,7 @@ def run_buys_after_alert(job: Job, logins: DataFrame, events: DataFrame) -> Data
         names = {"seq": "buy_seq", "ts": "buy_ts", "matches": "alerts", "last_match_ts": "last_alert_ts"}
         refresh.publish(held, suspect.withColumnsRenamed(names))
 
-    job.process(stack(usable_logins(logins).drop("ip"), buys), hold)
+    job.process_events(stack(usable_logins(logins).drop("ip"), buys), hold)
     return held.read()
 
 

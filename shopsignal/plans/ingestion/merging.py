@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import calendar_day
 from shopsignal.operators.filters import known
-from shopsignal.operators.joins import stack
+from shopsignal.operators.joins import lookup, stack
 from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
@@ -26,8 +26,9 @@ def run_merge_behavior(job: Job, logged: DataFrame, lines: DataFrame) -> DataFra
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = job.cached(batch.groupBy(RECORD_IDENTITY).agg(F.min("seq").alias("seq"), F.count("*").alias("copies")))
-        stored = table.read(table.days_of(new), before=batch_id).select(RECORD_IDENTITY).distinct()
-        table.append(new.join(stored, RECORD_IDENTITY, "left_anti"), batch_id)
+        stored = table.read(table.days_of(new), before=batch_id).select(RECORD_IDENTITY)
+        resent = lookup(stored, new, RECORD_IDENTITY, "left_semi").distinct()
+        table.append(new.join(resent, RECORD_IDENTITY, "left_anti"), batch_id)
         offered.append(new.groupBy(event_day).agg(F.sum("copies").alias("offered")), batch_id)
 
     job.load_once(lambda batch_id: table.append(logged, batch_id))

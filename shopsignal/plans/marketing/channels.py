@@ -37,7 +37,8 @@ def run_channel_activity(job: Job, events: DataFrame) -> DataFrame:
         counts = window_sum(refresh.events, keys, CHANNEL_WINDOWS, "events")
         refresh.publish(activity, with_window_start(counts, CHANNEL_WINDOWS))
 
-    job.process(known(drop_events(events, "behavior", "uninstall"), "channel", "ts").select(*keys, "ts"), count)
+    counted = known(drop_events(events, "behavior", "uninstall"), "channel", "ts")
+    job.process_events(counted.select(*keys, "ts"), count)
     return activity.read()
 
 

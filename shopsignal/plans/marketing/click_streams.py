@@ -45,7 +45,7 @@ class CapKeeper:
 def run_blacklist_warnings(job: Job, clicks: DataFrame, cap: int = DAILY_CAP.max_count) -> DataFrame:
     """Warn once a day about each user who clicks one ad more than ``cap`` times. Writes ``warning``."""
     keeper = CapKeeper(job, cap)
-    job.process(clicks.select("seq", "user_id", "ad_id", "ts"), keeper.update)
+    job.process_events(clicks.select("seq", "user_id", "ad_id", "ts"), keeper.update)
     return keeper.warnings()
 
 
@@ -75,7 +75,7 @@ def run_ad_clicks_by_province(job: Job, lines: DataFrame, cap: int = DAILY_CAP.m
         refresh = panes.add(changes.where(F.col("click_count") != 0), batch_id)
         refresh.publish(counts, window_sum(refresh.events, ["province"], PROVINCE_WINDOWS, "click_count"))
 
-    job.process(job.parse(AD_CLICK, lines).drop("city"), count)
+    job.process_events(job.parse(AD_CLICK, lines).drop("city"), count)
     return counts.read()
 
 

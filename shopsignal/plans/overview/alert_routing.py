@@ -91,7 +91,7 @@ def run_alert_routing(job: Job, logins: DataFrame, clicks: DataFrame, orders: Da
             due = alerts.where(refresh.has_passed(F.col("alert_ts")))
             refresh.publish(outputs.tables[label], due.withColumn("label", F.lit(label)))
 
-    job.process(stack(*(events.withColumn("label", F.lit(label)) for label, events in inputs.items())), route)
+    job.process_events(stack(*(events.withColumn("label", F.lit(label)) for label, events in inputs.items())), route)
     return outputs.read()
 
 

@@ -26,7 +26,7 @@ def run_request_floods(job: Job, requests: DataFrame, threshold: int = FLOOD_REQ
         )
         refresh.publish(floods, minutes.where(F.col("requests") >= threshold))
 
-    job.process(known(requests, "ip", "ts").select("ip", "url", "ts"), flag)
+    job.process_events(known(requests, "ip", "ts").select("ip", "url", "ts"), flag)
     return floods.read()
 
 

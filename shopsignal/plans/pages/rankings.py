@@ -6,19 +6,16 @@ stragglers for one more minute and is then final.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, SECOND, ZERO, period_start, shifted
+from shopsignal.functions.time import MINUTE, SECOND, period_start, shifted
 from shopsignal.operators.filters import keep_events, known
-from shopsignal.operators.lateness import ClosingWindows, with_watermark
+from shopsignal.operators.lateness import ClosingWindows
 from shopsignal.operators.ranking import PAGE_LABEL, top_n_over_spans
 from shopsignal.operators.windows import sliding_windows, sum_ranges
 from shopsignal.sources.feeds import ACCESS
 from shopsignal.sources.lines import stream_feed
-from shopsignal.sources.tables import read_table
-from shopsignal.storage import new_folder, write_table
-from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RankingReports, changed_rankings
@@ -48,14 +45,14 @@ class PageRankings:
 
     def __init__(self, job: Job, top: int):
         self.table = job.keyed_table("rankings", RANKING_SCHEMA, ["window_end", "place"], dated_by="window_end")
-        self.clock = EventClock(job)
+        self.clock = job.clock()
         self._late = job.log_table("late", LATE_SCHEMA)
         self._history = History(job, "requests", Reach([], back=PAGE_WINDOWS.size))
         self._job, self._top = job, top
 
     def update(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Returns the days on which rankings changed."""
-        stamped = self._job.cached(self.clock.stamp(batch, batch_id, WATERMARK_DELAY))
+        stamped = self._job.cached(self.clock.stamp(self._job.cached(batch), batch_id, WATERMARK_DELAY))
         self._late.append(late_requests(stamped), batch_id)
         pane = period_start("ts", PAGE_WINDOWS.slide).alias("ts")
         ranges = CLOSING.ranges(page_requests(stamped)).where(F.col("first_window") <= F.col("last_window"))
@@ -73,7 +70,11 @@ def run_hot_pages(job: Job, lines: DataFrame, top: int = TOP_PAGES) -> DataFrame
     """
     rankings = PageRankings(job, top)
     reports = RankingReports(job.folder("reports"), rankings.table, "url", "requests", PAGE_LABEL)
-    job.process(job.parse(ACCESS, lines), lambda batch, number: reports.write(number, rankings.update(batch, number)))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        reports.write(batch_id, rankings.update(batch, batch_id))
+
+    job.process(job.parse(ACCESS, lines), rank)
     return rankings.table.read()
 
 
@@ -106,70 +107,3 @@ def run_live_page_rankings(job: Job, requests: DataFrame, top: int = TOP_PAGES)
 
     job.process(known(requests, "ts"), publish)
     return display.read()
-
-
-def _stamped_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_watermark(known(read_table(spark, data_dir, "access_log"), "ts"), WATERMARK_DELAY)
-
-
-def late_page_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the logged page requests that arrived too late for every window they belong to."""
-    return write_table(late_requests(_stamped_log(spark, data_dir)), output or new_folder(spark, "late_requests"))
-
-
-def _first_and_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of each URL's requests that were on time, and of its stragglers."""
-    first_on_time = ClosingWindows(PAGE_WINDOWS, lateness=ZERO).first_open()
-
-    def counted(first: Column, last: Column, on_time: int) -> Column:
-        return F.struct(
-            first.alias("first_window"),
-            last.alias("last_window"),
-            F.lit(on_time).alias("first_count"),
-            F.lit(1 - on_time).alias("stragglers"),
-        )
-
-    last = PAGE_WINDOWS.last("ts")
-    parts = F.array(counted(CLOSING.first_open(), F.least(first_on_time - 1, last), 0), counted(first_on_time, last, 1))
-    ranges = page_requests(_stamped_log(spark, data_dir)).select("url", F.inline(parts))
-    spans = sum_ranges(ranges, ["url"], ["first_count", "stragglers"])
-    return spans.withColumn("final_count", F.col("first_count") + F.col("stragglers"))
-
-
-def page_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URL counts that stragglers corrected in the minute after their window was first ranked."""
-    return PAGE_WINDOWS.expand(_first_and_final_counts(spark, data_dir).where(F.col("stragglers") > 0))
-
-
-def hot_page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where stragglers changed which URL holds a place in an already published top three."""
-
-    def entry(ranking: str, count: str) -> Column:
-        return F.struct(F.lit(ranking).alias("ranking"), F.col(count).alias("requests"))
-
-    # Most spans have no stragglers and are the same in both rankings, so they compete only once.
-    entries = F.when(F.col("stragglers") == 0, F.array(entry("both", "final_count"))).otherwise(
-        F.array(entry("first", "first_count"), entry("final", "final_count"))
-    )
-    spans = _first_and_final_counts(spark, data_dir).select("url", "first_window", "last_window", F.inline(entries))
-    spans = spans.where(F.col("requests") > 0)
-    shortlists = top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"])
-
-    def merged(ranking: str) -> Column:
-        standing = F.when(F.col("ranking").isin(ranking, "both"), F.struct(-F.col("requests"), "url", "requests"))
-        return F.slice(F.sort_array(F.collect_list(standing)), 1, TOP_PAGES).alias(ranking)
-
-    return (
-        shortlists.groupBy("window_end")
-        .agg(merged("first"), merged("final"))
-        .select("window_end", F.posexplode(F.arrays_zip("first", "final")).alias("index", "holders"))
-        .select(
-            "window_end",
-            (F.col("index") + 1).alias("place"),
-            F.col("holders.first.url").alias("first_url"),
-            F.col("holders.first.requests").alias("first_count"),
-            F.col("holders.final.url").alias("final_url"),
-            F.col("holders.final.requests").alias("final_count"),
-        )
-        .where(~F.col("final_url").eqNullSafe(F.col("first_url")))
-    )

@@ -21,7 +21,6 @@ from shopsignal.plans.payments.orders import (
 from shopsignal.sources.feeds import ORDER
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
-from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
@@ -43,7 +42,7 @@ def run_order_timeouts(job: Job, lines: DataFrame) -> DataFrame:
         decided = (F.col("label") == "paid") | refresh.has_passed(F.col("deadline_ts"))
         outputs.route(creation_verdicts(refresh.events).where(decided), refresh.publish)
 
-    job.process(creates_and_pays(job.parse(ORDER, lines)).drop("tx_id"), judge)
+    job.process_events(creates_and_pays(job.parse(ORDER, lines)).drop("tx_id"), judge)
     return outputs.read().drop("ts")
 
 
@@ -60,7 +59,7 @@ def run_order_audit(job: Job, lines: DataFrame) -> DataFrame:
     """
     outputs = RoutedOutputs(job, "label", LABELS, f"{MILESTONE_SCHEMA}, label string, msg string", ["order_id"])
     waiting = job.log_table("history/open_orders", MILESTONE_SCHEMA)
-    clock = EventClock(job)
+    clock = job.clock()
 
     def audit(changed: DataFrame, batch_id: int) -> None:
         changed = job.cached(changed)

@@ -51,7 +51,7 @@ def run_reconcile_payments(job: Job, order_lines: DataFrame, receipt_lines: Data
         decided = (F.col("status") == MATCHED) | refresh.has_passed(shifted("ts", longest_wait))
         outputs.route(reconciled.where(decided), refresh.publish)
 
-    job.process(stack(payments, receipts), match)
+    job.process_events(stack(payments, receipts), match)
     return outputs.read().drop("ts")
 
 

@@ -42,7 +42,7 @@ def run_user_sessions(job: Job, events: DataFrame) -> DataFrame:
         near = _sessions_near(sessions, pieces, batch_id)
         sessions.revise(near, merge_sessions(stack(near, pieces), "user_id", SESSION_GAP, measures), batch_id)
 
-    job.process(known(events, "user_id", "ts").select("user_id", "behavior", "ts"), extend)
+    job.process_events(known(events, "user_id", "ts").select("user_id", "behavior", "ts"), extend)
     return sessions.read()
 
 
@@ -76,7 +76,7 @@ def run_abandoned_carts(job: Job, events: DataFrame) -> DataFrame:
         expired = unbought.where(refresh.has_passed(F.col("deadline_ts")))
         refresh.publish(carts, expired.withColumnRenamed("ts", "cart_ts"))
 
-    job.process(known(events.where(did(CART, BUY)), *keys, "ts").drop("category_id"), report)
+    job.process_events(known(events.where(did(CART, BUY)), *keys, "ts").drop("category_id"), report)
     return carts.read()
 
 

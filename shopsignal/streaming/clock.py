@@ -1,12 +1,13 @@
 """How far a stream has got in event time, carried from one micro-batch to the next."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.lateness import with_watermark
-from shopsignal.streaming.job import Job
+from shopsignal.streaming.tables import LogTable
 
 
 def newest_time(rows: DataFrame, column: str) -> Column:
@@ -15,27 +16,27 @@ def newest_time(rows: DataFrame, column: str) -> Column:
     return F.timestamp_micros(F.lit(newest).cast("bigint"))
 
 
+@dataclass(frozen=True)
 class EventClock:
-    """The newest ``ts`` that a job has seen. It must be advanced by every batch."""
+    """The newest ``ts`` that a job has seen, with one reading per batch."""
 
-    def __init__(self, job: Job):
-        self._job = job
-        self._readings = job.log_table("history/clock", "ts timestamp")
+    readings: LogTable
 
     def after(self, batch_id: int) -> Column:
         """The time at the end of a batch, null if there has been no event."""
         if batch_id < 0:
             return F.lit(None).cast("timestamp")
-        return newest_time(self._readings.written_by(batch_id), "ts")
+        return newest_time(self.readings.written_by(batch_id), "ts")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.append(batch.agg(F.greatest(F.max("ts"), self.after(batch_id - 1)).alias("ts")), batch_id)
+    def advance(self, batch: DataFrame, batch_id: int) -> Column:
+        """Take in a batch, and return the time before it."""
+        before = self.after(batch_id - 1)
+        self.readings.append(batch.agg(F.greatest(F.max("ts"), before).alias("ts")), batch_id)
+        return before
 
     def stamp(self, batch: DataFrame, batch_id: int, delay: timedelta) -> DataFrame:
-        """Advance, and give each record the ``watermark_ts`` that held when it arrived.
+        """Advance, and give each record of a cached batch the ``watermark_ts`` that held when it arrived.
 
         The stamps do not depend on batch boundaries as long as batches are cut along ``seq``.
         """
-        batch = self._job.cached(batch)
-        self.advance(batch, batch_id)
-        return with_watermark(batch, delay, self.after(batch_id - 1))
+        return with_watermark(batch, delay, self.advance(batch, batch_id))

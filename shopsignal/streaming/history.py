@@ -21,7 +21,7 @@ from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, period_boundary,
 from shopsignal.operators.joins import lookup
 from shopsignal.streaming.clock import newest_time
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.tables import KeyedTable, LogTable
+from shopsignal.streaming.tables import KeyedTable, LogTable, schema_of
 
 _SLOT_LENGTHS = (MINUTE, 15 * MINUTE, HOUR, DAY)
 _MOST_PUSHED_RANGES = 32
@@ -148,8 +148,7 @@ class History:
     wait: timedelta = ZERO
 
     def add(self, batch: DataFrame, batch_id: int) -> Refresh:
-        schema = ", ".join(f"{name} {kind}" for name, kind in batch.dtypes)
-        table = self.job.log_table(f"history/{self.name}", schema, self.time)
+        table = self.job.log_table(f"history/{self.name}", schema_of(batch), self.time)
         fresh = table.written_by(batch_id, table.append(batch, batch_id))
         now = self._newest(table, before=batch_id + 1) if self.wait and self.job.follow else None
         if table.last_day(before=batch_id) is None:

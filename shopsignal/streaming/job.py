@@ -6,12 +6,15 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopsignal.functions.time import shifted
 from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from shopsignal.sources.feeds import Feed
 from shopsignal.storage import Location, new_folder
-from shopsignal.streaming.tables import KeyedTable, LogTable
+from shopsignal.streaming.clock import EventClock
+from shopsignal.streaming.tables import KeyedTable, LogTable, schema_of
 from shopsignal.streaming.watermarks import bounded_disorder, interval
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -37,8 +40,8 @@ class Job:
         output: the folder for the job's tables, working data and checkpoints.
         follow: keep running and look for input at this interval. Without it, the job reads what is there,
             treats that as the end of the input and returns.
-        max_lateness: let Spark's state store forget windows that are this far behind the newest event, and
-            drop what still arrives for them. Without it every event counts, however late.
+        max_lateness: bound the job's state by no longer counting events that are this far behind the newest
+            one of earlier batches. Without it every event counts, however late.
     """
 
     spark: SparkSession
@@ -61,6 +64,9 @@ class Job:
     def keyed_table(self, name: str, schema: str, key: Sequence[str], dated_by: str | None = None) -> KeyedTable:
         return KeyedTable(self.folder(name), schema, dated_by, key)
 
+    def clock(self, name: str = "clock") -> EventClock:
+        return EventClock(self.log_table(f"history/{name}", "ts timestamp"))
+
     def parse(self, feed: Feed, lines: DataFrame) -> DataFrame:
         """The records in a stream of lines. Malformed lines will go to ``quarantine/<feed>``."""
         self._add_file_sink(f"quarantine/{feed.name}", feed.rejects(lines))
@@ -102,6 +108,18 @@ class Job:
         self._writers["results"] = rows.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
         self._run()
 
+    def process_events(self, events: DataFrame, handle: BatchHandler) -> None:
+        """Like ``process``, for plain events. Those more than ``max_lateness`` behind go to ``too_late`` instead."""
+        clock, too_late = self.clock("lateness_clock"), self.log_table("too_late", schema_of(events))
+
+        def handle_in_time(batch: DataFrame, batch_id: int) -> None:
+            batch = self.cached(batch)
+            horizon = shifted(clock.advance(batch, batch_id), -self.max_lateness)
+            too_late.append(batch.where(F.col("ts") < horizon), batch_id)
+            handle(batch.where(horizon.isNull() | (F.col("ts") >= horizon)), batch_id)
+
+        self.process(events, handle if self.max_lateness is None else handle_in_time)
+
     def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run the job, appending ``rows`` to the Parquet table ``name``. Returns that table."""
         self._add_file_sink(name, rows, partition_by)

@@ -19,6 +19,10 @@ from shopsignal.storage import Location
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def write_once(folder: Location, batch_id: int, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new path, which becomes ``folder/batch_id=N`` unless that exists already."""
     with folder.draft() as draft:

@@ -8,7 +8,7 @@ from shopsignal.operators.joins import interval_join, lookup
 from shopsignal.plans.ingestion.quality import feed_disorder_profile
 from shopsignal.plans.marketing.ads import approx_ad_audience_overlap, top_ads_by_province
 from shopsignal.plans.marketing.click_cap import DAILY_CAP, read_clicks
-from shopsignal.plans.pages.rankings import hot_page_revisions
+from shopsignal.plans.pages.stragglers import hot_page_revisions
 from shopsignal.plans.payments.orders import open_order_backlog
 from shopsignal.plans.payments.reconciliation import unmatched_payments
 from shopsignal.plans.traffic.reports import rolling_day_visitors

@@ -182,6 +182,22 @@ def test_a_late_event_joins_two_sessions(spark, job, tmp_path):
     assert rows_of(run_user_sessions(job, log.stream())) == [(7, -1800, 1800, 3, 1, 1)]
 
 
+def test_events_beyond_the_allowed_lateness_are_set_aside(spark, job, tmp_path):
+    log = Inbox(spark, tmp_path / "log", SCHEMAS["behavior_log"])
+    for rows in ([(1, 7, 1, 1, "pv", 3600)], [(2, 8, 1, 1, "pv", 0), (3, 9, 1, 1, "pv", -1)]):
+        log.deliver(rows)
+        sessions = run_user_sessions(replace(job, max_lateness=HOUR), log.stream())
+    assert rows_of(sessions, "user_id") == [(7,), (8,)]
+    assert rows_of(spark.read.parquet(f"{job.output}/too_late"), "user_id") == [(9,)]
+
+
+def test_a_pair_alert_is_not_repeated_if_a_later_batch_has_smaller_numbers(job, inbox):
+    for seqs in ((10, 11), (5,)):
+        inbox.deliver([(seq, f"1,10.0.0.1,fail,{epoch(0)}") for seq in seqs])
+        alerts = run_login_pair_alerts(job, inbox.stream())
+    assert rows_of(alerts, "seq") == [(5,), (11,)]
+
+
 def test_a_batch_is_given_only_the_history_near_its_own_events(spark, job):
     history, schema = History(job, "events", Reach(["key"], back=2 * SECOND)), "key bigint, ts timestamp"
     history.add(frame(spark, [(1, -200_000), (1, -600), (1, -1), (2, -1), (1, 600)], schema), 0)
