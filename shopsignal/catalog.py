@@ -57,6 +57,7 @@ STREAMING_JOBS = {
     "buys_after_alert": StreamingJob(alerts.run_buys_after_alert, {"logins": "login_log", "behavior": "behavior_log"}),
     "order_timeouts": StreamingJob(order_streams.run_order_timeouts, {"input": ORDER}),
     "order_audit": StreamingJob(order_streams.run_order_audit, {"input": ORDER}),
+    "closed_order_audit": StreamingJob(order_streams.run_closed_order_audit, {"input": ORDER}),
     "order_status": StreamingJob(order_streams.run_order_status, {"input": ORDER}, history="order_log"),
     "reconcile_payments": StreamingJob(receipt_streams.run_reconcile_payments, {"orders": ORDER, "receipts": RECEIPT}),
     "closed_reconciliation": StreamingJob(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup
+from shopsignal.session import shuffle_partitions
 from shopsignal.storage import materialize
 
 _ITEMS_PER_TILE = 512
@@ -27,9 +28,11 @@ def tiled_pairs(rows: DataFrame, groups: Sequence[str], member: str, tiles: Colu
     )
     x, y = F.col("x"), F.col("y")
     in_order = x[member] < y[member]
+    # The input is small against the output. Naming a task count keeps Spark from merging the tiles' tasks.
+    tasks, meeting = shuffle_partitions(rows.sparkSession), [*groups, "_low", "_high"]
     return (
-        lower.hint("shuffle_hash")
-        .join(upper, [*groups, "_low", "_high"])
+        lower.repartition(tasks, *meeting)
+        .join(upper.repartition(tasks, *meeting).hint("merge"), meeting)
         .where((F.col("_low") < F.col("_high")) | in_order)
         .select(F.when(in_order, x).otherwise(y).alias("a"), F.when(in_order, y).otherwise(x).alias("b"))
     )

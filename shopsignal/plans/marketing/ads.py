@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, shifted
 from shopsignal.operators.filters import keep_events, known
-from shopsignal.operators.joins import asof_join
+from shopsignal.operators.joins import asof_join, stack
 from shopsignal.operators.pairs import tiled_pairs
 from shopsignal.operators.ranking import top_n
 from shopsignal.plans.behavior import BUY
@@ -27,39 +27,25 @@ def capped_ad_clicks(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def ad_cap_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clicks other caps would drop, with a daily reset and with none.
-
-    All ten rules are carried as columns through one roll-up from days to ads, users and the total.
-    """
-    clicks = F.col("clicks")
-    excess = {cap: F.greatest(clicks - cap, F.lit(0)) for cap in TRIAL_CAPS}
-    rules = {f"{reset}_{cap}": (cap, reset) for cap in TRIAL_CAPS for reset in ("daily", "never")}
-
-    per_ad = (
-        DAILY_CAP.group_sizes(read_clicks(spark, data_dir))
-        .groupBy("user_id", "ad_id")
-        .agg(
-            F.sum(clicks).alias("clicks"),
-            *(F.sum(excess[cap]).alias(f"dropped_daily_{cap}") for cap in TRIAL_CAPS),
-            *(F.count_if(clicks > cap).alias(f"warnings_daily_{cap}") for cap in TRIAL_CAPS),
-        )
-        .withColumns({f"dropped_never_{cap}": excess[cap] for cap in TRIAL_CAPS})
-        .withColumns({f"warnings_never_{cap}": (clicks > cap).cast("bigint") for cap in TRIAL_CAPS})
+    """How many clicks other caps would drop, with a daily reset and with none."""
+    daily = DAILY_CAP.group_sizes(read_clicks(spark, data_dir))
+    groups_by_rule = {"daily": daily, "never": daily.groupBy("user_id", "ad_id").agg(F.sum("clicks").alias("clicks"))}
+    # An empty group changes no figure, and gives each rule its row even if nobody has clicked.
+    empty_group = spark.range(1).select(F.lit(0).alias("clicks"))
+    groups = stack(
+        *(stack(sizes, empty_group).withColumn("reset_rule", F.lit(rule)) for rule, sizes in groups_by_rule.items())
     )
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_ad.drop("user_id", "ad_id").columns]
-    warned_users = [F.count_if(F.col(f"warnings_{rule}") > 0).alias(f"users_{rule}") for rule in rules]
-    outcomes = (
-        F.struct(
-            F.lit(cap).alias("cap"),
-            F.lit(reset).alias("reset_rule"),
-            (clicks - F.col(f"dropped_{rule}")).alias("passed"),
-            F.col(f"dropped_{rule}").alias("dropped"),
-            F.col(f"warnings_{rule}").alias("warnings"),
-            F.col(f"users_{rule}").alias("warned_users"),
+    passed, over_cap = F.least("clicks", "cap"), F.col("clicks") > F.col("cap")
+    return (
+        groups.withColumn("cap", F.explode(F.lit(list(TRIAL_CAPS))))
+        .groupBy("cap", "reset_rule")
+        .agg(
+            F.sum(passed).alias("passed"),
+            F.sum(F.col("clicks") - passed).alias("dropped"),
+            F.count_if(over_cap).alias("warnings"),
+            F.count_distinct(F.when(over_cap, F.col("user_id"))).alias("warned_users"),
         )
-        for rule, (cap, reset) in rules.items()
     )
-    return per_ad.groupBy("user_id").agg(*sums).agg(*sums, *warned_users).select(F.inline(F.array(*outcomes)))
 
 
 def ad_billing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ A job that follows its input announces a timeout only once the stream has passed
 that arrives even later still corrects it.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import shifted
+from shopsignal.functions.time import ZERO, shifted
 from shopsignal.operators.joins import stack
 from shopsignal.plans.payments.orders import (
     LABELS,
@@ -24,6 +26,7 @@ from shopsignal.sources.tables import read_table
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
+from shopsignal.streaming.watermarks import activity_window
 
 VERDICT_SCHEMA = "seq bigint, order_id bigint, label string, msg string, ts timestamp"
 MILESTONE_SCHEMA = "order_id bigint, create_ts timestamp, pay_ts timestamp"
@@ -82,6 +85,23 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order_audit(Job.in_shared_folder(spark, "order_audit"), stream_feed(spark, data_dir, ORDER))
 
 
+def run_closed_order_audit(job: Job, lines: DataFrame, grace: timedelta = ZERO) -> DataFrame:
+    """Append an order's outcome once it has been quiet for 15 minutes plus ``grace``, and forget the order.
+
+    Writes ``outcomes``, a folder per label. Unlike ``run_order_audit`` it keeps recent orders only and never
+    withdraws a row, so a payment after that time is reported as one without a creation.
+    """
+    events = job.watermarked(creates_and_pays(job.parse(ORDER, lines)))
+    milestones = order_milestones(events, activity_window(PAY_WITHIN + grace))
+    return job.append_to("outcomes", order_status(milestones), partition_by=["label"])
+
+
+def closed_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of the orders that have gone quiet in the landed order lines."""
+    job = Job.in_shared_folder(spark, "closed_order_audit")
+    return run_closed_order_audit(job, stream_feed(spark, data_dir, ORDER))
+
+
 def run_order_status(job: Job, logged: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the status of each logged order in ``order_status``, then insert and correct from new lines.
 

@@ -38,10 +38,11 @@ def creates_and_pays(events: DataFrame) -> DataFrame:
     return known(events, "order_id", "ts").where(created() | paid())
 
 
-def order_milestones(events: DataFrame) -> DataFrame:
-    """Each order's earliest ``create_ts`` and ``pay_ts``, null if absent. Works on streams too."""
+def order_milestones(events: DataFrame, *within: Column) -> DataFrame:
+    """Each order's earliest ``create_ts`` and ``pay_ts``, null if absent, overall or ``within`` further groups."""
     create_ts, pay_ts = (F.min(F.when(happened, F.col("ts"))) for happened in (created(), paid()))
-    return creates_and_pays(events).groupBy("order_id").agg(create_ts.alias("create_ts"), pay_ts.alias("pay_ts"))
+    orders = creates_and_pays(events).groupBy("order_id", *within)
+    return orders.agg(create_ts.alias("create_ts"), pay_ts.alias("pay_ts")).select("order_id", "create_ts", "pay_ts")
 
 
 def paid_in_time(timeout: timedelta = PAY_WITHIN) -> Column:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, ZERO, shifted
+from shopsignal.functions.time import MINUTE, shifted
 from shopsignal.operators.filters import known
 from shopsignal.operators.joins import stack
 from shopsignal.plans.payments.reconciliation import (
@@ -22,7 +22,7 @@ from shopsignal.sources.tables import stream_table
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
-from shopsignal.streaming.watermarks import bounded_disorder, closed_activity
+from shopsignal.streaming.watermarks import activity_window
 
 ALARMING_SILENCE = 30 * MINUTE
 RECONCILED_SCHEMA = (
@@ -67,9 +67,8 @@ def run_closed_reconciliation(job: Job, order_lines: DataFrame, receipt_lines: D
     Unlike ``run_reconcile_payments`` it never withdraws a row and keeps only those that are still waiting.
     Rows that are more than ``max_lateness`` behind are ignored.
     """
-    delay = job.max_lateness or ZERO
-    payments = bounded_disorder(valid_payments(job.parse(ORDER, order_lines)), delay)
-    receipts = bounded_disorder(job.parse(RECEIPT, receipt_lines), delay)
+    payments = job.watermarked(valid_payments(job.parse(ORDER, order_lines)))
+    receipts = job.watermarked(job.parse(RECEIPT, receipt_lines))
     return job.append_to("reconciled", reconcile(payments, receipts), partition_by=["status"])
 
 
@@ -84,14 +83,13 @@ def run_silent_pay_channels(job: Job, receipts: DataFrame, silence: timedelta =
 
     The receipts of the other channels move the watermark, so the alarm comes while the channel is still down.
     """
-    reported = bounded_disorder(known(receipts, "pay_channel", "ts"), job.max_lateness or ZERO)
-    alarms = closed_activity(reported, ["pay_channel"], silence).select(
-        "pay_channel",
-        shifted("last_ts", silence).alias("alarm_ts"),
-        F.col("first_ts").alias("active_since"),
-        F.col("events").alias("receipts"),
+    reported = job.watermarked(known(receipts, "pay_channel", "ts"))
+    stretches = reported.groupBy("pay_channel", activity_window(silence)).agg(
+        shifted(F.max("ts"), silence).alias("alarm_ts"),
+        F.min("ts").alias("active_since"),
+        F.count("*").alias("receipts"),
     )
-    return job.append_to("alarms", alarms)
+    return job.append_to("alarms", stretches.drop("session_window"))
 
 
 def silent_pay_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import HOUR, MINUTE, ZERO, period_number
+from shopsignal.functions.time import HOUR, MINUTE, period_number
 from shopsignal.operators.filters import keep_events
 from shopsignal.operators.ranking import ITEM_LABEL, ranking_report, top_n, top_n_over_spans, write_reports
 from shopsignal.operators.windows import (
@@ -21,7 +21,7 @@ from shopsignal.storage import materialize, new_folder, write_table
 from shopsignal.streaming.aggregates import running_counts, top_n_revisable
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RankingReports
-from shopsignal.streaming.watermarks import bounded_disorder, closed_top_n
+from shopsignal.streaming.watermarks import closed_top_n
 
 ITEM_WINDOWS = sliding_windows(HOUR, 5 * MINUTE)
 TOP_ITEMS = 5
@@ -56,7 +56,7 @@ def run_closed_hot_items(job: Job, lines: DataFrame, top: int = TOP_ITEMS) -> Da
     Unlike ``run_hot_items`` it never revises a ranking and keeps state for open windows only. Views that
     are more than ``max_lateness`` behind miss the windows that have closed.
     """
-    views = bounded_disorder(keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW), job.max_lateness or ZERO)
+    views = job.watermarked(keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW))
     return job.append_to("rankings", closed_top_n(views, "item_id", ITEM_WINDOWS, "views", top))
 
 

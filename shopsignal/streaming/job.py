@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.functions.time import shifted
+from shopsignal.functions.time import ZERO, shifted
 from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from shopsignal.sources.feeds import Feed
 from shopsignal.storage import Location, new_folder
@@ -72,9 +72,13 @@ class Job:
         self._add_file_sink(f"quarantine/{feed.name}", feed.rejects(lines))
         return feed.records(lines)
 
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The stream with a watermark on ``ts``. Without ``max_lateness``, the input is taken to be in order."""
+        return bounded_disorder(events, self.max_lateness or ZERO)
+
     def bounded(self, events: DataFrame) -> DataFrame:
-        """The stream with a watermark on ``ts``, if ``max_lateness`` is set."""
-        return events if self.max_lateness is None else bounded_disorder(events, self.max_lateness)
+        """The stream with a watermark only if ``max_lateness`` is set."""
+        return events if self.max_lateness is None else self.watermarked(events)
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the current batch is done."""

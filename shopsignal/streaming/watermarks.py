@@ -4,7 +4,6 @@ They emit each result once, when the watermark has passed it, and then forget it
 bounded and outputs final, at the price of ignoring events that arrive behind the watermark.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +32,11 @@ def event_window(windows: Windows) -> Column:
     return F.window("ts", interval(windows.size), interval(windows.slide))
 
 
+def activity_window(silence: timedelta) -> Column:
+    """A grouping column for a key's stretch of activity. It closes, like a timer, after more than ``silence``."""
+    return F.session_window("ts", interval(silence))
+
+
 def closed_top_n(events: DataFrame, entry: str, windows: Windows, score: str, n: int) -> DataFrame:
     """The ``n`` most frequent entries of each window as it closes, ties to the smaller entry.
 
@@ -53,11 +57,3 @@ def closed_top_n(events: DataFrame, entry: str, windows: Windows, score: str, n:
         f"col.{entry}",
         (-F.col("col.rank")).alias(score),
     )
-
-
-def closed_activity(events: DataFrame, keys: Sequence[str], silence: timedelta) -> DataFrame:
-    """Each key's stretches of activity, as soon as more than ``silence`` has followed their last event."""
-    stretches = events.groupBy(F.session_window("ts", interval(silence)), *keys).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events")
-    )
-    return stretches.drop("session_window")

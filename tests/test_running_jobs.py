@@ -13,7 +13,8 @@ from shopsignal.functions.time import HOUR, SECOND
 from shopsignal.plans.accounts.alerts import run_login_burst_alerts, run_login_pair_alerts
 from shopsignal.plans.marketing.click_streams import run_ad_clicks_by_province
 from shopsignal.plans.pages.rankings import run_hot_pages, run_live_page_rankings
-from shopsignal.plans.payments.order_streams import run_order_audit, run_order_timeouts
+from shopsignal.plans.payments.order_streams import run_closed_order_audit, run_order_audit, run_order_timeouts
+from shopsignal.plans.payments.orders import NOT_CREATED, NOT_PAID, PAID_LATE
 from shopsignal.plans.payments.receipt_streams import (
     run_closed_reconciliation,
     run_reconcile_payments,
@@ -212,6 +213,15 @@ def test_a_closed_ranking_is_appended_once_and_never_revised(job, inbox):
         assert rows_of(run_closed_hot_items(job, inbox.stream()), "item_id") == [(20,)] * closed
 
 
+def test_a_closed_order_is_forgotten_so_its_late_payment_stands_alone(job, inbox):
+    inbox.deliver_lines(f"1,create,,{epoch(0)}", f"2,create,,{epoch(100)}", f"2,pay,t,{epoch(1010)}")
+    outcomes = run_closed_order_audit(job, inbox.stream(), grace=60 * SECOND)
+    assert rows_of(outcomes, "order_id", "msg") == [(1, NOT_PAID)]
+    inbox.deliver_lines(f"1,pay,t,{epoch(2000)}", f"3,create,,{epoch(9000)}")
+    outcomes = run_closed_order_audit(job, inbox.stream(), grace=60 * SECOND)
+    assert rows_of(outcomes, "order_id", "msg") == [(1, NOT_PAID), (1, NOT_CREATED), (2, PAID_LATE)]
+
+
 def test_closed_reconciliation_matches_across_batches_and_then_gives_up(spark, job, inbox, tmp_path):
     receipts = Inbox(spark, tmp_path / "receipts")
     inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}")
