@@ -68,17 +68,18 @@ class BurstKeeper:
             return
 
         days = self._logins.days(since=min(fresh_days) - DAY)
-        cuts = fresh.groupBy("user_id").agg(shifted(F.min("ts"), -FAILURE_SPAN).alias("cut"))
+        cuts = self._job.cached(fresh.groupBy("user_id").agg(shifted(F.min("ts"), -FAILURE_SPAN).alias("cut")))
         logins = self._job.cached(self._logins_after(cuts, days, batch_id))
+        redone = F.col("first_fail_ts") >= F.col("cut")
         for least, table in self._tables_by_least_failures.items():
-            published = lookup(table.read(days, batch_id), cuts, ["user_id"])
-            table.revise(published.where(F.col("first_fail_ts") >= F.col("cut")), burst_alerts(logins, least), batch_id)
+            published = table.read(days, batch_id, lambda rows: lookup(rows, cuts, ["user_id"]).where(redone))
+            table.revise(published, burst_alerts(logins, least), batch_id)
 
     def _logins_after(self, cuts: DataFrame, days: list[date], batch_id: int) -> DataFrame:
         """Each account's logins from its cut on, less those that a burst from before the cut has taken."""
-        bursts = lookup(self._bursts.read(days, batch_id), cuts, ["user_id"])
-        settled = bursts.where(F.col("first_fail_ts") < F.col("cut"))
-        starts = stack(cuts, settled).groupBy("user_id", "cut").agg(F.max("last_fail_ts").alias("taken_until"))
+        straddles = (F.col("first_fail_ts") < F.col("cut")) & (F.col("cut") <= F.col("last_fail_ts"))
+        settled = self._bursts.read(days, batch_id, lambda rows: lookup(rows, cuts, ["user_id"]).where(straddles))
+        starts = cuts.join(settled.select("user_id", F.col("last_fail_ts").alias("taken_until")), "user_id", "left")
         untaken = F.col("taken_until").isNull() | (F.col("ts") > F.col("taken_until"))
         return lookup(self._logins.read(days), starts, ["user_id"]).where((F.col("ts") >= F.col("cut")) & untaken)
 

@@ -26,6 +26,7 @@ from shopsignal.sources.tables import read_table
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
+from shopsignal.streaming.tables import sharing
 from shopsignal.streaming.watermarks import activity_window
 
 VERDICT_SCHEMA = "seq bigint, order_id bigint, label string, msg string, ts timestamp"
@@ -114,7 +115,7 @@ def run_order_status(job: Job, logged: DataFrame, lines: DataFrame) -> DataFrame
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         touched = job.cached(order_milestones(batch))
-        stored = statuses.read(before=batch_id, keys=touched)
+        stored = statuses.read(before=batch_id, part=sharing(touched, "order_id"))
         merged = stack(stored, touched).groupBy("order_id").agg(
             *(F.min(name).alias(name) for name in ("create_ts", "pay_ts", "old_status"))
         )

@@ -53,9 +53,9 @@ def _sessions_near(sessions: KeyedTable, pieces: DataFrame, batch_id: int) -> Da
         shifted(F.max("session_end"), SESSION_GAP).alias("until"),
     )
     first_day = reach.agg(F.min(calendar_day("since"))).first()[0]
-    stored = sessions.read(sessions.days(since=first_day) if first_day else [], batch_id)
+    days = sessions.days(since=first_day) if first_day else []
     in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return lookup(stored, reach, ["user_id"]).where(in_reach).select(sessions.columns)
+    return sessions.read(days, batch_id, lambda stored: lookup(stored, reach, ["user_id"]).where(in_reach))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

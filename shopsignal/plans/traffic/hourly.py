@@ -17,7 +17,7 @@ from shopsignal.sources.tables import read_table, stream_table
 from shopsignal.streaming.aggregates import add_to_counts, first_sightings, running_counts, stored_windows
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.tables import KeyedTable
+from shopsignal.streaming.tables import KeyedTable, sharing
 from shopsignal.streaming.watermarks import event_window
 
 
@@ -79,8 +79,8 @@ def run_unique_visitors_bitmap(job: Job, lines: DataFrame, bits: int = BITMAP_BI
 
     def count(changed: DataFrame, batch_id: int) -> None:
         days = piece_counts.append(changed, batch_id)
-        hours = piece_counts.read(days).groupBy("window_end").agg(F.sum("set_bits").alias("visitors"))
-        totals.append(hours.join(piece_counts.written_by(batch_id, days), "window_end", "left_semi"), batch_id)
+        bitmaps = piece_counts.read(days, part=sharing(piece_counts.written_by(batch_id, days), "window_end"))
+        totals.append(bitmaps.groupBy("window_end").agg(F.sum("set_bits").alias("visitors")), batch_id)
 
     job.process(pieces.withColumn("window_end", F.col("window.end")), count)
     return totals.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopsignal.operators.ranking import top_n_per_window
 from shopsignal.operators.windows import Windows
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.tables import KeyedTable
+from shopsignal.streaming.tables import KeyedTable, sharing
 from shopsignal.streaming.watermarks import event_window
 
 
@@ -36,7 +36,7 @@ def first_sightings(events: DataFrame, member: str, windows: Windows) -> DataFra
 def stored_windows(table: KeyedTable, rows: DataFrame, before: int) -> DataFrame:
     """What ``table`` held before a batch for the windows that occur in ``rows``."""
     days = table.days_of(rows) if table.last_day(before) else []
-    return table.read(days, before).join(rows.select("window_end").distinct(), "window_end", "left_semi")
+    return table.read(days, before, sharing(rows, "window_end"))
 
 
 def add_to_counts(table: KeyedTable, increments: DataFrame, measure: str, batch_id: int) -> None:

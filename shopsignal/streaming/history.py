@@ -47,7 +47,7 @@ class WholeKeys:
         return lookup(rows, self.members, self.members.columns, "left_semi").select(rows.columns)
 
     def read(self, table: LogTable, before: int) -> DataFrame:
-        return self.select(table.read(before=before), table.dated_by)
+        return table.read(None, before, lambda rows: self.select(rows, table.dated_by))
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class Cells:
 
     def read(self, table: LogTable, before: int) -> DataFrame:
         days = {_EPOCH_DAY + slot * self.slot for slot in self.slots}
-        return self.select(table.read(days, before), table.dated_by)
+        return table.read(days, before, lambda rows: self.select(rows, table.dated_by))
 
 
 @dataclass(frozen=True)
@@ -155,6 +155,7 @@ class History:
             return Refresh(batch_id, fresh, fresh.limit(0), None, now)
         triggers = fresh.union(self._fallen_due(table, batch_id, now)) if self.wait else fresh
         affected, needed = self.reach.around(triggers, self.time)
+        self.job.cached(affected.members)
         events = self.job.cached(needed.read(table, batch_id + 1))
         return Refresh(batch_id, events, needed.read(table, batch_id), affected, now)
 

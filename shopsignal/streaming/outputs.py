@@ -12,7 +12,7 @@ from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import ranking_report, write_reports
 from shopsignal.storage import Location
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.tables import KeyedTable, write_once
+from shopsignal.streaming.tables import KeyedTable, sharing, write_once
 
 
 def write_labelled(rows: DataFrame, label: str | None, sink: str = "console", **options: str) -> StreamingQuery | None:
@@ -68,4 +68,6 @@ class RankingReports:
 
 def changed_rankings(rankings: KeyedTable, batch_id: int, days: Collection[date]) -> DataFrame:
     """All places of the windows in which a batch changed any, as that batch left them."""
-    return rankings.read(days, batch_id + 1).join(rankings.written_by(batch_id, days), "window_end", "left_semi")
+    if rankings.last_day(before=batch_id) is None:
+        return rankings.read(days, batch_id + 1)
+    return rankings.read(days, batch_id + 1, sharing(rankings.written_by(batch_id, days), "window_end"))

@@ -13,11 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import calendar_day
+from shopsignal.operators.joins import lookup
 from shopsignal.storage import Location
 
 # The partition in which Spark puts rows without a time.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+Part = Callable[[DataFrame], DataFrame]
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def sharing(others: DataFrame, *columns: str) -> Part:
+    """The part of a table that agrees with one of ``others`` in ``columns``."""
+    return lambda rows: lookup(rows, others.select(*columns).distinct(), columns, "left_semi")
+
 
 def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
@@ -60,9 +72,9 @@ class LogTable:
         """Store ``rows`` as the output of a batch. Returns the days that they fall on."""
         return self._write(rows.select(self.columns), batch_id)
 
-    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally only on ``days`` or as they were ``before`` a batch."""
-        return self._scan(self._batches(days, before)).select(self.columns)
+    def read(self, days: Collection[date] | None = None, before: int | None = None, part: Part = _whole) -> DataFrame:
+        """The table's rows, optionally only on ``days``, as they were ``before`` a batch, or a ``part`` of them."""
+        return part(self._scan(self._batches(days, before))).select(self.columns)
 
     def written_by(self, batch_id: int, days: Collection[date] | None = None) -> DataFrame:
         """What a single batch stored."""
@@ -151,14 +163,13 @@ class KeyedTable(LogTable):
         balance = versions.groupBy(self.columns).agg(F.sum("_sign").alias("_sign"))
         return self.append(balance.where(F.col("_sign") != 0).withColumn("retracted", F.col("_sign") < 0), batch_id)
 
-    def read(
-        self, days: Collection[date] | None = None, before: int | None = None, keys: DataFrame | None = None
-    ) -> DataFrame:
-        """The current rows. With ``keys``, only those keys are resolved and the rest is never shuffled."""
+    def read(self, days: Collection[date] | None = None, before: int | None = None, part: Part = _whole) -> DataFrame:
+        """The current rows. ``part`` is picked before the changes are resolved, so the rest is never shuffled.
+
+        It may look at other columns than the key only if rows are replaced through ``revise``.
+        """
         batches = self._batches(days, before)
-        rows = self._scan(batches)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        rows = part(self._scan(batches)).select(*self.columns, "retracted", "batch_id")
         if len({batch_id for batch_id, _ in batches}) > 1:
             return current_rows(rows, self.key)
         return rows.where(~F.col("retracted")).select(self.columns)

@@ -14,6 +14,9 @@ from shopsignal.plans.payments.reconciliation import unmatched_payments
 from shopsignal.plans.traffic.reports import rolling_day_visitors
 from shopsignal.plans.trending.items import rising_items
 from shopsignal.session import default_settings
+from shopsignal.streaming.history import Reach
+from shopsignal.streaming.job import Job
+from tests.support import frame, rows_of
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,6 +63,17 @@ def test_a_click_bot_is_trimmed_before_the_shuffle(spark, sample_shop, plan_of):
     assert "101, Partial" in plan_of(DAILY_CAP.warnings(read_clicks(spark, sample_shop)))
 
 
+def test_a_refresh_pushes_its_time_ranges_into_the_scan_of_published_rows(spark, tmp_path, plan_of):
+    schema = "seq bigint, key bigint, ts timestamp"
+    table = Job(spark, str(tmp_path)).keyed_table("results", schema, ["seq"], dated_by="ts")
+    for batch_id in range(2):
+        table.append(frame(spark, [(batch_id, 1, 600 * batch_id)], schema), batch_id)
+    affected, _ = Reach(["key"]).around(frame(spark, [(9, 1, 601)], schema), "ts")
+    published = affected.read(table, before=2)
+    assert rows_of(published) == [(1, 1, 600)]
+    assert "GreaterThanOrEqual(ts," in plan_of(published, "formatted")
+
+
 def _skewed_events(spark):
     return spark.range(0, 60_000, numPartitions=8).select(
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"),

@@ -38,6 +38,7 @@ def test_revisions_replace_move_and_withdraw_rows(spark, tmp_path, dated_by):
     table.revise(table.read(), frame(spark, second, SCHEMA), 10)
     assert rows_of(table.read()) == second
     assert rows_of(table.read(before=10)) == first
+    assert rows_of(table.read(part=lambda rows: rows.where("value = 1"))) == [row for row in second if row[2] == 1]
     assert ("kept",) not in rows_of(table.written_by(10), "key")
 
 
