@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shopsignal.session import shuffle_partitions
 
@@ -87,11 +86,11 @@ class Timeline:
         if not self._cuts:
             return rows.withColumn("_slice", F.lit(0))
         rows = rows.withColumns({"_position": self._position, "_slice": F.lit(0)})
-        level_type = ArrayType(rows.schema["_position"].dataType)
+        position_type = dict(rows.dtypes)["_position"]
         for level in reversed(range(len(self._cuts).bit_length())):
-            pivots = [cut.asDict() for cut in self._cuts[2**level - 1 :: 2 ** (level + 1)]]
-            pivot = F.get(F.from_json(F.lit(json.dumps(pivots)), level_type), "_slice")
-            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(pivot <= F.col("_position"), 1).otherwise(0))
+            pivots = json.dumps([cut.asDict() for cut in self._cuts[2**level - 1 :: 2 ** (level + 1)]])
+            pivot = f"get(from_json('{pivots}', 'array<{position_type}>'), _slice)"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({pivot} <= _position, 1, 0)"))
         return rows.withColumn("_slice", F.when(self._is_hot(), F.col("_slice") + 1).otherwise(0)).drop("_position")
 
     def _is_hot(self) -> Column:

@@ -7,17 +7,15 @@ slot of time) that its events can affect, runs the batch operator on the events
 stores the difference from what was published before.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, period_boundary, period_number, shifted
+from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, micros, period_number, shifted
 from shopsignal.operators.joins import lookup
 from shopsignal.streaming.clock import newest_time
 from shopsignal.streaming.job import Job
@@ -60,14 +58,12 @@ class Cells:
 
     def select(self, rows: DataFrame, time: str) -> DataFrame:
         """The ``rows`` in these cells. Plain time ranges come first, since they let a scan skip row groups."""
-
-        def start_of(slot: int) -> Column:
-            return period_boundary(F.lit(slot).cast("bigint"), self.slot)
-
-        ranges = covering_ranges(self.slots, _MOST_PUSHED_RANGES)
-        inside = ((F.col(time) >= start_of(first)) & (F.col(time) < start_of(last + 1)) for first, last in ranges)
-        near = rows.where(reduce(operator.or_, inside, F.lit(False)))
-        slotted = near.withColumn("_slot", period_number(time, self.slot))
+        width = micros(self.slot)
+        in_ranges = " OR ".join(
+            f"{time} BETWEEN timestamp_micros({first * width}) AND timestamp_micros({(last + 1) * width - 1})"
+            for first, last in covering_ranges(self.slots, _MOST_PUSHED_RANGES)
+        )
+        slotted = rows.where(in_ranges or "false").withColumn("_slot", period_number(time, self.slot))
         return lookup(slotted, self.members, self.members.columns, "left_semi").select(rows.columns)
 
     def read(self, table: LogTable, before: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.operators import ordering
 from shopsignal.operators.ordering import Timeline, highest, nearest, total, with_previous, with_row_number
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -60,3 +61,9 @@ def test_rows_without_keys_form_one_sequence(spark, tiny_slices):
 def test_a_previous_row_of_nulls_is_still_the_previous_row(spark):
     events = frame(spark, [("a", 0, 1, 5), ("a", 0, 2, None), ("a", 1, 0, 7)], SCHEMA)
     assert rows_of(with_previous(events, ["key"], ["value"]), "seq", "previous.value") == [(0, None), (1, None), (2, 5)]
+
+
+def test_as_many_slices_as_a_large_cluster_would_use(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICES_PER_TASK", ordering.MAX_SLICES)
+    rows = spark.range(50_000).toDF("seq")
+    assert with_row_number(rows, [], ["seq"], "number").where(F.col("number") != F.col("seq") + 1).isEmpty()
