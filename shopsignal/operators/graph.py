@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup, stack
-from shopsignal.storage import materialize, store
+from shopsignal.storage import Scratch, materialize, store
 
 # Most graphs are searched through in this many levels, and only deeper ones are worth shortcuts.
 _PLAIN_LEVELS = 10
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     low, high, parent = F.col("low"), F.col("high"), F.col("parent")
     ordered = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    links = store(ordered.where(high != low).distinct())
+    passes = Scratch(edges.sparkSession)
+    links = passes.store(ordered.where(high != low).distinct())
     settled = None
     while True:
         # A step only ever merges links or lowers one of their ends, so these two figures reveal any change.
@@ -40,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small_star = with_parent(large_star, "high").select(
             F.when(low == parent, high).otherwise(low).alias("high"), parent.alias("low")
         )
-        links = store(small_star.distinct())
+        links = passes.store(small_star.distinct())
+        passes.release(keep=1)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:

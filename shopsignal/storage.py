@@ -96,3 +96,27 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate, and a loop that joins its result with itself would square it each time.
     """
     return write_table(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+class Scratch:
+    """Intermediate tables in the shared folder that are deleted when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[Location] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._made.append(Location(self._spark, new_folder(self._spark, "scratch")))
+        return write_table(rows, self._made[-1].path)
+
+    def release(self, keep: int = 0) -> None:
+        """Delete all but the ``keep`` newest tables."""
+        while len(self._made) > keep:
+            table = self._made.pop(0)
+            table._files.delete(table._handle, True)
