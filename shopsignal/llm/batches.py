@@ -1,5 +1,6 @@
 """Handing texts and models to Python tasks in portions of bounded size."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sized
 from itertools import pairwise
 from typing import Any, TypeVar
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignal.llm.corpus import whole_text
 
 PORTION_BYTES = 2**20
+_ENTRY_BYTES = 48
 
 Built = TypeVar("Built")
 Part = TypeVar("Part", bound=Sized)
@@ -91,3 +93,20 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *ingredients: A
         return shared.value["built"]
 
     return built
+
+
+class Memo(dict):
+    """Remembers ``compute(key)`` for each key that is looked up, and starts afresh beyond about ``budget`` bytes."""
+
+    def __init__(self, compute: Callable[[Any], Any], budget: int):
+        super().__init__()
+        self._compute, self._budget, self._spent = compute, budget, 0
+
+    def __missing__(self, key: Any) -> Any:
+        value = self._compute(key)
+        if self._spent > self._budget:
+            self.clear()
+            self._spent = 0
+        self._spent += sys.getsizeof(key) + sys.getsizeof(value) + _ENTRY_BYTES
+        self[key] = value
+        return value

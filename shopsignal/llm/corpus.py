@@ -46,9 +46,14 @@ def identified(documents: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max_by(F.struct("*"), precedence).alias("row"))
     )
-    return named.join(repeated, "doc_id", "left_anti").union(chosen.select("row.*"))
+    return _except_ids(named, repeated).unionByName(chosen.select("row.*"))
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``."""
-    return documents.join(broadcast_if_small(store(unwanted.select("doc_id"))), "doc_id", "left_anti")
+    return _except_ids(documents, broadcast_if_small(store(unwanted.select("doc_id"))))
+
+
+def _except_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """A join by condition, since one by name would move ``doc_id`` to the front."""
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")

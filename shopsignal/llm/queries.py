@@ -5,13 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm.corpus import read_corpus_table
+from shopsignal.llm.bpe import encode_documents
+from shopsignal.llm.corpus import fold, read_corpus_table
 from shopsignal.llm.exact_dedup import find_copies
+from shopsignal.llm.jaccard_join import find_near_copies
+from shopsignal.llm.language import identify_languages, learn_languages
 from shopsignal.llm.mixing import Recipe, cycling_weights, plan_mix
 from shopsignal.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
+from shopsignal.llm.quality import KEEP_SCORE, score_quality
 from shopsignal.llm.secret_scan import RULES, find_secrets
+from shopsignal.llm.spot_signatures import search_fingerprints
+from shopsignal.llm.token_counts import count_tokens
+from shopsignal.llm.vocabulary import tokenizer_file
 
 TRAINING_MIX = Recipe(cycling_weights([5, 2, 1]), budget=1.0, max_epochs=3)
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 1024
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +29,58 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_corpus_table(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 80% Jaccard similarity between sets of five-word shingles."""
+    return find_near_copies(read_corpus_table(spark, data_dir))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are labelled as good, less the fifth that is held out to evaluate the quality classifier."""
+    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (fold(5) != 0)).select("doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, the decision on it, and whether its label was held out."""
+    scores = score_quality(read_corpus_table(spark, data_dir), trusted_documents(spark, data_dir))
+    predicted = (F.col("score") >= KEEP_SCORE).cast("int")
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by models that have not seen the held-out quarter of the corpus."""
+    documents, held_out = read_corpus_table(spark, data_dir), fold(4) == 2
+    predictions = identify_languages(documents, learn_languages(documents.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits")
+
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth document, the fingerprints in the whole corpus that are at least 80% like its own."""
+    documents = read_corpus_table(spark, data_dir)
+    return search_fingerprints(documents.where(F.col("doc_id") % 100 == 0), documents)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context."""
+    counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def training_tokens(documents: DataFrame) -> DataFrame:
+    """Each row's token ``ids``, their number, and digests of them and of their decoding for checking a copy."""
+    return encode_documents(documents, tokenizer_file(TRAINING_TOKENIZER), also_decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to."""
+    return training_tokens(read_corpus_table(spark, data_dir)).drop("ids")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix has ``taken`` from each document, and the ``shards`` that they went to."""
     mix = plan_mix(read_corpus_table(spark, data_dir), TRAINING_MIX)
