@@ -17,7 +17,7 @@ from shopsignal.llm.batches import gathered
 from shopsignal.llm.corpus import BLANKS, identified, whole_text, without
 from shopsignal.llm.joins import broadcast_if_small, spread_lookup
 from shopsignal.llm.quotient_filter import QuotientFilter
-from shopsignal.storage import store
+from shopsignal.storage import Scratch, store
 
 FILTER_ENTRIES = 2**21
 _LEAST_RANGE_BITS = 5
@@ -59,14 +59,14 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
     return filters.groupBy("range").applyInArrow(merge, "fingerprint bigint, copies bigint")
 
 
-def _verified_groups(suspects: DataFrame) -> DataFrame:
+def _verified_groups(suspects: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id``, ``keep_id`` and ``group_size`` by comparing texts: within each lane, then one text per lane."""
     in_lane = Window.partitionBy("fingerprint", "lane", "text")
     is_first = F.col("doc_id") == F.col("first_id")
     members = suspects.withColumns(
         {"first_id": F.min("doc_id").over(in_lane), "members": F.count("*").over(in_lane)}
     ).withColumn("text", F.when(is_first, F.col("text")))
-    members = store(members)
+    members = scratch.store(members)
     everywhere = Window.partitionBy("fingerprint", "text")
     groups = members.where(is_first).select(
         "first_id",
@@ -76,16 +76,16 @@ def _verified_groups(suspects: DataFrame) -> DataFrame:
     return members.select("doc_id", "first_id").join(groups, "first_id").drop("first_id")
 
 
-def _find_copies(documents: DataFrame, fingerprint_bits: int) -> DataFrame:
+def _find_copies(documents: DataFrame, fingerprint_bits: int, scratch: Scratch) -> DataFrame:
     if not 1 <= fingerprint_bits <= 63:
         raise ValueError("a fingerprint has 1 to 63 bits")
     fingerprint = F.shiftrightunsigned(F.xxhash64("text_sha256"), 64 - fingerprint_bits)
     digests = documents.select("doc_id", F.sha2(normalised_text(), 256).alias("text_sha256"))
-    digests = store(digests.withColumn("fingerprint", fingerprint))
-    repeated = store(repeated_fingerprints(digests, fingerprint_bits))
-    routes = store(spread_lookup(digests, repeated, "fingerprint", "copies").select("doc_id", "fingerprint", "lane"))
-    suspects = documents.select("doc_id", "text").join(broadcast_if_small(routes), "doc_id")
-    groups = _verified_groups(suspects.withColumn("text", normalised_text().cast("binary")))
+    digests = scratch.store(digests.withColumn("fingerprint", fingerprint))
+    repeated = scratch.store(repeated_fingerprints(digests, fingerprint_bits))
+    routes = spread_lookup(digests, repeated, "fingerprint", "copies").select("doc_id", "fingerprint", "lane")
+    suspects = documents.select("doc_id", "text").join(broadcast_if_small(scratch.store(routes)), "doc_id")
+    groups = _verified_groups(suspects.withColumn("text", normalised_text().cast("binary")), scratch)
     keep_id = F.coalesce("keep_id", "doc_id")
     return digests.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -103,10 +103,12 @@ def find_copies(documents: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     ``text_sha256`` of the normalised text. Null and empty texts form one group. Rows without an id are left out,
     and rows that share one count once (see ``identified``). The result is the same for any ``fingerprint_bits``.
     """
-    return _find_copies(identified(documents), fingerprint_bits)
+    with Scratch(documents.sparkSession) as scratch:
+        return store(_find_copies(identified(documents), fingerprint_bits, scratch))
 
 
 def drop_copies(documents: DataFrame, fingerprint_bits: int = 48) -> DataFrame:
     """The documents that ``find_copies`` keeps, with all their columns."""
     documents = identified(documents)
-    return without(documents, _find_copies(documents, fingerprint_bits).where(~F.col("kept")))
+    with Scratch(documents.sparkSession) as scratch:
+        return without(documents, _find_copies(documents, fingerprint_bits, scratch).where(~F.col("kept")))
