@@ -19,9 +19,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """The column ``text``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A column of texts, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def fold(folds: int) -> Column:

@@ -1,5 +1,6 @@
 """Building blocks for operators that are written in Spark's own functions alone."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,11 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The prefix sums of an array, by doubling strides; a fold that appends would take quadratic time."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Prefix sums or maxima of numbers from 0 up, by doubling strides; a fold that appends would be quadratic."""
 
-    def add_earlier(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - stride), F.lit(0)))
+    def add_earlier(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, index: combine(total, _or_zero(F.get(totals, index - stride))))
 
     def scan(values: Column) -> Column:
         rounds = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
@@ -26,6 +27,10 @@ def running_totals(numbers: Column) -> Column:
     return let(numbers, scan)
 
 
+def _or_zero(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0))
+
+
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost, non-overlapping matches of a pattern that never matches nothing.
 
@@ -44,7 +49,7 @@ def located_matches(text: Column, pattern: str) -> Column:
             )
 
         advances = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running_totals(advances), describe)
+        return F.transform(running(advances, operator.add), describe)
 
     def locate_any(values: Column) -> Column:
         located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
@@ -53,6 +58,29 @@ def located_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def masked(text: Column, spans: Column) -> Column:
+    """The text with ``<KIND>`` for each span. Spans that overlap get one mark, that of the first and longest."""
+
+    def rebuild(ordered: Column, covered: Column) -> Column:
+        def up_to_mark(span: Column, index: Column) -> Column:
+            resume = _or_zero(F.get(covered, index - 1))
+            mark = F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(span["start"] >= resume, F.concat(F.substr(text, resume + 1, span["start"] - resume), mark))
+
+        rest = F.substr(text, _or_zero(F.array_max(covered)) + 1)
+        return F.concat(F.array_join(F.transform(ordered, up_to_mark), ""), rest)
+
+    def sortable(span: Column) -> Column:
+        return F.struct(
+            span["start"].alias("start"), -span["end"], span["end"].alias("end"), span["kind"].alias("kind")
+        )
+
+    return let(
+        F.sort_array(F.transform(spans, sortable)),
+        lambda ordered: let(running(ordered["end"], F.greatest), lambda covered: rebuild(ordered, covered)),
+    )
+
+
 def uniform(*seeds: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on ``seeds``, so a repeated task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2**52

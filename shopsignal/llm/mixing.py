@@ -77,9 +77,16 @@ class Mix:
 
     def rows(self) -> DataFrame:
         """The documents with all their columns, once per use. A shard lies in one partition, in its order."""
+        return self._shuffled().select("row.*")
+
+    def write_shards(self, path: str) -> None:
+        """Write a new folder with a Parquet table ``shard=N`` for each shard, of ``doc_id``, ``source`` and ``text``."""
+        self._shuffled().select("shard", "doc_id", "row.source", "row.text").write.partitionBy("shard").parquet(path)
+
+    def _shuffled(self) -> DataFrame:
         packed = self.documents.select("doc_id", F.struct("*").alias("row"))
         placed = packed.join(broadcast_if_small(store(self.schedule)), "doc_id")
-        return placed.repartition("shard").sortWithinPartitions("shard", "shuffle_key").select("row.*")
+        return placed.repartition("shard").sortWithinPartitions("shard", "shuffle_key")
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.corpus import whole_text
-from shopsignal.llm.expressions import located_matches
+from shopsignal.llm.expressions import let, located_matches, masked
 
 # Points out of a hundred that a word near a span adds to its score or takes from it.
 SUPPORT_POINTS = 30
@@ -172,6 +172,11 @@ FURTHER_RECOGNIZERS = (
 RECOGNIZERS = CORE_RECOGNIZERS + FURTHER_RECOGNIZERS
 
 
+def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
+    found = F.concat(*(recognizer.spans(text) for recognizer in recognizers))
+    return F.filter(found, lambda span: span["score"] >= min_score)
+
+
 def find_personal_data(
     documents: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
@@ -180,6 +185,13 @@ def find_personal_data(
     Spans are ordered by recognizer and then by start; those of different kinds may overlap. Every row gets its own
     result, also if its id is null or repeated. A null or empty text has no spans.
     """
-    found = F.concat(*(recognizer.spans(F.col("text")) for recognizer in recognizers))
     texts = documents.select("doc_id", whole_text().alias("text"))
-    return texts.select("doc_id", F.filter(found, lambda span: span["score"] >= min_score).alias("spans"))
+    return texts.select("doc_id", _spans(F.col("text"), min_score, recognizers).alias("spans"))
+
+
+def redact_personal_data(
+    documents: DataFrame, min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
+    """Every row with a mark such as ``<EMAIL>`` for each span in its ``text``. A null text becomes empty."""
+    redacted = let(whole_text(), lambda text: masked(text, _spans(text, min_score, recognizers)))
+    return documents.withColumn("text", redacted)

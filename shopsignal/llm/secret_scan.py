@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.corpus import identified, whole_text
-from shopsignal.llm.expressions import let, located_matches
+from shopsignal.llm.expressions import let, located_matches, masked
 from shopsignal.llm.joins import spread_lookup
 from shopsignal.storage import store
 
@@ -143,3 +143,17 @@ def find_secrets(
         .agg(F.sort_array(F.collect_list(F.struct("start", "rank", span)))["span"].alias("spans"))
     )
     return scanned.join(reported, "doc_id", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents with a mark such as ``<ACCESS>`` for each of their ``findings`` that is not a mere example.
+
+    ``findings`` is the result of ``find_secrets``. There is one row per id (``identified``), and texts without such
+    a span stay as they are, null ones too.
+    """
+    documents = identified(documents)
+    risky = F.filter("spans", lambda span: span["verdict"] != "example").alias("spans")
+    exposed = findings.select("doc_id", risky).where(F.size("spans") > 0)
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(exposed, "doc_id", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked(whole_text("row.text"), F.col("spans")))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -6,6 +6,7 @@ own functions.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,25 +94,59 @@ def fingerprint(signatures: Column) -> Column:
 
 def length_partition(signatures: Column, threshold: float) -> Column:
     """Partitions grow by the factor 1 / ``threshold``, so sets that are so alike lie in the same or adjacent ones."""
+    if not 0 < threshold <= 1:
+        raise ValueError("a threshold of likeness is above 0 and at most 1")
     return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / (_ROUNDING - math.log(threshold)))
 
 
-def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
+def likeness(one: Column, other: Column, threshold: float) -> Column:
     """The Jaccard similarity of two sets of signatures; two empty sets are equal.
 
-    If their lengths alone keep it below ``threshold``, it is given as 0 and the sets are not compared.
+    Sets are compared only if their length partitions touch and their lengths let them reach ``threshold``. The
+    likeness of all others is given as 0.
     """
     shorter, longer = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
+    apart = F.abs(length_partition(one, threshold) - length_partition(other, threshold)) > 1
     jaccard = let(F.size(F.array_intersect(one, other)), lambda shared: shared / (shorter + longer - shared))
-    return F.when(longer == 0, 1.0).when(shorter / longer < threshold, 0.0).otherwise(jaccard)
+    return F.when(longer == 0, 1.0).when(apart | (shorter / longer < threshold), 0.0).otherwise(jaccard)
 
 
 def fingerprint_documents(documents: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:
-    """``doc_id``, ``signatures`` and ``fingerprint`` of every row, also if its id is null or repeated."""
+    """``doc_id``, ``signatures`` and ``fingerprint`` of every row, also if its id is null or repeated.
+
+    A text that is null or has no letter or digit has the empty fingerprint.
+    """
     signed = documents.select("doc_id", method.signatures(whole_text()).alias("signatures"))
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 
+def compare_versions(
+    documents: DataFrame,
+    versions: Sequence[str],
+    carried: Sequence[str] = (),
+    threshold: float = 0.05,
+    method: SpotSigs = SpotSigs(),
+) -> DataFrame:
+    """Compare each row's ``text`` with the other texts in its columns ``versions``, such as a page's later crawls.
+
+    Returns ``doc_id``, the ``carried`` columns, the text's ``fingerprint``, and for each version
+    ``<version>_fingerprint`` and its ``likeness`` as ``near_<version>``. Null texts count as empty, and null and
+    repeated ids are passed through. Nothing is shuffled.
+    """
+    signatures = {name: f"{name}_signatures" for name in ("text", *versions)}
+    signed = documents.select(
+        "doc_id", *carried, *(method.signatures(whole_text(name)).alias(alias) for name, alias in signatures.items())
+    )
+    own, others = F.col(signatures["text"]), {name: F.col(signatures[name]) for name in versions}
+    return signed.select(
+        "doc_id",
+        *carried,
+        fingerprint(own).alias("fingerprint"),
+        *(fingerprint(other).alias(f"{name}_fingerprint") for name, other in others.items()),
+        *(likeness(own, other, threshold).alias(f"near_{name}") for name, other in others.items()),
+    )
+
+
 def search_fingerprints(
     queries: DataFrame, documents: DataFrame, threshold: float = 0.8, method: SpotSigs = SpotSigs()
 ) -> DataFrame:
