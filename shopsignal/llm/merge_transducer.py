@@ -8,11 +8,18 @@ the piece ended there. The tokens on which all those encodings agree are therefo
 from collections.abc import Sequence
 from itertools import pairwise
 
-from shopsignal.llm.batches import Memo
+import numpy as np
+import pyarrow as pa
+
+from shopsignal.llm.batches import Memo, text_bytes
 
 MOST_TRANSITIONS = 2**19
 _END = 256
 _SYMBOLS = 257
+_SLOTS = 2**20
+# Pieces are read side by side in groups, and the last few of a group, which are the longest, one after the other.
+_GROUP_PIECES = 2**13
+_FEW_PIECES = 8
 
 
 class MergeTransducer:
@@ -26,20 +33,55 @@ class MergeTransducer:
         self._beginnings = {b""} | {token[:n] for token in map(b"".join, merges) for n in range(len(token))}
         self._token_lengths = Memo(self._merge, budget=2**25)
         self._transitions: dict[int, tuple[int, int]] = {}
+        self._slots = np.full((_SLOTS, 3), -1, np.int32)
         self._forget()
 
-    def count(self, piece: bytes) -> int:
-        """The number of tokens of one piece."""
-        transitions = self._transitions
-        state = tokens = 0
-        for symbol in (*piece, _END):
-            state, emitted = transitions.get(state + symbol) or self._compile(state, symbol)
+    def count(self, pieces: pa.Array) -> np.ndarray:
+        """The number of tokens of each of some non-empty pieces."""
+        firsts = range(0, len(pieces), _GROUP_PIECES)
+        return np.concatenate([self._count_group(pieces[first : first + _GROUP_PIECES]) for first in firsts])
+
+    def _count_group(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = text_bytes(pieces)
+        symbols, bounds = np.insert(data.astype(np.int16), offsets[1:], _END), offsets + np.arange(len(offsets))
+        counts = np.zeros(len(pieces), np.int64)
+        reading, places, states = np.arange(len(pieces)), bounds[:-1], np.zeros(len(pieces), np.int32)
+        while len(reading) > _FEW_PIECES:
+            if len(self._transitions) > MOST_TRANSITIONS:
+                states = np.array(self._forget(states))
+            states, emitted = self._take_all(states + symbols[places])
+            counts[reading] += emitted
+            goes_on = symbols[places] != _END
+            reading, places, states = reading[goes_on], places[goes_on] + 1, states[goes_on]
+        for piece, place, pending in zip(reading, places, [self._pending[state // _SYMBOLS] for state in states]):
+            counts[piece] += self._count_rest(self._state(pending), symbols[place : bounds[piece + 1]].tolist())
+        return counts
+
+    def _take_all(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states and counts of many transitions. Nearly all are found in the slot that their name gives."""
+        found = self._slots.take(names % _SLOTS, axis=0)
+        missed = np.flatnonzero(found[:, 0] != names)
+        if len(missed):
+            found[missed] = [(name, *(self._transitions.get(name) or self._compile(name))) for name in names[missed].tolist()]
+            self._slots[names[missed] % _SLOTS] = found[missed]
+        return found[:, 1], found[:, 2]
+
+    def _count_rest(self, state: int, symbols: list[int]) -> int:
+        tokens = 0
+        for symbol in symbols:
+            if len(self._transitions) > MOST_TRANSITIONS:
+                (state,) = self._forget([state])
+            state, emitted = self._transitions.get(state + symbol) or self._compile(state + symbol)
             tokens += emitted
         return tokens
 
-    def _forget(self) -> None:
+    def _forget(self, states_in_use: Sequence[int] = ()) -> list[int]:
+        """Start an empty table. Returns the new numbers of the states that are in use."""
+        in_use = [self._pending[state // _SYMBOLS] for state in states_in_use]
+        self._slots[np.fromiter(self._transitions, np.int64) % _SLOTS] = -1
         self._transitions.clear()
         self._pending, self._states = [b""], {b"": 0}
+        return list(map(self._state, in_use))
 
     def _state(self, pending: bytes) -> int:
         """States are numbered in steps of the alphabet's size, so that adding a symbol names a transition."""
@@ -48,17 +90,14 @@ class MergeTransducer:
             self._pending.append(pending)
         return self._states[pending]
 
-    def _compile(self, state: int, symbol: int) -> tuple[int, int]:
-        pending = self._pending[state // _SYMBOLS]
-        if len(self._transitions) >= MOST_TRANSITIONS:
-            self._forget()
-            state = self._state(pending)
+    def _compile(self, name: int) -> tuple[int, int]:
+        pending, symbol = self._pending[name // _SYMBOLS], name % _SYMBOLS
         if symbol == _END:
             certain = self._token_lengths[pending]
         else:
             pending += bytes([symbol])
             certain = self._certain_tokens(pending)
-        transition = self._transitions[state + symbol] = self._state(pending[sum(certain) :]), len(certain)
+        transition = self._transitions[name] = self._state(pending[sum(certain) :]), len(certain)
         return transition
 
     def _certain_tokens(self, read: bytes) -> Sequence[int]:

@@ -54,7 +54,7 @@ class TokenCounter:
         starts = self._pieces.piece_starts(kinds)
 
         pieces = _slices(joined, starts).dictionary_encode()
-        counts = np.fromiter(map(self._merges.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        counts = self._merges.count(pieces.dictionary)
         tokens_before = offsets_of(counts[pieces.indices.to_numpy()])
         text_bounds = ends[offsets_of(list(map(len, segmented)))]
         return np.diff(tokens_before[np.searchsorted(starts, text_bounds)]) - 1
