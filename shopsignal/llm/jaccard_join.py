@@ -1,56 +1,57 @@
 """Groups of near duplicates by an exact Jaccard join of word shingles.
 
 Equal sets are collapsed first. The others are dealt into blocks (``prefix_blocks``), and blocks into tiles of
-bounded size, each of which is joined by a signature tree (``signature_tree``). The trees return only links that
-connect something new, so a large group of near copies is never expanded into its pairs.
+bounded size, each of which is joined by a signature tree (``signature_tree``). A tile links each member only to the
+smallest one that it is connected with, so a large group of near copies is never expanded into its pairs.
 """
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import map_texts
+from shopsignal.llm.batches import id_and_text
 from shopsignal.llm.corpus import identified, without
 from shopsignal.llm.joins import broadcast_if_small, spread_lookup
 from shopsignal.llm.prefix_blocks import block_members, take_census
 from shopsignal.llm.shingles import Similarity
-from shopsignal.llm.signature_tree import spanning_links
+from shopsignal.llm.signature_tree import merge_labels
 from shopsignal.operators.graph import connected_components
 from shopsignal.storage import Scratch, store
 
 SLICE_DOCUMENTS = 256
-SLICE_SHINGLES = 2**18
+SLICE_BYTES = 2**21
 
 
-def _slices(documents: Column, shingles: Column) -> Column:
-    """Into how many slices so many sets must be cut for two slices to fit a task."""
-    return F.least(documents, F.ceil(F.greatest(documents / SLICE_DOCUMENTS, shingles / SLICE_SHINGLES)))
+def _slices(documents: Column, text_bytes: Column) -> Column:
+    """Into how many slices so many texts must be cut for two slices to fit a task."""
+    return F.least(documents, F.ceil(F.greatest(documents / SLICE_DOCUMENTS, text_bytes / SLICE_BYTES)))
 
 
 def _own_slice(slices: str, seed: int) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(seed)), slices)
 
 
-def _link_tiles(members: DataFrame, tiles: Column, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each member to its ``tiles`` and join those. Returns links between labels, ``source`` and ``target``."""
+def _link_tiles(members: DataFrame, tiles: Column, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each stored member to its ``tiles`` and join those. Returns links of labels, ``source`` and ``target``.
+
+    A member travels as its text, which is about half the size of its hashed shingles.
+    """
 
     def join(tile: pa.Table) -> pa.Table:
-        shingles = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-        links = spanning_links(shingles, tile["label"].to_numpy(), tile["reach"].to_numpy(), similarity)
-        sources, targets = np.array(list(links), np.int64).reshape(-1, 2).T
-        return pa.table({"source": sources, "target": targets})
+        sets, labels = similarity.sets(tile["text"].combine_chunks()), tile["label"].to_numpy()
+        merged = merge_labels(sets, labels, tile["reach"].to_numpy(), similarity)
+        return pa.table({"source": labels, "target": merged}).filter(pc.field("source") != pc.field("target"))
 
     return (
-        members.select("leader", "doc_id", "label", "reach", tiles.alias("tiles"))
-        .join(sets, "doc_id")
-        .select("leader", F.explode("tiles").alias("tile"), "label", "reach", "shingles")
+        texts.join(broadcast_if_small(members), "doc_id")
+        .select("leader", F.explode(tiles).alias("tile"), "label", "reach", "text")
         .groupBy("leader", "tile")
         .applyInArrow(join, "source bigint, target bigint")
     )
 
 
-def _links_within_slices(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_within_slices(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """All links of the blocks that are one slice, and for larger ones as many as linear work finds.
 
     There, a member joins two random slices and the leader all, which connects nearly all of a dense group.
@@ -58,16 +59,16 @@ def _links_within_slices(members: DataFrame, sets: DataFrame, similarity: Simila
     tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(
         F.array_distinct(F.array(_own_slice("slices", 0), _own_slice("slices", 1)))
     )
-    return _link_tiles(members.withColumn("label", F.col("doc_id")), tiles, sets, similarity)
+    return _link_tiles(members.withColumn("label", F.col("doc_id")), tiles, texts, similarity)
 
 
-def _links_of_strays(labelled: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _links_of_strays(labelled: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The links that slices have missed: each slice of members outside a block's main component meets every slice."""
-    main = F.max(F.struct("members", "shingles", "label"))
-    stray_slices = _slices(F.sum("members") - main["members"], F.sum("shingles") - main["shingles"])
+    main = F.max(F.struct("members", "bytes", "label"))
+    stray_slices = _slices(F.sum("members") - main["members"], F.sum("bytes") - main["bytes"])
     blocks = scratch.store(
         labelled.groupBy("leader", "label")
-        .agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
+        .agg(F.count("*").alias("members"), F.sum("bytes").alias("bytes"))
         .groupBy("leader")
         .agg(F.sum("members").alias("total"), main["label"].alias("main"), stray_slices.alias("stray_slices"))
         .where(F.col("stray_slices") > 0)
@@ -78,7 +79,7 @@ def _links_of_strays(labelled: DataFrame, sets: DataFrame, similarity: Similarit
     own_column = F.sequence(_own_slice("slices", 3), F.col("stray_slices") * width - 1, width)
     own_row = F.sequence(row_start, row_start + width - 1)
     tiles = F.when(F.col("label") == F.col("main"), own_column).otherwise(F.array_union(own_column, own_row))
-    return _link_tiles(spread_lookup(labelled, blocks, "leader", "total"), tiles, sets, similarity)
+    return _link_tiles(scratch.store(spread_lookup(labelled, blocks, "leader", "total")), tiles, texts, similarity)
 
 
 def _components(documents: DataFrame, members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -87,28 +88,24 @@ def _components(documents: DataFrame, members: DataFrame, similarity: Similarity
         members.groupBy("leader").agg(
             F.count("*").alias("members"),
             F.min("size").alias("smallest"),
-            _slices(F.count("*"), F.sum("size")).alias("slices"),
+            _slices(F.count("*"), F.sum("bytes")).alias("slices"),
         )
     )
     members = scratch.store(
         spread_lookup(members, blocks, "leader", "members")
         .where(similarity.suffices(F.col("reach"), F.col("size"), F.col("smallest")))
-        .select("leader", "doc_id", "size", "reach", "slices")
+        .select("leader", "doc_id", "bytes", "reach", "slices")
     )
-
-    def pack(texts: pa.Array) -> dict[str, list[bytes]]:
-        return {"shingles": [shingles.tobytes() for shingles in similarity.sets(texts)]}
-
-    involved = documents.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
-    sets = scratch.store(map_texts(involved, pack, "shingles binary"))
-    components = connected_components(_links_within_slices(members, sets, similarity))
+    involved = id_and_text(documents).join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    texts = scratch.store(involved)
+    components = connected_components(_links_within_slices(members, texts, similarity))
 
     sliced = members.where(F.col("slices") > 1)
     if sliced.isEmpty():
         return components
     labelled = sliced.join(components.toDF("doc_id", "label"), "doc_id", "left")
     labelled = scratch.store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
-    missed = scratch.store(_links_of_strays(labelled, sets, similarity, scratch))
+    missed = scratch.store(_links_of_strays(labelled, texts, similarity, scratch))
     return components if missed.isEmpty() else connected_components(missed.union(components))
 
 
@@ -116,14 +113,16 @@ def _find_near_copies(documents: DataFrame, similarity: Similarity) -> DataFrame
     documents = documents.select("doc_id", "text")
     with Scratch(documents.sparkSession) as scratch:
         census = scratch.store(take_census(documents, similarity))
-        worded = census.where(F.col("size") > 0).select("doc_id", "size", "set_digest")
+        worded = census.where(F.col("size") > 0).select("doc_id", "size", "bytes", "set_digest")
         wordless = census.where(F.col("size") == 0).select(
             "doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id")
         )
         if worded.isEmpty():
             return store(wordless)
         distinct = scratch.store(
-            worded.groupBy("set_digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            worded.groupBy("set_digest", "size").agg(
+                F.min("doc_id").alias("doc_id"), F.min_by("bytes", "doc_id").alias("bytes"), F.count("*").alias("copies")
+            )
         )
         members = block_members(documents, census, distinct, similarity, scratch)
         components = _components(documents, members, similarity, scratch)

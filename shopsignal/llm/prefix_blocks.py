@@ -31,14 +31,16 @@ _HASH_BITS = 56
 # A prefix is longer than it has to be by one in so many shingles, and must then have that many more matches.
 _EXTENSION = 16
 _CENSUS = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "set_digest": pa.binary(), "stripe": pa.int64(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "size": pa.int64(), "bytes": pa.int64(), "set_digest": pa.binary()}
+    | {"stripe": pa.int64(), "counts": pa.binary()}
 )
 
 
 def take_census(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """One pass that gives two kinds of rows: each document's ``size`` and ``set_digest``, and each partition's counts.
+    """One pass that gives two kinds of rows: one for each document, and each partition's counts.
 
-    The counts are those of all shingles, hashed into a fixed number of cells and cut into stripes.
+    A document has its set's ``size`` and ``set_digest`` and its text's ``bytes``. The counts are those of all
+    shingles, hashed into a fixed number of cells and cut into stripes.
     """
     cell_bits = min(MOST_CELL_BITS, max(_STRIPE_BITS, documents.count().bit_length() + 2))
 
@@ -51,7 +53,12 @@ def take_census(documents: DataFrame, similarity: Similarity) -> DataFrame:
         for portion in portions(batches):
             sets = similarity.sets(portion["text"])
             np.add.at(cells, _cell(np.concatenate(sets), len(cells)), np.uint32(1))
-            yield rows(doc_id=portion["doc_id"], size=list(map(len, sets)), set_digest=list(map(xxh3_128_digest, sets)))
+            yield rows(
+                doc_id=portion["doc_id"],
+                size=list(map(len, sets)),
+                bytes=pc.binary_length(portion["text"]).cast(pa.int64()),
+                set_digest=list(map(xxh3_128_digest, sets)),
+            )
         stripes = cells.reshape(-1, 1 << _STRIPE_BITS)
         if cells.any():
             yield rows(stripe=np.arange(len(stripes)), counts=[zlib.compress(stripe, 1) for stripe in stripes])
@@ -140,9 +147,9 @@ def _shared_postings(documents: DataFrame, order: ShingleOrder, similarity: Simi
 def block_members(
     documents: DataFrame, census: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The blocks of ``sets``, a table of ``doc_id`` and ``size`` with at least one row, as a table in ``scratch``.
+    """The blocks of ``sets``, at least one row of ``doc_id``, ``size`` and ``bytes``, as a table in ``scratch``.
 
-    Each member has its block's ``leader``, ``doc_id``, ``size`` and ``reach``: the most shingles that it can share
+    Each member has those columns, its block's ``leader`` and its ``reach``: the most shingles that it can share
     in a link which this block has to find, namely one whose first common shingle has this leader.
     """
     shingles = census.agg(F.sum("size")).first()[0]
@@ -157,7 +164,7 @@ def block_members(
     merit = F.struct(F.min("rank").over(of_document), -F.min("token").over(of_document), "doc_id")
     with Scratch(documents.sparkSession) as steps:
         entries = steps.store(
-            shared.join(sets.select("doc_id", "size"), "doc_id")
+            shared.join(sets.select("doc_id", "size", "bytes"), "doc_id")
             .withColumn("merit", merit.cast("struct<rank: int, rarity: bigint, doc_id: bigint>"))
             .withColumn("from_last", F.row_number().over(of_document.orderBy(F.desc("rank"))))
             .where(F.col("from_last") > followers)
@@ -170,6 +177,6 @@ def block_members(
         )
         return scratch.store(
             spread_lookup(entries, leaders, "token", "holders")
-            .groupBy("leader", "doc_id", "size")
+            .groupBy("leader", "doc_id", "size", "bytes")
             .agg((F.col("size") - F.min("rank")).alias("reach"))
         )

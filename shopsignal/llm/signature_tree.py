@@ -5,7 +5,7 @@ any set under one node with any under another, so the tree is joined with itself
 that cannot reach the threshold is dropped with everything below it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,10 +70,10 @@ def _child_pairs(left: np.ndarray, right: np.ndarray, children: int) -> tuple[np
     return left[exists], right[exists]
 
 
-def spanning_links(
+def merge_labels(
     sets: Sequence[np.ndarray], labels: np.ndarray, reaches: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that connect exactly what all links among the non-empty, sorted ``sets`` would.
+) -> np.ndarray:
+    """For each of the non-empty, sorted ``sets``, the smallest label that links among them connect it with.
 
     Sets with the same label are known to be connected, and ``reaches`` bounds the overlap of each. Nodes whose sets
     are all connected by now are not compared, so a group of near copies costs about one exact check per member.
@@ -101,8 +101,9 @@ def spanning_links(
             continue
         for one, other in zip(left.tolist(), right.tolist()):
             if labels[one] != labels[other] and _links(sets[one], sets[other], similarity):
-                yield int(labels[one]), int(labels[other])
-                labels[labels == labels[other]] = labels[one]
+                kept, merged = sorted((labels[one], labels[other]))
+                labels[labels == merged] = kept
+    return labels[np.argsort(order)]
 
 
 def _links(one: np.ndarray, other: np.ndarray, similarity: Similarity) -> bool:
