@@ -1,7 +1,7 @@
 """BPE encoding that reuses the chunks which documents share, and decoding.
 
 Spark counts the digests of all content-defined chunks, and the most widely shared are encoded once for the whole
-corpus. Tasks assemble their documents from that dictionary, encode any other chunk when they first meet it, and
+corpus. Tasks assemble their documents from that dictionary, encode the other chunks themselves, and
 repair the joins (``chunk_encoder``). Neither documents nor their tokens are shuffled.
 """
 
@@ -16,13 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import map_texts, offsets_of, per_worker, portions
+from shopsignal.llm.batches import map_texts, offsets_of, per_worker, portions, text_bytes
 from shopsignal.llm.chunk_encoder import SHORTEST_CHUNK, ChunkEncoder, content_defined_chunks
 from shopsignal.llm.frequent import most_frequent
 from shopsignal.llm.joins import broadcast_if_small
+from shopsignal.llm.packed import ID_BYTES
 from shopsignal.llm.vocabulary import load_tokenizer, token_bytes
+from shopsignal.llm.word_encoder import WordEncoder
 from shopsignal.storage import Scratch
 
+# The more text is encoded at once, the fewer of its words are new.
+_PORTION_BYTES = 2**22
 # Words that a tokenizer must encode alike one by one and together.
 _PROBE = ("One", " can't", "  say,", "\n\n12", " !?", "\tend")
 
@@ -39,9 +43,12 @@ def _read_definition(tokenizer: str | PathLike) -> str:
         is_one_word = token["content"].split() == [token["content"]] and len(token["content"]) <= SHORTEST_CHUNK
         return is_one_word and not (token["single_word"] or token["lstrip"] or token["rstrip"])
 
-    by_words = [token for word in _PROBE for token in ids(word)]
-    if by_words != ids("".join(_PROBE)) or parsed["model"].get("dropout"):
-        raise ValueError(f"{tokenizer} does not encode each word on its own, always alike")
+    try:
+        WordEncoder(definition)
+    except ValueError as reason:
+        raise ValueError(f"{tokenizer} cannot be used: {reason}") from reason
+    if [token for word in _PROBE for token in ids(word)] != ids("".join(_PROBE)):
+        raise ValueError(f"{tokenizer} does not encode each word on its own")
     if not all(map(is_plain, parsed["added_tokens"])):
         raise ValueError(f"{tokenizer} has special tokens that are long or depend on their surroundings")
     return definition
@@ -69,13 +76,13 @@ def _decode(ids: pa.Array, spellings: pa.Array, separator: bytes) -> pa.Array:
 
 def _chunks(documents: DataFrame) -> DataFrame:
     def cut(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"chunks": pa.array(map(content_defined_chunks, texts.to_pylist()), pa.list_(pa.string()))}
+        return {"chunks": content_defined_chunks(texts)}
 
     chunks = map_texts(documents, cut, "chunks array<string>").select("doc_id", F.explode("chunks").alias("text"))
     return chunks.withColumn("digest", F.xxhash64("text"))
 
 
-def shared_chunks(documents: DataFrame, definition: str, most_bytes: int) -> dict[str, bytes]:
+def shared_chunks(documents: DataFrame, definition: str, most_bytes: int) -> dict[bytes, bytes]:
     """The most frequent of the chunks that recur in the corpus, up to ``most_bytes`` of text, with their tokens.
 
     Only digests are counted. The text of each chosen chunk is then fetched from one document that has it.
@@ -83,7 +90,7 @@ def shared_chunks(documents: DataFrame, definition: str, most_bytes: int) -> dic
     encoder = per_worker(documents.sparkSession, ChunkEncoder, definition, {})
 
     def encode(chunks: pa.Array) -> dict[str, pa.Array]:
-        return {"chunk": chunks, "tokens": pa.array(map(encoder().encode_chunk, chunks.to_pylist()), pa.binary())}
+        return {"chunk": chunks.cast(pa.binary()), "tokens": encoder().encode_chunks(chunks).cast(pa.binary())}
 
     with Scratch(documents.sparkSession) as scratch:
         recurring = scratch.store(
@@ -96,7 +103,7 @@ def shared_chunks(documents: DataFrame, definition: str, most_bytes: int) -> dic
         chosen = broadcast_if_small(scratch.store(chosen))
         holders = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
         chunks = _chunks(holders).join(chosen, ["doc_id", "digest"], "left_semi").distinct()
-        encoded = map_texts(chunks, encode, "chunk string, tokens binary").toArrow()
+        encoded = map_texts(chunks, encode, "chunk binary, tokens binary").toArrow()
     return dict(zip(encoded["chunk"].to_pylist(), encoded["tokens"].to_pylist()))
 
 
@@ -115,11 +122,11 @@ def encode_documents(
     spellings = spark.sparkContext.broadcast(_spellings(definition)) if also_decode else None
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        encoded = [np.frombuffer(encoder().encode(text), np.int32) for text in texts.to_pylist()]
-        ids = pa.ListArray.from_arrays(offsets_of(list(map(len, encoded))), np.concatenate(encoded))
+        tokens, offsets = text_bytes(encoder().encode(texts))
+        ids = pa.ListArray.from_arrays(offsets // ID_BYTES, tokens.view(np.int32))
         return {"ids": ids, "decoded": _decode(ids, *spellings.value)} if also_decode else {"ids": ids}
 
-    return map_texts(documents, encode, "ids array<int>" + ", decoded string" * also_decode)
+    return map_texts(documents, encode, "ids array<int>" + ", decoded string" * also_decode, _PORTION_BYTES)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | PathLike) -> DataFrame:

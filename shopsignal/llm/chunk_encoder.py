@@ -1,86 +1,130 @@
 """Encoding texts chunk by chunk, so that a chunk which recurs is encoded only once.
 
 A rolling hash cuts the texts, so a passage falls into the same chunks wherever it stands. A cut can split a word,
-and then the tokens next to it are wrong. Every join is therefore re-encoded, more widely until it agrees.
+and then the tokens next to it are wrong. Every join is therefore re-encoded, more widely until it agrees. All
+places here are offsets into the bytes of a portion of texts.
 """
 
-import re
-from array import array
 from collections.abc import Mapping
-from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from shopsignal.llm.batches import Memo, code_points
-from shopsignal.llm.vocabulary import load_tokenizer
+from shopsignal.llm.batches import text_bytes
+from shopsignal.llm.packed import cut, excerpts, interleaved, joined, once_each
+from shopsignal.llm.word_encoder import WordEncoder
 
-# A cut follows one in 2**8 windows of 2**4 characters, unless another such window is too near.
+# A cut follows one in 2**8 windows of 2**4 bytes, unless another such window is too near.
 CHUNK_BITS = 8
 _WINDOW_BITS = 4
 SHORTEST_CHUNK = 32
 _HASH_BASE = 0x9E3779B1
-# Unicode's white space. The tokenizers never carry a token from the end of a word into the white space after it.
-_WHITE = r"\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_WHITE}]*+[^{_WHITE}]+|[{_WHITE}]+")
-_WORD_BACKWARDS = re.compile(f"[^{_WHITE}]*[{_WHITE}]*")
+# The last two bytes of each of Unicode's white space characters beyond ASCII.
+_WIDE_BLANKS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
-def content_defined_chunks(text: str) -> list[str]:
-    """The chunks of a text. All but the last have at least ``SHORTEST_CHUNK`` characters."""
-    hashes = code_points(text) * np.uint32(_HASH_BASE)
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where one chunk of a text ends and its next begins, which is never inside a character."""
+    hashes, window = data * np.uint32(_HASH_BASE), 1 << _WINDOW_BITS
     for width in (1 << power for power in range(_WINDOW_BITS)):
         hashes = hashes[:-width] * np.uint32(pow(_HASH_BASE, width, 2**32)) + hashes[width:]
-    hits = np.flatnonzero(hashes >> (32 - CHUNK_BITS) == 0) + (1 << _WINDOW_BITS)
-    cuts = [hit for earlier, hit in pairwise([0, *hits.tolist()]) if hit - earlier >= SHORTEST_CHUNK]
-    return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)]) if start < stop]
+    hits = np.flatnonzero(hashes[:-1] < 1 << (32 - CHUNK_BITS)) + window
+    text_starts = offsets[np.searchsorted(offsets, hits, "right") - 1]
+    is_hit = (hits - text_starts >= window) & (data[hits] & 0xC0 != 0x80)
+    hits, text_starts = hits[is_hit], text_starts[is_hit]
+    return hits[np.minimum(np.diff(hits, prepend=0), hits - text_starts) >= SHORTEST_CHUNK]
+
+
+def content_defined_chunks(texts: pa.Array) -> pa.Array:
+    """The list of each text's chunks. All but its last have at least ``SHORTEST_CHUNK`` bytes."""
+    data, offsets = text_bytes(texts)
+    bounds = _in_order(offsets, _cuts(data, offsets))
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets), cut(data, bounds).cast(pa.string()))
+
+
+def _in_order(*places: np.ndarray) -> np.ndarray:
+    """The distinct places of several sorted arrays, which a stable sort merges in linear time."""
+    merged = np.sort(np.concatenate(places), kind="stable")
+    return merged[np.diff(merged, prepend=-1) > 0]
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``offsets``, and each place where white space begins. No token reaches across such a place."""
+    is_blank = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    places = np.flatnonzero(is_blank[1:] & ~is_blank[:-1]) + 1
+    follows_blank = np.isin(data[places - 2].astype(np.uint16) << 8 | data[places - 1], _WIDE_BLANKS)
+    return _in_order(offsets, places[~follows_blank])
 
 
 class ChunkEncoder:
     """Token ids are packed as 32-bit integers. ``shared`` holds chunks that have been encoded beforehand."""
 
-    def __init__(self, definition: str, shared: Mapping[str, bytes]):
-        self._tokenizer, self._shared = load_tokenizer(definition), shared
-        self._words = Memo(self._encode_word, budget=2**26)
-        self._chunks = Memo(self.encode_chunk, budget=2**24)
-
-    def encode_chunk(self, chunk: str) -> bytes:
-        """The tokens of a chunk, as if it were a text of its own."""
-        return self._shared.get(chunk) or b"".join(map(self._words.__getitem__, _WORD.findall(chunk)))
-
-    def encode(self, text: str) -> bytes:
-        """The tokens of a whole text: those inside its chunks as they are, and those at the joins repaired."""
-        tokens, seam = [], []
-        for chunk in content_defined_chunks(text):
-            head = _WORD.match(chunk)[0]
-            seam.append(head)
-            if len(head) < len(chunk):
-                tail = _WORD_BACKWARDS.match(chunk[::-1])[0][::-1]
-                encoded = self._chunks[chunk]
-                inside = encoded[len(self._words[head]) : len(encoded) - len(self._words[tail])]
-                tokens += self._repair(seam), inside
-                seam = [tail]
-        return b"".join([*tokens, self._repair(seam)])
-
-    def _repair(self, parts: list[str]) -> bytes:
-        """The tokens of the parts that touch one or more joins in a row.
+    def __init__(self, definition: str, shared: Mapping[bytes, bytes]):
+        self._words, self._shared = WordEncoder(definition), shared
+
+    def encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The tokens of each chunk, as if it were a text of its own."""
+        known = pa.array(map(self._shared.get, chunks.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        return interleaved(is_new, self._encode_anew(chunks.filter(is_new)), known.drop_null())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The tokens of whole texts: those inside their chunks as they are, and those at the joins repaired."""
+        data, offsets = text_bytes(texts)
+        joins = _cuts(data, offsets)
+        bounds = _in_order(offsets, joins)
+        tokens, token_bounds = text_bytes(once_each(self.encode_chunks, cut(data, bounds)))
+
+        # The inside of a chunk is all but its first and its last word.
+        words = _word_bounds(data, bounds)
+        firsts = np.searchsorted(words, bounds)
+        chunks = np.flatnonzero(np.diff(firsts) > 2)
+        starts, stops = words[firsts[chunks] + 1], words[firsts[chunks + 1] - 1]
+        parts = _in_order(bounds, starts, stops)
+        inside = np.searchsorted(parts, starts)
+        edges = self._encode_parts(data, parts, ~np.isin(parts[:-1], starts))
+        lengths = pc.binary_length(edges).to_numpy()
+        kept = np.column_stack([token_bounds[chunks] + lengths[inside - 1], token_bounds[chunks + 1] - lengths[inside + 1]])
+        insides = cut(tokens, np.append(kept, len(tokens))).take(np.arange(0, kept.size, 2))
+
+        parts, encoded = self._repair(data, parts, _replaced(edges, inside, insides), joins)
+        return joined(encoded, np.searchsorted(parts, offsets))
+
+    def _repair(
+        self, data: np.ndarray, parts: np.ndarray, encoded: pa.Array, joins: np.ndarray
+    ) -> tuple[np.ndarray, pa.Array]:
+        """The bounds and tokens of the parts, once the two parts at each of the ``joins`` agree with their sum.
 
         Neighbours are re-encoded together. Where that disagrees with their own tokens they become one part, and
-        its joins are tried in turn. Inner parts are longer than any tokenizer's look-ahead, so once all neighbours
-        agree, the whole does.
+        its joins are tried in turn. A part between two joins is longer than any tokenizer's look-ahead, so once all
+        neighbours agree, the whole does.
         """
-        encoded = self._words
-        while len(parts) > 1:
-            groups = [[parts[0]]]
-            for left, right in pairwise(parts):
-                if encoded[left + right] == encoded[left] + encoded[right]:
-                    groups.append([])
-                groups[-1].append(right)
-            if len(groups) == len(parts):
-                break
-            parts = list(map("".join, groups))
-        return b"".join(map(encoded.__getitem__, parts))
-
-    def _encode_word(self, word: str) -> bytes:
-        if word in self._shared:
-            return self._shared[word]
-        return array("i", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        doubtful = joins
+        while len(doubtful):
+            right = np.searchsorted(parts, doubtful)
+            together = self._encode_anew(excerpts(data, parts[right - 1], parts[right + 1]))
+            apart = joined(encoded.take(np.column_stack([right - 1, right]).ravel()), np.arange(len(right) + 1) * 2)
+            differs = pc.not_equal(together, apart).to_numpy(zero_copy_only=False)
+            encoded = _replaced(encoded, right[differs] - 1, together.filter(differs))
+            remaining = np.delete(np.arange(len(parts)), right[differs])
+            parts, encoded, united = parts[remaining], encoded.take(remaining[:-1]), np.diff(remaining)
+            if (united > 2).any():
+                encoded = pc.if_else(united > 2, self._encode_parts(data, parts, united > 2), encoded)
+            doubtful = np.intersect1d(joins, [parts[:-1][united > 1], parts[1:][united > 1]])
+        return parts, encoded
+
+    def _encode_parts(self, data: np.ndarray, bounds: np.ndarray, is_wanted: np.ndarray) -> pa.Array:
+        """The tokens of the parts that are wanted, and none for the others."""
+        return self._encode_anew(excerpts(data, bounds[:-1], np.where(is_wanted, bounds[1:], bounds[:-1])))
+
+    def _encode_anew(self, texts: pa.Array) -> pa.Array:
+        data, offsets = text_bytes(texts)
+        words = _word_bounds(data, offsets)
+        return joined(once_each(self._words.encode, cut(data, words)), np.searchsorted(words, offsets))
+
+
+def _replaced(strings: pa.Array, places: np.ndarray, replacements: pa.Array) -> pa.Array:
+    sources = np.arange(len(strings))
+    sources[places] = len(strings) + np.arange(len(places))
+    return pa.concat_arrays([strings, replacements]).take(sources)

@@ -5,6 +5,9 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
+# The pattern by which the library's byte-level pre-tokenizer splits a text.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The file ``name`` in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -19,6 +22,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def merge_pairs(model: dict) -> list[list[str]]:
+    """The two tokens of each merge of a file's model, best first."""
+    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Byte-level vocabularies write printable bytes as themselves, and the others as characters from U+0100 on."""
     unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -28,6 +36,12 @@ def _byte_alphabet() -> dict[int, int]:
 _BYTE_ALPHABET = _byte_alphabet()
 
 
+def byte_tokens() -> list[str]:
+    """The token of each single byte."""
+    stand_ins = {byte: code for code, byte in _BYTE_ALPHABET.items()}
+    return [chr(stand_ins.get(byte, byte)) for byte in range(256)]
+
+
 def token_bytes(token: str) -> bytes:
     """The bytes that a token of a byte-level vocabulary stands for."""
     return token.translate(_BYTE_ALPHABET).encode("latin-1")
