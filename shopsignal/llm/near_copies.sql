@@ -8,27 +8,33 @@ worded as (
         ) as words
     from documents
 ),
-sets as (
-    select
+counted as materialized (select doc_id, words, len(words) as length from worded),
+placed as materialized (select doc_id, length, unnest(words) as word, unnest(range(length)) as place from counted),
+postings as materialized (
+    select distinct
         doc_id,
-        list_distinct(list_transform(
-            range(greatest(len(words) - 4, least(len(words), 1))),
-            lambda n: array_to_string(words[n + 1:n + 5], ' ')
-        )) as shingles
-    from worded
+        concat_ws(
+            ' ', word, lead(word, 1) over onward, lead(word, 2) over onward,
+            lead(word, 3) over onward, lead(word, 4) over onward
+        ) as shingle
+    from placed
+    window onward as (partition by doc_id order by place)
+    qualify place = 0 or place < length - 4
 ),
-postings as (select doc_id, len(shingles) as size, unnest(shingles) as shingle from sets),
-links as (
-    select one.doc_id as source, other.doc_id as target
+sizes as (select doc_id, count(shingle) as size from documents left join postings using (doc_id) group by doc_id),
+shared as (
+    select one.doc_id as source, other.doc_id as target, count(*) as common
     from postings as one join postings as other using (shingle)
-    group by one.doc_id, other.doc_id, one.size, other.size
-    having 100 * count(*) >= 80 * (one.size + other.size - count(*))
+    group by all
+),
+links as materialized (
+    select source, target
+    from shared join sizes as one on one.doc_id = source join sizes as other on other.doc_id = target
+    where 100 * common >= 80 * (one.size + other.size - common)
 ),
 reached as (
     select doc_id, doc_id as other from documents
     union
     select doc_id, target from reached join links on source = other
 )
-select doc_id, len(any_value(shingles)) as n_shingles, min(other) as component_id
-from sets join reached using (doc_id)
-group by doc_id
+select doc_id, size as n_shingles, min(other) as component_id from sizes join reached using (doc_id) group by all
