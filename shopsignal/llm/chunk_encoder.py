@@ -85,7 +85,8 @@ class ChunkEncoder:
         inside = np.searchsorted(parts, starts)
         edges = self._encode_parts(data, parts, ~np.isin(parts[:-1], starts))
         lengths = pc.binary_length(edges).to_numpy()
-        kept = np.column_stack([token_bounds[chunks] + lengths[inside - 1], token_bounds[chunks + 1] - lengths[inside + 1]])
+        heads, tails = lengths[inside - 1], lengths[inside + 1]
+        kept = np.column_stack([token_bounds[chunks] + heads, token_bounds[chunks + 1] - tails])
         insides = cut(tokens, np.append(kept, len(tokens))).take(np.arange(0, kept.size, 2))
 
         parts, encoded = self._repair(data, parts, _replaced(edges, inside, insides), joins)

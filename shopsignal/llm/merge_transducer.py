@@ -57,12 +57,15 @@ class MergeTransducer:
             counts[piece] += self._count_rest(self._state(pending), symbols[place : bounds[piece + 1]].tolist())
         return counts
 
+    def _take(self, name: int) -> tuple[int, int]:
+        return self._transitions.get(name) or self._compile(name)
+
     def _take_all(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next states and counts of many transitions. Nearly all are found in the slot that their name gives."""
         found = self._slots.take(names % _SLOTS, axis=0)
         missed = np.flatnonzero(found[:, 0] != names)
         if len(missed):
-            found[missed] = [(name, *(self._transitions.get(name) or self._compile(name))) for name in names[missed].tolist()]
+            found[missed] = [(name, *self._take(name)) for name in names[missed].tolist()]
             self._slots[names[missed] % _SLOTS] = found[missed]
         return found[:, 1], found[:, 2]
 
@@ -71,7 +74,7 @@ class MergeTransducer:
         for symbol in symbols:
             if len(self._transitions) > MOST_TRANSITIONS:
                 (state,) = self._forget([state])
-            state, emitted = self._transitions.get(state + symbol) or self._compile(state + symbol)
+            state, emitted = self._take(state + symbol)
             tokens += emitted
         return tokens
 

@@ -80,7 +80,7 @@ class Mix:
         return self._shuffled().select("row.*")
 
     def write_shards(self, path: str) -> None:
-        """Write a new folder with a Parquet table ``shard=N`` for each shard, of ``doc_id``, ``source`` and ``text``."""
+        """Write ``doc_id``, ``source`` and ``text`` to a new folder, with a Parquet table ``shard=N`` per shard."""
         self._shuffled().select("shard", "doc_id", "row.source", "row.text").write.partitionBy("shard").parquet(path)
 
     def _shuffled(self) -> DataFrame:

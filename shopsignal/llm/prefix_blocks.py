@@ -87,7 +87,7 @@ class ShingleOrder:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 totals[row["stripe"]] += np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
             if totals:
-                yield pa.record_batch({"stripe": list(totals), "counts": [total.tobytes() for total in totals.values()]})
+                yield pa.record_batch({"stripe": list(totals), "counts": [each.tobytes() for each in totals.values()]})
 
         stripes = census.where(F.col("stripe").isNotNull()).select("stripe", "counts")
         summed = sorted(stripes.repartition("stripe").mapInArrow(add_up, stripes.schema).collect())

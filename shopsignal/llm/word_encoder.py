@@ -139,5 +139,6 @@ class WordEncoder:
         """Whether a character is decades old, and is normalised and split here as it is by the library."""
         probe = character.join(["", "a", " ", "  ", "1", "!", " a'", "a", ""])
         normalised = self._library.normalizer.normalize_str(probe) if self._library.normalizer else probe
-        expected = [token_bytes(piece).decode() for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normalised)]
-        return unicodedata.ucd_3_2_0.category(character) != "Cn" and self._pieces([probe] * 2) == [*expected, _SEPARATOR] * 2
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(normalised)
+        expected = [*(token_bytes(piece).decode() for piece, _ in pieces), _SEPARATOR]
+        return unicodedata.ucd_3_2_0.category(character) != "Cn" and self._pieces([probe] * 2) == expected * 2

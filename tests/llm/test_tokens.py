@@ -109,7 +109,8 @@ def test_chunks_that_documents_share_are_encoded_once_within_a_budget(spark):
 def test_a_shared_chunk_is_taken_from_the_dictionary():
     definition = tokenizer_file(TRAINING_TOKENIZER).read_text(encoding="utf-8")
     stored = ChunkEncoder(definition, {}).encode(pa.array(["a marked chunk"]))
-    assert ChunkEncoder(definition, {b"a shared chunk": stored[0].as_py()}).encode(pa.array(["a shared chunk"])) == stored
+    encoder = ChunkEncoder(definition, {b"a shared chunk": stored[0].as_py()})
+    assert encoder.encode(pa.array(["a shared chunk"])) == stored
 
 
 @pytest.mark.parametrize("shared_bytes", [0, 10**6])
