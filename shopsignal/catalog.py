@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shopsignal.plans.accounts import alerts, risk, scoring
+from shopsignal.plans.accounts import alerts, crawlers, risk, scoring
 from shopsignal.plans.ingestion import loading, merging, quality
 from shopsignal.plans.marketing import ads, channels, click_streams
 from shopsignal.plans.overview import alert_routing, scorecard
-from shopsignal.plans.pages import floods, heavy, navigation, rankings, stragglers
-from shopsignal.plans.payments import order_streams, orders, receipt_streams, reconciliation
+from shopsignal.plans.pages import floods, heavy, landings, navigation, rankings, stragglers
+from shopsignal.plans.payments import order_streams, orders, receipt_streams, reconciliation, unmatched_alerts
 from shopsignal.plans.shoppers import journeys, models, recommendations
 from shopsignal.plans.traffic import estimates, forecast, hourly, reports
 from shopsignal.plans.trending import items
@@ -31,6 +31,20 @@ class StreamingJob:
     inputs: Mapping[str, Feed | str]
     history: str | None = None
 
+    @property
+    def takes_lateness(self) -> bool:
+        """Whether ``max_lateness`` applies. Loading keeps no state, and some jobs have a rule of their own."""
+        return not isinstance(self.run, partial) and self.run not in _WITH_OWN_LATENESS
+
+
+_WITH_OWN_LATENESS = (
+    rankings.run_hot_pages,
+    rankings.run_live_page_rankings,
+    alerts.run_login_pattern_alerts,
+    channels.run_closed_channel_counts,
+    click_streams.run_closed_province_clicks,
+    unmatched_alerts.run_unmatched_alerts,
+)
 
 STREAMING_JOBS = {
     **{f"ingest_{feed.name}": StreamingJob(partial(loading.run_ingest, feed=feed), {"input": feed}) for feed in FEEDS},
@@ -46,8 +60,10 @@ STREAMING_JOBS = {
     "running_visitors": StreamingJob(hourly.run_running_visitors, {"input": "behavior_log"}),
     "hourly_counts": StreamingJob(hourly.run_hourly_counts, {"input": BEHAVIOR}, history="behavior_log"),
     "channel_activity": StreamingJob(channels.run_channel_activity, {"input": "marketing_log"}),
+    "closed_channel_counts": StreamingJob(channels.run_closed_channel_counts, {"input": "marketing_log"}),
     "dedup_marketing": StreamingJob(channels.run_dedup_marketing, {"input": "marketing_log"}),
     "ad_clicks_by_province": StreamingJob(click_streams.run_ad_clicks_by_province, {"input": AD_CLICK}),
+    "closed_province_clicks": StreamingJob(click_streams.run_closed_province_clicks, {"input": AD_CLICK}),
     "blacklist_warnings": StreamingJob(click_streams.run_blacklist_warnings, {"input": "ad_click_log"}),
     "login_burst_alerts": StreamingJob(alerts.run_login_burst_alerts, {"input": LOGIN}),
     "login_pair_alerts": StreamingJob(alerts.run_login_pair_alerts, {"input": LOGIN}),
@@ -63,6 +79,7 @@ STREAMING_JOBS = {
     "closed_reconciliation": StreamingJob(
         receipt_streams.run_closed_reconciliation, {"orders": ORDER, "receipts": RECEIPT}
     ),
+    "unmatched_alerts": StreamingJob(unmatched_alerts.run_unmatched_alerts, {"input": "raw_lines"}),
     "silent_pay_channels": StreamingJob(receipt_streams.run_silent_pay_channels, {"input": "receipt_log"}),
     "user_sessions": StreamingJob(journeys.run_user_sessions, {"input": "behavior_log"}),
     "abandoned_carts": StreamingJob(journeys.run_abandoned_carts, {"input": "behavior_log"}),
@@ -84,6 +101,7 @@ REPORTS = (
     stragglers.page_count_revisions,
     stragglers.hot_page_revisions,
     heavy.approx_heavy_pages,
+    landings.landing_page_report,
     navigation.page_transitions,
     navigation.page_importance,
     navigation.page_click_depth,
@@ -106,12 +124,14 @@ REPORTS = (
     channels.install_attribution,
     risk.account_risk_profile,
     risk.login_rule_comparison,
+    crawlers.crawler_accounts,
     risk.account_rings,
     risk.blacklist_proximity,
     scoring.abusive_account_scores,
     scoring.login_anomaly_scores,
     orders.order_audit_no_grace,
     orders.order_conversion_hourly,
+    orders.payment_deadline_what_if,
     orders.open_order_backlog,
     orders.approx_pay_latency,
     reconciliation.matched_payments,

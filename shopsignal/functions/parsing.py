@@ -1,12 +1,8 @@
 """Strict conversions of text fields. Each gives null for text that is not exactly in its format."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import ZERO, shifted
-
 # The end of 2099. Greater values are usually milliseconds sent by mistake.
 LAST_EPOCH_SECOND = 4_102_444_799
 
@@ -25,11 +21,11 @@ def parse_epoch_seconds(text: Column) -> Column:
     return F.when(seconds.between(0, LAST_EPOCH_SECOND) & text.rlike(_INTEGER), F.timestamp_seconds(seconds))
 
 
-def parse_log_date(text: Column, utc_offset: timedelta = ZERO) -> Column:
-    """``dd/MM/yyyy:HH:mm:ss`` on a real day of 1970 to 2099, written by a clock at ``utc_offset``."""
+def parse_log_date(text: Column, zone: str = "UTC") -> Column:
+    """``dd/MM/yyyy:HH:mm:ss`` on a real day of 1970 to 2099, written by a clock in ``zone``."""
     year, month, day, hour, minute, second = (
         F.substring(text, start, length).try_cast("int")
         for start, length in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2))
     )
     as_utc = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(text.rlike(_LOG_DATE), shifted(as_utc, -utc_offset))
+    return F.when(text.rlike(_LOG_DATE), F.to_utc_timestamp(as_utc, zone))

@@ -1,8 +1,9 @@
 """Runs and bursts of failures."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, SECOND, floor_div, micros
@@ -10,6 +11,7 @@ from shopsignal.operators.ordering import Timeline, nearest
 
 _BLOCK = HOUR
 _LONG_AGO = -(2**62)
+_FOLD_PIECE = 32
 
 
 def failure_runs(events: DataFrame, key: str, failed: Column) -> DataFrame:
@@ -45,38 +47,65 @@ def failure_bursts(
     )
 
 
+def _running_fold(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state of a fold before each of the ``values``.
+
+    Appending to an array copies it, so states are gathered once per short piece and then within each piece.
+    """
+
+    def states_before(items: Column, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def gather(states: Column, item: Column) -> Column:
+            return F.concat(states, F.array(advance(F.element_at(states, -1), item)))
+
+        return F.slice(F.aggregate(items, F.array(first), gather), 1, F.size(items))
+
+    def piece(first: Column) -> Column:
+        return F.transform(F.sequence(first, F.least(first + _FOLD_PIECE, F.size(values)) - 1), lambda at: values[at])
+
+    pieces = F.transform(F.sequence(F.lit(0), F.size(values) - 1, F.lit(_FOLD_PIECE)), piece)
+    entries = states_before(pieces, initial, lambda state, items: F.aggregate(items, state, step))
+    return F.flatten(F.zip_with(pieces, entries, lambda items, entry: states_before(items, entry, step)))
+
+
 def _with_burst_start(instants: DataFrame, run: list[str], span: int) -> DataFrame:
     """Give each instant of a run the ``start`` of its burst.
 
     Where a burst starts depends on all bursts before it, and an attack can go on for days. So the run is cut
     into blocks, of at most 3,600 instants for whole-second times. A block can be entered in only a few ways,
-    and works out on its own where its last burst starts for each of them. Chaining these small tables tells
-    every block how it is really entered.
+    and works out on its own where its last burst starts for each of them. Only these few numbers per block
+    are brought together, and one pass over them tells every block how it is really entered.
     """
 
     def advance(start: Column, at: Column) -> Column:
         return F.when(at > start + span, at).otherwise(start)
 
-    def cross_block(start: Column, exits: Column) -> Column:
-        return F.coalesce(F.get(F.filter(exits, lambda way: way["opener"] > start + span), 0)["last_start"], start)
+    def cross_block(start: Column, block: Column) -> Column:
+        ways = F.filter(block["exits"], lambda way: way["opener"] > start + span)
+        return F.coalesce(F.get(ways, 0)["last_start"], start)
 
-    times = F.col("instants.at")
-    could_join_earlier_burst = F.size(F.filter(times, lambda at: at < F.col("block") * micros(_BLOCK) + span))
+    times, block_start = F.col("times"), F.col("block") * micros(_BLOCK)
+    blocks = (
+        instants.groupBy(*run, floor_div(F.col("at"), micros(_BLOCK)).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("at", "failures"))).alias("instants"))
+        .withColumns({"place": F.struct(*run, "block"), "times": F.transform("instants", lambda one: one["at"])})
+    )
+    could_join_earlier_burst = F.size(F.filter(times, lambda at: at < block_start + span))
     exits = F.transform(
         F.slice(times, 1, could_join_earlier_burst + 1),
         lambda opener: F.struct(opener.alias("opener"), F.aggregate(times, opener, advance).alias("last_start")),
     )
-    earlier_blocks = Window.partitionBy(*run).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entry = F.aggregate("earlier_exits", F.lit(_LONG_AGO), cross_block)
-    starts = F.aggregate(
-        times, F.array(entry), lambda found, at: F.array_append(found, advance(F.element_at(found, -1), at))
+    touches_a_neighbour = (times[0] < block_start + span) | (F.array_max(times) >= block_start + micros(_BLOCK) - span)
+    entries = (
+        blocks.where(touches_a_neighbour)
+        .groupBy(run)
+        .agg(F.sort_array(F.collect_list(F.struct("block", exits.alias("exits")))).alias("chain"))
+        .withColumn("entry", _running_fold(F.col("chain"), F.lit(_LONG_AGO), cross_block))
+        .select(*run, F.inline(F.arrays_zip("chain", "entry")))
+        .select(F.struct(*run, "chain.block").alias("place"), "entry")
     )
     return (
-        instants.groupBy(*run, floor_div(F.col("at"), micros(_BLOCK)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("at", "failures"))).alias("instants"))
-        .withColumn("exits", exits)
-        .withColumn("earlier_exits", F.collect_list("exits").over(earlier_blocks))
-        .withColumn("start", F.slice(starts, 2, F.size(times)))
-        .select(*run, F.inline(F.arrays_zip("instants", "start")))
-        .select(*run, "start", "instants.*")
+        blocks.join(entries, "place", "left")
+        .withColumn("open_start", _running_fold(times, F.coalesce("entry", F.lit(_LONG_AGO)), advance))
+        .select(*run, F.inline(F.arrays_zip("instants", "open_start")))
+        .select(*run, advance(F.col("open_start"), F.col("instants.at")).alias("start"), "instants.*")
     )

@@ -1,6 +1,6 @@
 """Sessions: stretches of a key's activity that a long silence ends."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +22,10 @@ def session_pieces(events: DataFrame, key: str, gap: timedelta, measures: Mappin
     return pieces.drop("_period")
 
 
-def merge_sessions(pieces: DataFrame, key: str, gap: timedelta, measures: Collection[str]) -> DataFrame:
-    """Join pieces or sessions that are at most ``gap`` apart, summing their ``measures``."""
+def merge_sessions(
+    pieces: DataFrame, key: str, gap: timedelta, measures: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """Join pieces or sessions that are at most ``gap`` apart, combining each of their ``measures`` as given."""
     in_order = Window.partitionBy(key).orderBy("session_start")
     last_activity = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -33,7 +35,7 @@ def merge_sessions(pieces: DataFrame, key: str, gap: timedelta, measures: Collec
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in measures),
+            *(combine(name).alias(name) for name, combine in measures.items()),
         )
         .drop("_session")
     )

@@ -8,10 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.hashing import BITMAP_BITS, BITMAP_SEED, bitmap_offset
-from shopsignal.functions.time import period_end
-from shopsignal.operators.windows import HOURLY, Windows
-
 
 def bitmap_pieces(rows: DataFrame, groups: Sequence[Column | str], offset: Column) -> DataFrame:
     """Set bit ``offset`` in a bitmap per group, and count the ``set_bits`` of each 4 KiB ``piece`` of it.
@@ -25,23 +21,6 @@ def bitmap_pieces(rows: DataFrame, groups: Sequence[Column | str], offset: Colum
     return pieces.agg(F.bitmap_count(bitmap).alias("set_bits"))
 
 
-def window_distinct_bitmap(
-    events: DataFrame,
-    member: str,
-    windows: Windows = HOURLY,
-    bits: int = BITMAP_BITS,
-    seed: int = BITMAP_SEED,
-    name: str = "members",
-) -> DataFrame:
-    """Distinct ``member`` values per tumbling window, counted in a bitmap. Colliding values count once."""
-    if windows.overlap != 1:
-        raise ValueError("bitmap counts need tumbling windows")
-    window_end = period_end("ts", windows.size).alias("window_end")
-    present = events.where(F.col(member).isNotNull())
-    pieces = bitmap_pieces(present, [window_end], bitmap_offset(F.col(member), bits, seed))
-    return pieces.groupBy("window_end").agg(F.sum("set_bits").alias(name))
-
-
 _WORDS = [f"word_{number}" for number in range(8)]
 # About 21 bits per member, for roughly one false positive in 3,000 lookups.
 _MEMBERS_PER_BLOCK = 24

@@ -1,19 +1,18 @@
 """Streaming jobs that alert on attacks on accounts. Each writes ``alerts`` unless it says otherwise."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, SECOND, period_start, shifted
+from shopsignal.functions.time import DAY, SECOND, period_start
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.joins import lookup, stack, trailing_count_join
 from shopsignal.operators.sequences import ARRIVAL_ORDER
+from shopsignal.plans.accounts.burst_keeper import LOGIN_SCHEMA, BurstKeeper
 from shopsignal.plans.accounts.rules import (
     FAILURE_SPAN,
     SPRAYED_ACCOUNTS,
     SPRAYING_WINDOWS,
-    burst_alerts,
+    TAKEOVER_SPAN,
     consecutive_failures,
     failed,
     spraying_addresses,
@@ -23,16 +22,17 @@ from shopsignal.plans.accounts.rules import (
 from shopsignal.plans.behavior import BUY
 from shopsignal.sources.feeds import LOGIN
 from shopsignal.sources.lines import stream_feed
-from shopsignal.sources.tables import stream_table
+from shopsignal.sources.tables import SCHEMAS, stream_table
+from shopsignal.streaming.clock import EventClock
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_arrival_order, in_time, well_formed
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.tables import sharing, with_ids_of
 
 TOLERATED_DISORDER = 3 * SECOND
 HOLD_AFTER_ALERT = DAY
 
-LOGIN_SCHEMA = "seq bigint, user_id bigint, event_type string, ts timestamp"
 PAIR_SCHEMA = "seq bigint, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, msg string"
-BURST_SCHEMA = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, failures bigint, msg string"
 SPRAYING_SCHEMA = "window_end timestamp, ip string, accounts bigint, failures bigint"
 TAKEOVER_SCHEMA = (
     "seq bigint, user_id bigint, ip string, ts timestamp, failures bigint, first_fail_ts timestamp, "
@@ -41,56 +41,13 @@ TAKEOVER_SCHEMA = (
 HELD_SCHEMA = "buy_seq bigint, user_id bigint, item_id bigint, buy_ts timestamp, alerts bigint, last_alert_ts timestamp"
 
 
-class BurstKeeper:
-    """Keeps a job's burst ``alerts`` up to date.
-
-    A late login can shift every later burst of its account but no earlier one. So a batch *cuts* each account
-    two seconds before its earliest new login, leaves the bursts that start before the cut, and redoes the rest.
-    """
-
-    def __init__(self, job: Job, min_failures: int):
-        key = ["user_id", "first_fail_ts"]
-        self.alerts = job.keyed_table("alerts", BURST_SCHEMA, key, dated_by="first_fail_ts")
-        self._job = job
-        self._logins = job.log_table("history/logins", LOGIN_SCHEMA, dated_by="ts")
-        self._tables_by_least_failures = {min_failures: self.alerts}
-        if min_failures > 2:
-            # Any burst of two decides where the next one can start, even if it is too small for an alert.
-            self._tables_by_least_failures[2] = job.keyed_table("history/bursts", BURST_SCHEMA, key, "first_fail_ts")
-        self._bursts = self._tables_by_least_failures[min(min_failures, 2)]
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        fresh_days = self._logins.append(batch, batch_id)
-        fresh = self._logins.written_by(batch_id, fresh_days)
-        if not fresh_days or self._logins.last_day(before=batch_id) is None:
-            for least, table in self._tables_by_least_failures.items():
-                table.append(burst_alerts(fresh, least), batch_id)
-            return
-
-        days = self._logins.days(since=min(fresh_days) - DAY)
-        cuts = self._job.cached(fresh.groupBy("user_id").agg(shifted(F.min("ts"), -FAILURE_SPAN).alias("cut")))
-        logins = self._job.cached(self._logins_after(cuts, days, batch_id))
-        redone = F.col("first_fail_ts") >= F.col("cut")
-        for least, table in self._tables_by_least_failures.items():
-            published = table.read(days, batch_id, lambda rows: lookup(rows, cuts, ["user_id"]).where(redone))
-            table.revise(published, burst_alerts(logins, least), batch_id)
-
-    def _logins_after(self, cuts: DataFrame, days: list[date], batch_id: int) -> DataFrame:
-        """Each account's logins from its cut on, less those that a burst from before the cut has taken."""
-        straddles = (F.col("first_fail_ts") < F.col("cut")) & (F.col("cut") <= F.col("last_fail_ts"))
-        settled = self._bursts.read(days, batch_id, lambda rows: lookup(rows, cuts, ["user_id"]).where(straddles))
-        starts = cuts.join(settled.select("user_id", F.col("last_fail_ts").alias("taken_until")), "user_id", "left")
-        untaken = F.col("taken_until").isNull() | (F.col("ts") > F.col("taken_until"))
-        return lookup(self._logins.read(days), starts, ["user_id"]).where((F.col("ts") >= F.col("cut")) & untaken)
-
-
 def run_login_burst_alerts(job: Job, lines: DataFrame, min_failures: int = 2) -> DataFrame:
     """Alert once per burst of at least ``min_failures`` failed logins of an account within two seconds.
 
     A success within those two seconds cancels the burst, even if it arrives late.
     """
     keeper = BurstKeeper(job, min_failures)
-    job.process_events(job.parse(LOGIN, lines), keeper.update)
+    job.process(LOGIN.inspect(lines), well_formed(job, LOGIN), in_time(job), keeper.update)
     return keeper.alerts.read()
 
 
@@ -108,17 +65,20 @@ def run_login_pair_alerts(job: Job, lines: DataFrame) -> DataFrame:
     failed.
     """
     alerts = job.log_table("alerts", PAIR_SCHEMA)
-    unanswered = job.log_table("history/last_failures", LOGIN_SCHEMA)
+    unanswered = job.keyed_table("history/last_failures", LOGIN_SCHEMA, ["user_id"])
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        carried = unanswered.written_by(batch_id - 1).withColumn("is_new", F.lit(0))
-        logins = job.cached(stack(carried, batch.drop("ip").withColumn("is_new", F.lit(1))))
-        arrival = ["is_new", *ARRIVAL_ORDER]
-        alerts.append(consecutive_failures(logins, arrival), batch_id)
-        last_logins = logins.groupBy("user_id").agg(F.max_by(F.struct("*"), F.struct(*arrival)).alias("login"))
-        unanswered.append(last_logins.select("login.*").where(failed()), batch_id)
-
-    job.process(job.parse(LOGIN, lines), alert)
+        carried = unanswered.read(before=batch_id, part=sharing(batch, "user_id"))
+        logins = job.cached(stack(carried.withColumn("carried", F.lit(True)), batch.select(unanswered.columns)))
+        last_logins = logins.groupBy("user_id").agg(
+            *(F.max_by(name, "seq").alias(name) for name in ("seq", "event_type", "ts")),
+            F.max("carried").alias("carried"),
+        )
+        changes = last_logins.where(failed() | F.col("carried")).withColumn("retracted", ~failed())
+        job.meanwhile(unanswered.append, changes, batch_id)
+        alerts.append(consecutive_failures(logins, ARRIVAL_ORDER), batch_id)
+
+    job.process(LOGIN.inspect(lines), well_formed(job, LOGIN), in_arrival_order(job), in_time(job), alert)
     return alerts.read()
 
 
@@ -134,16 +94,16 @@ def run_login_pattern_alerts(job: Job, lines: DataFrame) -> DataFrame:
     Logins that arrive three or more seconds behind the newest one are ignored.
     """
     alerts = job.keyed_table("alerts", PAIR_SCHEMA, ["seq"], dated_by="last_fail_ts")
-    clock = job.clock()
-    history = History(job, "logins", Reach(["user_id"], back=FAILURE_SPAN))
+    clock, history = EventClock(job), History(job, "logins", Reach(["user_id"], back=FAILURE_SPAN))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        in_time = F.col("watermark_ts").isNull() | (F.col("ts") > F.col("watermark_ts"))
-        stamped = clock.stamp(job.cached(batch), batch_id, TOLERATED_DISORDER)
-        refresh = history.add(stamped.where(in_time).select(batch.columns), batch_id)
+        logins = batch.select("seq", "user_id", "event_type", "ts")
+        stamped = clock.advance(logins, batch_id).stamp(logins, TOLERATED_DISORDER)
+        timely = stamped.where(F.col("watermark_ts").isNull() | (F.col("ts") > F.col("watermark_ts")))
+        refresh = history.add(timely.select(logins.columns), batch_id)
         refresh.publish(alerts, consecutive_failures(refresh.events))
 
-    job.process_events(job.parse(LOGIN, lines).drop("ip"), alert)
+    job.process(LOGIN.inspect(lines), well_formed(job, LOGIN), in_arrival_order(job), alert)
     return alerts.read()
 
 
@@ -163,7 +123,7 @@ def run_password_spraying(job: Job, logins: DataFrame, min_accounts: int = SPRAY
         refresh = history.add(batch.groupBy(pane, "ip", "user_id").agg(F.count("*").alias("failures")), batch_id)
         refresh.publish(alerts, spraying_addresses(refresh.events, min_accounts))
 
-    job.process_events(known(logins.where(failed()), "user_id", "ip", "ts"), flag)
+    job.process(known(logins.where(failed()), "user_id", "ip", "ts"), in_time(job), flag)
     return alerts.read()
 
 
@@ -174,15 +134,29 @@ def stream_password_spraying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_account_takeovers(job: Job, logins: DataFrame) -> DataFrame:
-    """Alert when a success directly follows three or more quick failures, and say if its address is new."""
-    alerts = job.keyed_table("alerts", TAKEOVER_SCHEMA, ["seq"], dated_by="ts")
-    history = History(job, "logins", Reach(["user_id"], back=None))
+    """Alert when a success directly follows three or more quick failures, and say if its address is new.
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
-        refresh.publish(alerts, takeover_alerts(refresh.events))
+    The last minute decides whether there is an alert, but its details can depend on any earlier login. So only
+    the few accounts with an alert at or after one of their new logins are looked up in the whole history.
+    """
+    alerts = job.keyed_table("alerts", TAKEOVER_SCHEMA, ["seq"], clustered_by="user_id")
+    by_time = History(job, "logins", Reach(["user_id"], back=TAKEOVER_SPAN))
+    by_account = job.log_table("history/logins_by_account", SCHEMAS["login_log"], clustered_by="user_id")
 
-    job.process_events(usable_logins(logins), alert)
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        refresh = by_time.add(batch, batch_id)
+        by_account.append(refresh.fresh, batch_id)
+        if refresh.affected is None:
+            alerts.append(takeover_alerts(refresh.events), batch_id)
+            return
+        raised = refresh.affected.select(takeover_alerts(refresh.events), "ts")
+        earliest = refresh.fresh.groupBy("user_id").agg(F.min("ts").alias("since"))
+        overtaken = lookup(alerts.read(before=batch_id), earliest, ["user_id"]).where(F.col("ts") >= F.col("since"))
+        suspects = job.cached(stack(raised, overtaken).select("user_id"))
+        their_logins = job.cached(by_account.read(before=batch_id + 1, part=with_ids_of(suspects, "user_id")))
+        alerts.replace_ids(suspects, takeover_alerts(their_logins), batch_id)
+
+    job.process(usable_logins(logins), in_time(job), alert)
     return alerts.read()
 
 
@@ -198,18 +172,28 @@ def run_buys_after_alert(job: Job, logins: DataFrame, events: DataFrame) -> Data
     Either stream may run ahead of the other: a late login holds or releases purchases already seen.
     """
     held = job.keyed_table("held_purchases", HELD_SCHEMA, ["buy_seq"], dated_by="buy_ts")
-    history = History(job, "logins_and_buys", Reach(["user_id"], back=HOLD_AFTER_ALERT + FAILURE_SPAN))
-    buys = known(keep_events(events, "behavior", BUY), "user_id", "ts").select("seq", "user_id", "item_id", "ts")
+    history = History(job, "logins", Reach(["user_id"], back=FAILURE_SPAN))
+    alerts = job.keyed_table("history/alerts", "seq bigint, user_id bigint, ts timestamp", ["seq"], dated_by="ts")
+    purchases = job.log_table("history/buys", "seq bigint, user_id bigint, item_id bigint, ts timestamp", dated_by="ts")
+    buys = known(keep_events(events, "behavior", BUY), "user_id", "ts").select(purchases.columns)
 
     def hold(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
-        purchases = refresh.events.where(F.col("event_type").isNull())
-        alerts = consecutive_failures(usable_logins(refresh.events)).withColumnRenamed("last_fail_ts", "ts")
-        suspect = trailing_count_join(purchases, job.cached(alerts), ["user_id"], HOLD_AFTER_ALERT)
+        batch = job.cached(batch)
+        refresh = history.add(usable_logins(batch).drop("item_id"), batch_id)
+        days = refresh.publish(alerts, consecutive_failures(refresh.events).withColumnRenamed("last_fail_ts", "ts"))
+        new_buys = purchases.stored(batch.where(F.col("event_type").isNull()), batch_id)
+        news = stack(new_buys, alerts.written_by(batch_id, days))
+        affected, needed = Reach(["user_id"], back=HOLD_AFTER_ALERT).around(news, "ts")
+        suspect = trailing_count_join(
+            job.cached(affected.read(purchases, batch_id + 1)),
+            job.cached(needed.read(alerts, batch_id + 1)),
+            ["user_id"],
+            HOLD_AFTER_ALERT,
+        )
         names = {"seq": "buy_seq", "ts": "buy_ts", "matches": "alerts", "last_match_ts": "last_alert_ts"}
-        refresh.publish(held, suspect.withColumnsRenamed(names))
+        held.revise(affected.read(held, batch_id), suspect.withColumnsRenamed(names), batch_id)
 
-    job.process_events(stack(usable_logins(logins).drop("ip"), buys), hold)
+    job.process(stack(usable_logins(logins).drop("ip"), buys), in_time(job), hold)
     return held.read()
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import stack
-from shopsignal.sources.feeds import QUARANTINE_SCHEMA, Feed
+from shopsignal.sources.feeds import BEHAVIOR, Feed
 from shopsignal.sources.lines import read_bare_lines
-from shopsignal.sources.topics import BEHAVIOR_TOPIC, read_messages, write_topic
+from shopsignal.sources.topics import BEHAVIOR_TOPIC, Consumer, read_messages, read_topic, write_topic
+from shopsignal.streaming.intake import quarantine_table
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.tables import schema_of
 
 
 class MalformedLineError(ValueError):
@@ -18,24 +20,34 @@ def run_ingest(job: Job, lines: DataFrame, feed: Feed, strict: bool = False) ->
     """Load a stream of lines into the typed table named after ``feed``, and quarantine the malformed ones.
 
     With ``strict``, a malformed line fails the job before anything of its batch is loaded. A rerun loads
-    only input that it has not seen. Returns every line's record, or its ``seq`` and ``error``.
+    only input that it has not seen. Returns every line's record or ``error``, with its ``seq`` and, if it came
+    from a topic, its partition and offset.
     """
-    records = job.log_table(feed.name, feed.schema, dated_by="ts")
-    quarantine = job.log_table(f"quarantine/{feed.name}", QUARANTINE_SCHEMA)
+    inspected = feed.inspect(lines)
+    records = job.log_table(feed.name, schema_of(inspected.drop("feed", "line", "error")), dated_by="ts")
+    quarantine = quarantine_table(job, feed, inspected)
 
-    def load(inspected: DataFrame, batch_id: int) -> None:
-        inspected = job.cached(inspected)
-        malformed = inspected.where(F.col("error").isNotNull())
+    def load(batch: DataFrame, batch_id: int) -> None:
+        malformed = job.cached(batch).where(F.col("error").isNotNull())
         if strict and (example := malformed.first()):
             raise MalformedLineError(f"malformed {feed.name} line {example.seq}: {example.error}")
-        records.append(inspected.where(F.col("error").isNull()), batch_id)
+        records.append(batch.where(F.col("error").isNull()), batch_id)
         quarantine.append(malformed, batch_id)
 
-    only_if_malformed = F.when(F.col("error").isNotNull(), F.col("line"))
-    job.process(feed.inspect(lines).withColumn("line", only_if_malformed), load)
+    job.process(inspected, load)
     return stack(records.read(), quarantine.read().drop("line"))
 
 
+def run_consume_topic(job: Job, source: str, topic: str = BEHAVIOR_TOPIC, consumer: Consumer = Consumer()) -> DataFrame:
+    """Work off a topic of behavior lines in batches, landing each message once in ``behavior`` or the quarantine.
+
+    A rerun goes on from each partition's position in the checkpoint. Returns a row per message that has landed.
+    """
+    landed = run_ingest(job, read_topic(job.spark, source, topic, consumer), BEHAVIOR)
+    fields = (field.name for field in BEHAVIOR.fields)
+    return landed.select("topic_partition", "message_offset", F.col("error").isNull().alias("well_formed"), *fields)
+
+
 def publish_lines(
     spark: SparkSession, source: str, destination: str, topic: str = BEHAVIOR_TOPIC, line_end: str | None = None
 ) -> DataFrame:

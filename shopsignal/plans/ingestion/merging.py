@@ -9,6 +9,7 @@ from shopsignal.operators.joins import lookup, stack
 from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
+from shopsignal.streaming.intake import in_time, well_formed
 from shopsignal.streaming.job import INITIAL_BATCH, Job
 
 RECORD_IDENTITY = [field.name for field in BEHAVIOR.fields]
@@ -32,7 +33,7 @@ def run_merge_behavior(job: Job, logged: DataFrame, lines: DataFrame) -> DataFra
         offered.append(new.groupBy(event_day).agg(F.sum("copies").alias("offered")), batch_id)
 
     job.load_once(lambda batch_id: table.append(logged, batch_id))
-    job.process(job.parse(BEHAVIOR, lines), merge)
+    job.process(BEHAVIOR.inspect(lines), well_formed(job, BEHAVIOR), in_time(job), merge)
 
     inserted = F.count_if(F.col("batch_id") != INITIAL_BATCH)
     return stack(known(table.changes(), "ts").select(event_day, "batch_id"), offered.read()).groupBy("event_day").agg(

@@ -1,18 +1,23 @@
 """App promotion: what devices do on each channel. Here ``user_id`` names a device, not an account."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, SECOND, period_start, shifted
+from shopsignal.functions.time import DAY, SECOND, ZERO, shifted
 from shopsignal.operators.filters import drop_events, keep_events, known
 from shopsignal.operators.funnels import moment, next_step
 from shopsignal.operators.joins import lookup, stack
-from shopsignal.operators.windows import sliding_windows, window_sum, with_window_start
+from shopsignal.operators.windows import sliding_windows
 from shopsignal.plans.behavior import did
 from shopsignal.sources.tables import SCHEMAS, read_table, stream_table
 from shopsignal.storage import materialize
-from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.clock import EventClock, plausible
+from shopsignal.streaming.intake import in_arrival_order, in_time
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.panes import ClosedCounts, Panes, publish_counts
+from shopsignal.streaming.watermarks import bounded
 
 CHANNEL_WINDOWS = sliding_windows(DAY, 5 * SECOND)
 ACTIVITY_SCHEMA = "window_start timestamp, window_end timestamp, channel string, behavior string, events bigint"
@@ -21,24 +26,28 @@ TOUCH_WINDOW = DAY
 EVENT_IDENTITY = ["user_id", "behavior", "channel", "ts"]
 
 
+def _counted(events: DataFrame) -> DataFrame:
+    return known(drop_events(events, "behavior", "uninstall"), "channel")
+
+
+def _channel_panes(job: Job) -> Panes:
+    return Panes(job, CHANNEL_WINDOWS, ["channel string", "behavior string"], "events")
+
+
 def run_channel_activity(job: Job, events: DataFrame) -> DataFrame:
     """Count promotion events per channel and behavior over the last day, every five seconds.
 
-    Uninstalls are left out. Writes ``activity``. An event lies in 17,280 windows, so the job keeps only
-    counts per five seconds and derives the windows from those.
+    Uninstalls are left out. A window goes to ``activity`` when the stream passes its end or the input ends, and
+    a late event revises it.
     """
-    keys = ["channel", "behavior"]
-    panes = History(job, "panes", Reach(keys, back=CHANNEL_WINDOWS.size))
-    activity = job.keyed_table("activity", ACTIVITY_SCHEMA, ["window_end", *keys], dated_by="window_end")
+    clock, panes = EventClock(job), _channel_panes(job)
+    activity = job.keyed_table("activity", ACTIVITY_SCHEMA, ["window_end", *panes.keys], dated_by="window_end")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        pane = period_start("ts", CHANNEL_WINDOWS.slide).alias("ts")
-        refresh = panes.add(batch.groupBy(pane, *keys).agg(F.count("*").alias("events")), batch_id)
-        counts = window_sum(refresh.events, keys, CHANNEL_WINDOWS, "events")
-        refresh.publish(activity, with_window_start(counts, CHANNEL_WINDOWS))
+        batch = job.cached(batch.select(*panes.keys, "ts"))
+        publish_counts(panes, activity, _counted(batch), clock.advance(plausible(batch), batch_id), batch_id)
 
-    counted = known(drop_events(events, "behavior", "uninstall"), "channel", "ts")
-    job.process_events(counted.select(*keys, "ts"), count)
+    job.process_and_close(known(events, "ts"), in_time(job), count)
     return activity.read()
 
 
@@ -48,10 +57,32 @@ def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_channel_activity(job, stream_table(spark, data_dir, "marketing_log"))
 
 
+def run_closed_channel_counts(job: Job, events: DataFrame, delay: timedelta = ZERO) -> DataFrame:
+    """Append each sliding day's promotion counts to ``counts`` once, when an event ``delay`` past its end arrives.
+
+    Unlike ``run_channel_activity`` it never revises a count: an event that misses any of its windows goes to
+    ``too_late``. The windows that are still open are returned too, without a ``closed_seq``.
+    """
+    table = job.log_table("counts", f"{ACTIVITY_SCHEMA}, closed_seq bigint", dated_by="window_end")
+    counts = ClosedCounts(job, _channel_panes(job), table, delay)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts.add(job.cached(batch), _counted, batch_id)
+
+    job.process(known(events, "ts"), in_arrival_order(job), count)
+    return counts.read()
+
+
+def closed_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the marketing log per channel, behavior and sliding day, as they stood when the day closed."""
+    job = Job.in_shared_folder(spark, "closed_channel_counts", console=True)
+    return run_closed_channel_counts(job, stream_table(spark, data_dir, "marketing_log"))
+
+
 def run_dedup_marketing(job: Job, events: DataFrame) -> DataFrame:
     """Reduce redelivered and resent promotion events to one row with the smallest ``seq``. Writes ``events``."""
     distinct = job.keyed_table("events", SCHEMAS["marketing_log"], EVENT_IDENTITY, dated_by="ts")
-    earliest = job.bounded(known(events, "ts")).groupBy(EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
+    earliest = bounded(job, known(events, "ts")).groupBy(EVENT_IDENTITY).agg(F.min("seq").alias("seq"))
     job.process(earliest, distinct.append)
     return distinct.read()
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.time import HOUR, calendar_day
 from shopsignal.operators.filters import known
 from shopsignal.operators.ranking import first_rows
+from shopsignal.operators.sequences import EVENT_ORDER
 from shopsignal.sources.tables import read_table
 
 SHOP_UTC_OFFSET = 8 * HOUR
@@ -17,7 +18,7 @@ WARNING_MESSAGE = "Click ad over {cap} times today."
 
 @dataclass(frozen=True)
 class ClickCap:
-    """The first ``max_count`` clicks of a user on an ad, by ``(ts, seq)``, pass and the rest are dropped.
+    """The first ``max_count`` clicks of a user on an ad, in the given ``order``, pass and the rest are dropped.
 
     The count starts again at midnight at ``utc_offset``, or never if ``reset`` is off.
     """
@@ -25,6 +26,7 @@ class ClickCap:
     max_count: int = 100
     utc_offset: timedelta = SHOP_UTC_OFFSET
     reset: bool = True
+    order: tuple[str, ...] = EVENT_ORDER
 
     def __post_init__(self) -> None:
         if self.max_count < 0:
@@ -41,16 +43,18 @@ class ClickCap:
 
     def decisive(self, clicks: DataFrame) -> DataFrame:
         """The clicks that pass and each group's first dropped one, with their ``click_number``."""
-        return first_rows(self.dated(clicks), self.group, ["ts", "seq"], self.max_count + 1, "click_number")
+        return first_rows(self.dated(clicks), self.group, self.order, self.max_count + 1, "click_number")
 
     def passed(self, clicks: DataFrame) -> DataFrame:
-        return self.decisive(clicks).where(F.col("click_number") <= self.max_count)
+        return self.passed_of(self.decisive(clicks))
 
-    def warnings(self, clicks: DataFrame) -> DataFrame:
-        """One warning per group over the cap, raised by its first dropped click."""
-        first_dropped = self.decisive(clicks).where(F.col("click_number") > self.max_count)
-        message = F.lit(WARNING_MESSAGE.format(cap=self.max_count)).alias("msg")
-        return first_dropped.select("user_id", "ad_id", "click_day", "seq", "ts", message)
+    def passed_of(self, numbered: DataFrame) -> DataFrame:
+        return numbered.where(F.col("click_number") <= self.max_count)
+
+    def warnings_of(self, numbered: DataFrame) -> DataFrame:
+        """One warning per group over the cap: its first dropped click, with a ``msg``."""
+        first_dropped = numbered.where(F.col("click_number") == self.max_count + 1)
+        return first_dropped.withColumn("msg", F.lit(WARNING_MESSAGE.format(cap=self.max_count)))
 
     def group_sizes(self, clicks: DataFrame) -> DataFrame:
         """The number of ``clicks`` in each group, for figures that do not depend on which of them pass."""

@@ -1,52 +1,117 @@
-"""Streaming jobs that apply the click cap as clicks arrive.
+"""Streaming jobs that apply the click cap as clicks arrive."""
 
-A late click takes its place by event time, so it can push another click over the cap and move a warning.
-Of each batch only the clicks that can ever matter are kept: at most one more than the cap per group.
-"""
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, HOUR, SECOND, period_boundary, period_start
+from shopsignal.functions.time import DAY, HOUR, SECOND, ZERO, period_boundary
 from shopsignal.operators.joins import stack
-from shopsignal.operators.windows import sliding_windows, window_sum
+from shopsignal.operators.sequences import ARRIVAL_ORDER
+from shopsignal.operators.windows import sliding_windows
 from shopsignal.plans.marketing.click_cap import DAILY_CAP, ClickCap
 from shopsignal.sources.feeds import AD_CLICK
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import stream_table
-from shopsignal.streaming.history import History, Reach, Refresh
+from shopsignal.streaming.clock import EventClock, plausible
+from shopsignal.streaming.intake import in_arrival_order, in_time, well_formed
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.panes import ClosedCounts, Panes, publish_counts
+from shopsignal.streaming.tables import KeyedTable, schema_of, sharing, with_ids_of
 
 PROVINCE_WINDOWS = sliding_windows(HOUR, 5 * SECOND)
 COUNT_SCHEMA = "window_end timestamp, province string, click_count bigint"
-WARNING_SCHEMA = "user_id bigint, ad_id bigint, click_day date, seq bigint, ts timestamp, msg string, day_ts timestamp"
+WARNING_SCHEMA = "user_id bigint, ad_id bigint, click_day date, seq bigint, ts timestamp, msg string"
+_GROUP = ["user_id", "ad_id", "period"]
 
 
-class CapKeeper:
-    """Keeps a job's ``warning`` table up to date. ``day_ts`` files a whole click day under one date."""
+@dataclass(frozen=True)
+class Renumbering:
+    """Clicks with the ``click_number`` that a batch has ``given`` them, or has ``taken`` from them."""
 
-    def __init__(self, job: Job, max_count: int):
-        self.cap = ClickCap(max_count)
-        self._warnings = job.keyed_table("warning", WARNING_SCHEMA, self.cap.group, dated_by="day_ts")
-        self._history = History(job, "clicks", Reach(["user_id", "ad_id"]), time="day_ts")
+    given: DataFrame
+    taken: DataFrame
 
-    def update(self, clicks: DataFrame, batch_id: int) -> Refresh:
-        """Returns the clicks of the groups that the batch touched."""
-        day_ts = period_boundary(F.unix_date("click_day").cast("bigint"), DAY)
-        decisive = self.cap.decisive(clicks).select(*clicks.columns, day_ts.alias("day_ts"))
-        refresh = self._history.add(decisive, batch_id)
-        refresh.publish(self._warnings, self.cap.warnings(refresh.events).withColumn("day_ts", day_ts))
-        return refresh
 
-    def warnings(self) -> DataFrame:
-        return self._warnings.read().drop("day_ts")
+class ClickCounter:
+    """Numbers the clicks of each user on each ad across batches, up to one more than the cap.
 
+    A batch goes on from each group's tally: its number of clicks, and which was the last. Stored clicks are read
+    only for a group over the cap that gets a late click, which can push another one out and move the warning.
+    Both are filed by ``period``, the day on which the count started.
+    """
+
+    def __init__(self, job: Job, cap: ClickCap):
+        self._job, self._cap, self._layout = job, cap, {"dated_by": "period", "clustered_by": "user_id"}
+        place = ", ".join(f"{name} {'timestamp' if name == 'ts' else 'bigint'}" for name in cap.order)
+        schema = f"user_id bigint, ad_id bigint, period timestamp, clicks int, {place}"
+        self._tallies = job.keyed_table("history/click_tallies", schema, _GROUP, **self._layout)
+        self._place = F.struct(*cap.order)
+
+    def update(self, clicks: DataFrame, batch_id: int) -> Renumbering:
+        day = F.unix_date("click_day") if self._cap.reset else F.lit(0)
+        decisive = self._cap.decisive(clicks).withColumn("period", period_boundary(day.cast("bigint"), DAY))
+        table = self._job.log_table("history/clicks", schema_of(decisive), **self._layout)
+        days = table.append(decisive, batch_id)
+        fresh = table.written_by(batch_id, days)
+        if table.is_new(batch_id):
+            self._save_tallies(fresh.withColumn("last", self._place), batch_id)
+            return Renumbering(fresh, fresh.limit(0))
+
+        groups = self._job.cached(self._groups(fresh, days, batch_id))
+        continued = (
+            fresh.join(groups.where(~F.col("is_upset")), _GROUP)
+            .withColumn("click_number", F.col("click_number") + F.col("clicks"))
+            .where(F.col("click_number") <= self._cap.max_count + 1)
+        )
+        upset = groups.where("is_upset")
+        earlier = table.read(days, batch_id, with_ids_of(upset, "user_id"))
+        taken = self._job.cached(self._cap.decisive(sharing(upset, *_GROUP)(earlier)))
+        given = self._job.cached(stack(continued, self._cap.decisive(stack(taken, sharing(upset, *_GROUP)(fresh)))))
+        self._save_tallies(given.withColumn("last", F.greatest("last", self._place)), batch_id)
+        return Renumbering(given, taken)
+
+    def _groups(self, fresh: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """The tally of each group in a batch, and whether its clicks have to be numbered anew."""
+        stored = self._tallies.read(days, batch_id, sharing(fresh, *_GROUP))
+        clicks = F.coalesce("clicks", F.lit(0))
+        is_upset = (clicks > 0) & (clicks + F.col("added") > self._cap.max_count) & (F.col("first") < F.col("last"))
+        return (
+            fresh.groupBy(_GROUP)
+            .agg(F.count("*").alias("added"), F.min(self._place).alias("first"))
+            .join(stored.select(*_GROUP, "clicks", self._place.alias("last")), _GROUP, "left")
+            .select(*_GROUP, clicks.alias("clicks"), "last", is_upset.alias("is_upset"))
+        )
+
+    def _save_tallies(self, numbered: DataFrame, batch_id: int) -> None:
+        tallies = numbered.groupBy(_GROUP).agg(F.max("click_number").alias("clicks"), F.max("last").alias("last"))
+        self._job.meanwhile(self._tallies.append, tallies.select("*", "last.*"), batch_id)
+
+
+def _warning_table(job: Job, cap: ClickCap) -> KeyedTable:
+    return job.keyed_table("warning", WARNING_SCHEMA, cap.group)
+
+
+def _province_panes(job: Job) -> Panes:
+    return Panes(job, PROVINCE_WINDOWS, ["province string"], "click_count")
+
+
+def run_blacklist_warnings(
+    job: Job, clicks: DataFrame, cap: int = DAILY_CAP.max_count, reset: bool = True
+) -> DataFrame:
+    """Warn about each user who clicks one ad more than ``cap`` times in a day or, without ``reset``, ever.
+
+    Writes ``warning``. A late click takes its place by event time, so it can move a warning.
+    """
+    rule = ClickCap(cap, reset=reset)
+    counter, warnings = ClickCounter(job, rule), _warning_table(job, rule)
 
-def run_blacklist_warnings(job: Job, clicks: DataFrame, cap: int = DAILY_CAP.max_count) -> DataFrame:
-    """Warn once a day about each user who clicks one ad more than ``cap`` times. Writes ``warning``."""
-    keeper = CapKeeper(job, cap)
-    job.process_events(clicks.select("seq", "user_id", "ad_id", "ts"), keeper.update)
-    return keeper.warnings()
+    def warn(batch: DataFrame, batch_id: int) -> None:
+        warnings.append(rule.warnings_of(counter.update(batch, batch_id).given), batch_id)
+
+    job.process(clicks.select("seq", "user_id", "ad_id", "ts"), in_time(job), warn)
+    return warnings.read()
 
 
 def blacklist_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,27 +120,29 @@ def blacklist_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_blacklist_warnings(job, stream_table(spark, data_dir, "ad_click_log"))
 
 
-def run_ad_clicks_by_province(job: Job, lines: DataFrame, cap: int = DAILY_CAP.max_count) -> DataFrame:
+def run_ad_clicks_by_province(
+    job: Job, lines: DataFrame, cap: int = DAILY_CAP.max_count, reset: bool = True
+) -> DataFrame:
     """Count ad clicks per province over the last hour, every five seconds, without those over the ``cap``.
 
-    Writes the counts to ``count result``, and each capped user, ad and day to ``warning``.
+    The cap starts again each day if ``reset`` is on, and each capped user and ad goes to ``warning``. A window goes
+    to ``count result`` when the stream passes its end or the input ends, and a late click revises it.
     """
-    keeper = CapKeeper(job, cap)
-    panes = History(job, "panes", Reach(["province"], back=PROVINCE_WINDOWS.size))
+    rule = ClickCap(cap, reset=reset)
+    counter, warnings = ClickCounter(job, rule), _warning_table(job, rule)
+    clock, panes = EventClock(job), _province_panes(job)
     counts = job.keyed_table("count result", COUNT_SCHEMA, ["window_end", "province"], dated_by="window_end")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        touched = keeper.update(batch, batch_id)
+        numbers = counter.update(batch.select("seq", "user_id", "ad_id", "province", "ts"), batch_id)
+        job.meanwhile(warnings.append, rule.warnings_of(numbers.given), batch_id)
         gained_and_lost = stack(
-            keeper.cap.passed(touched.events).withColumn("click_count", F.lit(1)),
-            keeper.cap.passed(touched.earlier_events).withColumn("click_count", F.lit(-1)),
+            rule.passed_of(numbers.given).withColumn("click_count", F.lit(1)),
+            rule.passed_of(numbers.taken).withColumn("click_count", F.lit(-1)),
         )
-        pane = period_start("ts", PROVINCE_WINDOWS.slide).alias("ts")
-        changes = gained_and_lost.groupBy(pane, "province").agg(F.sum("click_count").alias("click_count"))
-        refresh = panes.add(changes.where(F.col("click_count") != 0), batch_id)
-        refresh.publish(counts, window_sum(refresh.events, ["province"], PROVINCE_WINDOWS, "click_count"))
+        publish_counts(panes, counts, gained_and_lost, clock.advance(plausible(batch), batch_id), batch_id)
 
-    job.process_events(job.parse(AD_CLICK, lines).drop("city"), count)
+    job.process_and_close(AD_CLICK.inspect(lines), well_formed(job, AD_CLICK), in_time(job), count)
     return counts.read()
 
 
@@ -83,3 +150,35 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped clicks per province and sliding hour of the landed ad click lines."""
     job = Job.in_shared_folder(spark, "ad_clicks_by_province")
     return run_ad_clicks_by_province(job, stream_feed(spark, data_dir, AD_CLICK))
+
+
+def run_closed_province_clicks(
+    job: Job, lines: DataFrame, cap: int = DAILY_CAP.max_count, delay: timedelta = ZERO, reset: bool = False
+) -> DataFrame:
+    """Block clicks over the ``cap`` as they arrive, and append each sliding hour's clicks per province once.
+
+    The cap holds for good, or with ``reset`` for a day. A window goes to ``count result`` when a click ``delay``
+    past its end arrives; one that is still open is only returned, without a ``closed_seq``. Capped users go to
+    ``warning``, and passed clicks that miss any of their windows to ``too_late``.
+    """
+    rule = ClickCap(cap, reset=reset, order=ARRIVAL_ORDER)
+    counter, warnings = ClickCounter(job, rule), job.log_table("warning", WARNING_SCHEMA)
+    table = job.log_table("count result", f"{COUNT_SCHEMA}, closed_seq bigint", dated_by="window_end")
+    counts = ClosedCounts(job, _province_panes(job), table, delay)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        def passed(clicks: DataFrame) -> DataFrame:
+            numbered = counter.update(clicks, batch_id).given
+            job.meanwhile(warnings.append, rule.warnings_of(numbered), batch_id)
+            return rule.passed_of(numbered).select(clicks.columns)
+
+        counts.add(batch.select(AD_CLICK.columns), passed, batch_id)
+
+    job.process(AD_CLICK.inspect(lines), well_formed(job, AD_CLICK), in_arrival_order(job), count)
+    return counts.read()
+
+
+def closed_province_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks per province and sliding hour of the landed lines, capped for good, as each hour closed."""
+    job = Job.in_shared_folder(spark, "closed_province_clicks", console=True)
+    return run_closed_province_clicks(job, stream_feed(spark, data_dir, AD_CLICK))

@@ -1,73 +1,30 @@
 """Login, click-fraud and order alerts as one labelled stream.
 
-Every event and alert names the account or order that it is about as its ``subject_id``.
+Every alert names the account or order that it is about as its ``subject_id``.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, ZERO, shifted
-from shopsignal.operators.filters import known
+from shopsignal.functions.time import shifted
+from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.joins import stack
-from shopsignal.operators.ranking import first_rows
 from shopsignal.plans.accounts.rules import FAILURE_SPAN, consecutive_failures, usable_logins
 from shopsignal.plans.marketing.click_cap import DAILY_CAP
-from shopsignal.plans.payments.orders import PAY_WITHIN, created, creates_and_pays, paid, paid_in_time
+from shopsignal.plans.marketing.click_streams import ClickCounter
+from shopsignal.plans.payments.order_book import OrderBook
+from shopsignal.plans.payments.orders import PAY_WITHIN, creates_and_pays, paid_in_time
+from shopsignal.sources.feeds import AD_CLICK, LOGIN, ORDER
 from shopsignal.sources.tables import stream_table
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_time
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.outputs import RoutedOutputs
 
 ALERT_SCHEMA = "label string, seq bigint, subject_id bigint, alert_ts timestamp"
 
 
-@dataclass(frozen=True)
-class Rule:
-    """How one label's events become its alerts.
-
-    Attributes:
-        alerts: turns events into the ``seq``, subject and time of each alert.
-        decisive: reduces a batch to the events that can ever matter, which are all that is kept.
-    """
-
-    alerts: Callable[[DataFrame], DataFrame]
-    reach: Reach
-    decisive: Callable[[DataFrame], DataFrame] = lambda events: events
-    wait: timedelta = ZERO
-
-
-def _order_timeouts(events: DataFrame) -> DataFrame:
-    first_create = F.min(F.when(created(), F.struct("ts", "seq")))
-    orders = events.groupBy("order_id").agg(
-        first_create["seq"].alias("seq"),
-        first_create["ts"].alias("create_ts"),
-        F.min(F.when(paid(), F.col("ts"))).alias("pay_ts"),
-    )
-    timed_out = known(orders, "create_ts").where(~paid_in_time())
-    return timed_out.select("seq", "order_id", shifted("create_ts", PAY_WITHIN))
-
-
-RULES = {
-    "login": Rule(
-        alerts=lambda logins: consecutive_failures(logins).select("seq", "user_id", "last_fail_ts"),
-        reach=Reach(["subject_id"], back=FAILURE_SPAN),
-    ),
-    "warning": Rule(
-        alerts=lambda clicks: DAILY_CAP.warnings(clicks).select("seq", "user_id", "ts"),
-        reach=Reach(["subject_id"], back=DAY, ahead=DAY),
-        decisive=DAILY_CAP.decisive,
-    ),
-    "timeout": Rule(
-        alerts=_order_timeouts,
-        reach=Reach(["subject_id"], back=None),
-        decisive=lambda events: first_rows(events, ["order_id", "event_type"], ["ts", "seq"], 1),
-        wait=PAY_WITHIN,
-    ),
-}
+def _as_alerts(rows: DataFrame, label: str, seq: str, subject: str, time: Column | str) -> DataFrame:
+    return rows.select(F.lit(label), seq, subject, time).toDF("label", "seq", "subject_id", "alert_ts")
 
 
 def run_alert_routing(job: Job, logins: DataFrame, clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -75,24 +32,44 @@ def run_alert_routing(job: Job, logins: DataFrame, clicks: DataFrame, orders: Da
 
     If the job stops between two outputs, the batch is replayed and completes only the missing ones.
     """
-    account, order = F.col("user_id").alias("subject_id"), F.col("order_id").alias("subject_id")
+    login = job.keyed_table("login", ALERT_SCHEMA, ["seq"], dated_by="alert_ts")
+    warning = job.keyed_table("warning", ALERT_SCHEMA, ["seq"])
+    timeout = job.keyed_table("timeout", ALERT_SCHEMA, ["seq"], clustered_by="subject_id")
+    history = History(job, "logins", Reach(["subject_id"], back=FAILURE_SPAN))
+    counter, book = ClickCounter(job, DAILY_CAP), OrderBook(job)
+
+    def watch_logins(events: DataFrame, batch_id: int) -> None:
+        refresh = history.add(events.withColumn("subject_id", F.col("user_id")), batch_id)
+        pairs = consecutive_failures(refresh.events)
+        refresh.publish(login, _as_alerts(pairs, "login", "seq", "user_id", "last_fail_ts"))
+
+    def watch_clicks(events: DataFrame, batch_id: int) -> None:
+        def alerts(numbered: DataFrame) -> DataFrame:
+            return _as_alerts(DAILY_CAP.warnings_of(numbered), "warning", "seq", "user_id", "ts")
+
+        numbers = counter.update(events, batch_id)
+        warning.revise(alerts(numbers.taken), alerts(numbers.given), batch_id)
+
+    def watch_orders(events: DataFrame, batch_id: int) -> None:
+        decided = job.cached(book.update(events, batch_id).withColumnRenamed("order_id", "subject_id"))
+        timed_out = known(decided, "create_ts").where(~paid_in_time())
+        alerts = _as_alerts(timed_out, "timeout", "create_seq", "subject_id", shifted("create_ts", PAY_WITHIN))
+        timeout.replace_ids(decided, alerts, batch_id)
+
     inputs = {
-        "login": usable_logins(logins).select(account, "seq", "user_id", "event_type", "ts"),
-        "warning": known(clicks, "user_id", "ad_id", "ts").select(account, "seq", "user_id", "ad_id", "ts"),
-        "timeout": creates_and_pays(orders).select(order, "seq", "order_id", "event_type", "ts"),
+        LOGIN: (watch_logins, usable_logins(logins).select("seq", "user_id", "event_type", "ts")),
+        AD_CLICK: (watch_clicks, known(clicks, "ts").select("seq", "user_id", "ad_id", "ts")),
+        ORDER: (watch_orders, creates_and_pays(orders).select("seq", "order_id", "event_type", "ts")),
     }
-    outputs = RoutedOutputs(job, "label", RULES, ALERT_SCHEMA, ["seq"], dated_by="alert_ts")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        for label, rule in RULES.items():
-            events = rule.decisive(batch.where(F.col("label") == label)).select(inputs[label].columns)
-            refresh = History(job, label, rule.reach, wait=rule.wait).add(events, batch_id)
-            alerts = rule.alerts(refresh.events).toDF("seq", "subject_id", "alert_ts")
-            due = alerts.where(refresh.has_passed(F.col("alert_ts")))
-            refresh.publish(outputs.tables[label], due.withColumn("label", F.lit(label)))
-
-    job.process_events(stack(*(events.withColumn("label", F.lit(label)) for label, events in inputs.items())), route)
-    return outputs.read()
+        batch = job.cached(batch)
+        for feed, (watch, stream) in inputs.items():
+            watch(keep_events(batch, "feed", feed.name).select(stream.columns), batch_id)
+
+    events = stack(*(stream.withColumn("feed", F.lit(feed.name)) for feed, (_, stream) in inputs.items()))
+    job.process_and_close(events, in_time(job, list(inputs)), route)
+    return stack(login.read(), warning.read(), timeout.read())
 
 
 def stream_alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from shopsignal.functions.time import MINUTE, period_end
 from shopsignal.operators.filters import known
 from shopsignal.sources.tables import stream_table
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_time
 from shopsignal.streaming.job import Job
 
 FLOOD_REQUESTS = 30
@@ -26,7 +27,7 @@ def run_request_floods(job: Job, requests: DataFrame, threshold: int = FLOOD_REQ
         )
         refresh.publish(floods, minutes.where(F.col("requests") >= threshold))
 
-    job.process_events(known(requests, "ip", "ts").select("ip", "url", "ts"), flag)
+    job.process(known(requests, "ip", "ts").select("seq", "ip", "url", "ts"), in_time(job), flag)
     return floods.read()
 
 

@@ -6,19 +6,22 @@ stragglers for one more minute and is then final.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, SECOND, period_start, shifted
+from shopsignal.functions.time import MINUTE, SECOND, micros
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.lateness import ClosingWindows
-from shopsignal.operators.ranking import PAGE_LABEL, top_n_over_spans
-from shopsignal.operators.windows import sliding_windows, sum_ranges
-from shopsignal.sources.feeds import ACCESS
+from shopsignal.operators.ranking import PAGE_LABEL
+from shopsignal.operators.windows import sliding_windows
+from shopsignal.sources.feeds import ACCESS, access_feed
 from shopsignal.sources.lines import stream_feed
-from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.clock import EventClock, Progress
+from shopsignal.streaming.intake import in_arrival_order, well_formed
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RankingReports, changed_rankings
+from shopsignal.streaming.panes import Panes, top_n_revisable
+from shopsignal.streaming.ranges import Ranges
 
 PAGE_WINDOWS = sliding_windows(10 * MINUTE, 5 * SECOND)
 WATERMARK_DELAY = SECOND
@@ -45,36 +48,34 @@ class PageRankings:
 
     def __init__(self, job: Job, top: int):
         self.table = job.keyed_table("rankings", RANKING_SCHEMA, ["window_end", "place"], dated_by="window_end")
-        self.clock = job.clock()
         self._late = job.log_table("late", LATE_SCHEMA)
-        self._history = History(job, "requests", Reach([], back=PAGE_WINDOWS.size))
-        self._job, self._top = job, top
-
-    def update(self, batch: DataFrame, batch_id: int) -> list[date]:
-        """Returns the days on which rankings changed."""
-        stamped = self._job.cached(self.clock.stamp(self._job.cached(batch), batch_id, WATERMARK_DELAY))
-        self._late.append(late_requests(stamped), batch_id)
-        pane = period_start("ts", PAGE_WINDOWS.slide).alias("ts")
-        ranges = CLOSING.ranges(page_requests(stamped)).where(F.col("first_window") <= F.col("last_window"))
-        counted = ranges.groupBy(pane, "url", "first_window", "last_window").agg(F.count("*").alias("requests"))
-        refresh = self._history.add(counted, batch_id)
-        spans = sum_ranges(refresh.events, ["url"], ["requests"])
-        return refresh.publish(self.table, top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", self._top))
-
-
-def run_hot_pages(job: Job, lines: DataFrame, top: int = TOP_PAGES) -> DataFrame:
+        self._panes = Panes(job, PAGE_WINDOWS, ["url string"], "requests")
+        self._job, self._clock, self._top = job, EventClock(job), top
+
+    def update(self, batch: DataFrame, batch_id: int) -> tuple[Progress, list[date]]:
+        """Take in a cached batch. Returns how far it got, and the days on which rankings changed."""
+        progress = self._clock.advance(batch, batch_id)
+        records = batch.select("seq", "ip", "http_method", "url", "ts")
+        stamped = self._job.cached(progress.stamp(records, WATERMARK_DELAY))
+        self._job.meanwhile(self._late.append, late_requests(stamped), batch_id)
+        counted = CLOSING.ranges(page_requests(stamped))
+        return progress, top_n_revisable(self._panes, self.table, counted, self._top, batch_id)
+
+
+def run_hot_pages(job: Job, lines: DataFrame, top: int = TOP_PAGES, zone: str = "UTC") -> DataFrame:
     """Rank the most fetched URLs of the last ten minutes, every five seconds, from web server log lines.
 
     Writes ``rankings``, in which a revision replaces the window's earlier ranking, their text ``reports``,
-    and the requests that came too ``late`` for all of their windows.
+    and the requests that came too ``late`` for all of their windows. The log's times are those of ``zone``.
     """
-    rankings = PageRankings(job, top)
+    feed, rankings = access_feed(zone), PageRankings(job, top)
     reports = RankingReports(job.folder("reports"), rankings.table, "url", "requests", PAGE_LABEL)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        reports.write(batch_id, rankings.update(batch, batch_id))
+        _, changed_days = rankings.update(batch, batch_id)
+        reports.write(batch_id, changed_days)
 
-    job.process(job.parse(ACCESS, lines), rank)
+    job.process(feed.inspect(lines), well_formed(job, feed), in_arrival_order(job), rank)
     return rankings.table.read()
 
 
@@ -83,27 +84,30 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_hot_pages(Job.in_shared_folder(spark, "hot_pages"), stream_feed(spark, data_dir, ACCESS))
 
 
+def _status(newest: int) -> Column:
+    """A window's status when the stream has got as far as ``newest``, in epoch microseconds."""
+    age = newest - micros(WATERMARK_DELAY) - F.unix_micros("window_end")
+    return F.when(age < 0, "provisional").when(age < micros(CLOSING.lateness), "revisable").otherwise("final")
+
+
 def run_live_page_rankings(job: Job, requests: DataFrame, top: int = TOP_PAGES) -> DataFrame:
     """Feed a live display with every provisional and revised page ranking, from a stream of log records.
 
-    Each micro-batch appends an ``edition`` to ``display`` with the whole ranking of every window that it
-    changed. The ``status`` is ``provisional`` while the window fills, ``revisable`` while it takes
+    Each micro-batch appends an ``edition`` to ``display`` with the whole ranking of every window whose
+    ranking or ``status`` it changed. That is ``provisional`` while the window fills, ``revisable`` while it takes
     stragglers and ``final`` afterwards. A window's latest edition is the one to show.
     """
     rankings = PageRankings(job, top)
     display = job.log_table("display", DISPLAY_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = changed_rankings(rankings.table, batch_id, rankings.update(batch, batch_id))
-        as_of = rankings.clock.after(batch_id)
-        watermark = shifted(as_of, -WATERMARK_DELAY)
-        status = (
-            F.when(watermark < F.col("window_end"), "provisional")
-            .when(watermark < shifted("window_end", CLOSING.lateness), "revisable")
-            .otherwise("final")
-        )
-        edition = F.lit(batch_id).cast("bigint")
-        display.append(changed.withColumns({"edition": edition, "as_of": as_of, "status": status}), batch_id)
-
-    job.process(known(requests, "ts"), publish)
+        progress, changed_days = rankings.update(job.cached(batch), batch_id)
+        passed = Ranges.covering([(progress.before - micros(WATERMARK_DELAY + CLOSING.lateness), progress.now)])
+        matured = rankings.table.during(passed, batch_id + 1).where(_status(progress.before) != _status(progress.now))
+        shown = changed_rankings(rankings.table, batch_id, changed_days).union(matured).distinct()
+        edition, as_of = F.lit(batch_id).cast("bigint"), F.timestamp_micros(F.lit(progress.now))
+        heading = {"edition": edition, "as_of": as_of, "status": _status(progress.now)}
+        display.append(shown.withColumns(heading), batch_id)
+
+    job.process(known(requests, "ts"), in_arrival_order(job), publish)
     return display.read()

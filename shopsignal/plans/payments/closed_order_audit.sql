@@ -14,10 +14,16 @@ with marked as (
             when create_ts is null then 'paid but create not found log'
             when epoch(pay_ts) - epoch(create_ts) < 900 then 'paid successfully'
             else 'paid but already timeout'
-        end as msg
+        end as msg,
+        max(ts) + interval 30 minutes < (select max(ts) from marked where ts <= now() + interval 1 day) as is_closed
     from numbered
     group by order_id, stretch
-    having max(ts) + interval 15 minutes < (select max(ts) from marked)
 )
-select order_id, create_ts, pay_ts, case when msg = 'paid successfully' then 'paid' else 'timeout' end as label, msg
+select
+    order_id,
+    create_ts,
+    pay_ts,
+    case when msg = 'paid successfully' then 'paid' else 'timeout' end as label,
+    msg,
+    is_closed is not true as is_open
 from outcomes

@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import ZERO, shifted
+from shopsignal.functions.time import MINUTE, ZERO
 from shopsignal.operators.joins import stack
+from shopsignal.plans.payments.order_book import OrderBook
 from shopsignal.plans.payments.orders import (
     LABELS,
     PAY_WITHIN,
@@ -23,12 +24,15 @@ from shopsignal.plans.payments.orders import (
 from shopsignal.sources.feeds import ORDER
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table
+from shopsignal.streaming.clock import EventClock, plausible
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_time, well_formed
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
-from shopsignal.streaming.tables import sharing
-from shopsignal.streaming.watermarks import activity_window
+from shopsignal.streaming.tables import with_ids_of
+from shopsignal.streaming.watermarks import TimelyEvents, activity_window, bounded_disorder
 
+ORDER_LATENESS = 15 * MINUTE
 VERDICT_SCHEMA = "seq bigint, order_id bigint, label string, msg string, ts timestamp"
 MILESTONE_SCHEMA = "order_id bigint, create_ts timestamp, pay_ts timestamp"
 
@@ -39,14 +43,16 @@ def run_order_timeouts(job: Job, lines: DataFrame) -> DataFrame:
     Each label has its own output.
     """
     outputs = RoutedOutputs(job, "label", LABELS, VERDICT_SCHEMA, ["seq"], dated_by="ts")
-    history = History(job, "orders", Reach(["order_id"], ahead=PAY_WITHIN), wait=PAY_WITHIN)
+    clock, history = EventClock(job), History(job, "orders", Reach(["order_id"], ahead=PAY_WITHIN), waits=[PAY_WITHIN])
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
-        decided = (F.col("label") == "paid") | refresh.has_passed(F.col("deadline_ts"))
+        progress = clock.advance(plausible(batch), batch_id)
+        events = creates_and_pays(batch).select("seq", "order_id", "event_type", "ts")
+        refresh = history.add(events, batch_id, progress)
+        decided = (F.col("label") == "paid") | progress.has_passed("deadline_ts")
         outputs.route(creation_verdicts(refresh.events).where(decided), refresh.publish)
 
-    job.process_events(creates_and_pays(job.parse(ORDER, lines)).drop("tx_id"), judge)
+    job.process_and_close(ORDER.inspect(lines), well_formed(job, ORDER), in_time(job), judge)
     return outputs.read().drop("ts")
 
 
@@ -59,25 +65,16 @@ def run_order_audit(job: Job, lines: DataFrame) -> DataFrame:
     """Give every order one of four outcomes, also when its payment is late, comes first or stands alone.
 
     Orders paid in time go to ``paid`` and the others to ``timeout``. An order whose outcome changes is
-    withdrawn from the output that it was in. The state store holds two timestamps per order.
+    withdrawn from the output that it was in.
     """
-    outputs = RoutedOutputs(job, "label", LABELS, f"{MILESTONE_SCHEMA}, label string, msg string", ["order_id"])
-    waiting = job.log_table("history/open_orders", MILESTONE_SCHEMA)
-    clock = job.clock()
-
-    def audit(changed: DataFrame, batch_id: int) -> None:
-        changed = job.cached(changed)
-        orders = stack(changed, waiting.written_by(batch_id - 1).join(changed, "order_id", "left_anti"))
-        if job.follow:
-            clock.advance(changed.select(F.greatest("create_ts", "pay_ts").alias("ts")), batch_id)
-            is_open = F.col("pay_ts").isNull() & (shifted("create_ts", PAY_WITHIN) > clock.after(batch_id))
-            waiting.append(orders.where(is_open), batch_id)
-            orders = orders.where(~is_open)
-        for label, table in outputs.tables.items():
-            outcomes = order_status(orders).withColumn("retracted", F.col("label") != label)
-            table.append(outcomes if batch_id > 0 else outcomes.where(~F.col("retracted")), batch_id)
-
-    job.process(order_milestones(job.parse(ORDER, lines)), audit)
+    schema = f"{MILESTONE_SCHEMA}, label string, msg string"
+    outputs, book = RoutedOutputs(job, "label", LABELS, schema, ["order_id"], clustered_by="order_id"), OrderBook(job)
+
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        outcomes = order_status(book.update(batch, batch_id))
+        outputs.route(outcomes, lambda table, rows: table.replace_ids(outcomes, rows, batch_id))
+
+    job.process_and_close(ORDER.inspect(lines), well_formed(job, ORDER), in_time(job), audit)
     return outputs.read()
 
 
@@ -89,16 +86,21 @@ def order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_closed_order_audit(job: Job, lines: DataFrame, grace: timedelta = ZERO) -> DataFrame:
     """Append an order's outcome once it has been quiet for 15 minutes plus ``grace``, and forget the order.
 
-    Writes ``outcomes``, a folder per label. Unlike ``run_order_audit`` it keeps recent orders only and never
-    withdraws a row, so a payment after that time is reported as one without a creation.
+    Writes ``outcomes``. Unlike ``run_order_audit`` it keeps recent orders only and never withdraws a row, so a
+    payment after that time is reported as one without a creation. Events that are more than ``max_lateness``
+    behind, by default 15 minutes, go to ``too_late``. Orders that are not quiet yet are returned as ``is_open``.
     """
-    events = job.watermarked(creates_and_pays(job.parse(ORDER, lines)))
-    milestones = order_milestones(events, activity_window(PAY_WITHIN + grace))
-    return job.append_to("outcomes", order_status(milestones), partition_by=["label"])
+    timely = TimelyEvents(job, creates_and_pays(job.parse(ORDER, lines)), ORDER_LATENESS)
+
+    def outcomes(events: DataFrame) -> DataFrame:
+        stretch = activity_window(PAY_WITHIN + grace)
+        return order_status(order_milestones(bounded_disorder(events, timely.lateness), stretch))
+
+    return timely.append_closed("outcomes", outcomes)
 
 
 def closed_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of the orders that have gone quiet in the landed order lines."""
+    """The outcomes of the orders in the landed order lines, whether they have gone quiet or are still open."""
     job = Job.in_shared_folder(spark, "closed_order_audit")
     return run_closed_order_audit(job, stream_feed(spark, data_dir, ORDER))
 
@@ -108,21 +110,22 @@ def run_order_status(job: Job, logged: DataFrame, lines: DataFrame) -> DataFrame
 
     ``old_status`` keeps what the log alone said, and is null for orders that only the lines have.
     """
-    statuses = job.keyed_table("order_status", f"{MILESTONE_SCHEMA}, old_status string, status string", ["order_id"])
+    schema = f"{MILESTONE_SCHEMA}, old_status string, status string"
+    statuses = job.keyed_table("order_status", schema, ["order_id"], clustered_by="order_id")
 
     def load(batch_id: int) -> None:
         statuses.append(order_milestones(logged).withColumns({"old_status": outcome(), "status": outcome()}), batch_id)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         touched = job.cached(order_milestones(batch))
-        stored = statuses.read(before=batch_id, part=sharing(touched, "order_id"))
+        stored = statuses.read(before=batch_id, part=with_ids_of(touched, "order_id"))
         merged = stack(stored, touched).groupBy("order_id").agg(
             *(F.min(name).alias(name) for name in ("create_ts", "pay_ts", "old_status"))
         )
         statuses.append(merged.withColumn("status", outcome()), batch_id)
 
     job.load_once(load)
-    job.process(job.parse(ORDER, lines), upsert)
+    job.process(ORDER.inspect(lines), well_formed(job, ORDER), in_time(job), upsert)
     return statuses.read()
 
 

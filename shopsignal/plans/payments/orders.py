@@ -21,6 +21,7 @@ NOT_CREATED = "paid but create not found log"
 TIMEOUT_PREFIX = "timeout："
 
 LABELS = ("paid", "timeout")
+TRIED_DEADLINE_MINUTES = (1, 2, 5, 10, 15, 20, 30, 60, 120)
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # The rank of a quantile is off by at most one part in this many.
 LATENCY_ACCURACY = 2000
@@ -137,6 +138,27 @@ def order_conversion_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_deadline_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders other deadlines than 15 minutes would time out, and how many of those are paid after all."""
+    orders, paid_orders = F.count("*"), F.count("pay_ts")
+
+    def with_deadline(minutes: int) -> Column:
+        in_time = F.count_if(paid_in_time(minutes * MINUTE))
+        return F.struct(
+            F.lit(minutes).alias("deadline_minutes"),
+            orders.alias("created"),
+            in_time.alias("paid_in_time"),
+            (paid_orders - in_time).alias("paid_late"),
+            (orders - paid_orders).alias("unpaid"),
+            (orders - in_time).alias("timed_out"),
+            (F.count_if(paid_in_time()) - in_time).alias("extra_timeouts"),
+            F.try_divide(orders - in_time, orders).alias("timeout_rate"),
+        )
+
+    deadlines = F.array(*map(with_deadline, TRIED_DEADLINE_MINUTES)).alias("deadlines")
+    return known(read_milestones(spark, data_dir), "create_ts").agg(deadlines).select(F.inline("deadlines"))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders waiting for payment at every whole minute, and how many of them will time out."""
     minutes = tumbling_windows(MINUTE)

@@ -2,56 +2,81 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, shifted
-from shopsignal.operators.filters import known
+from shopsignal.functions.time import MINUTE, ZERO, shifted
+from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.joins import stack
 from shopsignal.plans.payments.reconciliation import (
     MATCHED,
     RECEIPT_AFTER,
     RECEIPT_BEFORE,
     STATUSES,
+    is_valid_payment,
     reconcile,
-    valid_payments,
 )
 from shopsignal.sources.feeds import ORDER, RECEIPT
 from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import stream_table
+from shopsignal.streaming.clock import EventClock, plausible
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_time, well_formed
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RoutedOutputs
-from shopsignal.streaming.watermarks import activity_window
+from shopsignal.streaming.watermarks import TimelyEvents, activity_window, bounded_disorder
 
+BOTH_FEEDS = (ORDER, RECEIPT)
+TRANSACTION_LATENESS = 15 * MINUTE
 ALARMING_SILENCE = 30 * MINUTE
+# Every minute of allowed lateness delays an alarm by a minute.
+ALARM_LATENESS = 5 * MINUTE
 RECONCILED_SCHEMA = (
     "status string, tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
     "receipt_seq bigint, pay_channel string, receipt_ts timestamp, ts timestamp"
 )
 
 
+def transactions(records: DataFrame) -> DataFrame:
+    """The payments and the receipts among the records of both feeds."""
+    relevant = records.where((F.col("feed") == RECEIPT.name) | is_valid_payment())
+    return relevant.select("feed", "seq", "order_id", "tx_id", "pay_channel", "ts")
+
+
+def deadline() -> Column:
+    """The last time that a partner of a payment or receipt can have."""
+    is_payment = F.col("order_id").isNotNull()
+    return F.when(is_payment, shifted("ts", RECEIPT_AFTER)).otherwise(shifted("ts", RECEIPT_BEFORE))
+
+
+def transaction_history(job: Job) -> History:
+    waits = [RECEIPT_BEFORE, RECEIPT_AFTER]
+    return History(job, "transactions", Reach(["tx_id"], max(waits), max(waits)), waits=waits)
+
+
+def _reconcile(events: DataFrame, lateness: timedelta = ZERO) -> DataFrame:
+    payments, receipts = (bounded_disorder(keep_events(events, "feed", feed.name), lateness) for feed in BOTH_FEEDS)
+    return reconcile(payments.drop("feed", "pay_channel"), receipts.drop("feed", "order_id"))
+
+
 def run_reconcile_payments(job: Job, order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Match a stream of order lines with a stream of receipt lines, however far either lags behind.
 
-    Writes ``matched``, ``unmatched_payment`` and ``unmatched_receipt``. A row is reported as unmatched once
-    its wait is over, and is withdrawn if its partner arrives after all.
+    Writes ``matched``, ``unmatched_payment`` and ``unmatched_receipt``. A row is reported as unmatched only once
+    both feeds have passed its deadline, and is withdrawn if its partner arrives after all.
     """
     outputs = RoutedOutputs(job, "status", STATUSES, RECONCILED_SCHEMA, ["pay_seq", "receipt_seq"], dated_by="ts")
-    longest_wait = max(RECEIPT_BEFORE, RECEIPT_AFTER)
-    history = History(job, "transactions", Reach(["tx_id"], longest_wait, longest_wait), wait=longest_wait)
-    payments, receipts = valid_payments(job.parse(ORDER, order_lines)), job.parse(RECEIPT, receipt_lines)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
-        reconciled = reconcile(
-            known(refresh.events, "order_id").select(payments.columns),
-            known(refresh.events, "pay_channel").select(receipts.columns),
-        ).withColumn("ts", F.coalesce("pay_ts", "receipt_ts"))
-        decided = (F.col("status") == MATCHED) | refresh.has_passed(shifted("ts", longest_wait))
+    clock, history = EventClock(job, BOTH_FEEDS), transaction_history(job)
+
+    def match(records: DataFrame, batch_id: int) -> None:
+        progress = clock.advance(plausible(records), batch_id)
+        refresh = history.add(transactions(records), batch_id, progress)
+        reconciled = _reconcile(refresh.events).withColumn("ts", F.coalesce("pay_ts", "receipt_ts"))
+        decided = (F.col("status") == MATCHED) | progress.has_passed(shifted(deadline(), timedelta.resolution))
         outputs.route(reconciled.where(decided), refresh.publish)
 
-    job.process_events(stack(payments, receipts), match)
+    lines = stack(ORDER.inspect(order_lines), RECEIPT.inspect(receipt_lines))
+    job.process_and_close(lines, well_formed(job, *BOTH_FEEDS), in_time(job, BOTH_FEEDS), match)
     return outputs.read().drop("ts")
 
 
@@ -62,18 +87,20 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_closed_reconciliation(job: Job, order_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Match payments with receipts in a stream-stream join. Appends to ``reconciled``, a folder per status.
+    """Match payments with receipts in a stream-stream join, and append the results to ``reconciled``.
 
-    Unlike ``run_reconcile_payments`` it never withdraws a row and keeps only those that are still waiting.
-    Rows that are more than ``max_lateness`` behind are ignored.
+    Unlike ``run_reconcile_payments`` it never withdraws a row and keeps only those that are still waiting, which
+    it returns as ``is_open``. Rows that are more than ``max_lateness`` behind the slower feed, by default 15
+    minutes, go to ``too_late``.
     """
-    payments = job.watermarked(valid_payments(job.parse(ORDER, order_lines)))
-    receipts = job.watermarked(job.parse(RECEIPT, receipt_lines))
-    return job.append_to("reconciled", reconcile(payments, receipts), partition_by=["status"])
+    feeds = zip(BOTH_FEEDS, (order_lines, receipt_lines))
+    records = stack(*(job.parse(feed, lines).withColumn("feed", F.lit(feed.name)) for feed, lines in feeds))
+    timely = TimelyEvents(job, transactions(records), TRANSACTION_LATENESS, BOTH_FEEDS)
+    return timely.append_closed("reconciled", lambda events: _reconcile(events, timely.lateness))
 
 
 def closed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches among the landed payments and receipts, and the leftovers whose wait both feeds have passed."""
+    """The matches among the landed payments and receipts, and the leftovers, given up or still waiting."""
     job = Job.in_shared_folder(spark, "closed_reconciliation")
     return run_closed_reconciliation(job, stream_feed(spark, data_dir, ORDER), stream_feed(spark, data_dir, RECEIPT))
 
@@ -82,14 +109,20 @@ def run_silent_pay_channels(job: Job, receipts: DataFrame, silence: timedelta =
     """Append to ``alarms`` whenever a payment channel has sent no receipt for more than ``silence``.
 
     The receipts of the other channels move the watermark, so the alarm comes while the channel is still down.
+    Receipts that are more than ``max_lateness`` behind, by default five minutes, go to ``too_late``. The alarms
+    that will follow if a channel sends nothing more are returned as ``is_open``.
     """
-    reported = job.watermarked(known(receipts, "pay_channel", "ts"))
-    stretches = reported.groupBy("pay_channel", activity_window(silence)).agg(
-        shifted(F.max("ts"), silence).alias("alarm_ts"),
-        F.min("ts").alias("active_since"),
-        F.count("*").alias("receipts"),
-    )
-    return job.append_to("alarms", stretches.drop("session_window"))
+    timely = TimelyEvents(job, known(receipts, "pay_channel", "ts"), ALARM_LATENESS)
+
+    def alarms(reported: DataFrame) -> DataFrame:
+        stretches = bounded_disorder(reported, timely.lateness).groupBy("pay_channel", activity_window(silence))
+        return stretches.agg(
+            shifted(F.max("ts"), silence).alias("alarm_ts"),
+            F.min("ts").alias("active_since"),
+            F.count("*").alias("receipts"),
+        ).drop("session_window")
+
+    return timely.append_closed("alarms", alarms)
 
 
 def silent_pay_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,13 @@ RECEIPT_AFTER = 5 * SECOND
 MATCHED, UNMATCHED_PAYMENT, UNMATCHED_RECEIPT = STATUSES = ("matched", "unmatched_payment", "unmatched_receipt")
 
 
+def is_valid_payment() -> Column:
+    """Whether an order event is a ``pay`` that names a transaction."""
+    return paid() & (F.col("tx_id") != "")
+
+
 def valid_payments(order_events: DataFrame) -> DataFrame:
-    """The ``pay`` events that name a transaction."""
-    return known(order_events, "ts").where(paid() & (F.col("tx_id") != "")).select("seq", "order_id", "tx_id", "ts")
+    return known(order_events, "ts").where(is_valid_payment()).select("seq", "order_id", "tx_id", "ts")
 
 
 def _status(pay_seq: str, receipt_seq: str) -> Column:

@@ -5,7 +5,13 @@ with marked as (
 ), numbered as (
     select *, count(*) filter (resumes) over (partition by pay_channel order by ts) as stretch from marked
 )
-select pay_channel, max(ts) + interval 30 minutes as alarm_ts, min(ts) as active_since, count(*) as receipts
+select
+    pay_channel,
+    max(ts) + interval 30 minutes as alarm_ts,
+    min(ts) as active_since,
+    count(*) as receipts,
+    (alarm_ts + interval 300001 milliseconds <= (
+        select date_trunc('millisecond', max(ts)) from marked where ts <= now() + interval 1 day
+    )) is not true as is_open
 from numbered
 group by pay_channel, stretch
-having epoch_us(alarm_ts) <= (select (epoch_us(max(ts)) // 1000 - 1) * 1000 from marked)

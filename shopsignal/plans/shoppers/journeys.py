@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import MINUTE, calendar_day, shifted
+from shopsignal.functions.time import HOUR, MINUTE, micros, shifted
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.funnels import moment, next_step
-from shopsignal.operators.joins import lookup, stack
+from shopsignal.operators.joins import stack
 from shopsignal.operators.pairs import repeated_pairs
 from shopsignal.operators.sequences import match_timeouts
 from shopsignal.operators.sessions import merge_sessions, session_pieces
 from shopsignal.plans.behavior import BUY, CART, FAVOURITE, VIEW, did
 from shopsignal.sources.tables import read_table, stream_table
+from shopsignal.streaming.clock import EventClock, plausible
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_time
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.tables import KeyedTable
+from shopsignal.streaming.ranges import Ranges
+from shopsignal.streaming.tables import sharing
 
 SESSION_GAP = 30 * MINUTE
+LONG_SESSION = 12 * HOUR
 SESSION_SCHEMA = (
     "user_id bigint, session_start timestamp, session_end timestamp, events bigint, views bigint, buys bigint"
 )
@@ -28,34 +32,32 @@ def run_user_sessions(job: Job, events: DataFrame) -> DataFrame:
     """Cut a behavior stream into ``sessions`` per user, ended by more than 30 minutes of silence.
 
     Sessions are their own state: a batch is merged with the stored sessions that it comes near, so a late
-    event can extend one or join two.
+    event can extend one or join two. Sessions are found by their end, and the few that last over twelve hours
+    are also listed apart, so no batch has to look further ahead than that.
     """
-    sessions = job.keyed_table("sessions", SESSION_SCHEMA, ["user_id", "session_start"], dated_by="session_end")
+    key = ["user_id", "session_start"]
+    sessions = job.keyed_table("sessions", SESSION_SCHEMA, key, dated_by="session_end")
+    long_sessions = job.keyed_table("history/long_sessions", SESSION_SCHEMA, key)
+    is_long = F.col("session_end") > shifted("session_start", LONG_SESSION)
     measures = {"events": F.count("*"), "views": F.count_if(did(VIEW)), "buys": F.count_if(did(BUY))}
 
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        pieces = session_pieces(batch, "user_id", SESSION_GAP, measures)
-        if sessions.last_day(before=batch_id) is None:
-            sessions.append(merge_sessions(pieces, "user_id", SESSION_GAP, measures), batch_id)
-            return
-        pieces = job.cached(pieces)
-        near = _sessions_near(sessions, pieces, batch_id)
-        sessions.revise(near, merge_sessions(stack(near, pieces), "user_id", SESSION_GAP, measures), batch_id)
-
-    job.process_events(known(events, "user_id", "ts").select("user_id", "behavior", "ts"), extend)
-    return sessions.read()
+    def stored_near(pieces: DataFrame, batch_id: int) -> DataFrame:
+        if sessions.is_new(batch_id):
+            return sessions.read([])
+        spans, own = Ranges.of_times(pieces, "session_start", "session_end"), sharing(pieces, "user_id")
+        ends = spans.widened(micros(SESSION_GAP), micros(SESSION_GAP + LONG_SESSION))
+        short = sessions.during(ends, batch_id, own).where(~is_long)
+        return job.cached(short.union(long_sessions.read(before=batch_id, part=own)))
 
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        pieces = job.cached(session_pieces(batch, "user_id", SESSION_GAP, measures))
+        near = stored_near(pieces, batch_id)
+        merged = job.cached(merge_sessions(stack(near, pieces), "user_id", SESSION_GAP, dict.fromkeys(measures, F.sum)))
+        job.meanwhile(long_sessions.revise, near.where(is_long), merged.where(is_long), batch_id)
+        sessions.revise(near, merged, batch_id)
 
-def _sessions_near(sessions: KeyedTable, pieces: DataFrame, batch_id: int) -> DataFrame:
-    """The stored sessions that lie between a user's new pieces or within the gap of them."""
-    reach = pieces.groupBy("user_id").agg(
-        shifted(F.min("session_start"), -SESSION_GAP).alias("since"),
-        shifted(F.max("session_end"), SESSION_GAP).alias("until"),
-    )
-    first_day = reach.agg(F.min(calendar_day("since"))).first()[0]
-    days = sessions.days(since=first_day) if first_day else []
-    in_reach = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return sessions.read(days, batch_id, lambda stored: lookup(stored, reach, ["user_id"]).where(in_reach))
+    job.process(known(events, "user_id", "ts").select("seq", "user_id", "behavior", "ts"), in_time(job), extend)
+    return sessions.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +70,15 @@ def run_abandoned_carts(job: Job, events: DataFrame) -> DataFrame:
     """Report each item put in a cart and not bought within 15 minutes. Writes ``abandoned_carts``."""
     carts = job.keyed_table("abandoned_carts", CART_SCHEMA, ["seq"], dated_by="cart_ts")
     keys = ["user_id", "item_id"]
-    history = History(job, "carts_and_buys", Reach(keys, ahead=BUY_WITHIN), wait=BUY_WITHIN)
+    clock, history = EventClock(job), History(job, "carts_and_buys", Reach(keys, ahead=BUY_WITHIN), waits=[BUY_WITHIN])
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        refresh = history.add(batch, batch_id)
+        progress = clock.advance(plausible(job.cached(batch)), batch_id)
+        refresh = history.add(batch, batch_id, progress)
         unbought = match_timeouts(refresh.events, keys, did(CART), did(BUY), BUY_WITHIN)
-        expired = unbought.where(refresh.has_passed(F.col("deadline_ts")))
-        refresh.publish(carts, expired.withColumnRenamed("ts", "cart_ts"))
+        refresh.publish(carts, unbought.where(progress.has_passed("deadline_ts")).withColumnRenamed("ts", "cart_ts"))
 
-    job.process_events(known(events.where(did(CART, BUY)), *keys, "ts").drop("category_id"), report)
+    job.process_and_close(known(events.where(did(CART, BUY)), *keys, "ts").drop("category_id"), in_time(job), report)
     return carts.read()
 
 

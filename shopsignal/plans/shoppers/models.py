@@ -14,19 +14,21 @@ DAILY_DECAY = 0.9
 SEGMENTS = 5
 
 
-def score_next_day_purchases(events: DataFrame) -> DataFrame:
+def score_next_day_purchases(events: DataFrame, training_days: int = TRAINING_DAYS) -> DataFrame:
     """For each user seen before the last day, the ``score`` for buying on it and whether they ``bought``.
 
-    The model learns how the days before yesterday, and before the day before, predicted buying on those
-    days. It is then applied to the days before the last one, whose events it never sees.
+    For each of the ``training_days`` days before the last, the model learns how all earlier days predicted buying
+    on it. It is then applied to the days before the last one, whose events it never sees.
     """
+    if training_days < 1:
+        raise ValueError("the model needs at least one day to learn from")
     days_before = F.col("age") - F.col("target_age")
     weight = F.when(days_before > 0, F.pow(F.lit(DAILY_DECAY), days_before - 1)).otherwise(0.0)
     profiles = materialize(
         with_age(events)
         .groupBy("user_id", "age")
         .agg(*action_counts())
-        .withColumn("target_age", F.explode(F.lit(list(range(TRAINING_DAYS + 1)))))
+        .withColumn("target_age", F.explode(F.lit(list(range(training_days + 1)))))
         .groupBy("user_id", "target_age")
         .agg(
             *(F.sum(F.col(name) * weight).alias(name) for name in ACTION_COUNTS),
@@ -42,9 +44,9 @@ def score_next_day_purchases(events: DataFrame) -> DataFrame:
     return scored.select("user_id", "score", "bought")
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each user was to buy on the last logged day, learned from the days before it."""
-    return score_next_day_purchases(known(read_table(spark, data_dir, "behavior_log"), "user_id", "ts"))
+def purchase_propensity(spark: SparkSession, data_dir: str, training_days: int = TRAINING_DAYS) -> DataFrame:
+    """How likely each user was to buy on the last logged day, learned from the ``training_days`` before it."""
+    return score_next_day_purchases(known(read_table(spark, data_dir, "behavior_log"), "user_id", "ts"), training_days)
 
 
 def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from shopsignal.sources.lines import stream_feed
 from shopsignal.sources.tables import read_table, stream_table
 from shopsignal.streaming.aggregates import add_to_counts, first_sightings, running_counts, stored_windows
 from shopsignal.streaming.history import History, Reach
+from shopsignal.streaming.intake import in_arrival_order, in_time, well_formed
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, sharing
-from shopsignal.streaming.watermarks import event_window
+from shopsignal.streaming.watermarks import bounded, event_window
 
 
 def _hourly_table(job: Job, name: str, measures: str) -> KeyedTable:
@@ -29,7 +30,7 @@ def run_page_views(job: Job, lines: DataFrame) -> DataFrame:
     """Count page views per hour from a stream of behavior lines. Upserts ``page_views``."""
     views = keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW)
     totals = _hourly_table(job, "page_views", "views bigint")
-    job.process(running_counts(job.bounded(views), [], HOURLY, "views"), totals.append)
+    job.process(running_counts(bounded(job, views), [], HOURLY, "views"), totals.append)
     return totals.read()
 
 
@@ -50,7 +51,7 @@ def run_unique_visitors(job: Job, lines: DataFrame, behavior: str = VIEW) -> Dat
         increments = job.cached(newcomers.groupBy("window_end").agg(F.count("*").alias("visitors")))
         add_to_counts(totals, increments, "visitors", batch_id)
 
-    job.process(first_sightings(job.bounded(views), "user_id", HOURLY), count)
+    job.process(first_sightings(bounded(job, views), "user_id", HOURLY), count)
     return totals.read()
 
 
@@ -68,7 +69,7 @@ def run_unique_visitors_bitmap(job: Job, lines: DataFrame, bits: int = BITMAP_BI
     """
     offset = bitmap_offset(F.col("user_id"), bits)
     views = keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW)
-    pieces = bitmap_pieces(job.bounded(views), [event_window(HOURLY)], offset)
+    pieces = bitmap_pieces(bounded(job, views), [event_window(HOURLY)], offset)
     piece_counts = job.keyed_table(
         "history/bitmap_pieces",
         "window_end timestamp, piece bigint, set_bits bigint",
@@ -99,17 +100,16 @@ def run_running_visitors(job: Job, events: DataFrame) -> DataFrame:
     rises = job.log_table("rises", f"{sightings.schema}, visitors_so_far bigint")
     totals = _hourly_table(job, "visitors", "visitors bigint")
 
-    def number(batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch runs without adaptive execution, which the busiest hour needs. A stored one has it.
-        sightings.append(batch, batch_id)
-        newcomers = sightings.written_by(batch_id)
+    def number(newcomers: DataFrame, batch_id: int) -> None:
         numbered = with_row_number(newcomers, ["window_end"], ["seq"], "arrival")
         continued = lookup(numbered, stored_windows(totals, newcomers, batch_id), ["window_end"], "left")
         so_far = F.col("arrival") + F.coalesce("visitors", F.lit(0))
         rises.append(continued.withColumn("visitors_so_far", so_far), batch_id)
         add_to_counts(totals, newcomers.withColumn("visitors", F.lit(1)), "visitors", batch_id)
 
-    job.process(first_sightings(job.bounded(views), "user_id", HOURLY), number)
+    # A stateful batch runs without adaptive execution, which the busiest hour needs. A stored one has it.
+    firsts = first_sightings(bounded(job, views), "user_id", HOURLY)
+    job.process(firsts, sightings.stored, in_arrival_order(job), number)
     return rises.read()
 
 
@@ -140,7 +140,7 @@ def run_hourly_counts(job: Job, logged: DataFrame, lines: DataFrame) -> DataFram
         refresh.publish(counts, hours)
 
     job.load_once(lambda batch_id: upsert(logged, batch_id, streamed=False))
-    job.process(job.parse(BEHAVIOR, lines), upsert)
+    job.process(BEHAVIOR.inspect(lines), well_formed(job, BEHAVIOR), in_time(job), upsert)
     return counts.read()
 
 

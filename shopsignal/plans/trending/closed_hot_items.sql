@@ -1 +1,2 @@
-select * from $hot_items where window_end < (select max(ts) from $behavior_lines where behavior = 'pv')
+with clock as (select max(ts) as newest from $behavior_lines where behavior = 'pv' and ts <= now() + interval 1 day)
+select *, coalesce(window_end + interval 10 minutes >= (from clock), true) as is_open from $hot_items

@@ -18,13 +18,15 @@ from shopsignal.plans.behavior import VIEW, read_views
 from shopsignal.sources.feeds import BEHAVIOR
 from shopsignal.sources.lines import stream_feed
 from shopsignal.storage import materialize, new_folder, write_table
-from shopsignal.streaming.aggregates import running_counts, top_n_revisable
+from shopsignal.streaming.intake import in_time, well_formed
 from shopsignal.streaming.job import Job
 from shopsignal.streaming.outputs import RankingReports
-from shopsignal.streaming.watermarks import closed_top_n
+from shopsignal.streaming.panes import Panes, top_n_revisable
+from shopsignal.streaming.watermarks import TimelyEvents, bounded_disorder, closed_top_n
 
 ITEM_WINDOWS = sliding_windows(HOUR, 5 * MINUTE)
 TOP_ITEMS = 5
+VIEW_LATENESS = 10 * MINUTE
 RANKING_SCHEMA = "window_end timestamp, place int, item_id bigint, views bigint"
 
 
@@ -33,15 +35,15 @@ def run_hot_items(job: Job, lines: DataFrame, top: int = TOP_ITEMS) -> DataFrame
 
     Writes ``rankings`` and their text ``reports``. A late view revises the windows that it falls in.
     """
-    views = keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW)
+    panes = Panes(job, ITEM_WINDOWS, ["item_id bigint"], "views")
     rankings = job.keyed_table("rankings", RANKING_SCHEMA, ["window_end", "place"], dated_by="window_end")
     reports = RankingReports(job.folder("reports"), rankings, "item_id", "views", ITEM_LABEL)
 
-    def rank(risen: DataFrame, batch_id: int) -> None:
-        changed_days = top_n_revisable(job, rankings, risen, "item_id", "views", top, batch_id)
-        reports.write(batch_id, changed_days)
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        views = ITEM_WINDOWS.ranges(keep_events(batch, "behavior", VIEW))
+        reports.write(batch_id, top_n_revisable(panes, rankings, views, top, batch_id))
 
-    job.process(running_counts(job.bounded(views), ["item_id"], ITEM_WINDOWS, "views"), rank)
+    job.process(BEHAVIOR.inspect(lines), well_formed(job, BEHAVIOR), in_time(job), rank)
     return rankings.read()
 
 
@@ -54,14 +56,19 @@ def run_closed_hot_items(job: Job, lines: DataFrame, top: int = TOP_ITEMS) -> Da
     """Append each window's item ranking to ``rankings`` once, when the watermark closes the window.
 
     Unlike ``run_hot_items`` it never revises a ranking and keeps state for open windows only. Views that
-    are more than ``max_lateness`` behind miss the windows that have closed.
+    are more than ``max_lateness`` behind, by default ten minutes, go to ``too_late``. The rankings of windows
+    that have not closed are returned as ``is_open``.
     """
-    views = job.watermarked(keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW))
-    return job.append_to("rankings", closed_top_n(views, "item_id", ITEM_WINDOWS, "views", top))
+    timely = TimelyEvents(job, keep_events(job.parse(BEHAVIOR, lines), "behavior", VIEW), VIEW_LATENESS)
+
+    def rankings(views: DataFrame) -> DataFrame:
+        return closed_top_n(bounded_disorder(views, timely.lateness), "item_id", ITEM_WINDOWS, "views", top)
+
+    return timely.append_closed("rankings", rankings)
 
 
 def closed_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item rankings of those windows that the landed behavior lines have closed."""
+    """The item rankings of the landed behavior lines, and whether those lines have closed each window."""
     job = Job.in_shared_folder(spark, "closed_hot_items")
     return run_closed_hot_items(job, stream_feed(spark, data_dir, BEHAVIOR))
 

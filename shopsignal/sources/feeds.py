@@ -6,15 +6,11 @@ functions take a batch or a stream with the columns ``seq`` and ``line``.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.parsing import parse_epoch_seconds, parse_integer, parse_log_date
-from shopsignal.functions.time import ZERO
-
-QUARANTINE_SCHEMA = "seq bigint, line string, error string"
 
 
 @dataclass(frozen=True)
@@ -59,7 +55,7 @@ class Feed:
         return {field.name: field.convert(F.get(texts, at)) for at, field in enumerate(self.layout) if field}
 
     def inspect(self, lines: DataFrame) -> DataFrame:
-        """Every line with its converted fields, its ``field_count`` and its first ``error``, if any."""
+        """Every line's ``feed`` and converted fields, or else its first ``error`` and the ``line`` itself."""
         texts = F.col("texts")
         converted = F.struct(
             *(value.alias(name) for name, value in self.convert(texts).items()),
@@ -71,9 +67,10 @@ class Feed:
                 error = error.when(F.col(field.name).isNull(), field.error)
         # Filters cannot be pushed through a generator, so each line is split and converted just once.
         return (
-            lines.select("seq", "line", F.split("line", self.separator).alias("texts"))
-            .select("seq", "line", F.inline(F.array(converted)))
-            .withColumn("error", error)
+            lines.withColumn("texts", F.split("line", self.separator))
+            .select(*lines.columns, F.inline(F.array(converted)))
+            .withColumns({"feed": F.lit(self.name), "error": error, "line": F.when(error.isNotNull(), F.col("line"))})
+            .drop("field_count")
         )
 
     def records(self, lines: DataFrame) -> DataFrame:
@@ -85,9 +82,9 @@ class Feed:
         return self.inspect(lines).where(F.col("error").isNotNull()).select("seq", "line", "error")
 
 
-def access_feed(utc_offset: timedelta = ZERO) -> Feed:
-    """The log of a web server whose clock runs at ``utc_offset``. The zone that a line states is ignored."""
-    time = Field("ts", "timestamp", lambda text: parse_log_date(text, utc_offset), "bad_time")
+def access_feed(zone: str = "UTC") -> Feed:
+    """The log of a web server in a ``zone`` such as Asia/Shanghai or +08:00. The zone in a line is ignored."""
+    time = Field("ts", "timestamp", lambda text: parse_log_date(text, zone), "bad_time")
     return Feed("access", " ", (Field("ip"), Field("user_id"), None, time, None, Field("http_method"), Field("url")))
 
 

@@ -1,10 +1,11 @@
 """Unparsed lines from text files or from the landing table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsignal.sources.feeds import Feed
 from shopsignal.sources.tables import file_stream, read_table, stream_table, streamable_path
+from shopsignal.storage import materialize
 
 LINE_SCHEMA = "seq bigint, line string"
 
@@ -40,13 +41,19 @@ def read_bare_lines(spark: SparkSession, path: str, streaming: bool = False, lin
     return reader.text(streamable_path(spark, path), lineSep=line_end).select(split, F.col("value").alias("line"))
 
 
-def number_lines(bare_lines: DataFrame, first_seq: int = 0) -> DataFrame:
-    """``seq`` and ``line`` for a batch straight from ``read_bare_lines``, by file name and place in the file.
+def number_lines(bare_lines: DataFrame) -> tuple[DataFrame, int]:
+    """``seq`` and ``line`` for a batch straight from ``read_bare_lines``, and the number of lines.
 
-    The numbers have gaps and may differ between runs, so store the result before using it.
+    They count from 0 by file name and place in the file. No line is shuffled: a first pass measures each split,
+    and the broadcast table has one row per split, as has the list of tasks that Spark makes for any scan.
     """
-    in_order = bare_lines.withColumn("_row", F.monotonically_increasing_id()).orderBy("split", "_row")
-    return in_order.select((F.monotonically_increasing_id() + first_seq).alias("seq"), "line")
+    rows = bare_lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("split").agg(F.min("_row").alias("_first_row"), F.count("*").alias("lines"))
+    earlier_lines = F.sum("lines").over(Window.orderBy("split")) - F.col("lines")
+    splits = materialize(splits.withColumn("_shift", earlier_lines - F.col("_first_row")))
+    numbered = rows.join(F.broadcast(splits), "split", "left")
+    total = splits.agg(F.sum("lines")).first()[0] or 0
+    return numbered.select((F.col("_row") + F.col("_shift")).alias("seq"), "line"), total
 
 
 def lines_of(landed: DataFrame, feed: Feed) -> DataFrame:

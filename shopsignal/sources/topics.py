@@ -4,7 +4,9 @@ A location is either ``kafka://host:port[,host:port]``, which needs Spark's Kafk
 path, or a folder of Parquet files with the connector's columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +18,71 @@ from shopsignal.storage import Location
 BEHAVIOR_TOPIC = "hotitems"
 MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset bigint"
 BROKER_PREFIX = "kafka://"
-MAX_TOPIC_PARTITIONS = 4096
+MAX_TOPIC_PARTITIONS = 2**16
 
 
 def broker_options(location: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": location.removeprefix(BROKER_PREFIX)}
 
 
-def subscription_options(topics: Sequence[str]) -> dict[str, str]:
-    """Options that read ``topics``, or all topics if there are none, from their first message."""
-    subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
-    return {**subscription, "startingOffsets": "earliest"}
+@dataclass(frozen=True)
+class Consumer:
+    """How topics are read.
+
+    Attributes:
+        properties: settings of the Kafka client, such as ``security.protocol``. A folder has no use for them.
+        batch_size: the most messages in a micro-batch. From a folder, a batch takes at least one whole file.
+    """
+
+    properties: Mapping[str, str] = field(default_factory=dict)
+    batch_size: int | None = None
+
+    def options(self, topics: Sequence[str]) -> dict[str, str]:
+        """The connector's options for reading ``topics``, or all topics if there are none, from the start."""
+        subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        limit = {"maxOffsetsPerTrigger": str(self.batch_size)} if self.batch_size else {}
+        client = {f"kafka.{name}": value for name, value in self.properties.items()}
+        return {**subscription, "startingOffsets": "earliest", **limit, **client}
 
 
 def read_messages(
-    spark: SparkSession, location: str, topics: Sequence[str] = (), streaming: bool = True
+    spark: SparkSession,
+    location: str,
+    topics: Sequence[str] = (),
+    streaming: bool = True,
+    consumer: Consumer = Consumer(),
 ) -> DataFrame:
     """The messages of ``topics``, or of all topics, with their values still binary."""
     if location.startswith(BROKER_PREFIX):
         reader = spark.readStream if streaming else spark.read
-        return reader.format("kafka").options(**broker_options(location), **subscription_options(topics)).load()
+        return reader.format("kafka").options(**broker_options(location) | consumer.options(topics)).load()
     if streaming:
-        messages = stream_parquet(spark, location, MESSAGE_SCHEMA)
+        files_per_batch = consumer.batch_size and max(1, consumer.batch_size // _fullest_file(spark, location))
+        messages = stream_parquet(spark, location, MESSAGE_SCHEMA, files_per_batch)
     else:
         messages = spark.read.schema(MESSAGE_SCHEMA).parquet(location)
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
-def read_topic(spark: SparkSession, location: str, topic: str = BEHAVIOR_TOPIC) -> DataFrame:
-    """A topic as a stream of ``seq`` and ``line``. ``seq`` is unique and rises within each partition."""
-    partitions = MAX_TOPIC_PARTITIONS if location.startswith(BROKER_PREFIX) else 1
-    return read_messages(spark, location, [topic]).select(
-        (F.col("offset") * partitions + F.col("partition")).alias("seq"), F.col("value").cast("string").alias("line")
+def _fullest_file(spark: SparkSession, folder: str) -> float:
+    """The most messages that a file of the folder has; infinite while there are none to go by."""
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(folder).groupBy("_metadata.file_path").count()
+    return files.agg(F.max("count")).first()[0] or float("inf")
+
+
+def read_topic(
+    spark: SparkSession, location: str, topic: str = BEHAVIOR_TOPIC, consumer: Consumer = Consumer()
+) -> DataFrame:
+    """A topic as a stream of ``seq``, ``line``, ``topic_partition`` and ``message_offset``.
+
+    ``seq`` is unique and rises within each partition. Partitions have no common order of arrival, so jobs that
+    are defined by it refuse a topic with several.
+    """
+    return read_messages(spark, location, [topic], consumer=consumer).select(
+        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("seq"),
+        F.col("value").cast("string").alias("line"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("message_offset"),
     )
 
 
@@ -64,13 +99,18 @@ def write_topic(bare_lines: DataFrame, location: str, topic: str = BEHAVIOR_TOPI
     if location.startswith(BROKER_PREFIX):
         bare_lines.select(message).write.format("kafka").options(**broker_options(location)).save()
         return
-    numbered = number_lines(bare_lines, _next_offset(bare_lines.sparkSession, location, topic))
-    stored = numbered.select(*message, F.lit(0).alias("partition"), F.col("seq").alias("offset"))
+    numbered, count = number_lines(bare_lines)
+    offset = F.col("seq") + _reserve_offsets(bare_lines.sparkSession, location, topic, count)
+    stored = numbered.select(*message, F.lit(0).alias("partition"), offset.alias("offset"))
     stored.write.mode("append").parquet(location)
 
 
-def _next_offset(spark: SparkSession, folder: str, topic: str) -> int:
-    if not Location(spark, folder).exists():
-        return 0
-    earlier = read_messages(spark, folder, [topic], streaming=False)
-    return earlier.agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+def _reserve_offsets(spark: SparkSession, folder: str, topic: str, count: int) -> int:
+    """The first of ``count`` unused offsets. Only a topic without a note of its end is searched for it."""
+    messages = Location(spark, folder)
+    notes = messages / "_offsets" / quote(topic, safe="")
+    first = max(map(int, notes.partition_values("end")), default=0)
+    if first == 0 and messages.exists():
+        first = read_messages(spark, folder, [topic], streaming=False).agg(F.max("offset") + 1).first()[0] or 0
+    (notes / f"end={first + count}").create()
+    return first

@@ -1,10 +1,12 @@
 """Folders on the cluster's shared file system, and intermediate results kept there."""
 
 import copy
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache, partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = cache(partial(getattr, spark._jvm))
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -27,7 +29,7 @@ class Location:
 
     @property
     def _handle(self) -> JavaObject:
-        return self._hadoop_path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)
@@ -36,14 +38,25 @@ class Location:
         return self.exists() and self._files.getFileStatus(self._handle).isFile()
 
     def partition_values(self, column: str) -> list[str]:
-        """The values of the ``column=value`` folders directly below this one."""
-        statuses = self._files.listStatus(self._handle) if self.exists() else []
-        names = (status.getPath().getName() for status in statuses)
-        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+        """The values of the ``column=value`` folders directly below this one, fetched from the JVM in one piece."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(f"/{column}=([^/,]*)[,}}]", listing))
 
     def create(self) -> None:
         self._files.mkdirs(self._handle)
 
+    def write_text(self, text: str) -> None:
+        """Make this a new, small file."""
+        with closing(self._files.create(self._handle, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._handle)) as file:
+            return file.readAllBytes().decode()
+
     def move_to(self, target: "Location") -> None:
         self._files.mkdirs(target._handle.getParent())
         if not self._files.rename(self._handle, target._handle):

@@ -1,14 +1,11 @@
 """Aggregates kept in Spark's state store, and the tables that their updates maintain."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.ranking import top_n_per_window
 from shopsignal.operators.windows import Windows
-from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, sharing
 from shopsignal.streaming.watermarks import event_window
 
@@ -35,7 +32,7 @@ def first_sightings(events: DataFrame, member: str, windows: Windows) -> DataFra
 
 def stored_windows(table: KeyedTable, rows: DataFrame, before: int) -> DataFrame:
     """What ``table`` held before a batch for the windows that occur in ``rows``."""
-    days = table.days_of(rows) if table.last_day(before) else []
+    days = [] if table.is_new(before) else table.days_of(rows)
     return table.read(days, before, sharing(rows, "window_end"))
 
 
@@ -43,19 +40,3 @@ def add_to_counts(table: KeyedTable, increments: DataFrame, measure: str, batch_
     """Upsert each window's count, raised by its ``increments``."""
     both = stored_windows(table, increments, batch_id).unionByName(increments.select(table.columns))
     table.append(both.groupBy(*table.key).agg(F.sum(measure).alias(measure)), batch_id)
-
-
-def top_n_revisable(
-    job: Job, rankings: KeyedTable, risen: DataFrame, entry: str, score: str, n: int, batch_id: int
-) -> list[date]:
-    """Rank again the windows in which counts have ``risen``. Returns the days whose rankings changed.
-
-    Counts never fall, so an entry that is neither ranked nor among ``risen`` cannot enter a ranking.
-    """
-    challengers = top_n_per_window(risen, entry, score, n)
-    if rankings.last_day(batch_id) is None:
-        return rankings.append(challengers, batch_id)
-    challengers = job.cached(challengers)
-    ranked = stored_windows(rankings, challengers, batch_id)
-    latest = ranked.unionByName(challengers).groupBy("window_end", entry).agg(F.max(score).alias(score))
-    return rankings.revise(ranked, top_n_per_window(latest, entry, score, n), batch_id)

@@ -1,42 +1,79 @@
 """How far a stream has got in event time, carried from one micro-batch to the next."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.functions.time import DAY, shifted
 from shopsignal.operators.lateness import with_watermark
-from shopsignal.streaming.tables import LogTable
+from shopsignal.operators.ordering import Timeline, highest
+from shopsignal.sources.feeds import Feed
+from shopsignal.streaming.job import Job
 
+# Epoch microseconds thousands of years before and after any event.
+BEGINNING, END = -(2**56), 2**58
 
-def newest_time(rows: DataFrame, column: str) -> Column:
-    """The greatest time in ``column`` as a constant, null if there is none."""
-    newest = rows.agg(F.unix_micros(F.max(column))).first()[0]
-    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+def plausible(events: DataFrame) -> DataFrame:
+    """The events that are not dated days ahead of the real time. One that is would put a clock forward for good."""
+    return events.where(F.col("ts") <= shifted(F.current_timestamp(), DAY))
 
 
 @dataclass(frozen=True)
-class EventClock:
-    """The newest ``ts`` that a job has seen, with one reading per batch."""
+class Progress:
+    """The clock ``before`` a batch and ``now`` that it has come, in epoch microseconds."""
 
-    readings: LogTable
+    before: int
+    now: int
+    input_has_ended: bool
 
-    def after(self, batch_id: int) -> Column:
-        """The time at the end of a batch, null if there has been no event."""
-        if batch_id < 0:
-            return F.lit(None).cast("timestamp")
-        return newest_time(self.readings.written_by(batch_id), "ts")
+    @property
+    def horizon(self) -> int:
+        """The time up to which results are due. The end of the input passes every deadline."""
+        return END if self.input_has_ended else self.now
 
-    def advance(self, batch: DataFrame, batch_id: int) -> Column:
-        """Take in a batch, and return the time before it."""
-        before = self.after(batch_id - 1)
-        self.readings.append(batch.agg(F.greatest(F.max("ts"), before).alias("ts")), batch_id)
-        return before
+    def has_passed(self, deadline: Column | str) -> Column:
+        return F.unix_micros(deadline) <= self.horizon
 
-    def stamp(self, batch: DataFrame, batch_id: int, delay: timedelta) -> DataFrame:
-        """Advance, and give each record of a cached batch the ``watermark_ts`` that held when it arrived.
+    def stamp(self, batch: DataFrame, delay: timedelta) -> DataFrame:
+        """Give each record of a cached batch the ``watermark_ts`` that held when it arrived.
 
         The stamps do not depend on batch boundaries as long as batches are cut along ``seq``.
         """
-        return with_watermark(batch, delay, self.advance(batch, batch_id))
+        earlier = None if self.before == BEGINNING else F.timestamp_micros(F.lit(self.before))
+        return with_watermark(batch, delay, earlier)
+
+
+class EventClock:
+    """The newest ``ts`` that a job has seen. With ``feeds``, that of whichever ``feed`` lags furthest behind."""
+
+    def __init__(self, job: Job, feeds: Sequence[Feed] = (), name: str = "clock"):
+        self._job, self._readings = job, job.register(name)
+        time = F.unix_micros("ts")
+        self._times = {f"newest_{feed.name}": F.when(F.col("feed") == feed.name, time) for feed in feeds}
+        self._times = self._times or {"newest": time}
+
+    def advance(self, batch: DataFrame, batch_id: int) -> Progress:
+        before = self._before(batch_id)
+        newest = (F.greatest(F.max(time), F.lit(before[name])).alias(name) for name, time in self._times.items())
+        self._readings.save(batch.agg(*newest).first().asDict(), batch_id)
+        return Progress(min(before.values()), min(self._readings.after(batch_id).values()), self._job.input_has_ended)
+
+    def latest(self) -> int:
+        """The time after the last batch."""
+        return min(self._readings.latest().values(), default=BEGINNING)
+
+    def ticks(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ``seq`` of each record of a cached batch that moved the clock, and the ``ts`` that it moved it to."""
+        earlier = {name: F.greatest(name, F.lit(time)) for name, time in self._before(batch_id).items()}
+        old = F.array_min(F.array(*earlier.values()))
+        new = F.array_min(F.array(*(F.greatest(earlier[name], time) for name, time in self._times.items())))
+        newest = {name: highest(time) for name, time in self._times.items()}
+        arrivals = Timeline(batch, [], ["seq"]).before(batch, **newest)
+        return arrivals.where(new > old).select("seq", F.timestamp_micros(new).alias("ts"))
+
+    def _before(self, batch_id: int) -> Mapping[str, int]:
+        return self._readings.after(batch_id - 1) or dict.fromkeys(self._times, BEGINNING)

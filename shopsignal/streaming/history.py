@@ -10,94 +10,60 @@ stores the difference from what was published before.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, micros, period_number, shifted
+from shopsignal.functions.time import DAY, HOUR, MINUTE, ZERO, micros, period_number
 from shopsignal.operators.joins import lookup
-from shopsignal.streaming.clock import newest_time
+from shopsignal.streaming.clock import Progress
 from shopsignal.streaming.job import Job
+from shopsignal.streaming.ranges import Ranges
 from shopsignal.streaming.tables import KeyedTable, LogTable, schema_of
 
 _SLOT_LENGTHS = (MINUTE, 15 * MINUTE, HOUR, DAY)
-_MOST_PUSHED_RANGES = 32
-_EPOCH_DAY = date(1970, 1, 1)
-
-
-def covering_ranges(numbers: Sequence[int], limit: int) -> list[tuple[int, int]]:
-    """At most ``limit`` inclusive ranges that cover the sorted ``numbers`` and leave out their widest gaps."""
-    if not numbers:
-        return []
-    gaps = [(low, high) for low, high in pairwise(numbers) if high - low > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: limit - 1])
-    return list(zip([numbers[0], *(high for _, high in widest)], [*(low for low, _ in widest), numbers[-1]]))
-
-
-@dataclass(frozen=True)
-class WholeKeys:
-    """A set of keys, each for all time."""
-
-    members: DataFrame
-
-    def select(self, rows: DataFrame, time: str) -> DataFrame:
-        return lookup(rows, self.members, self.members.columns, "left_semi").select(rows.columns)
-
-    def read(self, table: LogTable, before: int) -> DataFrame:
-        return table.read(None, before, lambda rows: self.select(rows, table.dated_by))
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A set of keys, each for some slots of time. ``slots`` lists the numbers of all slots that occur."""
+    """A set of keys, each for some slots of time, as far as those lie within ``times``."""
 
     members: DataFrame
     slot: timedelta
-    slots: Sequence[int]
+    times: Ranges
 
     def select(self, rows: DataFrame, time: str) -> DataFrame:
-        """The ``rows`` in these cells. Plain time ranges come first, since they let a scan skip row groups."""
-        width = micros(self.slot)
-        in_ranges = " OR ".join(
-            f"{time} BETWEEN timestamp_micros({first * width}) AND timestamp_micros({(last + 1) * width - 1})"
-            for first, last in covering_ranges(self.slots, _MOST_PUSHED_RANGES)
-        )
-        slotted = rows.where(in_ranges or "false").withColumn("_slot", period_number(time, self.slot))
-        return lookup(slotted, self.members, self.members.columns, "left_semi").select(rows.columns)
+        return self._of_members(self.times.select(rows, time), time)
 
     def read(self, table: LogTable, before: int) -> DataFrame:
-        days = {_EPOCH_DAY + slot * self.slot for slot in self.slots}
-        return table.read(days, before, lambda rows: self.select(rows, table.dated_by))
+        return table.during(self.times, before, lambda rows: self._of_members(rows, table.dated_by))
+
+    def _of_members(self, rows: DataFrame, time: str) -> DataFrame:
+        slotted = rows.withColumn("_slot", period_number(time, self.slot))
+        return lookup(slotted, self.members, self.members.columns, "left_semi").select(rows.columns)
 
 
 @dataclass(frozen=True)
 class Reach:
-    """What a result depends on: the events of its own key, from ``back`` before its time to ``ahead`` after.
-
-    If ``back`` is None, any event of the key may matter.
-    """
+    """What a result depends on: the events of its own key, from ``back`` before its time to ``ahead`` after."""
 
     keys: Sequence[str]
-    back: timedelta | None = ZERO
+    back: timedelta = ZERO
     ahead: timedelta = ZERO
 
-    def around(self, events: DataFrame, time: str) -> tuple[Cells | WholeKeys, Cells | WholeKeys]:
+    def around(self, events: DataFrame, time: str) -> tuple[Cells, Cells]:
         """The cells whose results ``events`` can change, and the cells whose events those results need."""
-        if self.back is None:
-            keys = WholeKeys(events.select(*self.keys).distinct())
-            return keys, keys
         slot = next((length for length in _SLOT_LENGTHS if length >= max(self.back, self.ahead)), DAY)
         own = period_number(time, slot)
-        touched = [row[0] for row in events.select(own).distinct().collect()]
 
-        def widened(earlier: int, later: int) -> Cells:
-            members = events.select(*self.keys, F.explode(F.sequence(own - earlier, own + later)).alias("_slot"))
-            slots = {number + shift for number in touched for shift in range(-earlier, later + 1)}
-            return Cells(members.distinct(), slot, sorted(slots))
+        def members(earlier: int, later: int) -> DataFrame:
+            slots = F.explode(F.sequence(own - earlier, own + later)).alias("_slot")
+            return events.select(*self.keys, slots).distinct()
 
-        slots_back, slots_ahead = -(-self.back // slot), -(-self.ahead // slot)
-        return widened(slots_ahead, slots_back), widened(slots_ahead + slots_back, slots_ahead + slots_back)
+        back, ahead = -(-self.back // slot), -(-self.ahead // slot)
+        affected = Ranges.of_times(events, time, time).widened(micros(self.ahead), micros(self.back))
+        needed = affected.widened(micros(self.back), micros(self.ahead))
+        return Cells(members(ahead, back), slot, affected), Cells(members(ahead + back, ahead + back), slot, needed)
 
 
 @dataclass(frozen=True)
@@ -105,62 +71,49 @@ class Refresh:
     """One micro-batch's work: compute results from ``events`` and hand them to ``publish``.
 
     Attributes:
-        events: the new events and the stored ones around them.
-        earlier_events: the stored ones alone.
+        fresh: the new events.
+        events: those and the stored ones around them.
         affected: where results can have changed; None if there is nothing but new events.
-        now: the stream's newest event time; None at the end of the input.
     """
 
     batch_id: int
+    fresh: DataFrame
     events: DataFrame
-    earlier_events: DataFrame
-    affected: Cells | WholeKeys | None
-    now: Column | None
+    affected: Cells | None
 
-    def has_passed(self, deadline: Column) -> Column:
-        """Whether the stream has got as far as ``deadline``. The end of the input passes every deadline."""
-        return F.lit(True) if self.now is None else deadline <= self.now
+    def published(self, table: KeyedTable) -> DataFrame:
+        """The affected part of ``table``, as earlier batches left it."""
+        return table.read([]) if self.affected is None else self.affected.read(table, before=self.batch_id)
 
     def publish(self, table: KeyedTable, results: DataFrame) -> list[date]:
         """Make the affected part of ``table`` equal that of ``results``. Returns the days that changed."""
         if self.affected is None:
             return table.append(results, self.batch_id)
-        published = self.affected.read(table, before=self.batch_id)
-        return table.revise(published, self.affected.select(results, table.dated_by), self.batch_id)
+        return table.revise(self.published(table), self.affected.select(results, table.dated_by), self.batch_id)
 
 
 @dataclass(frozen=True)
 class History:
     """The events that a job has seen, kept in ``history/<name>`` by the day of their ``time`` column.
 
-    ``wait`` is for results whose deadline is that long after an event, such as timeouts. It acts as a timer:
-    an event is looked at again by the batch that takes the stream past its deadline.
+    ``waits`` is for results whose deadline is one of those spans after an event, such as timeouts. It acts as
+    a timer: an event is looked at again by the batch whose ``progress`` takes the stream past its deadline.
     """
 
     job: Job
     name: str
     reach: Reach
     time: str = "ts"
-    wait: timedelta = ZERO
-
-    def add(self, batch: DataFrame, batch_id: int) -> Refresh:
-        table = self.job.log_table(f"history/{self.name}", schema_of(batch), self.time)
-        fresh = table.written_by(batch_id, table.append(batch, batch_id))
-        now = self._newest(table, before=batch_id + 1) if self.wait and self.job.follow else None
-        if table.last_day(before=batch_id) is None:
-            return Refresh(batch_id, fresh, fresh.limit(0), None, now)
-        triggers = fresh.union(self._fallen_due(table, batch_id, now)) if self.wait else fresh
+    waits: Sequence[timedelta] = ()
+
+    def add(self, batch: DataFrame, batch_id: int, progress: Progress | None = None) -> Refresh:
+        table = self.job.log_table(f"history/{self.name}", schema_of(batch), dated_by=self.time)
+        triggers = fresh = table.stored(batch, batch_id)
+        if table.is_new(batch_id):
+            return Refresh(batch_id, fresh, fresh, None)
+        if self.waits:
+            due = Ranges.covering((progress.before - wait, progress.horizon - wait) for wait in map(micros, self.waits))
+            triggers = fresh.union(table.during(due, batch_id))
         affected, needed = self.reach.around(triggers, self.time)
         self.job.cached(affected.members)
-        events = self.job.cached(needed.read(table, batch_id + 1))
-        return Refresh(batch_id, events, needed.read(table, batch_id), affected, now)
-
-    def _fallen_due(self, table: LogTable, batch_id: int, now: Column | None) -> DataFrame:
-        recent_days = [table.last_day(batch_id) - back * DAY for back in range(self.wait // DAY + 2)]
-        was_waiting = F.col(self.time) > shifted(self._newest(table, batch_id), -self.wait)
-        waiting = table.read(recent_days, batch_id).where(was_waiting)
-        return waiting if now is None else waiting.where(F.col(self.time) <= shifted(now, -self.wait))
-
-    def _newest(self, table: LogTable, before: int) -> Column:
-        day = table.last_day(before)
-        return newest_time(table.read([day] if day else [], before), self.time)
+        return Refresh(batch_id, fresh, self.job.cached(needed.read(table, batch_id + 1)), affected)

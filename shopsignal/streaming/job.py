@@ -1,23 +1,26 @@
-"""Running a streaming job: its folder, checkpoints, quarantine and trigger."""
+"""Running a streaming job: its folder, checkpoints, trigger and the end of its input."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shopsignal.functions.time import ZERO, shifted
+from shopsignal.functions.time import interval
+from shopsignal.operators.joins import stack
 from shopsignal.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from shopsignal.sources.feeds import Feed
 from shopsignal.storage import Location, new_folder
-from shopsignal.streaming.clock import EventClock
-from shopsignal.streaming.tables import KeyedTable, LogTable, schema_of
-from shopsignal.streaming.watermarks import bounded_disorder, interval
+from shopsignal.streaming.tables import KeyedTable, LogTable, Register
 
-BatchHandler = Callable[[DataFrame, int], object]
+# Takes a micro-batch and its id, and returns the rows for the next step, if there is one.
+Step = Callable[[DataFrame, int], object]
 
 INITIAL_BATCH = -1
 
@@ -40,89 +43,98 @@ class Job:
         output: the folder for the job's tables, working data and checkpoints.
         follow: keep running and look for input at this interval. Without it, the job reads what is there,
             treats that as the end of the input and returns.
-        max_lateness: bound the job's state by no longer counting events that are this far behind the newest
-            one of earlier batches. Without it every event counts, however late.
+        max_lateness: bound the job's state by writing events to ``too_late`` if they are further than this
+            behind the newest one of earlier batches. Without it every event counts, except in the jobs that
+            never revise a row; each of those states its own default.
+        console: print the first rows of each batch of each output, under the output's name.
     """
 
     spark: SparkSession
     output: str
     follow: timedelta | None = None
     max_lateness: timedelta | None = None
+    console: bool = False
+    input_has_ended: bool = field(default=False, init=False, repr=False)
     _writers: dict[str, DataStreamWriter] = field(default_factory=dict, init=False, repr=False)
-    _batch_cleanup: ExitStack = field(default_factory=ExitStack, init=False, repr=False)
+    _current: threading.local = field(default_factory=threading.local, init=False, repr=False)
 
     @classmethod
-    def in_shared_folder(cls, spark: SparkSession, name: str) -> "Job":
-        return cls(spark, new_folder(spark, name))
+    def in_shared_folder(cls, spark: SparkSession, name: str, console: bool = False) -> "Job":
+        return cls(spark, new_folder(spark, name), console=console)
 
     def folder(self, name: str) -> Location:
         return Location(self.spark, self.output) / name
 
-    def log_table(self, name: str, schema: str, dated_by: str | None = None) -> LogTable:
-        return LogTable(self.folder(name), schema, dated_by)
+    def log_table(self, name: str, schema: str, **layout: str | None) -> LogTable:
+        """The table ``name``. Those directly in the job's folder are its outputs."""
+        return LogTable(self.folder(name), schema, label=self._label(name), **layout)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], dated_by: str | None = None) -> KeyedTable:
-        return KeyedTable(self.folder(name), schema, dated_by, key)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], **layout: str | None) -> KeyedTable:
+        return KeyedTable(self.folder(name), schema, label=self._label(name), key=key, **layout)
 
-    def clock(self, name: str = "clock") -> EventClock:
-        return EventClock(self.log_table(f"history/{name}", "ts timestamp"))
+    def register(self, name: str) -> Register:
+        return Register(self.folder(f"history/{name}"))
 
     def parse(self, feed: Feed, lines: DataFrame) -> DataFrame:
-        """The records in a stream of lines. Malformed lines will go to ``quarantine/<feed>``."""
+        """The records in a stream of lines, for an aggregation. A second query fills ``quarantine/<feed>``."""
         self._add_file_sink(f"quarantine/{feed.name}", feed.rejects(lines))
         return feed.records(lines)
 
-    def watermarked(self, events: DataFrame) -> DataFrame:
-        """The stream with a watermark on ``ts``. Without ``max_lateness``, the input is taken to be in order."""
-        return bounded_disorder(events, self.max_lateness or ZERO)
-
-    def bounded(self, events: DataFrame) -> DataFrame:
-        """The stream with a watermark only if ``max_lateness`` is set."""
-        return events if self.max_lateness is None else self.watermarked(events)
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """The extent of one batch's work in this thread, for ``cached`` and ``meanwhile``."""
+        with ExitStack() as self._current.cleanup:
+            yield
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the current batch is done."""
-        self._batch_cleanup.callback(rows.unpersist)
+        self._current.cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def meanwhile(self, write: Callable[..., object], *arguments: object) -> None:
+        """Start a write that nothing else in the current batch reads. The batch ends only when it has."""
+        thread = self._current.cleanup.enter_context(ThreadPoolExecutor(1))
+        self._current.cleanup.callback(thread.submit(inheritable_thread_target(self.spark)(write), *arguments).result)
+
     def load_once(self, load: Callable[[int], object]) -> None:
         """Fill the job's tables as a batch that precedes the stream's first, unless an earlier run has."""
         done = self.folder("checkpoints/initial_load")
         if not done.exists():
-            with self._batch_cleanup:
+            with self.batch():
                 load(INITIAL_BATCH)
             done.create()
 
-    def prepare(self, name: str, rows: DataFrame, handle: BatchHandler) -> None:
+    def prepare(self, name: str, rows: DataFrame, *steps: Step) -> None:
         """Add a query that writes the job's input. It runs to its end now, or beside a job that follows."""
-        self._writers[name] = rows.writeStream.foreachBatch(handle)
+        self._add_steps(name, rows, steps, "append")
         if not self.follow:
             self._run()
 
-    def process(self, rows: DataFrame, handle: BatchHandler) -> None:
-        """Run the job, passing ``handle`` the new or updated ``rows`` of each micro-batch and its id.
+    def process(self, rows: DataFrame, *steps: Step, mode: str = "update") -> None:
+        """Run the job, passing the new or updated ``rows`` of each micro-batch through the ``steps``.
 
         After a failure the last batch is passed again, with the same id and rows.
         """
-
-        def handle_and_clean_up(batch: DataFrame, batch_id: int) -> None:
-            with self._batch_cleanup:
-                handle(batch, batch_id)
-
-        self._writers["results"] = rows.writeStream.outputMode("update").foreachBatch(handle_and_clean_up)
+        self._add_steps("results", rows, steps, mode)
         self._run()
 
-    def process_events(self, events: DataFrame, handle: BatchHandler) -> None:
-        """Like ``process``, for plain events. Those more than ``max_lateness`` behind go to ``too_late`` instead."""
-        clock, too_late = self.clock("lateness_clock"), self.log_table("too_late", schema_of(events))
+    def process_and_close(self, rows: DataFrame, *steps: Step) -> None:
+        """Like ``process``, for steps that hold results back. A run that ends has a batch with ``input_has_ended``.
 
-        def handle_in_time(batch: DataFrame, batch_id: int) -> None:
-            batch = self.cached(batch)
-            horizon = shifted(clock.advance(batch, batch_id), -self.max_lateness)
-            too_late.append(batch.where(F.col("ts") < horizon), batch_id)
-            handle(batch.where(horizon.isNull() | (F.col("ts") >= horizon)), batch_id)
-
-        self.process(events, handle if self.max_lateness is None else handle_in_time)
+        An empty file makes sure that there is such a batch even without new input, and Spark gives it its id.
+        """
+        ends = self.folder("history/ends_of_input")
+        ends.create()
+        rows = stack(rows, self.spark.readStream.text(ends.path).drop("value"))
+        if self.follow or _has_limited_batches(rows):
+            self.process(rows, *steps)
+        if not self.follow:
+            (ends / uuid.uuid4().hex).write_text("")
+            self.input_has_ended = True
+            try:
+                self.process(rows, *steps)
+            finally:
+                self.input_has_ended = False
 
     def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run the job, appending ``rows`` to the Parquet table ``name``. Returns that table."""
@@ -130,12 +142,28 @@ class Job:
         self._run()
         return self.spark.read.schema(rows.schema).parquet(self.folder(name).path).select(rows.columns)
 
+    def wait_for(self, queries: list[StreamingQuery]) -> None:
+        """Return when all of the job's queries have ended, and raise as soon as one fails."""
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]
+
+    def _label(self, name: str) -> str | None:
+        return name if self.console and "/" not in name else None
+
+    def _add_steps(self, name: str, rows: DataFrame, steps: Sequence[Step], mode: str) -> None:
+        def take_steps(batch: DataFrame, batch_id: int) -> None:
+            with self.batch():
+                for step in steps:
+                    batch = step(batch, batch_id)
+
+        self._writers[name] = rows.writeStream.outputMode(mode).foreachBatch(take_steps)
+
     def _add_file_sink(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         writer = rows.writeStream.format("parquet").option("path", self.folder(name).path)
         self._writers[name] = writer.partitionBy(*partition_by) if partition_by else writer
 
     def _run(self) -> None:
-        """Run all of the job's queries side by side, until the input ends or one of them fails."""
+        """Run the queries added so far side by side."""
         trigger = {"processingTime": interval(self.follow)} if self.follow else {"availableNow": True}
         settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         writers, self._writers = self._writers, {}
@@ -146,9 +174,12 @@ class Job:
                 for name, writer in reversed(writers.items()):
                     checkpoint = self.folder(f"checkpoints/{name}").path
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            self.wait_for(queries)
         finally:
             for query in queries:
                 query.stop()
+
+
+def _has_limited_batches(rows: DataFrame) -> bool:
+    """Whether a source has an option such as ``maxFilesPerTrigger``. If not, one batch takes all that is there."""
+    return "pertrigger" in rows._jdf.queryExecution().analyzed().treeString().lower()

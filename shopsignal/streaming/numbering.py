@@ -14,14 +14,13 @@ def stream_numbered_files(job: Job, path: str, name: str) -> DataFrame:
     The lines are numbered once and kept in the job's ``inputs/<name>``, so a restart sees the same numbers.
     """
     numbered = job.log_table(f"inputs/{name}", LINE_SCHEMA)
-    next_seqs = job.log_table(f"history/next_seq/{name}", "seq bigint")
+    counted = job.register(f"numbered_lines/{name}")
 
     def number(batch: DataFrame, batch_id: int) -> None:
-        stored = next_seqs.written_by(batch_id - 1).first()
-        first_seq = stored.seq if stored else 0
-        numbered.append(number_lines(batch, first_seq), batch_id)
-        next_seq = F.coalesce(F.max("seq") + 1, F.lit(first_seq)).alias("seq")
-        next_seqs.append(numbered.written_by(batch_id).agg(next_seq), batch_id)
+        first_seq = counted.after(batch_id - 1).get("lines", 0)
+        lines, count = number_lines(batch)
+        numbered.append(lines.withColumn("seq", F.col("seq") + first_seq), batch_id)
+        counted.save({"lines": first_seq + count}, batch_id)
 
     job.prepare(f"inputs/{name}", read_bare_lines(job.spark, path, streaming=True), number)
     return stream_parquet(job.spark, f"{numbered.folder.path}/batch_id=*", LINE_SCHEMA)

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shopsignal.operators.joins import stack
 from shopsignal.operators.ranking import ranking_report, write_reports
@@ -15,35 +14,18 @@ from shopsignal.streaming.job import Job
 from shopsignal.streaming.tables import KeyedTable, sharing, write_once
 
 
-def write_labelled(rows: DataFrame, label: str | None, sink: str = "console", **options: str) -> StreamingQuery | None:
-    """Emit ``rows`` to a Spark sink, under an optional label in column ``output``. A stream is started."""
-    labelled = rows.select(F.lit(label).alias("output"), "*") if label else rows
-    if rows.isStreaming:
-        return labelled.writeStream.format(sink).options(**options).start()
-    labelled.write.format(sink).options(**options).save()
-    return None
-
-
 class RoutedOutputs:
     """One table for each value of ``column``, named after that value."""
 
-    def __init__(
-        self,
-        job: Job,
-        column: str,
-        labels: Iterable[str],
-        schema: str,
-        key: Sequence[str],
-        dated_by: str | None = None,
-    ):
+    def __init__(self, job: Job, column: str, labels: Iterable[str], schema: str, key: Sequence[str], **layout: str):
         self._job, self._column = job, column
-        self.tables = {label: job.keyed_table(label, schema, key, dated_by) for label in labels}
+        self.tables = {label: job.keyed_table(label, schema, key, **layout) for label in labels}
 
     def route(self, rows: DataFrame, write: Callable[[KeyedTable, DataFrame], object]) -> None:
-        """Compute ``rows`` once and let ``write`` store each label's share in its table."""
+        """Compute ``rows`` once and let ``write`` store each label's share in its table, all side by side."""
         rows = self._job.cached(rows)
         for label, table in self.tables.items():
-            write(table, rows.where(F.col(self._column) == label))
+            self._job.meanwhile(write, table, rows.where(F.col(self._column) == label))
 
     def read(self) -> DataFrame:
         """The current rows of all outputs."""
@@ -68,6 +50,6 @@ class RankingReports:
 
 def changed_rankings(rankings: KeyedTable, batch_id: int, days: Collection[date]) -> DataFrame:
     """All places of the windows in which a batch changed any, as that batch left them."""
-    if rankings.last_day(before=batch_id) is None:
+    if rankings.is_new(batch_id):
         return rankings.read(days, batch_id + 1)
     return rankings.read(days, batch_id + 1, sharing(rankings.written_by(batch_id, days), "window_end"))

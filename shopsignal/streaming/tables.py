@@ -5,6 +5,7 @@ draft and then renamed, so readers never see half of it, and a batch that is rep
 its folders in place and changes nothing. Like Spark's checkpoints, this needs atomic renames.
 """
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,14 +13,21 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import calendar_day
-from shopsignal.operators.joins import lookup
+from shopsignal.functions.time import DAY, calendar_day, micros
+from shopsignal.operators.joins import lookup, stack
 from shopsignal.storage import Location
+from shopsignal.streaming.ranges import Ranges
+from shopsignal.streaming.sinks import write_labelled
 
+# So many batches are folded into a pack, so many packs into a larger one, and so on.
+PACK_SIZE = 16
 # The partition in which Spark puts rows without a time.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_EPOCH_DAY = date(1970, 1, 1)
 
 Part = Callable[[DataFrame], DataFrame]
+# The folders that hold batches, each with the sorted ids of some of them.
+Listing = list[tuple[Location, list[int]]]
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -31,6 +39,12 @@ def sharing(others: DataFrame, *columns: str) -> Part:
     return lambda rows: lookup(rows, others.select(*columns).distinct(), columns, "left_semi")
 
 
+def with_ids_of(others: DataFrame, column: str) -> Part:
+    """Like ``sharing``, for an id that the table is clustered by: the scan skips what is far from those ids."""
+    ids = Ranges.of(others, column, column)
+    return lambda rows: sharing(others, column)(ids.select(rows, column))
+
+
 def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
@@ -39,11 +53,10 @@ def write_once(folder: Location, batch_id: int, write: Callable[[str], None]) ->
     """Let ``write`` fill a new path, which becomes ``folder/batch_id=N`` unless that exists already."""
     with folder.draft() as draft:
         write(draft.path)
-        _adopt(draft, folder, batch_id)
+        _adopt(draft, folder / f"batch_id={batch_id}")
 
 
-def _adopt(draft: Location, folder: Location, batch_id: int) -> None:
-    target = folder / f"batch_id={batch_id}"
+def _adopt(draft: Location, target: Location) -> None:
     if not target.exists():
         draft.move_to(target)
 
@@ -52,17 +65,43 @@ def _dates(partition_values: Sequence[str]) -> list[date]:
     return [date.fromisoformat(value) for value in partition_values if value != _UNDATED]
 
 
+@dataclass(frozen=True)
+class Register:
+    """A few named numbers that a job carries from one batch to the next."""
+
+    folder: Location
+
+    def save(self, numbers: dict[str, int], batch_id: int) -> None:
+        text = json.dumps(numbers)
+        write_once(self.folder, batch_id, lambda path: Location(self.folder.spark, path).write_text(text))
+
+    def after(self, batch_id: int) -> dict[str, int]:
+        saved = self.folder / f"batch_id={batch_id}"
+        return json.loads(saved.read_text()) if saved.exists() else {}
+
+    def latest(self) -> dict[str, int]:
+        return self.after(max(map(int, self.folder.partition_values("batch_id")), default=0))
+
+
 @dataclass(frozen=True)
 class LogTable:
     """A table to which rows are only added. Any Parquet reader can read its folder as it is.
 
-    With ``dated_by``, a timestamp column, the layout is ``day=D/batch_id=N`` and a job that needs a few
-    days lists and reads only those.
+    A batch that reads the table folds earlier batches into hidden packs, so the number of folders to read
+    grows only with the logarithm of the number of batches.
+
+    Attributes:
+        dated_by: a timestamp column. The layout is then ``day=D/batch_id=N``, and a job that needs a few days
+            lists and reads only those.
+        clustered_by: an id column by which the files are sorted, instead of by time.
+        label: with one, the first rows of every batch are also printed under it.
     """
 
     folder: Location
     schema: str
     dated_by: str | None = None
+    clustered_by: str | None = None
+    label: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -72,26 +111,37 @@ class LogTable:
         """Store ``rows`` as the output of a batch. Returns the days that they fall on."""
         return self._write(rows.select(self.columns), batch_id)
 
+    def stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append ``rows``, and return them as they are stored."""
+        return self.written_by(batch_id, self.append(rows, batch_id)).select(self.columns)
+
     def read(self, days: Collection[date] | None = None, before: int | None = None, part: Part = _whole) -> DataFrame:
         """The table's rows, optionally only on ``days``, as they were ``before`` a batch, or a ``part`` of them."""
-        return part(self._scan(self._batches(days, before))).select(self.columns)
+        batches = self._batches(days, before)
+        return self._current(part(self._scan(batches, may_pack=before is not None)), batches).select(self.columns)
+
+    def during(self, times: Ranges, before: int | None, part: Part = _whole) -> DataFrame:
+        """Like ``read``, for the rows that are dated within ``times``."""
+        starts = {day: micros(day - _EPOCH_DAY) for day in self.days()}
+        days = [day for day, start in starts.items() if times.overlaps(start, start + micros(DAY) - 1)]
+        return self.read(days, before, lambda rows: part(times.select(rows, self.dated_by)))
 
     def written_by(self, batch_id: int, days: Collection[date] | None = None) -> DataFrame:
         """What a single batch stored."""
-        candidates = (parent / f"batch_id={batch_id}" for parent in self._parents(days))
-        return self._scan([(batch_id, folder) for folder in candidates if folder.exists()]).drop("batch_id")
+        parents = (parent for parent in self._parents(days) if (parent / f"batch_id={batch_id}").exists())
+        return self._scan_batches([(parent, [batch_id]) for parent in parents]).drop("batch_id")
 
     def changes(self) -> DataFrame:
         """Everything that was ever stored, with its ``batch_id``."""
-        return self._scan(self._batches(None, None))
+        return self._scan_batches(self._batches(None, None))
 
-    def days(self, since: date = date.min) -> list[date]:
+    def days(self) -> list[date]:
         """The days that have a folder, in order."""
-        return [day for day in _dates(self.folder.partition_values("day")) if day >= since]
+        return _dates(self.folder.partition_values("day"))
 
-    def last_day(self, before: int) -> date | None:
-        """The latest day that had rows before a batch."""
-        return next((day for day in reversed(self.days()) if self._batches([day], before)), None)
+    def is_new(self, batch_id: int) -> bool:
+        """Whether no earlier batch has stored anything."""
+        return not any(_batch_ids(parent, batch_id) for parent in self._parents(None))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which ``rows`` would be stored."""
@@ -99,18 +149,27 @@ class LogTable:
 
     @property
     def _stored_schema(self) -> str:
-        return self.schema
+        return f"{self.schema}, batch_id bigint"
+
+    def _current(self, changes: DataFrame, batches: Listing) -> DataFrame:
+        return changes
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return changes
 
     def _write(self, rows: DataFrame, batch_id: int) -> list[date]:
-        if not self.dated_by:
-            write_once(self.folder, batch_id, rows.write.parquet)
-            return []
-        with self.folder.draft() as draft:
-            dated = rows.withColumn("day", calendar_day(self.dated_by))
-            dated.sortWithinPartitions("day", self.dated_by).write.partitionBy("day").parquet(draft.path)
-            days = draft.partition_values("day")
-            for day in days:
-                _adopt(draft / f"day={day}", self.folder / f"day={day}", batch_id)
+        order, days = self.clustered_by or self.dated_by, []
+        if self.dated_by:
+            with self.folder.draft() as draft:
+                dated = rows.withColumn("day", calendar_day(self.dated_by))
+                dated.sortWithinPartitions("day", order).write.partitionBy("day").parquet(draft.path)
+                days = draft.partition_values("day")
+                for day in days:
+                    _adopt(draft / f"day={day}", self.folder / f"day={day}" / f"batch_id={batch_id}")
+        else:
+            write_once(self.folder, batch_id, (rows.sortWithinPartitions(order) if order else rows).write.parquet)
+        if self.label and not (written := self.written_by(batch_id, _dates(days))).isEmpty():
+            write_labelled(written, self.label, truncate="false")
         return _dates(days)
 
     def _parents(self, days: Collection[date] | None) -> list[Location]:
@@ -119,27 +178,61 @@ class LogTable:
         names = self.folder.partition_values("day") if days is None else sorted(set(days))
         return [self.folder / f"day={name}" for name in names]
 
-    def _batches(self, days: Collection[date] | None, before: int | None) -> list[tuple[int, Location]]:
-        return [
-            (int(batch_id), parent / f"batch_id={batch_id}")
-            for parent in self._parents(days)
-            for batch_id in parent.partition_values("batch_id")
-            if before is None or int(batch_id) < before
-        ]
-
-    def _scan(self, batches: list[tuple[int, Location]]) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self._stored_schema}, batch_id bigint")
-        if not batches:
+    def _batches(self, days: Collection[date] | None, before: int | None) -> Listing:
+        return [(parent, _batch_ids(parent, before)) for parent in self._parents(days)]
+
+    def _scan(self, batches: Listing, may_pack: bool = False) -> DataFrame:
+        """Read the largest packs that fit from the start of each folder's batches, and then the rest singly."""
+        packs, singles = [], []
+        for parent, ids in batches:
+            while len(ids) >= PACK_SIZE:
+                size = PACK_SIZE
+                while size * PACK_SIZE <= len(ids):
+                    size *= PACK_SIZE
+                if may_pack:
+                    self._fold(parent, ids[:size])
+                while size > 1 and not _pack(parent, ids[:size]).exists():
+                    size //= PACK_SIZE
+                if size == 1:
+                    break
+                packs.append(_pack(parent, ids[:size]).path)
+                ids = ids[size:]
+            singles.append((parent, ids))
+        rows = self._scan_batches(singles)
+        return rows.union(self.folder.spark.read.schema(self._stored_schema).parquet(*packs)) if packs else rows
+
+    def _fold(self, parent: Location, ids: list[int]) -> None:
+        if not _pack(parent, ids).exists():
+            rows, order = self._folded(self._scan([(parent, ids)])), self.clustered_by or self.dated_by
+            with parent.draft() as draft:
+                (rows.orderBy(order) if order else rows).write.parquet(draft.path)
+                _adopt(draft, _pack(parent, ids))
+
+    def _scan_batches(self, batches: Listing) -> DataFrame:
+        reader = self.folder.spark.read.schema(self._stored_schema)
+        folders = [(parent / f"batch_id={batch_id}").path for parent, ids in batches for batch_id in ids]
+        if not folders:
             return reader.parquet().limit(0)
-        folders = [folder.path for _, folder in batches]
         return reader.option("basePath", self.folder.path).parquet(*folders).drop("day")
 
 
+def _batch_ids(parent: Location, before: int | None) -> list[int]:
+    ids = map(int, parent.partition_values("batch_id"))
+    return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+
+
+def _pack(parent: Location, ids: list[int]) -> Location:
+    return parent / "_packs" / f"{ids[0]}_to_{ids[-1]}"
+
+
+def _newest_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_id"), "retracted")
+    return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+
+
 def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that stand after all ``changes``, as read from the folder of a ``KeyedTable``."""
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch_id"), "retracted")
-    newest = changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-    return newest.where(~F.col("retracted")).drop("_age", "retracted", "day", "batch_id")
+    return _newest_changes(changes, key).where(~F.col("retracted")).drop("retracted", "day", "batch_id")
 
 
 @dataclass(frozen=True)
@@ -147,7 +240,8 @@ class KeyedTable(LogTable):
     """A table in which a later row replaces the earlier one of the same ``key``.
 
     Its folder is a change log: a row with ``retracted`` set withdraws its key, unless the same batch also
-    gives that key a new row. ``read`` returns the current rows.
+    gives that key a new row. ``read`` returns the current rows. It picks a ``part`` before it resolves the
+    changes, so a part may look only at the key, the time and what those determine.
     """
 
     key: Sequence[str] = ()
@@ -158,22 +252,37 @@ class KeyedTable(LogTable):
         return self._write(rows.select(*self.columns, flag.alias("retracted")), batch_id)
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> list[date]:
-        """Replace ``old``, a part of the current rows, by ``new``. Only the difference is stored."""
-        versions = old.select(*self.columns, F.lit(-1).alias("_sign")).union(new.select(*self.columns, F.lit(1)))
-        balance = versions.groupBy(self.columns).agg(F.sum("_sign").alias("_sign"))
-        return self.append(balance.where(F.col("_sign") != 0).withColumn("retracted", F.col("_sign") < 0), batch_id)
-
-    def read(self, days: Collection[date] | None = None, before: int | None = None, part: Part = _whole) -> DataFrame:
-        """The current rows. ``part`` is picked before the changes are resolved, so the rest is never shuffled.
+        """Replace ``old``, a part of the current rows, by ``new``.
 
-        It may look at other columns than the key only if rows are replaced through ``revise``.
+        Only the difference is stored, and a retraction only for a row that goes or moves to another time.
         """
-        batches = self._batches(days, before)
-        rows = part(self._scan(batches)).select(*self.columns, "retracted", "batch_id")
-        if len({batch_id for batch_id, _ in batches}) > 1:
-            return current_rows(rows, self.key)
-        return rows.where(~F.col("retracted")).select(self.columns)
+        if self.is_new(batch_id):
+            return self.append(new, batch_id)
+        sides = {"_old": old, "_new": new}
+        row = F.struct(*self.columns)
+        versions = stack(*(rows.select(*self._place, row.alias(side)) for side, rows in sides.items()))
+        paired = versions.groupBy(self._place).agg(*(F.max(side).alias(side) for side in sides))
+        changed = paired.where(~F.col("_old").eqNullSafe(F.col("_new"))).withColumn("_row", F.coalesce("_new", "_old"))
+        return self.append(changed.select("_row.*", F.col("_new").isNull().alias("retracted")), batch_id)
+
+    def replace_ids(self, owners: DataFrame, new: DataFrame, batch_id: int) -> list[date]:
+        """Replace the rows whose ``clustered_by`` id is one of those of ``owners`` by ``new``."""
+        if self.is_new(batch_id):
+            return self.append(new, batch_id)
+        return self.revise(self.read(before=batch_id, part=with_ids_of(owners, self.clustered_by)), new, batch_id)
+
+    @property
+    def _place(self) -> list[str]:
+        return [name for name in self.columns if name in (*self.key, self.dated_by)]
 
     @property
     def _stored_schema(self) -> str:
-        return f"{self.schema}, retracted boolean"
+        return f"{self.schema}, retracted boolean, batch_id bigint"
+
+    def _current(self, changes: DataFrame, batches: Listing) -> DataFrame:
+        if len({batch_id for _, ids in batches for batch_id in ids}) > 1:
+            return current_rows(changes.select(*self.columns, "retracted", "batch_id"), self.key)
+        return changes.where(~F.col("retracted"))
+
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        return _newest_changes(changes, self._place)

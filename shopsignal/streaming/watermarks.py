@@ -1,30 +1,68 @@
 """Append-only operators on Spark's own watermark.
 
-They emit each result once, when the watermark has passed it, and then forget its state. That keeps state
-bounded and outputs final, at the price of ignoring events that arrive behind the watermark.
+They emit each result once, when the watermark has passed it, and then forget its state. Spark drops an event
+that arrives behind the watermark without a trace. So a first query writes such events to ``too_late`` and lands
+the others, and the operator reads only what has landed.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import ZERO, micros
+from shopsignal.functions.time import ZERO, interval
 from shopsignal.operators.windows import Windows
-
-# With no delay at all, Spark would drop an event that merely ties with the newest one.
-LEAST_DELAY = timedelta(milliseconds=1)
+from shopsignal.sources.feeds import Feed
+from shopsignal.sources.tables import stream_parquet
+from shopsignal.streaming.clock import plausible
+from shopsignal.streaming.intake import allowed_lateness, in_time
+from shopsignal.streaming.job import Job
+from shopsignal.streaming.tables import schema_of
+
+# Spark drops an event that merely ties with the watermark, which it keeps in milliseconds.
+_TIE_MARGIN = timedelta(milliseconds=1)
 _RANKING_BUCKETS = 4096
 
 
-def interval(duration: timedelta) -> str:
-    """A duration in the notation of Spark's streaming API."""
-    return f"{micros(duration)} microseconds"
+def bounded_disorder(events: DataFrame, delay: timedelta = ZERO) -> DataFrame:
+    """Put a watermark on ``ts`` that lets events be ``delay`` behind the newest. The default suits ordered input."""
+    return events.withWatermark("ts", interval(delay + _TIE_MARGIN))
 
 
-def bounded_disorder(events: DataFrame, delay: timedelta = ZERO) -> DataFrame:
-    """Put a watermark on ``ts`` that trails the newest event by ``delay``. The default suits ordered input."""
-    return events.withWatermark("ts", interval(max(delay, LEAST_DELAY)))
+class TimelyEvents:
+    """A stream's events within the job's ``max_lateness``, or else the ``default``, in ``history/timely``.
+
+    With ``feeds``, lateness is measured against the slowest of them.
+    """
+
+    def __init__(self, job: Job, events: DataFrame, default: timedelta, feeds: Sequence[Feed] = ()):
+        self.lateness = allowed_lateness(job, default)
+        self._job, self._table = job, job.log_table("history/timely", schema_of(events))
+        job.prepare("timely", events, in_time(job, feeds, default), self._table.append)
+
+    def stream(self) -> DataFrame:
+        """All but those dated far ahead, which would push the watermark past everything that is still to come."""
+        return plausible(stream_parquet(self._job.spark, f"{self._table.folder.path}/batch_id=*", self._table.schema))
+
+    def append_closed(self, name: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run the job, appending the results of a watermarked ``operator`` to the table ``name`` as they close.
+
+        Returns that table and, marked ``is_open``, the results that the watermark has yet to close.
+        """
+        closing = operator(self.stream())
+        output = self._job.log_table(name, schema_of(closing))
+        self._job.process(closing, output.append, mode="append")
+        closed = output.read()
+        still_open = operator(self._table.read()).exceptAll(closed)
+        return closed.withColumn("is_open", F.lit(False)).union(still_open.withColumn("is_open", F.lit(True)))
+
+
+def bounded(job: Job, events: DataFrame) -> DataFrame:
+    """The stream as it is or, if the job has a ``max_lateness``, that of its ``TimelyEvents`` with a watermark."""
+    if job.max_lateness is None:
+        return events
+    return bounded_disorder(TimelyEvents(job, events, job.max_lateness).stream(), job.max_lateness)
 
 
 def event_window(windows: Windows) -> Column:

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import os
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,9 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shopsignal.functions.time import SECOND
 from shopsignal.sources.lines import LINE_SCHEMA
 from shopsignal.sources.tables import SCHEMAS, stream_parquet
 from shopsignal.sql import definition
+from shopsignal.streaming.job import Job
 
 ORIGIN = datetime(2025, 3, 9, tzinfo=UTC)
 
@@ -128,6 +132,7 @@ def side_by_side(request, spark, check):
     Small Spark jobs mostly wait for each other, so this takes a fraction of the time. Yields futures by test id.
     """
     cases = [item for item in request.session.items if item.module is request.module]
+    cases = [case for case in cases if request.fixturename in case.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {case.nodeid: pool.submit(check, spark.newSession(), **case.callspec.params) for case in cases}
         pool.shutdown(cancel_futures=True)
@@ -146,11 +151,23 @@ class Inbox:
         self._deliveries += 1
         hidden = self._folder / f"_{self._deliveries}"
         pq.write_table(arrow_table(rows, self._schema), hidden)
+        os.utime(hidden, (self._deliveries, self._deliveries))
         hidden.rename(self._folder / f"{self._deliveries:04}.parquet")
 
     def deliver_lines(self, *lines: str) -> None:
         self.deliver(list(enumerate(lines, start=self._lines + 1)))
         self._lines += len(lines)
 
-    def stream(self):
-        return stream_parquet(self._spark, str(self._folder), self._schema)
+    def stream(self, files_per_batch: int | None = None):
+        return stream_parquet(self._spark, str(self._folder), self._schema, files_per_batch)
+
+
+@dataclass
+class FollowingJob(Job):
+    """Follows its input until it has caught up, and is then stopped."""
+
+    follow: timedelta = SECOND / 10
+
+    def wait_for(self, queries) -> None:
+        for query in reversed(queries):
+            query.processAllAvailable()

@@ -1,10 +1,11 @@
 import inspect
+from datetime import date
 
 import pytest
 
 from shopsignal.catalog import STREAMING_JOBS
 from shopsignal.cli import build_parser, main
-from tests.support import assert_matches_definition, epoch, rows_of
+from tests.support import assert_matches_definition, epoch, numbered, rows_of, write_shop
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
@@ -55,3 +56,42 @@ def test_a_report_is_written_but_never_over_an_existing_folder(spark, odd_shop,
     with pytest.raises(Exception, match="already exists"):
         main(command)
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/out"), report, odd_shop)
+
+
+def test_a_topic_is_consumed_in_batches_with_consumer_properties(spark, tmp_path):
+    (tmp_path / "views.csv").write_text(f"1,5,1,pv,{epoch(0)}\n")
+    for _ in range(2):
+        main(["publish-lines", "--input", f"{tmp_path}/views.csv", "--destination", f"{tmp_path}/bus", "--quiet"])
+    options = ["--batch-size", "1", "--consumer-property", "client.id=tests", "--quiet"]
+    main(["consume-topic", "--input", f"{tmp_path}/bus", "--output", f"{tmp_path}/out", *options])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/behavior"), "message_offset", "batch_id") == [(0, 0), (1, 1)]
+
+
+def test_the_zone_of_a_server_log_is_an_option(spark, tmp_path):
+    lines = [(1, "access", "a - - 09/03/2025:07:00:00 - GET /"), (2, "access", "")]
+    shop = write_shop(tmp_path / "shop", raw_lines=lines)
+    main(["landing-page-report", "--data", shop, "--output", f"{tmp_path}/landings", "--zone", "Asia/Shanghai"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/landings/report"), "visit_day") == [(date(2025, 3, 8),)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/landings/quarantine")) == [(2, "", "missing_fields")]
+    main(["hot-pages", "--input", f"{shop}/raw_lines.parquet", "--output", f"{tmp_path}/pages", "--zone", "+08:00"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/pages/rankings"), "window_end")[0] == (-3595,)
+
+
+def test_the_thresholds_for_crawlers_are_options(spark, tmp_path):
+    events = [(user, 1, 1, "pv", 3600 * hour) for user, hours in ((1, 3), (2, 2), (3, 3)) for hour in range(hours)]
+    shop = write_shop(tmp_path / "shop", behavior_log=numbered([*events, (3, 1, 1, "buy", 0)]))
+    main(["crawler-accounts", "--data", shop, "--output", str(tmp_path), "--min-hours", "3", "--views-per-action", "3"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/crawlers")) == [(1,)]
+
+
+def test_the_days_that_a_model_learns_from_are_an_option(spark, sample_shop, tmp_path):
+    for days in "13":
+        main(["purchase-propensity", "--data", sample_shop, "--output", f"{tmp_path}/{days}", "--training-days", days])
+    one, three = (dict(rows_of(spark.read.parquet(f"{tmp_path}/{days}"), "user_id", "score")) for days in "13")
+    assert one.keys() == three.keys() and one != three
+
+
+def test_the_daily_reset_of_the_cap_can_be_switched_either_way():
+    folders = ["--input", "in", "--output", "out"]
+    assert build_parser().parse_args(["closed-province-clicks", *folders, "--reset"]).reset
+    assert not build_parser().parse_args(["ad-clicks-by-province", *folders, "--no-reset"]).reset

@@ -21,7 +21,7 @@ def test_clicks_pass_by_event_time_until_the_cap(spark, cap, passed, warned):
     clicks = frame(spark, numbered([(7, 31, "North", "Town", ts) for ts in arrivals]), SCHEMAS["ad_click_log"])
     assert rows_of(cap.passed(clicks), "ts") == [(ts,) for ts in passed]
     message = f"Click ad over {cap.max_count} times today."
-    assert rows_of(cap.warnings(clicks), "ts", "msg") == [(ts, message) for ts in warned]
+    assert rows_of(cap.warnings_of(cap.decisive(clicks)), "ts", "msg") == [(ts, message) for ts in warned]
 
 
 def test_a_negative_cap_is_rejected():

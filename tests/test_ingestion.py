@@ -3,13 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopsignal.functions.time import HOUR
-from shopsignal.plans.ingestion.loading import publish_lines, run_ingest, run_land_messages
+from shopsignal.plans.accounts.alerts import run_login_pattern_alerts
+from shopsignal.plans.ingestion.loading import publish_lines, run_consume_topic, run_ingest, run_land_messages
 from shopsignal.plans.ingestion.merging import run_merge_behavior
+from shopsignal.plans.payments.order_streams import run_order_timeouts
 from shopsignal.session import default_settings
 from shopsignal.sources.feeds import BEHAVIOR, FEEDS, ORDER, access_feed
 from shopsignal.sources.lines import LINE_SCHEMA, number_lines, read_bare_lines, read_feed, read_lines, write_lines
-from shopsignal.sources.topics import MESSAGE_SCHEMA, broker_options, read_messages, subscription_options
+from shopsignal.sources.topics import MESSAGE_SCHEMA, Consumer, broker_options, read_messages, read_topic
 from shopsignal.streaming.job import Job
 from tests.support import Inbox, assert_matches_definition, epoch, frame, numbered, rows_of
 
@@ -36,9 +37,10 @@ def test_a_strict_load_fails_and_loads_nothing_of_the_batch(spark, tmp_path):
     assert rows_of(run_ingest(job, inbox.stream(), ORDER), "seq", "error") == [(1, None), (2, None), (3, "bad_id")]
 
 
-def test_a_server_log_can_be_read_in_the_servers_zone(spark):
+@pytest.mark.parametrize("zone, seconds", [("+08:00", 3), ("Asia/Shanghai", 3), ("America/New_York", 12 * 3600 + 3)])
+def test_a_server_log_can_be_read_in_the_servers_zone(spark, zone, seconds):
     lines = frame(spark, [(1, "10.0.0.1 - - 09/03/2025:08:00:03 +0000 GET /")], LINE_SCHEMA)
-    assert rows_of(access_feed(8 * HOUR).records(lines), "ts") == [(3,)]
+    assert rows_of(access_feed(zone).records(lines), "ts") == [(seconds,)]
 
 
 def test_numbered_text_files_keep_every_character(spark, tmp_path):
@@ -52,8 +54,8 @@ def test_ordinary_files_are_numbered_in_reading_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("\n".join(many))
     (tmp_path / "a.csv").write_bytes(b"z\r\n\r\ny")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        in_order = rows_of(number_lines(read_bare_lines(spark, str(tmp_path))))
-    assert [line for _, line in in_order] == ["z", "", "y", *many]
+        lines, count = number_lines(read_bare_lines(spark, str(tmp_path)))
+        assert rows_of(lines) == list(enumerate(["z", "", "y", *many])) and count == 303
 
 
 def test_published_lines_come_back_unchanged_and_after_earlier_ones(spark, tmp_path):
@@ -67,13 +69,51 @@ def test_published_lines_come_back_unchanged_and_after_earlier_ones(spark, tmp_p
     ]
     publish_lines(spark, str(source), topics)
     by_offset = dict(rows_of(read_messages(spark, topics, streaming=False), "offset", "value"))
-    assert [value.decode() for value in by_offset.values()] == ["1,2", "", " 商品 ", "1,2"] * 2
+    assert [by_offset[offset].decode() for offset in range(8)] == ["1,2", "", " 商品 ", "1,2"] * 2
 
 
 def test_broker_options():
     assert broker_options("kafka://a:9092,b:9092") == {"kafka.bootstrap.servers": "a:9092,b:9092"}
-    assert subscription_options(["x", "y"]) == {"subscribe": "x,y", "startingOffsets": "earliest"}
-    assert subscription_options([])["subscribePattern"] == ".*"
+    assert Consumer({"security.protocol": "SSL"}, batch_size=500).options(["x", "y"]) == {
+        "subscribe": "x,y",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.security.protocol": "SSL",
+    }
+    assert Consumer().options([]) == {"subscribePattern": ".*", "startingOffsets": "earliest"}
+
+
+def deliver_messages(inbox: Inbox, *messages: tuple[int, int, str | None]) -> None:
+    inbox.deliver([(None, line and line.encode(), "t", partition, offset) for partition, offset, line in messages])
+
+
+def test_partitions_at_uneven_offsets_lose_no_row(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA), Job(spark, str(tmp_path / "out"))
+    places = [(0, 0), (1, 0), (2, 4095), (0, 1), (1, 1), (0, 4097)]
+    messages = [(*place, f"{order},create,,{epoch(order)}") for order, place in enumerate(places)]
+    for delivery in (messages[:3], messages[3:]):
+        deliver_messages(inbox, *delivery)
+        verdicts = run_order_timeouts(job, read_topic(spark, str(tmp_path / "in"), "t"))
+    assert rows_of(verdicts, "order_id") == [(order,) for order in range(6)]
+
+
+def test_a_job_that_goes_by_arrival_refuses_several_partitions(spark, tmp_path):
+    line = f"1,10.0.0.1,fail,{epoch(0)}"
+    deliver_messages(Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA), (0, 900, line), (1, 3, line))
+    with pytest.raises(StreamingQueryException, match="several partitions"):
+        run_login_pattern_alerts(Job(spark, str(tmp_path / "out")), read_topic(spark, str(tmp_path / "in"), "t"))
+
+
+def test_a_backlog_is_consumed_in_bounded_batches_and_resumed(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA), Job(spark, str(tmp_path / "out"))
+    for offsets in (range(5), range(5, 6)):
+        for offset in offsets:
+            deliver_messages(inbox, (0, offset, f"1,2,3,pv,{epoch(offset)}"), (1, offset, None))
+        landed = run_consume_topic(job, str(tmp_path / "in"), "t", Consumer(batch_size=5))
+    places = [(partition, offset, partition == 0) for partition in (0, 1) for offset in range(6)]
+    assert rows_of(landed, "topic_partition", "message_offset", "well_formed") == places
+    quarantine = spark.read.parquet(f"{job.output}/quarantine/behavior")
+    assert rows_of(quarantine, "message_offset", "batch_id") == list(enumerate([0, 0, 1, 1, 2, 3]))
 
 
 def test_messages_land_once_in_their_topics_folder_across_restarts(spark, tmp_path):

@@ -1,9 +1,12 @@
 """Properties of physical plans that decide whether a query survives large and skewed input."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import SECOND
+from shopsignal.operators.bursts import failure_bursts
 from shopsignal.operators.joins import interval_join, lookup
 from shopsignal.plans.ingestion.quality import feed_disorder_profile
 from shopsignal.plans.marketing.ads import approx_ad_audience_overlap, top_ads_by_province
@@ -60,7 +63,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_shop, plan_of):
 
 def test_a_click_bot_is_trimmed_before_the_shuffle(spark, sample_shop, plan_of):
     assert "100, Partial" in plan_of(top_ads_by_province(spark, sample_shop))
-    assert "101, Partial" in plan_of(DAILY_CAP.warnings(read_clicks(spark, sample_shop)))
+    assert "101, Partial" in plan_of(DAILY_CAP.decisive(read_clicks(spark, sample_shop)))
 
 
 def test_a_refresh_pushes_its_time_ranges_into_the_scan_of_published_rows(spark, tmp_path, plan_of):
@@ -74,6 +77,17 @@ def test_a_refresh_pushes_its_time_ranges_into_the_scan_of_published_rows(spark,
     assert "GreaterThanOrEqual(ts," in plan_of(published, "formatted")
 
 
+def test_a_month_of_failures_is_never_brought_together(spark, plan_of):
+    seconds = 30 * 86_400
+    attack = spark.range(1, seconds + 1).selectExpr("id % 1 as user_id", "id as seq", "timestamp_seconds(id) as ts")
+    bursts = failure_bursts(attack, "user_id", F.col("seq") > 0)
+    exchanges = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan_of(bursts, "formatted"))
+    with_failures = [keys for columns, keys in exchanges if re.search(r"\b(instants|times|at)#", columns)]
+    assert with_failures and all(re.search(r"\bat#|block|place|_grouping", keys) for keys in with_failures)
+    shapes = bursts.groupBy(F.unix_seconds("first_fail_ts") % 3, F.unix_seconds("last_fail_ts") % 3, "failures")
+    assert rows_of(shapes.count()) == [(1, 0, 3, seconds // 3)]
+
+
 def _skewed_events(spark):
     return spark.range(0, 60_000, numPartitions=8).select(
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"),

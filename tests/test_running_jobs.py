@@ -1,17 +1,18 @@
 """What streaming jobs write while their input is still arriving."""
 
 import random
-import time
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import HOUR, SECOND
+from shopsignal.functions.time import HOUR, SECOND, ZERO
 from shopsignal.plans.accounts.alerts import run_login_burst_alerts, run_login_pair_alerts
-from shopsignal.plans.marketing.click_streams import run_ad_clicks_by_province
+from shopsignal.plans.marketing.channels import run_channel_activity, run_closed_channel_counts
+from shopsignal.plans.marketing.click_streams import run_ad_clicks_by_province, run_closed_province_clicks
+from shopsignal.plans.overview.alert_routing import run_alert_routing
 from shopsignal.plans.pages.rankings import run_hot_pages, run_live_page_rankings
 from shopsignal.plans.payments.order_streams import run_closed_order_audit, run_order_audit, run_order_timeouts
 from shopsignal.plans.payments.orders import NOT_CREATED, NOT_PAID, PAID_LATE
@@ -20,14 +21,17 @@ from shopsignal.plans.payments.receipt_streams import (
     run_reconcile_payments,
     run_silent_pay_channels,
 )
-from shopsignal.plans.shoppers.journeys import run_user_sessions
+from shopsignal.plans.payments.unmatched_alerts import run_unmatched_alerts
+from shopsignal.plans.shoppers.journeys import run_abandoned_carts, run_user_sessions
 from shopsignal.plans.traffic.hourly import run_page_views, run_unique_visitors, run_unique_visitors_bitmap
 from shopsignal.plans.trending.items import hot_items_report, run_closed_hot_items, run_hot_items
+from shopsignal.sources.lines import LINE_SCHEMA
 from shopsignal.sources.tables import SCHEMAS
+from shopsignal.streaming import tables
 from shopsignal.streaming.history import History, Reach
 from shopsignal.streaming.job import Job
-from shopsignal.streaming.outputs import write_labelled
-from tests.support import Inbox, assert_same_rows, at, epoch, frame, numbered, rows_of
+from shopsignal.streaming.sinks import write_labelled
+from tests.support import FollowingJob, Inbox, assert_same_rows, at, epoch, frame, numbered, rows_of
 from tests.test_login_rules import walk_bursts
 
 
@@ -42,16 +46,7 @@ def job(spark, tmp_path):
 
 
 def follow(run, job: Job, *inboxes: Inbox):
-    """Let a job follow its line streams until it has caught up, and then stop it."""
-    streams = job.spark.streams
-    with ThreadPoolExecutor(1) as pool:
-        result = pool.submit(run, replace(job, follow=SECOND / 10), *(inbox.stream() for inbox in inboxes))
-        while len(streams.active) <= len(inboxes) and not result.done():
-            time.sleep(0.05)
-        for query in streams.active:
-            query.processAllAvailable()
-            query.stop()
-        return result.result()
+    return run(FollowingJob(job.spark, job.output, console=job.console), *(inbox.stream() for inbox in inboxes))
 
 
 def view(user: int, item: int, seconds: int, behavior: str = "pv") -> str:
@@ -94,14 +89,19 @@ def test_a_request_that_misses_all_windows_goes_to_the_late_output(spark, job, i
 
 def test_the_live_display_gets_provisional_and_revised_rankings(spark, job, tmp_path):
     log = Inbox(spark, tmp_path / "log", SCHEMAS["access_log"])
-    for rows in ([(1, "", "-", 0, "GET", "/b")], [(2, "", "-", 30, "POST", "/"), (3, "", "-", 1, "GET", "/a")]):
+    arrivals = [(0, "GET", "/b"), (30, "POST", "/"), (1, "GET", "/a"), (7200, "POST", "/")]
+    requests = numbered(("", "-", *arrival) for arrival in arrivals)
+    for rows in (requests[:1], requests[1:3], requests[3:]):
         log.deliver(rows)
         display = run_live_page_rankings(job, log.stream())
     assert rows_of(display.where(F.col("window_end") == at(5)), "edition", "as_of", "status", "place", "url") == [
         (0, 0, "provisional", 1, "/b"),
         (1, 30, "revisable", 1, "/a"),
         (1, 30, "revisable", 2, "/b"),
+        (2, 7200, "final", 1, "/a"),
+        (2, 7200, "final", 2, "/b"),
     ]
+    assert rows_of(display.where("edition = 2").groupBy("status").count()) == [("final", 240)]
 
 
 @pytest.mark.parametrize("run", [run_page_views, run_unique_visitors, run_unique_visitors_bitmap])
@@ -161,18 +161,91 @@ def test_a_timeout_waits_for_its_deadline_and_a_late_payment_corrects_it(job, in
     assert rows_of(follow(run, job, inbox), "order_id", "label") == [(1, "timeout"), (2, "paid")]
     inbox.deliver_lines(f"1,pay,t,{epoch(0)}")
     assert rows_of(follow(run, job, inbox), "order_id", "label") == [(1, "paid"), (2, "paid")]
-    inbox.deliver_lines()
-    assert rows_of(run(job, inbox.stream()), "order_id", "label") == [(1, "paid"), (2, "paid"), (3, "timeout")]
+    for _ in range(2):
+        assert rows_of(run(job, inbox.stream()), "order_id", "label") == [(1, "paid"), (2, "paid"), (3, "timeout")]
+    inbox.deliver_lines(f"3,pay,t,{epoch(801)}", f"4,create,,{epoch(802)}", f"4,pay,t,{epoch(803)}")
+    assert rows_of(run(job, inbox.stream()), "label") == [("paid",)] * 4
+    timeouts = rows_of(job.spark.read.parquet(f"{job.output}/timeout"), "order_id", "retracted")
+    assert timeouts == [(1, False), (1, True), (3, False), (3, True)]
+
+
+@pytest.mark.parametrize(
+    "run, inputs",
+    [
+        (run_abandoned_carts, {"behavior_log": [(1, 7, 1, 1, "cart", 0)]}),
+        (run_alert_routing, {"login_log": [], "ad_click_log": [], "order_log": [(1, 7, "create", "", 0)]}),
+        (run_reconcile_payments, {"orders": [(1, f"7,pay,a,{epoch(0)}")], "receipts": []}),
+        (run_unmatched_alerts, {"raw_lines": [(1, "receipt", f"a,card,{epoch(0)}")]}),
+    ],
+)
+def test_the_end_of_the_input_expires_waits_without_a_new_file(spark, job, tmp_path, run, inputs):
+    inboxes = [Inbox(spark, tmp_path / name, SCHEMAS.get(name, LINE_SCHEMA)) for name in inputs]
+    for inbox, rows in zip(inboxes, inputs.values()):
+        inbox.deliver(rows)
+    assert follow(run, job, *inboxes).isEmpty()
+    assert run(job, *(inbox.stream() for inbox in inboxes)).count() == 1
 
 
-def test_a_receipt_that_lags_far_behind_withdraws_the_unmatched_payment(spark, job, inbox, tmp_path):
+def test_a_lagging_receipt_feed_raises_no_false_alarm(spark, job, inbox, tmp_path):
     receipts = Inbox(spark, tmp_path / "receipts")
-    inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(90_000)}")
-    reconciled = follow(run_reconcile_payments, job, inbox, receipts)
-    assert rows_of(reconciled, "status", "tx_id") == [("unmatched_payment", "a")]
-    receipts.deliver_lines(f"a,card,{epoch(-3)}")
-    reconciled = follow(run_reconcile_payments, job, inbox, receipts)
-    assert rows_of(reconciled, "status", "tx_id") == [("matched", "a")]
+
+    def reconciled() -> list[tuple]:
+        return rows_of(follow(run_reconcile_payments, job, inbox, receipts), "tx_id", "status")
+
+    inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}", f"3,create,,{epoch(90_000)}")
+    assert reconciled() == []
+    receipts.deliver_lines(f"a,card,{epoch(5)}", f"c,card,{epoch(1)}")
+    assert reconciled() == [("a", "matched"), ("c", "unmatched_receipt")]
+    inbox.deliver_lines(f"4,pay,c,{epoch(4)}")
+    receipts.deliver_lines(f"d,card,{epoch(6)}")
+    assert reconciled() == [("a", "matched"), ("b", "unmatched_payment"), ("c", "matched")]
+
+
+def test_an_alert_is_printed_when_it_is_due_and_cleared_by_a_late_partner(spark, job, tmp_path, monkeypatch):
+    printed = []
+    monkeypatch.setattr(tables, "write_labelled", lambda rows, label, **options: printed.append(label))
+    landed = Inbox(spark, tmp_path / "landed", SCHEMAS["raw_lines"])
+    lines = [("order", f"1,pay,a,{epoch(0)}"), ("order", f"2,create,,{epoch(6)}")]
+    lines = numbered([*lines, ("receipt", f"b,card,{epoch(6)}"), ("receipt", f"a,card,{epoch(5)}")])
+    deliveries = ((lines[:2], []), (lines[2:3], ["unmatched pays"]), (lines[3:], ["unmatched pays", "cleared"]))
+    for delivery, labels in deliveries:
+        printed.clear()
+        landed.deliver(delivery)
+        follow(run_unmatched_alerts, replace(job, console=True), landed)
+        assert printed == labels
+    assert rows_of(spark.read.parquet(f"{job.output}/cleared")) == [(1, "unmatched pays", "a", 5, 3, 4, 2)]
+
+
+def test_a_wide_window_is_stored_once_when_it_ends_and_again_only_for_a_late_event(spark, job, tmp_path):
+    log = Inbox(spark, tmp_path / "log", SCHEMAS["marketing_log"])
+    for minute in range(20):
+        log.deliver([(minute, "device", "view", "store", 60 * minute)])
+    windows = run_channel_activity(job, log.stream(files_per_batch=1)).count()
+    assert windows == 17_280 + 19 * 12 == spark.read.parquet(f"{job.output}/activity").count()
+    log.deliver([(20, "device", "view", "store", 18 * 60)])
+    assert dict(rows_of(follow(run_channel_activity, job, log), "window_end", "events"))[19 * 60] == 20
+    assert spark.read.parquet(f"{job.output}/activity").count() == windows + 12
+
+
+def test_an_event_that_misses_a_closed_window_counts_in_the_open_ones(spark, job, tmp_path):
+    log = Inbox(spark, tmp_path / "log", SCHEMAS["marketing_log"])
+    events = numbered(("", "uninstall" if ts == 7 else "view", "store", ts) for ts in (0, 7, 11, 1))
+    for rows in (events[:3], events[3:]):
+        log.deliver(rows)
+        counts = run_closed_channel_counts(job, log.stream(), delay=2 * SECOND)
+    assert rows_of(counts, "window_end", "events", "closed_seq")[:3] == [(5, 1, 2), (10, 2, None), (15, 3, None)]
+    assert rows_of(spark.read.parquet(f"{job.output}/counts"), "window_end") == [(5,)]
+    assert rows_of(spark.read.parquet(f"{job.output}/too_late"), "seq") == [(4,)]
+
+
+@pytest.mark.parametrize("run", [run_ad_clicks_by_province, run_closed_province_clicks])
+@pytest.mark.parametrize("reset, days", [(True, 2), (False, 1)])
+def test_the_cap_holds_for_a_day_or_for_good(spark, job, inbox, run, reset, days):
+    for day in range(2):
+        inbox.deliver_lines(*[f"1,1,North,Town,{epoch(day * 86_400)}"] * 3)
+        counts = run(job, inbox.stream(), cap=1, reset=reset)
+    assert rows_of(counts, "click_count") == [(1,)] * 720 * days
+    assert rows_of(spark.read.parquet(f"{job.output}/warning"), "seq") == [(2,), (5,)][:days]
 
 
 def test_a_late_event_joins_two_sessions(spark, job, tmp_path):
@@ -183,6 +256,21 @@ def test_a_late_event_joins_two_sessions(spark, job, tmp_path):
     assert rows_of(run_user_sessions(job, log.stream())) == [(7, -1800, 1800, 3, 1, 1)]
 
 
+def test_a_late_event_finds_a_session_that_ends_days_later(spark, job, tmp_path):
+    log = Inbox(spark, tmp_path / "log", SCHEMAS["behavior_log"])
+    for times in (range(0, 300_001, 1500), [-1800]):
+        log.deliver([(ts, 7, 1, 1, "pv", ts) for ts in times])
+        sessions = run_user_sessions(job, log.stream())
+    assert rows_of(sessions) == [(7, -1800, 300_000, 202, 202, 0)]
+
+
+def test_a_late_failure_shifts_the_bursts_of_an_attack_through_two_midnights(job, inbox):
+    for times in (range(-10, 86_420, 2), [-12]):
+        inbox.deliver_lines(*(f"1,,fail,{epoch(ts)}" for ts in times))
+        alerts = run_login_burst_alerts(job, inbox.stream())
+    assert rows_of(alerts, "first_fail_ts", "last_fail_ts") == [(ts, ts + 2) for ts in range(-12, 86_418, 4)]
+
+
 def test_events_beyond_the_allowed_lateness_are_set_aside(spark, job, tmp_path):
     log = Inbox(spark, tmp_path / "log", SCHEMAS["behavior_log"])
     for rows in ([(1, 7, 1, 1, "pv", 3600)], [(2, 8, 1, 1, "pv", 0), (3, 9, 1, 1, "pv", -1)]):
@@ -192,52 +280,73 @@ def test_events_beyond_the_allowed_lateness_are_set_aside(spark, job, tmp_path):
     assert rows_of(spark.read.parquet(f"{job.output}/too_late"), "user_id") == [(9,)]
 
 
-def test_a_pair_alert_is_not_repeated_if_a_later_batch_has_smaller_numbers(job, inbox):
-    for seqs in ((10, 11), (5,)):
-        inbox.deliver([(seq, f"1,10.0.0.1,fail,{epoch(0)}") for seq in seqs])
-        alerts = run_login_pair_alerts(job, inbox.stream())
-    assert rows_of(alerts, "seq") == [(5,), (11,)]
+def test_a_job_that_goes_by_arrival_fails_if_a_later_batch_has_smaller_numbers(job, inbox):
+    inbox.deliver([(seq, f"1,10.0.0.1,fail,{epoch(0)}") for seq in (10, 11)])
+    assert rows_of(run_login_pair_alerts(job, inbox.stream()), "seq") == [(11,)]
+    inbox.deliver([(5, f"1,10.0.0.1,fail,{epoch(0)}")])
+    with pytest.raises(StreamingQueryException, match="seq 5 came after 11"):
+        run_login_pair_alerts(job, inbox.stream())
 
 
 def test_a_batch_is_given_only_the_history_near_its_own_events(spark, job):
     history, schema = History(job, "events", Reach(["key"], back=2 * SECOND)), "key bigint, ts timestamp"
-    history.add(frame(spark, [(1, -200_000), (1, -600), (1, -1), (2, -1), (1, 600)], schema), 0)
-    events = history.add(frame(spark, [(1, 0)], schema), 1).events
+    with job.batch():
+        history.add(frame(spark, [(1, -200_000), (1, -3), (1, -1), (2, -1), (1, 600)], schema), 0)
+        events = history.add(frame(spark, [(1, 0)], schema), 1).events
     assert rows_of(events) == [(1, -1), (1, 0)]
     assert not any("day=2025-03-06" in file for file in events.inputFiles())
 
 
-def test_a_closed_ranking_is_appended_once_and_never_revised(job, inbox):
-    for lines, closed in (([view(1, 20, 0)], 0), ([view(1, 20, 3601)], 12), ([view(1, 10, 0)], 12)):
+def closed_rows(results, *columns: str) -> list[tuple]:
+    return rows_of(results.where("not is_open").drop("is_open"), *columns)
+
+
+def test_a_closed_ranking_is_appended_once_and_never_revised(spark, job, inbox):
+    for lines, closed in (([view(1, 20, 0)], 0), ([view(1, 20, 4201)], 12), ([view(1, 10, 0)], 12)):
         inbox.deliver_lines(*lines)
-        assert rows_of(run_closed_hot_items(job, inbox.stream()), "item_id") == [(20,)] * closed
+        assert closed_rows(run_closed_hot_items(job, inbox.stream()), "item_id") == [(20,)] * closed
+    assert rows_of(spark.read.parquet(f"{job.output}/too_late"), "item_id") == [(10,)]
+
+
+def test_a_line_from_the_far_future_closes_nothing(job, inbox):
+    for line in ("1,create,,4102444799", f"2,create,,{epoch(0)}", f"3,create,,{epoch(9000)}"):
+        inbox.deliver_lines(line)
+        outcomes = follow(run_closed_order_audit, job, inbox)
+    assert rows_of(outcomes, "order_id", "is_open") == [(1, True), (2, False), (3, True)]
 
 
 def test_a_closed_order_is_forgotten_so_its_late_payment_stands_alone(job, inbox):
+    job = replace(job, max_lateness=ZERO)
     inbox.deliver_lines(f"1,create,,{epoch(0)}", f"2,create,,{epoch(100)}", f"2,pay,t,{epoch(1010)}")
     outcomes = run_closed_order_audit(job, inbox.stream(), grace=60 * SECOND)
-    assert rows_of(outcomes, "order_id", "msg") == [(1, NOT_PAID)]
+    assert closed_rows(outcomes, "order_id", "msg") == [(1, NOT_PAID)]
     inbox.deliver_lines(f"1,pay,t,{epoch(2000)}", f"3,create,,{epoch(9000)}")
     outcomes = run_closed_order_audit(job, inbox.stream(), grace=60 * SECOND)
-    assert rows_of(outcomes, "order_id", "msg") == [(1, NOT_PAID), (1, NOT_CREATED), (2, PAID_LATE)]
+    assert closed_rows(outcomes, "order_id", "msg") == [(1, NOT_PAID), (1, NOT_CREATED), (2, PAID_LATE)]
 
 
-def test_closed_reconciliation_matches_across_batches_and_then_gives_up(spark, job, inbox, tmp_path):
+def test_closed_reconciliation_matches_a_receipt_that_is_out_of_order_and_then_gives_up(spark, job, inbox, tmp_path):
     receipts = Inbox(spark, tmp_path / "receipts")
-    inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}")
-    assert run_closed_reconciliation(job, inbox.stream(), receipts.stream()).isEmpty()
-    inbox.deliver_lines(f"3,pay,c,{epoch(100)}")
-    receipts.deliver_lines(f"a,card,{epoch(5)}", f"d,card,{epoch(100)}")
-    reconciled = run_closed_reconciliation(job, inbox.stream(), receipts.stream())
-    assert rows_of(reconciled, "status", "tx_id") == [("matched", "a"), ("unmatched_payment", "b")]
+    inbox.deliver_lines(f"1,pay,a,{epoch(0)}", f"2,pay,b,{epoch(0)}", f"3,pay,c,{epoch(3)}")
+    receipts.deliver_lines(f"c,card,{epoch(3)}")
+    assert closed_rows(run_closed_reconciliation(job, inbox.stream(), receipts.stream()), "tx_id") == [("c",)]
+    inbox.deliver_lines(f"4,pay,d,{epoch(1000)}")
+    receipts.deliver_lines(f"a,card,{epoch(2)}", f"e,card,{epoch(1000)}")
+    assert rows_of(run_closed_reconciliation(job, inbox.stream(), receipts.stream()), "tx_id", "status", "is_open") == [
+        ("a", "matched", False),
+        ("b", "unmatched_payment", False),
+        ("c", "matched", False),
+        ("d", "unmatched_payment", True),
+        ("e", "unmatched_receipt", True),
+    ]
 
 
 def test_a_silent_channel_is_reported_while_it_is_still_down(spark, job, tmp_path):
     log = Inbox(spark, tmp_path / "log", SCHEMAS["receipt_log"])
-    log.deliver(numbered([("a", "bank", 0), ("b", "card", 0), ("c", "card", 1800)]))
-    assert run_silent_pay_channels(job, log.stream()).isEmpty()
-    log.deliver([(4, "d", "card", 1801)])
-    assert rows_of(run_silent_pay_channels(job, log.stream())) == [("bank", 1800, 0, 1)]
+    log.deliver(numbered([("a", "bank", 0), ("b", "card", 300), ("c", "card", 2100)]))
+    assert closed_rows(run_silent_pay_channels(job, log.stream())) == []
+    log.deliver([(4, "d", "card", 2101)])
+    assert closed_rows(run_silent_pay_channels(job, log.stream())) == [("bank", 1800, 0, 1)]
 
 
 def test_a_stream_can_be_emitted_under_a_label(spark, inbox, tmp_path):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.storage import Location, shared_folder
-from shopsignal.streaming.history import covering_ranges
-from shopsignal.streaming.tables import KeyedTable, LogTable
+from shopsignal.streaming import tables
+from shopsignal.streaming.ranges import Ranges
+from shopsignal.streaming.tables import KeyedTable, LogTable, current_rows
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, ts timestamp, value bigint"
@@ -31,23 +32,44 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 
 @pytest.mark.parametrize("dated_by", ["ts", None])
 def test_revisions_replace_move_and_withdraw_rows(spark, tmp_path, dated_by):
-    table = KeyedTable(Location(spark, str(tmp_path)), SCHEMA, dated_by, ["key"])
+    table = KeyedTable(Location(spark, str(tmp_path)), SCHEMA, dated_by, key=["key"])
     first = [(None, 0, 1), ("changed", 0, 1), ("kept", 0, 1), ("moved", 0, 1), ("withdrawn", 0, 1)]
     second = [(None, 0, None), ("added", 0, 1), ("changed", 0, 2), ("kept", 0, 1), ("moved", -1, 1)]
     table.append(frame(spark, first, SCHEMA), 9)
     table.revise(table.read(), frame(spark, second, SCHEMA), 10)
     assert rows_of(table.read()) == second
     assert rows_of(table.read(before=10)) == first
-    assert rows_of(table.read(part=lambda rows: rows.where("value = 1"))) == [row for row in second if row[2] == 1]
-    assert ("kept",) not in rows_of(table.written_by(10), "key")
+    assert rows_of(table.read(part=lambda rows: rows.where("key < 'l'"))) == second[1:4]
+    changes = rows_of(table.written_by(10).where("key <> 'moved'"), "key", "retracted")
+    assert changes == [("added", False), ("changed", False), ("withdrawn", True)]
+
+
+@pytest.mark.parametrize("dated_by", ["ts", None])
+def test_old_batches_are_read_from_packs_with_the_same_result(spark, tmp_path, monkeypatch, dated_by):
+    monkeypatch.setattr(tables, "PACK_SIZE", 3)
+    table, expected = KeyedTable(Location(spark, str(tmp_path)), SCHEMA, dated_by, key=["key"]), []
+    for batch_id in range(10):
+        old = table.read(before=batch_id)
+        assert rows_of(old) == expected
+        expected = [(f"only in {batch_id}", 0, 0), ("rising", 0, batch_id), ("steady", 0, 0), ("walker", batch_id, 0)]
+        table.revise(old, frame(spark, expected, SCHEMA), batch_id)
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert rows_of(table.read()) == rows_of(current_rows(spark.read.parquet(str(tmp_path)), ["key"])) == expected
+    assert ("rising", 0, 4) in rows_of(table.read(before=5))
 
 
 @pytest.mark.parametrize(
     "limit, ranges", [(9, [(1, 3), (5, 5), (20, 21)]), (2, [(1, 5), (20, 21)]), (1, [(1, 21)])]
 )
 def test_ranges_leave_out_the_widest_gaps(limit, ranges):
-    assert covering_ranges([1, 2, 3, 5, 20, 21], limit) == ranges
-    assert covering_ranges([], limit) == []
+    assert list(Ranges.covering([(20, 21), (1, 2), (3, 3), (2, 2), (5, 5), (9, 8)], limit)) == ranges
+    assert list(Ranges.covering([], limit)) == []
+
+
+def test_scattered_ids_are_covered_by_a_few_ranges(spark):
+    ids = spark.range(10_000).select(F.xxhash64("id").alias("id")).union(frame(spark, [(-(2**63),)], "id bigint"))
+    ranges = Ranges.of(ids, "id", "id")
+    assert len(ranges.bounds) == 32 and ranges.select(ids, "id").count() == 10_001
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

@@ -5,10 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shopsignal.functions.hashing import bitmap_offset
 from shopsignal.functions.time import DAY, HOUR, MINUTE, SECOND, ZERO
 from shopsignal.operators.lateness import ClosingWindows, with_watermark
 from shopsignal.operators.ranking import first_rows, ranking_report, top_n_over_spans, top_n_per_window
-from shopsignal.operators.sketches import window_distinct_bitmap
+from shopsignal.operators.sketches import bitmap_pieces
 from shopsignal.operators.windows import count_spans, sliding_windows, window_count, window_distinct, with_window_start
 from shopsignal.session import default_settings
 from tests.support import ORIGIN, assert_same_rows, frame, numbered, rows_of
@@ -99,8 +100,8 @@ def test_a_report_lists_places_in_order_and_in_the_chosen_zone(spark):
 
 @pytest.mark.parametrize("bits, visitors", [(2**29, 2), (64, 1), (1, 1)])
 def test_users_that_collide_in_a_small_bitmap_count_once(spark, bits, visitors):
-    events = frame(spark, [(1, 10, 0), (1, 23, 1), (1, 10, 2), (1, None, 3)], SCHEMA)
-    assert rows_of(window_distinct_bitmap(events, "user", bits=bits)) == [(3600, visitors)]
+    events = frame(spark, [(1, 10, 0), (1, 23, 1), (1, 10, 2)], SCHEMA)
+    assert rows_of(bitmap_pieces(events, ["item"], bitmap_offset(F.col("user"), bits)), "set_bits") == [(visitors,)]
 
 
 def test_a_straggler_counts_only_in_the_windows_that_are_still_open(spark):
@@ -108,4 +109,5 @@ def test_a_straggler_counts_only_in_the_windows_that_are_still_open(spark):
     events = frame(spark, numbered([(1001,), (340,), (339,), (345,)]), "seq bigint, ts timestamp")
     stamped = with_watermark(events, SECOND)
     assert rows_of(closing.late_events(stamped).drop("seq")) == [(339, 1000, 935), (340, 1000, 940)]
-    assert rows_of(closing.count(stamped, []))[:2] == [(945, 1), (1005, 1)]
+    counted = closing.windows.expand(closing.ranges(stamped).where("first_window <= last_window"))
+    assert rows_of(counted, "window_end", "ts")[:2] == [(945, 345), (1005, 1001)]
