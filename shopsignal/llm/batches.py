@@ -19,16 +19,18 @@ Built = TypeVar("Built")
 Part = TypeVar("Part", bound=Sized)
 
 
-def portions(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PORTION_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each has about ``size`` bytes or list elements in ``column``."""
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows so that each has about ``PORTION_BYTES`` bytes or list elements in ``column``.
+
+    Workers outlive their tasks, so the memory that a batch took is handed back after it.
+    """
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
         ends = np.cumsum(measure(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-        firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+        firsts = np.flatnonzero(np.diff(ends // PORTION_BYTES, prepend=-1))
         for first, stop in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, stop - first)
+        pa.default_memory_pool().release_unused()
 
 
 def gathered(parts: Iterable[Part], size: int) -> Iterator[list[Part]]:
@@ -44,13 +46,11 @@ def gathered(parts: Iterable[Part], size: int) -> Iterator[list[Part]]:
         yield held
 
 
-def map_texts(
-    documents: DataFrame, compute: Callable[[pa.Array], dict[str, Any]], schema: str, size: int = PORTION_BYTES
-) -> DataFrame:
+def map_texts(documents: DataFrame, compute: Callable[[pa.Array], dict[str, Any]], schema: str) -> DataFrame:
     """Each row's ``doc_id`` and the columns of ``schema``, which ``compute`` derives from a portion of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches, size=size):
+        for portion in portions(batches):
             yield pa.record_batch({"doc_id": portion["doc_id"], **compute(portion["text"])})
 
     return id_and_text(documents).mapInArrow(run, f"doc_id bigint, {schema}")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.batches import id_and_text
+from shopsignal.llm.batches import id_and_text, portions
 from shopsignal.llm.corpus import identified, without
 from shopsignal.llm.joins import broadcast_if_small, spread_lookup
 from shopsignal.llm.prefix_blocks import block_members, take_census
@@ -39,7 +39,8 @@ def _link_tiles(members: DataFrame, tiles: Column, texts: DataFrame, similarity:
     """
 
     def join(tile: pa.Table) -> pa.Table:
-        sets, labels = similarity.sets(tile["text"].combine_chunks()), tile["label"].to_numpy()
+        sets = [shingles for portion in portions(tile.to_batches()) for shingles in similarity.sets(portion["text"])]
+        labels = tile["label"].to_numpy()
         merged = merge_labels(sets, labels, tile["reach"].to_numpy(), similarity)
         return pa.table({"source": labels, "target": merged}).filter(pc.field("source") != pc.field("target"))
 
@@ -121,7 +122,9 @@ def _find_near_copies(documents: DataFrame, similarity: Similarity) -> DataFrame
             return store(wordless)
         distinct = scratch.store(
             worded.groupBy("set_digest", "size").agg(
-                F.min("doc_id").alias("doc_id"), F.min_by("bytes", "doc_id").alias("bytes"), F.count("*").alias("copies")
+                F.min("doc_id").alias("doc_id"),
+                F.min_by("bytes", "doc_id").alias("bytes"),
+                F.count("*").alias("copies"),
             )
         )
         members = block_members(documents, census, distinct, similarity, scratch)
