@@ -48,11 +48,11 @@ def test_junk_is_rejected_without_a_single_example_of_it(spark):
     assert len(kept - set(range(1, 701))) <= 15
 
 
-@pytest.mark.parametrize("good", [400, 900])
-def test_the_share_of_good_text_is_estimated(spark, good):
-    features = map_texts(corpus(spark, web(good, 1000 - good)), text_features, "features array<float>")
-    model = fit_quality_model(features, ids(spark, range(1, 300)), sample_rows=500)
-    assert model.prior == pytest.approx(good / 1000, abs=0.1)
+@pytest.mark.parametrize("good", [1600, 3600])
+def test_the_share_of_good_text_is_estimated_from_just_below(spark, good):
+    features = map_texts(corpus(spark, web(good, 4000 - good)), text_features, "features array<float>")
+    model = fit_quality_model(features, ids(spark, range(1, 1201)), sample_rows=4000)
+    assert 0 < good / 4000 - model.prior < 0.07
 
 
 def test_a_corpus_without_junk_is_kept(spark):
