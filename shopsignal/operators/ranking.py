@@ -45,8 +45,8 @@ def top_n(rows: DataFrame, groups: Sequence[str], entry: str, score: str, n: int
     return first_rows(rows, groups, [F.desc(score), entry], n).select(*groups, "place", *others)
 
 
-def top_n_per_window(counts: DataFrame, entry: str, score: str, n: int = 5) -> DataFrame:
-    return top_n(counts, ["window_end"], entry, score, n)
+def top_n_per_window(counts: DataFrame, entry: str, score: str, n: int = 5, groups: Sequence[str] = ()) -> DataFrame:
+    return top_n(counts, ["window_end", *groups], entry, score, n)
 
 
 def top_n_over_spans(
@@ -76,7 +76,7 @@ def top_n_over_spans(
     contenders = top_n(blocks, ["_block", "_level", *groups], entry, score, n).select(
         *payload, (block * width).alias("first_window"), ((block + 1) * width - 1).alias("last_window")
     )
-    return top_n(windows.expand(contenders), ["window_end", *groups], entry, score, n)
+    return top_n_per_window(windows.expand(contenders), entry, score, n, groups)
 
 
 def ranking_report(
