@@ -71,7 +71,7 @@ def test_a_refresh_pushes_its_time_ranges_into_the_scan_of_published_rows(spark,
     table = Job(spark, str(tmp_path)).keyed_table("results", schema, ["seq"], dated_by="ts")
     for batch_id in range(2):
         table.append(frame(spark, [(batch_id, 1, 600 * batch_id)], schema), batch_id)
-    affected, _ = Reach(["key"]).around(frame(spark, [(9, 1, 601)], schema), "ts")
+    affected, _ = Reach(["key"], ahead=SECOND).around(frame(spark, [(9, 1, 601)], schema), "ts")
     published = affected.read(table, before=2)
     assert rows_of(published) == [(1, 1, 600)]
     assert "GreaterThanOrEqual(ts," in plan_of(published, "formatted")
