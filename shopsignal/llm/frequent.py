@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsignal.llm.joins import broadcast_if_small
+from shopsignal.storage import store
+
 
 def most_frequent(counts: DataFrame, cost: Column, budget: int, per: Sequence[str] = ()) -> DataFrame:
     """The rows of a stored table with the highest ``count`` whose ``cost`` adds up to ``budget`` at most, per group.
@@ -17,4 +20,5 @@ def most_frequent(counts: DataFrame, cost: Column, budget: int, per: Sequence[st
     least = levels.where(F.col("spent") <= budget).groupBy(*per).agg(F.min("count").alias("least"))
     if not per:
         return counts.where(F.col("count") >= least.scalar())
-    return counts.join(least, list(per)).where(F.col("count") >= F.col("least")).select(counts.columns)
+    limited = counts.join(broadcast_if_small(store(least)), list(per))
+    return limited.where(F.col("count") >= F.col("least")).select(counts.columns)
