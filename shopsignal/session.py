@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Micro-batches and graph passes repeat their plans, which are more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream has a session of its own. With a class loader each, they could not share that generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A small cached batch would otherwise keep all its partitions, and write a file for each.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
