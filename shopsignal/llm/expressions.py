@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 40
+_PIECE_CHARACTERS = 512
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,27 +59,37 @@ def located_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def _excerpt(pieces: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is cut into equal pieces. In a whole text, an offset is found by counting from its start."""
+    first, last = ((offset / _PIECE_CHARACTERS).cast("int") for offset in (start, end))
+    around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    return F.substr(around, start % _PIECE_CHARACTERS + 1, end - start)
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with ``<KIND>`` for each span. Spans that overlap get one mark, that of the first and longest."""
 
-    def rebuild(ordered: Column, covered: Column) -> Column:
+    def rebuild(pieces: Column, ordered: Column, covered: Column) -> Column:
         def up_to_mark(span: Column, index: Column) -> Column:
             resume = _or_zero(F.get(covered, index - 1))
             mark = F.format_string("<%s>", F.upper(span["kind"]))
-            return F.when(span["start"] >= resume, F.concat(F.substr(text, resume + 1, span["start"] - resume), mark))
+            return F.when(span["start"] >= resume, F.concat(_excerpt(pieces, resume, span["start"]), mark))
 
-        rest = F.substr(text, _or_zero(F.array_max(covered)) + 1)
-        return F.concat(F.array_join(F.transform(ordered, up_to_mark), ""), rest)
+        return F.concat(F.array_join(F.transform(ordered, up_to_mark), ""), F.substr(text, F.array_max(covered) + 1))
+
+    def mask(ordered: Column) -> Column:
+        rebuilt = let(
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARACTERS}}}+"), 0),
+            lambda pieces: let(running(ordered["end"], F.greatest), lambda covered: rebuild(pieces, ordered, covered)),
+        )
+        return F.when(F.size(ordered) > 0, rebuilt).otherwise(text)
 
     def sortable(span: Column) -> Column:
         return F.struct(
             span["start"].alias("start"), -span["end"], span["end"].alias("end"), span["kind"].alias("kind")
         )
 
-    return let(
-        F.sort_array(F.transform(spans, sortable)),
-        lambda ordered: let(running(ordered["end"], F.greatest), lambda covered: rebuild(ordered, covered)),
-    )
+    return let(F.sort_array(F.transform(spans, sortable)), mask)
 
 
 def uniform(*seeds: Column) -> Column:

@@ -91,3 +91,11 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         "root@10.0.0.1 and 10.0.0.2@c.example!": "<EMAIL> and <EMAIL>!",
     }
     assert [text for _, text in rows_of(redact_personal_data(corpus(spark, cases)))] == list(cases.values())
+
+
+def test_redaction_of_a_long_text_with_many_spans_keeps_every_gap(spark):
+    dice = random.Random(0)
+    gaps = ["".join(dice.choices("é😀商\n ", k=dice.choice((1, 2, 7, 511, 512, 1300)))) for _ in range(5000)]
+    # The address is made up for the test.
+    text = "someone@example.org".join(gaps)
+    assert rows_of(redact_personal_data(corpus(spark, [text]))) == [(1, "<EMAIL>".join(gaps))]
