@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_ROWS = 1_000_000
@@ -22,13 +22,32 @@ def spread_lookup(rows: DataFrame, table: DataFrame, key: str, count: str, how:
     row. The result tells each row's ``lane``. Lanes are so wide that at most ``MOST_HOT_KEYS`` keys need several,
     and only that list of keys is broadcast.
     """
-    total = table.agg(F.sum(count)).first()[0] or 0
-    lanes = F.ceil(F.col(count) / max(LEAST_LANE_ROWS, math.ceil(total / MOST_HOT_KEYS)))
+    lanes = _lanes(table, count)
     hot_keys = table.where(lanes > 1).select(key, lanes.alias("lanes"))
-    dealt = (
+    copied = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _dealt(rows, hot_keys, key).join(copied, [key, "lane"], how)
+
+
+def spread_join(rows: DataFrame, partners: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Like ``spread_lookup``, but each lane gets a copy of the key's ``partners``, of which there may be several."""
+    lanes = _lanes(table, count)
+    hot_keys = table.where(lanes > 1).select(key, lanes.alias("lanes"))
+    copied = (
+        partners.join(F.broadcast(hot_keys), key, "left")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)))
+        .drop("lanes")
+    )
+    return _dealt(rows, hot_keys, key).join(copied, [key, "lane"])
+
+
+def _lanes(table: DataFrame, count: str) -> Column:
+    total = table.agg(F.sum(count)).first()[0] or 0
+    return F.ceil(F.col(count) / max(LEAST_LANE_ROWS, math.ceil(total / MOST_HOT_KEYS)))
+
+
+def _dealt(rows: DataFrame, hot_keys: DataFrame, key: str) -> DataFrame:
+    return (
         rows.join(F.broadcast(hot_keys), key, "left")
         .withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.coalesce("lanes", F.lit(1))))
         .drop("lanes")
     )
-    copied = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "lane"], how)

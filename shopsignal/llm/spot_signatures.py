@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.llm.corpus import identified, whole_text
 from shopsignal.llm.expressions import let
-from shopsignal.llm.joins import spread_lookup
-from shopsignal.storage import store
+from shopsignal.llm.joins import LEAST_LANE_ROWS, spread_join, spread_lookup
+from shopsignal.storage import Scratch, store
 
 # Articles and forms of "to be" and "to have", a line each for English, German, French and Spanish.
 ANCHORS = tuple(
@@ -147,46 +147,62 @@ def compare_versions(
     )
 
 
-def search_fingerprints(
-    queries: DataFrame, documents: DataFrame, threshold: float = 0.8, method: SpotSigs = SpotSigs()
-) -> DataFrame:
-    """For each of the ``queries``, every distinct fingerprint among ``documents`` that is at least so alike.
-
-    Returns ``query_id``, the smallest ``doc_id`` with that fingerprint, its number of ``copies`` and the ``likeness``.
-    A query looks only into the length partitions next to its own, and only under its rarest signatures: a match
-    cannot lack them all. Texts without signatures match nothing. Rows without an id are left out, and rows that
-    share one count once (see ``identified``).
-    """
+def _postings(signed: DataFrame, threshold: float) -> DataFrame:
     signatures = F.col("signatures")
-    partition = length_partition(signatures, threshold).alias("partition")
-    sought = store(fingerprint_documents(identified(queries), method).select("doc_id", "signatures"))
-    known = store(
-        fingerprint_documents(identified(documents), method)
-        .groupBy("signatures")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
-    wanted = sought.select("doc_id", partition, F.explode(signatures).alias("signature"))
-    index = known.select("doc_id", partition, F.explode(signatures).alias("signature"))
-    frequencies = store(
+    measured = signed.withColumns({"size": F.size(signatures), "partition": length_partition(signatures, threshold)})
+    return measured.select("doc_id", "size", "partition", F.explode(signatures).alias("signature"))
+
+
+def _candidates(sought: DataFrame, known: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The pairs of ``query_id`` and ``doc_id`` that have one of the query's rarest signatures and fitting lengths."""
+    wanted, index = _postings(sought, threshold), _postings(known, threshold)
+    frequencies = scratch.store(
         index.select("signature", F.lit(False).alias("is_wanted"))
         .union(wanted.select("signature", F.lit(True)))
         .groupBy("signature")
         .agg(F.count("*").alias("frequency"), F.max("is_wanted").alias("is_wanted"))
-        .where("is_wanted")
+        .where(F.col("is_wanted") | (F.col("frequency") > LEAST_LANE_ROWS))
     )
+    size, query_size = F.col("size"), F.col("query_size")
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "signature")))["signature"]
-    may_lack = F.floor(F.count("*") * (1 - threshold) + _ROUNDING).cast("int")
+    may_lack = F.floor(query_size * (1 - threshold) + _ROUNDING).cast("int")
     probes = (
         spread_lookup(wanted, frequencies, "signature", "frequency")
-        .groupBy(F.col("doc_id").alias("query_id"), "partition")
+        .withColumnsRenamed({"doc_id": "query_id", "size": "query_size", "partition": "query_partition"})
+        .groupBy("query_id", "query_size", "query_partition")
         .agg(F.slice(by_rarity, 1, may_lack + 1).alias("rarest"))
-        .select("query_id", "partition", F.explode("rarest").alias("signature"))
-        .withColumn("partition", F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)))
+        .select("query_id", "query_size", "query_partition", F.posexplode("rarest").alias("rarer", "signature"))
     )
-    candidates = probes.join(index, ["partition", "signature"]).select("query_id", "doc_id").distinct()
+    # Under the rarest signature that a pair has in common, the query's rarer ones are known to be missing.
+    most_shared = F.least(size, query_size - F.col("rarer"))
     return (
-        candidates.join(sought.toDF("query_id", "sought"), "query_id")
-        .join(known, "doc_id")
-        .select("query_id", "doc_id", "copies", likeness(F.col("sought"), signatures, threshold).alias("likeness"))
-        .where(F.col("likeness") >= threshold)
+        spread_join(index, scratch.store(probes), frequencies, "signature", "frequency")
+        .where(F.abs(F.col("partition") - F.col("query_partition")) <= 1)
+        .where(most_shared / (size + query_size - most_shared) >= threshold)
+        .select("query_id", "doc_id")
+        .distinct()
     )
+
+
+def search_fingerprints(
+    queries: DataFrame, documents: DataFrame, threshold: float = 0.8, method: SpotSigs = SpotSigs()
+) -> DataFrame:
+    """For each of the ``queries``, every distinct fingerprint among ``documents`` that is at least so alike.
+
+    Returns ``query_id``, the smallest ``doc_id`` with that fingerprint, its number of ``copies`` and the ``likeness``.
+    A query looks only into the length partitions next to its own, and only under its rarest signatures: a match
+    cannot lack them all. Frequent signatures, and queries with many candidates, are split into lanes. Texts without
+    signatures match nothing. Rows without an id are left out, and rows that share one count once (see ``identified``).
+    """
+    alike = likeness(F.col("sought"), F.col("signatures"), threshold).alias("likeness")
+    with Scratch(documents.sparkSession) as scratch:
+        sought = scratch.store(fingerprint_documents(identified(queries), method).select("doc_id", "signatures"))
+        known = scratch.store(
+            fingerprint_documents(identified(documents), method)
+            .groupBy("signatures")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        )
+        candidates = scratch.store(_candidates(sought, known, threshold, scratch))
+        counted = sought.toDF("query_id", "sought").join(candidates.groupBy("query_id").count(), "query_id")
+        compared = spread_lookup(candidates, scratch.store(counted), "query_id", "count").join(known, "doc_id")
+        return store(compared.select("query_id", "doc_id", "copies", alike).where(F.col("likeness") >= threshold))

@@ -3,6 +3,7 @@ import random
 import pytest
 import regex
 
+from shopsignal.llm import joins
 from shopsignal.llm.spot_signatures import SpotSigs, compare_versions, fingerprint_documents, search_fingerprints
 from tests.llm.support import LANGUAGES, ODD_TEXTS, corpus, prose
 from tests.support import frame, numbered, rows_of
@@ -56,8 +57,9 @@ def test_sets_of_too_different_lengths_are_not_compared(spark):
     assert [near for *_, near in found] == [1, 0.8, 0, 0, 0]
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_a_search_finds_what_comparing_all_pairs_would(spark, threshold):
+@pytest.mark.parametrize("threshold, lane_rows", [(0.5, 256), (0.8, 256), (1.0, 256), (0.5, 2)])
+def test_a_search_finds_what_comparing_all_pairs_would(spark, monkeypatch, threshold, lane_rows):
+    monkeypatch.setattr(joins, "LEAST_LANE_ROWS", lane_rows)
     dice = random.Random(1)
     originals = [prose(dice, dice.randint(5, 150)) for _ in range(12)]
     texts = [text[: round(len(text) * dice.choice((0.5, 0.7, 0.8, 0.9, 1)))] for text in originals * 12] + ODD_TEXTS
