@@ -22,26 +22,39 @@ from shopsignal.storage import store
 _STRETCH_BITS = 12
 # A prime above any number of blocks: multiplying by it permutes the remainders modulo that number.
 _PERMUTING_PRIME = 2**61 - 1
+# Weights are summed as decimals, since a sum of doubles would depend on the partitioning.
+_WEIGHT_TYPE = "decimal(38, 18)"
 
+# Takes the table of each ``source`` with its ``source_size``, and adds the column ``weight``.
+Weights = Callable[[DataFrame], DataFrame]
 
-def named_weights(weights: Mapping[str | None, float]) -> Callable[[Column], Column]:
+
+def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weights by the source's name. Sources that are not listed are not drawn from."""
 
-    def weight(source: Column) -> Column:
-        listed = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
-        return F.coalesce(*listed, F.lit(0.0))
+    def weigh(sources: DataFrame) -> DataFrame:
+        listed = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+
+    return weigh
 
-    return weight
 
+def cycling_weights(cycle: Sequence[float]) -> Weights:
+    """The weights of ``cycle`` in turn, for the sources in the order of their code points, null last.
 
-def cycling_weights(cycle: Sequence[float]) -> Callable[[Column], Column]:
-    """The weights of ``cycle`` in turn, for the sources in the order of their code points, null last."""
+    Sources are numbered within ranges of that order; only the ranges' counts are summed in one task.
+    """
 
-    def weight(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(value) for value in cycle])[place % len(cycle)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        by_name = F.asc_nulls_last("source")
+        ranged = store(sources.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
+        earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+        starts = ranged.groupBy("range").count().select("range", earlier.alias("start"))
+        place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+        weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
+        return ranged.join(starts, "range").select(*sources.columns, weight.alias("weight"))
 
-    return weight
+    return weigh
 
 
 @dataclass(frozen=True)
@@ -53,7 +66,7 @@ class Recipe:
     ``shard_words`` as that takes, but at least ``min_shards``.
     """
 
-    weight: Callable[[Column], Column]
+    weight: Weights
     budget: float = 1.0
     max_epochs: int = 3
     block_words: int = 2**12
@@ -104,7 +117,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
         .withColumn("stretch", F.shiftright("order", 64 - _STRETCH_BITS))
     )
     stretches = sizes.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
-    targets = store(_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe))
+    targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
     earlier = F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")
     stretches = _join_on_source(stretches.select("source", "stretch", earlier.alias("earlier_words")), targets)
     sizes = _join_on_source(sizes, stretches, "stretch")
@@ -126,23 +139,27 @@ def _join_on_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each source's ``target`` in words and its ``quota`` of blocks.
+    """Add each source's ``target`` in words and its ``quota`` of blocks."""
+    weighted = store(recipe.weight(sources).withColumn("weight", F.greatest("weight", F.lit(0)).cast(_WEIGHT_TYPE)))
+    supply = F.col("source_size") * recipe.max_epochs
+    target = F.least(supply, F.col("weight") * _words_per_weight(weighted, supply, recipe.budget))
+    quota = F.ceil(target / recipe.block_words)
+    return weighted.select("source", "source_size", target.alias("target"), quota.alias("quota"))
+
 
-    Sources run dry in the order of supply per weight. Supposing that those before it have, each source computes the
-    words per unit of weight that are left for the rest; the highest of these levels is the true one.
+def _words_per_weight(sources: DataFrame, supply: Column, budget: float) -> float:
+    """The words that a unit of weight gets once the excess of all sources that run dry has been reshared.
+
+    Each pass is one aggregation. It halves the excess or the weight that is left to take it, so few are needed.
     """
-    weight, supply = F.col("weight"), F.col("source_size") * recipe.max_epochs
-    running_dry = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source")
-    every = running_dry.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = running_dry.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words_left = F.sum("source_size").over(every) * recipe.budget - (F.sum(supply).over(so_far) - supply)
-    weight_left = F.sum(weight).over(every) - F.sum(weight).over(so_far) + weight
-    return (
-        sources.withColumn("weight", F.greatest(recipe.weight(F.col("source")), F.lit(0.0)))
-        .withColumn("level", F.when(weight > 0, words_left / weight_left).otherwise(0.0))
-        .select("source", "source_size", F.least(supply, weight * F.max("level").over(every)).alias("target"))
-        .withColumn("quota", F.ceil(F.col("target") / recipe.block_words))
-    )
+    weight, level = F.col("weight"), 0.0
+    while True:
+        is_dry = supply <= weight * level
+        words_left = F.sum("source_size") * budget - F.sum(F.when(is_dry, supply).otherwise(0))
+        raised = sources.agg(F.try_divide(words_left.cast("double"), F.sum(F.when(~is_dry, weight)))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _uses(sizes: DataFrame, recipe: Recipe) -> DataFrame:

@@ -2,6 +2,10 @@
 
 A node of the tree is a range of shards with a quota of blocks per source. Its left half takes its share of the
 blocks by a multivariate hypergeometric draw, and the right half gets the rest, so every quota is met exactly.
+
+No row lists all sources. They are hashed into bundles, the leaves of a second binary tree, and a node's draw is
+passed down that tree. A bundle carries the totals on its own path and repeats the seeded draws along it, so the
+bundles agree without ever meeting.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +14,9 @@ from pyspark.sql import functions as F
 from shopsignal.llm.expressions import let, uniform
 from shopsignal.session import shuffle_partitions
 
-_LEVELS_PER_STAGE = 7
+BUNDLE_SOURCES = 1024
+# So many levels grow within one row, before their nodes are spread over the tasks again.
+_LEVELS_PER_STAGE = 6
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
@@ -60,39 +66,92 @@ def _quota(source: Column, first: Column, blocks: Column) -> Column:
     return F.struct(source.alias("source"), first.alias("first"), blocks.alias("blocks"))
 
 
-def _node(shard: Column, shards: Column, quotas: Column) -> Column:
+def _draws_along(path: Column, bundle: Column, draws: Column, seed: Column) -> Column:
+    """How many of ``draws`` from all blocks fall under each branch on the ``path`` to a bundle.
+
+    Branches are numbered as in a heap: the root is 1, and n forks into 2n and 2n + 1.
+    """
+
+    def descend(drawn: Column, own: Column) -> Column:
+        level = F.size(drawn)
+        branch = F.call_function("shiftright", bundle, F.size(path) - 1 - level)
+        population, arriving, is_even = path[level - 1], drawn[level - 1], branch % 2 == 0
+        marked = F.when(is_even, own).otherwise(population - own)
+        fork = F.array(population, marked, arriving, F.xxhash64(seed, F.shiftright(branch, 1)))
+        return let(
+            let(fork, lambda urn: hypergeometric(urn[0], urn[1], urn[2], urn[3])),
+            lambda hits: F.concat(drawn, F.array(F.when(is_even, hits).otherwise(arriving - hits))),
+        )
+
+    return F.aggregate(F.slice(path, 2, F.size(path)), F.array(draws).cast("array<bigint>"), descend)
+
+
+def _node(shard: Column, shards: Column, path: Column, quotas: Column) -> Column:
     filled = F.filter(quotas, lambda quota: quota["blocks"] > 0)
-    return F.struct(shard.alias("shard"), shards.alias("shards"), filled.alias("quotas"))
+    return F.struct(shard.alias("shard"), shards.alias("shards"), path.alias("path"), filled.alias("quotas"))
 
 
-def _halves(seed: int) -> Column:
-    """The children of a node that have any blocks. A single shard is its own only child."""
-    shard, shards, quotas = F.col("shard"), F.col("shards"), F.col("quotas")
+def _halves(node: Column, seed: int) -> Column:
+    """The children of a node in which a bundle has any blocks. A single shard is its own only child."""
+    bundle, shard, shards, path, quotas = F.col("bundle"), node["shard"], node["shards"], node["path"], node["quotas"]
     left_shards = F.shiftright(shards, 1)
-    left_blocks = F.call_function("div", _total(quotas["blocks"]) * left_shards, shards)
+    left_blocks = F.call_function("div", path[0] * left_shards, shards)
+    node_seed = F.xxhash64(F.lit(seed), shard, shards)
 
-    def children(drawn: Column) -> Column:
+    def children(left_path: Column, drawn: Column) -> Column:
         left = F.zip_with(quotas, drawn, lambda quota, n: _quota(quota["source"], quota["first"], n))
         right = F.zip_with(
             quotas, drawn, lambda quota, n: _quota(quota["source"], quota["first"] + n, quota["blocks"] - n)
         )
-        return F.array(_node(shard, left_shards, left), _node(shard + left_shards, shards - left_shards, right))
+        right_path = F.zip_with(path, left_path, lambda blocks, n: blocks - n)
+        return F.array(
+            _node(shard, left_shards, left_path, left),
+            _node(shard + left_shards, shards - left_shards, right_path, right),
+        )
+
+    def split(left_path: Column) -> Column:
+        own_draws = F.element_at(left_path, -1)
+        drawn = multivariate_hypergeometric(quotas["blocks"], own_draws, F.xxhash64(node_seed, bundle))
+        return let(drawn, lambda counts: children(left_path, counts))
+
+    halves = let(_draws_along(path, bundle, left_blocks, node_seed), split)
+    return F.filter(halves, lambda child: F.size(child["quotas"]) > 0)
+
+
+def _descendants(node: Column, levels: int, seed: int) -> Column:
+    def grow(nodes: Column, _: Column) -> Column:
+        return F.flatten(F.transform(nodes, lambda parent: _halves(parent, seed)))
 
-    drawn = multivariate_hypergeometric(quotas["blocks"], left_blocks, F.xxhash64(F.lit(seed), shard, shards))
-    return F.filter(let(drawn, children), lambda child: F.size(child["quotas"]) > 0)
+    return F.aggregate(F.array_repeat(F.lit(0), levels), F.array(node), grow)
+
+
+def _bundles(quotas: DataFrame) -> DataFrame:
+    """Each ``bundle`` with its ``quotas`` and its ``path``: the blocks under each branch from the root down to it."""
+    depth = (quotas.count() // BUNDLE_SOURCES).bit_length()
+    listed = F.sort_array(F.collect_list(_quota(F.col("source"), F.lit(0).cast("bigint"), F.col("blocks"))))
+    bundled = quotas.groupBy((2**depth + F.pmod(F.xxhash64("source"), 2**depth)).alias("bundle"))
+    branches = F.array(*(F.shiftright("bundle", height) for height in range(depth + 1)))
+    steps = bundled.agg(F.sum("blocks").alias("blocks")).withColumn("branch", F.explode(branches))
+    paths = (
+        steps.drop("blocks")
+        .join(steps.groupBy("branch").agg(F.sum("blocks").alias("blocks")), "branch")
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(F.struct("branch", "blocks")))["blocks"].alias("path"))
+    )
+    return bundled.agg(listed.alias("quotas")).join(paths, "bundle")
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each ``source``'s number of ``blocks`` among shards whose sizes differ by at most one block.
 
     Returns ``shard``, ``source``, ``first`` and ``blocks``: the shard makes the source's draws from number ``first``
-    on. The ranges of a source are disjoint and cover its quota. The root is one row with three values per source.
+    on. The ranges of a source are disjoint and cover its quota. A row holds about ``BUNDLE_SOURCES`` sources at most.
     """
-    listed = F.sort_array(F.collect_list(_quota(F.col("source"), F.lit(0).cast("bigint"), F.col("blocks"))))
-    nodes = quotas.agg(_node(F.lit(0), F.lit(shards), listed).alias("root")).select("root.*")
-    halves = _halves(seed)
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(halves))
-        if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "shard")
-    return nodes.select("shard", F.inline("quotas"))
+    root = _node(F.lit(0), F.lit(shards), F.col("path"), F.col("quotas"))
+    nodes = _bundles(quotas.where(F.col("blocks") > 0)).select("bundle", root.alias("node"))
+    height = (shards - 1).bit_length()
+    for level in range(0, height, _LEVELS_PER_STAGE):
+        spread = nodes.repartition(shuffle_partitions(quotas.sparkSession), "bundle", "node.shard")
+        below = _descendants(F.col("node"), min(_LEVELS_PER_STAGE, height - level), seed)
+        nodes = spread.select("bundle", F.explode(below).alias("node"))
+    return nodes.select("node.shard", F.inline("node.quotas"))

@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm.mixing import Recipe, named_weights, plan_mix
+from shopsignal.llm import splitting_tree
+from shopsignal.llm.mixing import Recipe, cycling_weights, named_weights, plan_mix
 from shopsignal.llm.queries import source_mix
 from shopsignal.llm.splitting_tree import hypergeometric, split_quotas
+from shopsignal.session import default_settings
 from tests.llm.support import column_by_id, words
 from tests.support import frame, numbered, rows_of
 
@@ -60,6 +62,26 @@ def test_what_small_sources_cannot_supply_goes_to_the_others(spark):
     assert (used["tiny"], used["small"], used["unwanted"]) == (6, 180, 0)
 
 
+def test_many_sources_get_their_weights_in_turn_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(splitting_tree, "BUNDLE_SOURCES", 64)
+    documents = web(spark, hot=400, **{f"host{n}": 1 + n % 7 * (n % 3) for n in range(700)})
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix = plan_mix(documents, Recipe(cycling_weights([5, 2, 1]), block_words=50, min_shards=4))
+    sources = sorted(set(rows_of(mix.sizes, "source", "source_size", "target")))
+    weights = {name: (5, 2, 1)[place % 3] for place, (name, *_) in enumerate(sources)}
+    expected = reshared_targets({name: size for name, size, _ in sources}, weights)
+    assert {name: target for name, _, target in sources} == pytest.approx(expected)
+    taken = Counter()
+    for name, text in rows_of(mix.rows(), "source", "text"):
+        taken[name] += len(words(text))
+    assert taken == pytest.approx(expected, abs=20)
+
+
+def test_a_budget_beyond_all_supply_takes_every_wanted_source_in_full(spark):
+    mix = plan_mix(web(spark, a=3, b=30, unwanted=5), Recipe(named_weights({"a": 0.1, "b": 0.7}), budget=10))
+    assert Counter(source for (source,) in rows_of(mix.rows(), "source")) == {"a": 9, "b": 90}
+
+
 def test_a_plan_depends_on_its_seed_but_not_on_partitioning(spark):
     documents, weight = web(spark, a=200, b=50), named_weights({"a": 1, "b": 1})
     plans = [
@@ -83,9 +105,10 @@ def test_written_shards_follow_the_schedule_and_each_is_a_fair_sample(spark, tmp
         assert written["source"].count("b") / len(doc_ids) == pytest.approx(0.75, abs=0.08)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 300])
-def test_the_tree_meets_every_quota_with_disjoint_draws_and_even_shards(spark, shards):
-    quotas = {"hot": 5000, "rare": 1, None: 130, "empty": 0}
+@pytest.mark.parametrize("shards, bundle_sources", [(1, 128), (7, 128), (300, 128), (1, 1), (7, 1), (300, 4)])
+def test_the_tree_meets_every_quota_with_disjoint_draws_and_even_shards(spark, monkeypatch, shards, bundle_sources):
+    monkeypatch.setattr(splitting_tree, "BUNDLE_SOURCES", bundle_sources)
+    quotas = {"hot": 5000, "rare": 1, None: 130, "empty": 0} | {f"host{n}": n for n in range(30)}
     ranges = rows_of(split_quotas(frame(spark, list(quotas.items()), "source string, blocks bigint"), shards, seed=3))
     for name, quota in quotas.items():
         draws = [first + n for _, source, first, blocks in ranges if source == name for n in range(blocks)]
@@ -94,6 +117,15 @@ def test_the_tree_meets_every_quota_with_disjoint_draws_and_even_shards(spark, s
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_bundles_split_their_sources_as_one_shuffle_of_all_blocks_would(spark, monkeypatch):
+    monkeypatch.setattr(splitting_tree, "BUNDLE_SOURCES", 8)
+    quotas = spark.range(4000).select(F.col("id").cast("string").alias("source"), F.lit(4).cast("long").alias("blocks"))
+    seen = Counter(blocks for shard, *_, blocks in rows_of(split_quotas(quotas, 2, seed=0)) if shard == 0)
+    assert sum(blocks * sources for blocks, sources in seen.items()) == 8000
+    expected = {hits: math.comb(8000, hits) * math.comb(8000, 4 - hits) / math.comb(16_000, 4) for hits in range(1, 5)}
+    assert {hits: sources / 4000 for hits, sources in seen.items()} == pytest.approx(expected, abs=0.025)
+
+
 def test_draws_follow_the_hypergeometric_distribution(spark):
     draw = hypergeometric(*(F.lit(n).cast("bigint") for n in (20, 7, 16)), F.col("id"))
     seen = dict(rows_of(spark.range(20_000).groupBy(draw).count()))
