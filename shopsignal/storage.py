@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is one of the operating system's, rather than in HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._handle).isFile()
 

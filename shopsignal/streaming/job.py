@@ -33,6 +33,12 @@ STATE_SETTINGS = {
     # A hot key's events are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+MOUNTED_FOLDER_SETTINGS = {
+    # On a mounted folder, the default manager starts several shell processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass
@@ -166,6 +172,8 @@ class Job:
         """Run the queries added so far side by side."""
         trigger = {"processingTime": interval(self.follow)} if self.follow else {"availableNow": True}
         settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        if self.folder("checkpoints").is_mounted():
+            settings |= MOUNTED_FOLDER_SETTINGS
         writers, self._writers = self._writers, {}
         queries: list[StreamingQuery] = []
         try:
