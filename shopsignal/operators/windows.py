@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, ZERO, floor_div, period_boundary, period_end, period_number
+from shopsignal.operators.lanes import LANE, gather, lanes_for, reduce_by, scatter
 from shopsignal.session import shuffle_partitions
 
 # Running sums restart every 2^12 windows, which bounds the rows that one key can bring to a task.
 _CHUNK_BITS = 12
+RANGE_ENDS = 2
 
 
 @dataclass(frozen=True)
@@ -70,28 +72,31 @@ def sliding_windows(size: timedelta, slide: timedelta) -> Windows:
 HOURLY = tumbling_windows(HOUR)
 
 
-def sum_ranges(ranges: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def sum_ranges(ranges: DataFrame, keys: Sequence[str], measures: Sequence[str], lanes: int | None = None) -> DataFrame:
     """Sum ``measures`` over the ranges that cover each window, as spans in which some sum is not 0.
 
     Empty ranges are ignored and null measures count as 0. No span is longer than the longest range.
+    Without ``lanes`` the ranges are counted first, so name it for ranges that are costly to compute.
     """
+    lanes = lanes or lanes_for(ranges, RANGE_ENDS)
     first, last, chunk = F.col("first_window"), F.col("last_window"), F.col("_chunk")
     chunks = F.sequence(F.shiftright(first, _CHUNK_BITS), F.shiftright(last, _CHUNK_BITS))
     ends = F.array(
         F.struct(F.greatest(first, F.shiftleft(chunk, _CHUNK_BITS)).alias("_at"), F.lit(1).alias("_sign")),
         F.struct(F.least(last + 1, F.shiftleft(chunk + 1, _CHUNK_BITS)).alias("_at"), F.lit(-1).alias("_sign")),
     )
-    steps = (
-        ranges.where(first <= last)
+    changes = (
+        scatter(ranges.where(first <= last), keys, lanes)
         .withColumn("_chunk", F.explode(chunks))
-        .select(*keys, "_chunk", *measures, F.inline(ends))
-        .groupBy(*keys, "_chunk", "_at")
-        .agg(*(F.sum(F.coalesce(name, F.lit(0)) * F.col("_sign")).alias(name) for name in measures))
+        .select(*keys, "_chunk", LANE, *measures, F.inline(ends))
+        .withColumns({name: F.coalesce(name, F.lit(0)) * F.col("_sign") for name in measures})
     )
-    in_order = Window.partitionBy(*keys, "_chunk").orderBy("_at")
+    # Spans are small but stand for many windows, so even a few of them are spread over all tasks.
+    tasks = max(lanes, shuffle_partitions(ranges.sparkSession))
+    steps = reduce_by(changes, [*keys, "_chunk"], dict.fromkeys(measures, F.sum), tasks, subkeys=["_at"])
+    in_order = Window.partitionBy(*keys, "_chunk", LANE).orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Spans are small but stand for many windows. Naming a task count keeps Spark from merging their tasks.
-    spans = steps.repartition(shuffle_partitions(steps.sparkSession), *keys, "_chunk").select(
+    spans = steps.select(
         *keys,
         F.col("_at").alias("first_window"),
         (F.lead("_at").over(in_order) - 1).alias("last_window"),
@@ -105,25 +110,32 @@ def count_spans(events: DataFrame, keys: Sequence[str], windows: Windows, name:
     return sum_ranges(windows.ranges(events).withColumn(name, F.lit(1)), keys, [name])
 
 
-def presence_ranges(events: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
-    """Disjoint ranges that cover exactly the windows in which each key has an event.
+def presence_ranges(events: DataFrame, keys: Sequence[str], windows: Windows, lanes: int | None = None) -> DataFrame:
+    """Disjoint ranges that cover exactly the windows in which each key has an event, with their ``LANE``.
 
     Cut into blocks of ``overlap`` windows, an event covers the tail of one block and the head of the next.
     All events of a key therefore reduce to its longest head and tail per block, a plain aggregation.
     """
+    lanes = lanes or lanes_for(events, RANGE_ENDS)
     width = windows.overlap
-    first, block = windows.first("ts"), F.col("_block")
-    tail_start = floor_div(first, width) * width
+    earliest, latest, block = F.col("_earliest"), F.col("_latest"), F.col("_block")
+    starts = (
+        scatter(events.select(*keys, windows.first("ts").alias("_first")), keys, lanes)
+        .groupBy(*keys, floor_div(F.col("_first"), width), LANE)
+        .agg(F.min("_first").alias("_earliest"), F.max("_first").alias("_latest"))
+    )
+    tail_start = floor_div(earliest, width) * width
     head_start = tail_start + width
     parts = F.array(
-        F.struct(tail_start.alias("_block"), tail_start.alias("_head_stop"), first.alias("_tail")),
+        F.struct(tail_start.alias("_block"), tail_start.alias("_head_stop"), earliest.alias("_tail")),
         F.struct(
-            head_start.alias("_block"), (first + width).alias("_head_stop"), (head_start + width).alias("_tail")
+            head_start.alias("_block"), (latest + width).alias("_head_stop"), (head_start + width).alias("_tail")
         ),
     )
     longest = (
-        events.select(*keys, F.inline(parts))
-        .groupBy(*keys, "_block")
+        gather(starts, keys, lanes)
+        .select(*keys, LANE, F.inline(parts))
+        .groupBy(*keys, "_block", LANE)
         .agg(F.max("_head_stop").alias("_head_stop"), F.min("_tail").alias("_tail"))
     )
     ranges = F.array(
@@ -132,15 +144,17 @@ def presence_ranges(events: DataFrame, keys: Sequence[str], windows: Windows) ->
             F.greatest("_head_stop", "_tail").alias("first_window"), (block + width - 1).alias("last_window")
         ),
     )
-    return longest.select(*keys, F.inline(ranges)).where(F.col("first_window") <= F.col("last_window"))
+    return longest.select(*keys, LANE, F.inline(ranges)).where(F.col("first_window") <= F.col("last_window"))
 
 
 def distinct_spans(
     events: DataFrame, member: str, keys: Sequence[str], windows: Windows, name: str
 ) -> DataFrame:
     """The exact number of distinct non-null ``member`` values per key, as spans."""
-    present = presence_ranges(events.where(F.col(member).isNotNull()), [*keys, member], windows)
-    return sum_ranges(present.withColumn(name, F.lit(1)), keys, [name])
+    events = events.where(F.col(member).isNotNull())
+    lanes = lanes_for(events, RANGE_ENDS)
+    present = presence_ranges(events, [*keys, member], windows, lanes)
+    return sum_ranges(present.withColumn(name, F.lit(1)), keys, [name], lanes)
 
 
 def window_count(

@@ -10,8 +10,9 @@ from shopsignal.functions.time import MINUTE, SECOND, shifted
 from shopsignal.operators.bursts import failure_bursts, failure_runs
 from shopsignal.operators.filters import known
 from shopsignal.operators.joins import lookup, stack
+from shopsignal.operators.lanes import LANE, lanes_for
 from shopsignal.operators.sequences import EVENT_ORDER, match_next
-from shopsignal.operators.windows import presence_ranges, sliding_windows, sum_ranges
+from shopsignal.operators.windows import RANGE_ENDS, presence_ranges, sliding_windows, sum_ranges
 
 FAILURE_SPAN = 2 * SECOND
 # Alert texts, spelt exactly as their consumers expect them.
@@ -74,6 +75,8 @@ def spraying_addresses(attempts: DataFrame, min_accounts: int = SPRAYED_ACCOUNTS
 
     ``attempts`` has ``ip``, ``user_id``, ``ts`` and the number of ``failures`` that the row stands for.
     """
-    accounts = presence_ranges(attempts, ["ip", "user_id"], SPRAYING_WINDOWS).withColumn("accounts", F.lit(1))
-    spans = sum_ranges(stack(accounts, SPRAYING_WINDOWS.ranges(attempts)), ["ip"], ["accounts", "failures"])
+    lanes = lanes_for(attempts, 2 * RANGE_ENDS)
+    accounts = presence_ranges(attempts, ["ip", "user_id"], SPRAYING_WINDOWS, lanes).withColumn("accounts", F.lit(1))
+    ranges = stack(accounts.drop(LANE), SPRAYING_WINDOWS.ranges(attempts))
+    spans = sum_ranges(ranges, ["ip"], ["accounts", "failures"], lanes)
     return SPRAYING_WINDOWS.expand(spans.where(F.col("accounts") >= min_accounts))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import ZERO
 from shopsignal.operators.filters import known
+from shopsignal.operators.lanes import lanes_for
 from shopsignal.operators.lateness import ClosingWindows, with_watermark
 from shopsignal.operators.ranking import top_n_over_spans
-from shopsignal.operators.windows import sum_ranges
+from shopsignal.operators.windows import RANGE_ENDS, sum_ranges
 from shopsignal.plans.pages.rankings import (
     CLOSING,
     PAGE_WINDOWS,
@@ -44,7 +45,8 @@ def _first_and_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     last = PAGE_WINDOWS.last("ts")
     parts = F.array(counted(CLOSING.first_open(), F.least(first_on_time - 1, last), 0), counted(first_on_time, last, 1))
     ranges = page_requests(_stamped_log(spark, data_dir)).select("url", F.inline(parts))
-    spans = sum_ranges(ranges, ["url"], ["first_count", "stragglers"])
+    lanes = lanes_for(read_table(spark, data_dir, "access_log"), RANGE_ENDS)
+    spans = sum_ranges(ranges, ["url"], ["first_count", "stragglers"], lanes)
     return spans.withColumn("final_count", F.col("first_count") + F.col("stragglers"))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import MINUTE, ZERO, calendar_day, hour_end, seconds_between, shifted
 from shopsignal.operators.filters import known
+from shopsignal.operators.lanes import lanes_for
 from shopsignal.operators.sequences import match_followed_by
-from shopsignal.operators.windows import sum_ranges, tumbling_windows
+from shopsignal.operators.windows import RANGE_ENDS, sum_ranges, tumbling_windows
 from shopsignal.sources.tables import read_table
 
 PAY_WITHIN = 15 * MINUTE
@@ -172,7 +173,8 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(1).alias("open_orders"),
         (~paid_in_time()).cast("int").alias("will_time_out"),
     )
-    backlog = minutes.expand(sum_ranges(ranges, [], ["open_orders", "will_time_out"]))
+    lanes = lanes_for(read_table(spark, data_dir, "order_log"), RANGE_ENDS)
+    backlog = minutes.expand(sum_ranges(ranges, [], ["open_orders", "will_time_out"], lanes))
     return backlog.withColumnRenamed("window_end", "minute_ts")
 
 
