@@ -15,6 +15,8 @@ from shopsignal.session import shuffle_partitions
 
 LANE = "_lane"
 ROWS_PER_LANE = 1_000_000
+# A key is hot if this many like it would overfill a lane.
+HOT_KEYS_PER_LANE = 8
 
 
 def lanes_for(rows: DataFrame, weight: Column | int = 1) -> int:
@@ -25,9 +27,20 @@ def lanes_for(rows: DataFrame, weight: Column | int = 1) -> int:
     return max(cores, math.ceil(load / ROWS_PER_LANE))
 
 
+def is_hot(loads: DataFrame, keys: Sequence[str], load: Column) -> Column:
+    """Whether a row's key is among the few, at most ``HOT_KEYS_PER_LANE`` per lane, with a large ``load`` of rows."""
+    fingerprint = F.xxhash64(*keys)
+    hot = loads.where(load * HOT_KEYS_PER_LANE > ROWS_PER_LANE).select(fingerprint).collect()
+    return fingerprint.isin(sorted({row[0] for row in hot}))
+
+
+def _lane_of(keys: Sequence[Column | str], lanes: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), lanes).cast("int")
+
+
 def gather(rows: DataFrame, keys: Sequence[Column | str], lanes: int) -> DataFrame:
     """Add ``LANE``, and bring all rows of a key into the same one."""
-    return rows.withColumn(LANE, F.pmod(F.xxhash64(*keys), lanes).cast("int")).repartitionById(lanes, LANE)
+    return rows.withColumn(LANE, _lane_of(keys, lanes)).repartitionById(lanes, LANE)
 
 
 def scatter(rows: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
@@ -53,3 +66,14 @@ def reduce_by(
         return groups.agg(*(reducer(name).alias(name) for name, reducer in reducers.items()))
 
     return reduced(gather(reduced(scatter(rows, keys, lanes)), keys, lanes))
+
+
+def lookup_in_lanes(rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: Column, lanes: int) -> DataFrame:
+    """Join many rows per key with a summary that has few, and add ``LANE``.
+
+    The rows of ``hot`` keys are spread over all lanes, each of which gets a copy of their summary.
+    """
+    spread = gather(rows, [*keys, F.when(hot, F.xxhash64(*rows.columns))], lanes)
+    needed_in = F.when(hot, F.sequence(F.lit(0), F.lit(lanes - 1))).otherwise(F.array(_lane_of(keys, lanes)))
+    copies = summary.withColumn(LANE, F.explode(needed_in)).repartitionById(lanes, LANE)
+    return spread.join(copies, [*keys, LANE])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.time import HOUR, period_number
 from shopsignal.operators.filters import keep_events, known
 from shopsignal.operators.joins import lookup, stack
+from shopsignal.operators.lanes import LANE, gather, is_hot, lanes_for, lookup_in_lanes, reduce_by
 from shopsignal.operators.ordering import with_row_number
 from shopsignal.operators.ranking import first_rows, top_n
 from shopsignal.plans.behavior import VIEW, with_age
@@ -16,13 +17,48 @@ RECOMMENDATIONS = 10
 WHOLE_SHOP = "shop"
 # How much a user's items speak for the whole shop, against how much they speak for their own category.
 SHOP_WEIGHT = 0.5
-RANKS_PER_PAGE = 4096
+# A shelf's chart is stored and joined in rows of this many ranks.
+RANKS_PER_ROW = 64
 
 ESTABLISHED_VIEWERS = 20
 SIMILAR_ITEMS = 5
 CONTEXT_VIEWS = 3
 
 
+def _shelved_items(seen: DataFrame, lanes: int) -> DataFrame:
+    """Each item with its audience, on the shelf of its most frequent category and on that of the whole shop."""
+    sightings = seen.select("item_id", "category_id", F.lit(1).alias("users"))
+    standing = F.when(F.col("category_id").isNotNull(), F.struct(-F.col("users"), "category_id"))
+    category = F.min_by("category_id", standing).cast("string")
+    return (
+        reduce_by(sightings, ["item_id"], {"users": F.sum}, lanes, subkeys=["category_id"])
+        .groupBy("item_id", LANE)
+        .agg(F.sum("users").alias("audience"), F.array_compact(F.array(category, F.lit(WHOLE_SHOP))).alias("shelves"))
+        .select("item_id", "audience", (-F.col("audience")).alias("rarity"), F.explode("shelves").alias("shelf"))
+    )
+
+
+def _known_items(seen: DataFrame, shelved: DataFrame) -> DataFrame:
+    """How many items each user knows of each shelf."""
+    lanes = lanes_for(shelved, F.col("audience"))
+    popular = is_hot(shelved, ["item_id"], F.col("audience"))
+    visits = lookup_in_lanes(seen.select("user_id", "item_id"), shelved, ["item_id"], popular, lanes)
+    counted = reduce_by(visits.withColumn("known_items", F.lit(1)), ["user_id", "shelf"], {"known_items": F.sum}, lanes)
+    return counted.drop(LANE)
+
+
+def _charts(shelved: DataFrame) -> DataFrame:
+    """Each shelf's items with their share of its audience, best first, in ``entries`` from ``first_rank`` on."""
+    shelves = shelved.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
+    rank = F.col("rank")
+    entry = F.struct(rank, "item_id", (F.col("audience") / F.col("shelf_audience")).alias("share"))
+    return (
+        lookup(with_row_number(shelved, ["shelf"], ["rarity", "item_id"], "rank"), shelves, ["shelf"])
+        .groupBy("shelf", (rank - (rank - 1) % RANKS_PER_ROW).alias("first_rank"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+
+
 def recommend(events: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each user the ``count`` likeliest items that they have no event for, or all such items if fewer.
 
@@ -30,36 +66,37 @@ def recommend(events: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     and then an item by its share of that shelf's audience. A user who knows ``n`` items of a shelf finds the
     best new ones among its first ``n + count``, so users are never paired with the whole catalogue.
     """
-    seen = materialize(events.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id")))
-    category = F.mode("category_id", deterministic=True).cast("string")
-    shelved = materialize(
-        seen.groupBy("item_id")
-        .agg(F.count("*").alias("audience"), F.array_compact(F.array(category, F.lit(WHOLE_SHOP))).alias("shelves"))
-        .select("item_id", "audience", (-F.col("audience")).alias("rarity"), F.explode("shelves").alias("shelf"))
-    )
-    shelves = shelved.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
-    charts = lookup(with_row_number(shelved, ["shelf"], ["rarity", "item_id"], "rank"), shelves, ["shelf"]).select(
-        "shelf", "rank", "item_id", (F.col("audience") / F.col("shelf_audience")).alias("share")
+    event_lanes = lanes_for(events)
+    pairs = reduce_by(events, ["user_id", "item_id"], {"category_id": F.min}, event_lanes)
+    seen = materialize(pairs.drop(LANE))
+    shelved = materialize(_shelved_items(seen, event_lanes))
+    tastes = materialize(_known_items(seen, shelved))
+
+    known_items, chart_row = F.col("known_items"), ["shelf", "first_rank"]
+    depth = known_items + count
+    taste = known_items * F.when(F.col("shelf") == WHOLE_SHOP, SHOP_WEIGHT).otherwise(1.0)
+    lanes = lanes_for(tastes, depth + known_items)
+    wanted = tastes.withColumn("first_rank", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
+    wanted = wanted.withColumn("ranks", F.least(depth - F.col("first_rank") + 1, F.lit(RANKS_PER_ROW)).cast("int"))
+    in_demand = is_hot(wanted.groupBy(chart_row).agg(F.sum("ranks").alias("ranks")), chart_row, F.col("ranks"))
+    offers = (
+        lookup_in_lanes(wanted, _charts(shelved), chart_row, in_demand, lanes)
+        .select("user_id", taste.alias("taste"), F.inline(F.slice("entries", 1, F.col("ranks"))))
+        .select("user_id", "item_id", (F.col("taste") * F.col("share")).alias("score"))
     )
 
-    depth = F.col("known_items") + count
-    taste = F.col("known_items") * F.when(F.col("shelf") == WHOLE_SHOP, SHOP_WEIGHT).otherwise(1.0)
-    # A crawler knows a great many items, so its ranks are dealt out in pages before they are listed.
-    wanted_ranks = (
-        lookup(seen, shelved, ["item_id"])
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("known_items"))
-        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PAGE))))
-        .repartition("user_id", "page")
-        .withColumn("rank", F.explode(F.sequence("page", F.least(depth, F.col("page") + RANKS_PER_PAGE - 1))))
-    )
+    # A user's offers meet in one lane. A crawler has a great many, so its items compete in all lanes first.
+    crawler = is_hot(tastes, ["user_id"], depth + known_items)
+    marked = stack(offers, seen.select("user_id", "item_id", F.lit(True).alias("is_known")))
     candidates = (
-        lookup(wanted_ranks, charts, ["shelf", "rank"])
-        .groupBy("user_id", "item_id")
-        .agg(F.sum(taste * F.col("share")).alias("score"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
+        gather(marked, ["user_id", F.when(crawler, F.col("item_id"))], lanes)
+        .groupBy("user_id", "item_id", LANE)
+        .agg(F.sum("score").alias("score"), F.max("is_known").alias("is_known"))
+        .where(F.col("is_known").isNull())
     )
-    return top_n(candidates, ["user_id"], "item_id", "score", count).drop("score")
+    shortlists = top_n(candidates, ["user_id", LANE], "item_id", "score", count).select("user_id", "item_id", "score")
+    ranked = top_n(gather(shortlists, ["user_id"], lanes), ["user_id", LANE], "item_id", "score", count)
+    return ranked.select("user_id", "place", "item_id")
 
 
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

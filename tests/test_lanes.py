@@ -1,12 +1,17 @@
 """Tasks keep their size when the input grows, and results do not depend on how many there are."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, MINUTE
 from shopsignal.operators import lanes
 from shopsignal.operators.windows import count_spans, distinct_spans, sliding_windows, window_distinct
-from tests.support import rows_of
+from shopsignal.plans.shoppers.recommendations import SHOP_WEIGHT, WHOLE_SHOP, recommend
+from shopsignal.session import default_settings
+from tests.support import frame, rows_of
 
 LANE_ROWS = 1000
 WINDOWS = sliding_windows(HOUR, 5 * MINUTE)
@@ -54,3 +59,50 @@ def test_a_viewer_who_is_spread_over_lanes_counts_once(spark, tiny_lanes):
 def test_a_hot_key_stays_spread_until_it_is_reduced(spark):
     reloads = _views(spark, 6000).where("user_id = 0 and item_id = 0")
     assert _largest_task(lanes.scatter(reloads, ["user_id", "item_id"], 16)) < reloads.count() / 2
+
+
+def test_a_lookup_spreads_a_hot_key_and_joins_in_its_lanes(spark, tiny_lanes, capsys):
+    views = _views(spark, 12_000)
+    counts = views.groupBy("item_id").count().localCheckpoint()
+    hot = lanes.is_hot(counts, ["item_id"], F.col("count"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lanes.lookup_in_lanes(views, counts, ["item_id"], hot, lanes.lanes_for(views))
+        assert joined.count() == 12_000
+        assert _largest_task(joined) <= 1.5 * LANE_ROWS
+        joined.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+
+
+def _plain_recommendations(events) -> list[tuple]:
+    known, votes = defaultdict(lambda: defaultdict(set)), defaultdict(Counter)
+    for user, item, category in events:
+        known[user][item] |= {category} - {None}
+    for items in known.values():
+        for item, categories in items.items():
+            votes[item][min(categories, default=None)] += 1
+    charts = defaultdict(dict)
+    for item, counted in sorted(votes.items(), key=lambda entry: (-entry[1].total(), entry[0])):
+        categories = sorted(counted.keys() - {None}, key=lambda category: (-counted[category], category))
+        for shelf in [WHOLE_SHOP, *categories[:1]]:
+            charts[shelf][item] = counted.total()
+    best = []
+    for user, items in known.items():
+        scores = Counter()
+        for shelf, chart in charts.items():
+            if known_items := len(items.keys() & chart.keys()):
+                taste = known_items * (SHOP_WEIGHT if shelf == WHOLE_SHOP else 1.0)
+                for item in list(chart)[: known_items + 10]:
+                    scores[item] += taste * (chart[item] / sum(chart.values()))
+        ranked = sorted(scores.keys() - items.keys(), key=lambda item: (-scores[item], item))
+        best += [(user, place, item) for place, item in enumerate(ranked[:10], start=1)]
+    return best
+
+
+def test_recommendations_are_ranked_in_small_tasks_despite_a_crawler_and_a_bestseller(spark, tiny_lanes):
+    chance = random.Random(0)
+    pairs = [(user, int(200 * chance.random() ** 3)) for user in range(1, 500) for _ in range(4)]
+    crawl = [(0, item) for item in range(150)]
+    events = [(user, item, chance.choice([item % 3, item % 3, item % 2, None])) for user, item in pairs + crawl]
+    recommended = recommend(frame(spark, events, "user_id bigint, item_id bigint, category_id bigint"))
+    assert rows_of(recommended) == sorted(_plain_recommendations(events))
+    assert _largest_task(recommended) <= LANE_ROWS
