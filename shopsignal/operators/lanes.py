hot_page_revisions: rank pages by time, in one shuffle

Symptom: hot_page_revisions wrote and read 239 MB of shuffle for a 17 MB access log.
Evidence: Ranking took three shuffles of 80, 60 and 26 MB. Each task held a few URLs of every window, so it could prune little and sent on 4.3 million rows.
Fix: Deal the counts out by time, splitting busy periods by URL, so that a window's rivals share a task. Shuffle the survivors once, and finish and compare both rankings there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 526 s, shuffle 1.54 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 453 -> 168 MB; at 6 GB of input CPU 1474 -> 1374 s, shuffle 6.04 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.73 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 407 -> 738 MB; with hot keys, at 1 GB of input CPU 577 -> 515 s, shuffle 1.39 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.45 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 352 -> 168 MB.

@@ -6,7 +6,9 @@ each, whose number follows the number of rows. A grouping or window that include
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ LANE = "_lane"
 ROWS_PER_LANE = 1_000_000
 # A key is hot if this many like it would overfill a lane.
 HOT_KEYS_PER_LANE = 8
+# Periods this far apart share their lanes, so that a log of any length needs no more counts than this.
+PERIOD_SLOTS = 1024
 
 
 def lanes_for(rows: DataFrame, weight: Column | int = 1) -> int:
@@ -38,9 +42,34 @@ def _lane_of(keys: Sequence[Column | str], lanes: int) -> Column:
     return F.pmod(F.xxhash64(*keys), lanes).cast("int")
 
 
-def gather(rows: DataFrame, keys: Sequence[Column | str], lanes: int) -> DataFrame:
-    """Add ``LANE``, and bring all rows of a key into the same one."""
-    return rows.withColumn(LANE, _lane_of(keys, lanes)).repartitionById(lanes, LANE)
+@contextmanager
+def _loads(rows: DataFrame, bucket: Column, weight: int) -> Iterator[DataFrame]:
+    """The ``_load`` of each of a bounded number of buckets. Within the block, ``rows`` are read only once for it."""
+    loads = rows.groupBy(bucket.alias("_bucket")).agg(F.sum(F.lit(weight)).alias("_load")).persist()
+    try:
+        yield loads
+    finally:
+        loads.unpersist()
+
+
+def lanes_by_period(rows: DataFrame, period: str, keys: Sequence[str], weight: int) -> tuple[int, Column]:
+    """How many lanes ``rows`` need, and a lane for each ``period`` and key. This reads them once.
+
+    The periods fill equally loaded lanes one after the other. A busy period gets several, and is split by key.
+    """
+    slot = F.pmod(period, PERIOD_SLOTS).cast("int")
+    with _loads(rows, slot, weight) as loads:
+        lanes = max(lanes_for(loads, F.col("_load")), shuffle_partitions(rows.sparkSession))
+        load_of = dict(loads.collect())
+    starts = [0, *accumulate(load_of.get(number, 0) for number in range(PERIOD_SLOTS))]
+    start_of = F.from_json(F.lit(str(starts)), "array<bigint>")
+    position = start_of[slot] + F.pmod(F.xxhash64(period, *keys), start_of[slot + 1] - start_of[slot] + 1)
+    return lanes, F.floor(position / (starts[-1] + 1) * lanes).cast("int")
+
+
+def gather(rows: DataFrame, keys: Sequence[Column | str], lanes: int, lane: Column | None = None) -> DataFrame:
+    """Add ``LANE``, and bring all rows of a key into the same one: the key's ``lane``, or else one picked by hash."""
+    return rows.withColumn(LANE, _lane_of(keys, lanes) if lane is None else lane).repartitionById(lanes, LANE)
 
 
 def scatter(rows: DataFrame, keys: Sequence[str], lanes: int) -> DataFrame:
@@ -54,8 +83,9 @@ def reduce_by(
     reducers: Mapping[str, Callable[[str], Column]],
     lanes: int,
     subkeys: Sequence[str] = (),
+    lane: Column | None = None,
 ) -> DataFrame:
-    """One row per ``keys`` and ``subkeys``, gathered by ``keys``.
+    """One row per ``keys`` and ``subkeys``, gathered by ``keys``, in their ``lane`` if that is given.
 
     A hot key is reduced in every lane before it is gathered, so a column's reducer must also apply to its own
     results, as sum, min and max do.
@@ -65,7 +95,7 @@ def reduce_by(
         groups = dealt.groupBy(*keys, *subkeys, LANE)
         return groups.agg(*(reducer(name).alias(name) for name, reducer in reducers.items()))
 
-    return reduced(gather(reduced(scatter(rows, keys, lanes)), keys, lanes))
+    return reduced(gather(reduced(scatter(rows, keys, lanes)), keys, lanes, lane))
 
 
 def lookup_in_lanes(rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: Column, lanes: int) -> DataFrame:

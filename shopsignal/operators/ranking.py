@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import ZERO, render_time
+from shopsignal.operators.lanes import LANE, gather
 from shopsignal.operators.windows import Windows
 from shopsignal.session import shuffle_partitions
 
@@ -50,13 +51,23 @@ def top_n_per_window(counts: DataFrame, entry: str, score: str, n: int = 5, grou
 
 
 def top_n_over_spans(
-    spans: DataFrame, windows: Windows, entry: str, score: str, n: int, groups: Sequence[str] = ()
+    spans: DataFrame,
+    windows: Windows,
+    entry: str,
+    score: str,
+    n: int,
+    groups: Sequence[str] = (),
+    lanes: int | None = None,
 ) -> DataFrame:
     """``top_n_per_window`` of the expanded spans, without expanding the entries that cannot place.
 
     A span is tiled with aligned blocks of 1, 2, 4, ... windows. Entries that share a block compete in all
     of its windows, so only its best ``n`` go on. That is about log2(overlap) rows per span, not overlap.
+
+    Name ``lanes`` for spans that are in lanes. Each lane's best are then shuffled only once, and the result has
+    all rankings of a window in one ``LANE``.
     """
+    levels = windows.overlap.bit_length()
     payload = [name for name in spans.columns if name not in ("first_window", "last_window")]
     level, block = F.col("_level"), F.col("_block")
     width = F.call_function("shiftleft", F.lit(1).cast("bigint"), level)
@@ -68,11 +79,16 @@ def top_n_over_spans(
         F.when((high % 2 != 0) & (high - low > 1), high - 1),
     )
     blocks = (
-        spans.withColumn("_level", F.explode(F.lit(list(range(windows.overlap.bit_length())))))
+        spans.withColumn("_level", F.explode(F.lit(list(range(levels)))))
         .where(low < high)
         .select(*payload, "_level", F.explode(tiles).alias("_block"))
         .where(block.isNotNull())
     )
+    if lanes:
+        groups = [*groups, LANE]
+        # All blocks that hold a window lie within the same block of the widest level.
+        widest = F.shiftright(block * width, levels - 1)
+        blocks = gather(top_n(blocks, ["_block", "_level", *groups], entry, score, n), [widest], lanes)
     contenders = top_n(blocks, ["_block", "_level", *groups], entry, score, n).select(
         *payload, (block * width).alias("first_window"), ((block + 1) * width - 1).alias("last_window")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, ZERO, floor_div, period_boundary, period_end, period_number
-from shopsignal.operators.lanes import LANE, gather, lanes_for, reduce_by, scatter
+from shopsignal.operators.lanes import LANE, gather, lanes_by_period, lanes_for, reduce_by, scatter
 from shopsignal.session import shuffle_partitions
 
 # Running sums restart every 2^12 windows, which bounds the rows that one key can bring to a task.
@@ -72,28 +72,46 @@ def sliding_windows(size: timedelta, slide: timedelta) -> Windows:
 HOURLY = tumbling_windows(HOUR)
 
 
-def sum_ranges(ranges: DataFrame, keys: Sequence[str], measures: Sequence[str], lanes: int | None = None) -> DataFrame:
+def _per_chunk(ranges: DataFrame) -> DataFrame:
+    chunks = F.sequence(F.shiftright("first_window", _CHUNK_BITS), F.shiftright("last_window", _CHUNK_BITS))
+    return ranges.withColumn("_chunk", F.explode(chunks))
+
+
+def lanes_by_time(events: DataFrame, keys: Sequence[str], windows: Windows, weight: int) -> tuple[int, Column]:
+    """The ``lanes`` and ``lane`` with which ``sum_ranges`` puts the spans of the same windows in few tasks.
+
+    ``events`` only balance the lanes, with ``weight`` ends of ranges each. They do not affect any sum.
+    """
+    return lanes_by_period(_per_chunk(windows.ranges(events)), "_chunk", keys, weight)
+
+
+def sum_ranges(
+    ranges: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    lanes: int | None = None,
+    lane: Column | None = None,
+) -> DataFrame:
     """Sum ``measures`` over the ranges that cover each window, as spans in which some sum is not 0.
 
     Empty ranges are ignored and null measures count as 0. No span is longer than the longest range.
     Without ``lanes`` the ranges are counted first, so name it for ranges that are costly to compute.
+    With a ``lane`` from ``lanes_by_time``, the spans are left in it and keep their ``LANE``.
     """
     lanes = lanes or lanes_for(ranges, RANGE_ENDS)
     first, last, chunk = F.col("first_window"), F.col("last_window"), F.col("_chunk")
-    chunks = F.sequence(F.shiftright(first, _CHUNK_BITS), F.shiftright(last, _CHUNK_BITS))
     ends = F.array(
         F.struct(F.greatest(first, F.shiftleft(chunk, _CHUNK_BITS)).alias("_at"), F.lit(1).alias("_sign")),
         F.struct(F.least(last + 1, F.shiftleft(chunk + 1, _CHUNK_BITS)).alias("_at"), F.lit(-1).alias("_sign")),
     )
     changes = (
-        scatter(ranges.where(first <= last), keys, lanes)
-        .withColumn("_chunk", F.explode(chunks))
+        _per_chunk(scatter(ranges.where(first <= last), keys, lanes))
         .select(*keys, "_chunk", LANE, *measures, F.inline(ends))
         .withColumns({name: F.coalesce(name, F.lit(0)) * F.col("_sign") for name in measures})
     )
     # Spans are small but stand for many windows, so even a few of them are spread over all tasks.
     tasks = max(lanes, shuffle_partitions(ranges.sparkSession))
-    steps = reduce_by(changes, [*keys, "_chunk"], dict.fromkeys(measures, F.sum), tasks, subkeys=["_at"])
+    steps = reduce_by(changes, [*keys, "_chunk"], dict.fromkeys(measures, F.sum), tasks, subkeys=["_at"], lane=lane)
     in_order = Window.partitionBy(*keys, "_chunk", LANE).orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = steps.select(
@@ -101,6 +119,7 @@ def sum_ranges(ranges: DataFrame, keys: Sequence[str], measures: Sequence[str],
         F.col("_at").alias("first_window"),
         (F.lead("_at").over(in_order) - 1).alias("last_window"),
         *(F.sum(name).over(so_far).alias(name) for name in measures),
+        *([] if lane is None else [LANE]),
     )
     return spans.where(reduce(operator.or_, (F.col(name) != 0 for name in measures)))
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import ZERO
 from shopsignal.operators.filters import known
-from shopsignal.operators.lanes import lanes_for
+from shopsignal.operators.lanes import LANE, lanes_for
 from shopsignal.operators.lateness import ClosingWindows, with_watermark
 from shopsignal.operators.ranking import top_n_over_spans
-from shopsignal.operators.windows import RANGE_ENDS, sum_ranges
+from shopsignal.operators.windows import RANGE_ENDS, lanes_by_time, sum_ranges
 from shopsignal.plans.pages.rankings import (
     CLOSING,
     PAGE_WINDOWS,
@@ -30,7 +30,9 @@ def late_page_requests(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(late_requests(_stamped_log(spark, data_dir)), output or new_folder(spark, "late_requests"))
 
 
-def _first_and_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _first_and_final_counts(
+    spark: SparkSession, data_dir: str, lanes: int | None = None, lane: Column | None = None
+) -> DataFrame:
     """Spans of each URL's requests that were on time, and of its stragglers."""
     first_on_time = ClosingWindows(PAGE_WINDOWS, lateness=ZERO).first_open()
 
@@ -45,8 +47,8 @@ def _first_and_final_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     last = PAGE_WINDOWS.last("ts")
     parts = F.array(counted(CLOSING.first_open(), F.least(first_on_time - 1, last), 0), counted(first_on_time, last, 1))
     ranges = page_requests(_stamped_log(spark, data_dir)).select("url", F.inline(parts))
-    lanes = lanes_for(read_table(spark, data_dir, "access_log"), RANGE_ENDS)
-    spans = sum_ranges(ranges, ["url"], ["first_count", "stragglers"], lanes)
+    lanes = lanes or lanes_for(read_table(spark, data_dir, "access_log"), RANGE_ENDS)
+    spans = sum_ranges(ranges, ["url"], ["first_count", "stragglers"], lanes, lane)
     return spans.withColumn("final_count", F.col("first_count") + F.col("stragglers"))
 
 
@@ -65,16 +67,20 @@ def hot_page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.when(F.col("stragglers") == 0, F.array(entry("both", "final_count"))).otherwise(
         F.array(entry("first", "first_count"), entry("final", "final_count"))
     )
-    spans = _first_and_final_counts(spark, data_dir).select("url", "first_window", "last_window", F.inline(entries))
-    spans = spans.where(F.col("requests") > 0)
-    shortlists = top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"])
+    # A task can drop a span only if it also holds better ones of the same windows, so tasks are cut by time.
+    # A request has up to two ranges: the windows for which it straggled, and those for which it was on time.
+    logged = page_requests(read_table(spark, data_dir, "access_log"))
+    lanes, lane = lanes_by_time(logged, ["url"], PAGE_WINDOWS, 2 * RANGE_ENDS)
+    counts = _first_and_final_counts(spark, data_dir, lanes, lane)
+    spans = counts.select("url", "first_window", "last_window", LANE, F.inline(entries)).where(F.col("requests") > 0)
+    shortlists = top_n_over_spans(spans, PAGE_WINDOWS, "url", "requests", TOP_PAGES, groups=["ranking"], lanes=lanes)
 
     def merged(ranking: str) -> Column:
         standing = F.when(F.col("ranking").isin(ranking, "both"), F.struct(-F.col("requests"), "url", "requests"))
         return F.slice(F.sort_array(F.collect_list(standing)), 1, TOP_PAGES).alias(ranking)
 
     return (
-        shortlists.groupBy("window_end")
+        shortlists.groupBy("window_end", LANE)
         .agg(merged("first"), merged("final"))
         .select("window_end", F.posexplode(F.arrays_zip("first", "final")).alias("index", "holders"))
         .select(

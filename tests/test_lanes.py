@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, MINUTE
 from shopsignal.operators import lanes
-from shopsignal.operators.windows import count_spans, distinct_spans, sliding_windows, window_distinct
+from shopsignal.operators.windows import (
+    RANGE_ENDS,
+    count_spans,
+    distinct_spans,
+    lanes_by_time,
+    sliding_windows,
+    sum_ranges,
+    window_distinct,
+)
+from shopsignal.plans.pages.rankings import PAGE_WINDOWS
+from shopsignal.plans.pages.stragglers import hot_page_revisions
 from shopsignal.plans.shoppers.recommendations import SHOP_WEIGHT, WHOLE_SHOP, recommend
 from shopsignal.session import default_settings
-from tests.support import frame, rows_of
+from tests.support import assert_matches_definition, epoch, frame, numbered, rows_of, write_shop
 
 LANE_ROWS = 1000
 WINDOWS = sliding_windows(HOUR, 5 * MINUTE)
@@ -73,6 +83,31 @@ def test_a_lookup_spreads_a_hot_key_and_joins_in_its_lanes(spark, tiny_lanes, ca
     assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
 
 
+def test_spans_of_one_time_share_few_lanes_and_a_busy_hour_gets_more(spark, tiny_lanes):
+    requests = spark.range(12_000, numPartitions=8).selectExpr(
+        "id as url", "timestamp_seconds(pmod(xxhash64(id), if(id % 3 = 0, 3600, 7 * 86400))) as ts", "1 as hits"
+    )
+    count, lane = lanes_by_time(requests, ["url"], PAGE_WINDOWS, RANGE_ENDS)
+    spans = sum_ranges(PAGE_WINDOWS.ranges(requests), ["url"], ["hits"], count, lane)
+    assert _largest_task(spans) <= 1.5 * LANE_ROWS
+    quiet_hour = spans.where(F.col("first_window").between(50_000, 50_720))
+    assert 1 <= quiet_hour.select(lanes.LANE).distinct().count() <= 2
+
+
+def test_page_revisions_keep_their_result_across_lanes_on_odd_rows(spark, tiny_lanes, tmp_path):
+    # Made-up requests in disorder, with nulls and copies. Those around the epoch cross a restart of running sums.
+    chance = random.Random(0)
+    methods, urls = ["GET"] * 8 + ["get", None], ["/", "/", "", "/É", None, *(f"/item/{n}" for n in range(12))]
+    rows = [
+        (None, "-", start + second - chance.choice([0, 0, 3, 40, 700]), chance.choice(methods), chance.choice(urls))
+        for start in (-epoch(900), 0)
+        for second in range(0, 1800, 2)
+    ]
+    log = numbered([(None, "-", None, "GET", "/"), *rows, *rows[-200:]])
+    shop = write_shop(tmp_path, access_log=log)
+    assert_matches_definition(hot_page_revisions(spark, shop), "hot_page_revisions", shop)
+
+
 def _plain_recommendations(events) -> list[tuple]:
     known, votes = defaultdict(lambda: defaultdict(set)), defaultdict(Counter)
     for user, item, category in events:

@@ -61,6 +61,11 @@ def test_filters_and_columns_reach_the_scan(spark, sample_shop, plan_of):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
 
 
+def test_page_rankings_are_cut_and_compared_after_one_shuffle(spark, sample_shop, plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(hot_page_revisions(spark, sample_shop), "formatted"))
+    assert len([columns for columns in shuffled if re.search(r"\b(ranking|window_end)#", columns)]) == 1
+
+
 def test_a_click_bot_is_trimmed_before_the_shuffle(spark, sample_shop, plan_of):
     assert "100, Partial" in plan_of(top_ads_by_province(spark, sample_shop))
     assert "101, Partial" in plan_of(DAILY_CAP.decisive(read_clicks(spark, sample_shop)))
