hot_items_by_visitors: shuffle ordinary items only once

Symptom: hot_items_by_visitors wrote and read 164 MB of shuffle for a 46 MB behavior log.
Evidence: Every view took the three shuffles that protect against hot keys (42, 52 and 67 MB), although most items gain nothing from them: 3.9 million views became 7.4 million rows.
Fix: Find the hot items while counting the input. Send each other item to one task, which sorts its views and counts its visitors there. Only hot items are still spread by visitor and reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 500 s, shuffle 2.07 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.85 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 470 -> 143 MB; at 6 GB of input CPU 2840 -> 1848 s, shuffle 12.55 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 5.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 554 -> 235 MB; with hot keys, at 1 GB of input CPU 587 -> 446 s, shuffle 1.81 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.81 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 130 MB.

@@ -19,6 +19,8 @@ LANE = "_lane"
 ROWS_PER_LANE = 1_000_000
 # A key is hot if this many like it would overfill a lane.
 HOT_KEYS_PER_LANE = 8
+# Hot keys are found among hash buckets, so many per shuffle partition, instead of by a count for every key.
+BUCKETS_PER_PARTITION = 1024
 # Periods this far apart share their lanes, so that a log of any length needs no more counts than this.
 PERIOD_SLOTS = 1024
 
@@ -31,10 +33,13 @@ def lanes_for(rows: DataFrame, weight: Column | int = 1) -> int:
     return max(cores, math.ceil(load / ROWS_PER_LANE))
 
 
-def is_hot(loads: DataFrame, keys: Sequence[str], load: Column) -> Column:
-    """Whether a row's key is among the few, at most ``HOT_KEYS_PER_LANE`` per lane, with a large ``load`` of rows."""
+def is_hot(loads: DataFrame, keys: Sequence[str], load: Column, limit: float = math.inf) -> Column:
+    """Whether a row's key is among the few, at most ``HOT_KEYS_PER_LANE`` per lane, with a large ``load`` of rows.
+
+    A load above ``limit`` is hot too.
+    """
     fingerprint = F.xxhash64(*keys)
-    hot = loads.where(load * HOT_KEYS_PER_LANE > ROWS_PER_LANE).select(fingerprint).collect()
+    hot = loads.where(load > min(limit, ROWS_PER_LANE / HOT_KEYS_PER_LANE)).select(fingerprint).collect()
     return fingerprint.isin(sorted({row[0] for row in hot}))
 
 
@@ -52,6 +57,23 @@ def _loads(rows: DataFrame, bucket: Column, weight: int) -> Iterator[DataFrame]:
         loads.unpersist()
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str], weight: int) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of ordinary keys, gathered; those of hot keys, where they are; and the lanes that the hot ones need.
+
+    This reads ``rows`` once, and each part reads them again. A key counts as hot if its hash bucket is.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket, load = _lane_of(keys, min(ROWS_PER_LANE, BUCKETS_PER_PARTITION * partitions)), F.col("_load")
+    with _loads(rows, bucket, weight) as loads:
+        lanes = max(lanes_for(loads, load), partitions)
+        # Even where lanes are far from full, a key with over half of a lane's share would hold up its task.
+        share = (loads.agg(F.sum(load)).first()[0] or 0) / lanes
+        hot = is_hot(loads, ["_bucket"], load, share / 2)
+        hot_lanes = lanes_for(loads.where(hot), load)
+    ordinary, crowded = (rows.withColumn("_bucket", bucket).where(part).drop("_bucket") for part in (~hot, hot))
+    return gather(ordinary, keys, lanes), crowded, hot_lanes
+
+
 def lanes_by_period(rows: DataFrame, period: str, keys: Sequence[str], weight: int) -> tuple[int, Column]:
     """How many lanes ``rows`` need, and a lane for each ``period`` and key. This reads them once.
 

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.time import HOUR, ZERO, floor_div, period_boundary, period_end, period_number
-from shopsignal.operators.lanes import LANE, gather, lanes_by_period, lanes_for, reduce_by, scatter
+from shopsignal.functions.time import HOUR, ZERO, floor_div, period_boundary, period_end, period_number, period_start
+from shopsignal.operators.lanes import LANE, gather, lanes_by_period, lanes_for, reduce_by, scatter, split_hot
 from shopsignal.session import shuffle_partitions
 
 # Running sums restart every 2^12 windows, which bounds the rows that one key can bring to a task.
@@ -54,6 +54,10 @@ class Windows:
         """Add the range of windows that hold each event's ``ts``."""
         return events.withColumns({"first_window": self.first("ts"), "last_window": self.last("ts")})
 
+    def rounded(self, events: DataFrame) -> DataFrame:
+        """Round ``ts`` down to the slide. Each event keeps its windows, and takes less room in a shuffle."""
+        return events.withColumn("ts", period_start("ts", self.slide))
+
     def expand(self, spans: DataFrame) -> DataFrame:
         """One row per window of each span, starting with ``window_end``."""
         others = [name for name in spans.columns if name not in ("first_window", "last_window")]
@@ -91,37 +95,41 @@ def sum_ranges(
     measures: Sequence[str],
     lanes: int | None = None,
     lane: Column | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
     """Sum ``measures`` over the ranges that cover each window, as spans in which some sum is not 0.
 
     Empty ranges are ignored and null measures count as 0. No span is longer than the longest range.
     Without ``lanes`` the ranges are counted first, so name it for ranges that are costly to compute.
     With a ``lane`` from ``lanes_by_time``, the spans are left in it and keep their ``LANE``.
+    Ranges that are ``gathered`` by key already are summed where they are.
     """
     lanes = lanes or lanes_for(ranges, RANGE_ENDS)
     first, last, chunk = F.col("first_window"), F.col("last_window"), F.col("_chunk")
-    ends = F.array(
-        F.struct(F.greatest(first, F.shiftleft(chunk, _CHUNK_BITS)).alias("_at"), F.lit(1).alias("_sign")),
-        F.struct(F.least(last + 1, F.shiftleft(chunk + 1, _CHUNK_BITS)).alias("_at"), F.lit(-1).alias("_sign")),
-    )
+    start = F.greatest(first, F.shiftleft(chunk, _CHUNK_BITS))
+    stop = F.least(last + 1, F.shiftleft(chunk + 1, _CHUNK_BITS))
     changes = (
         _per_chunk(scatter(ranges.where(first <= last), keys, lanes))
-        .select(*keys, "_chunk", LANE, *measures, F.inline(ends))
+        .withColumn("_sign", F.explode(F.lit([1, -1])))
+        .withColumn("_at", F.when(F.col("_sign") > 0, start).otherwise(stop))
         .withColumns({name: F.coalesce(name, F.lit(0)) * F.col("_sign") for name in measures})
     )
-    # Spans are small but stand for many windows, so even a few of them are spread over all tasks.
-    tasks = max(lanes, shuffle_partitions(ranges.sparkSession))
-    steps = reduce_by(changes, [*keys, "_chunk"], dict.fromkeys(measures, F.sum), tasks, subkeys=["_at"], lane=lane)
+    if not gathered:
+        # Spans are small but stand for many windows, so even a few of them are spread over all tasks.
+        tasks = max(lanes, shuffle_partitions(ranges.sparkSession))
+        sums = dict.fromkeys(measures, F.sum)
+        changes = reduce_by(changes, [*keys, "_chunk"], sums, tasks, subkeys=["_at"], lane=lane)
     in_order = Window.partitionBy(*keys, "_chunk", LANE).orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = steps.select(
+    spans = changes.select(
         *keys,
         F.col("_at").alias("first_window"),
         (F.lead("_at").over(in_order) - 1).alias("last_window"),
         *(F.sum(name).over(so_far).alias(name) for name in measures),
         *([] if lane is None else [LANE]),
     )
-    return spans.where(reduce(operator.or_, (F.col(name) != 0 for name in measures)))
+    # Of several changes at one window, all but the last leave an empty span.
+    return spans.where(first <= last).where(reduce(operator.or_, (F.col(name) != 0 for name in measures)))
 
 
 def count_spans(events: DataFrame, keys: Sequence[str], windows: Windows, name: str) -> DataFrame:
@@ -129,51 +137,53 @@ def count_spans(events: DataFrame, keys: Sequence[str], windows: Windows, name:
     return sum_ranges(windows.ranges(events).withColumn(name, F.lit(1)), keys, [name])
 
 
-def presence_ranges(events: DataFrame, keys: Sequence[str], windows: Windows, lanes: int | None = None) -> DataFrame:
+def presence_ranges(
+    events: DataFrame, keys: Sequence[str], windows: Windows, lanes: int | None = None, gathered: bool = False
+) -> DataFrame:
     """Disjoint ranges that cover exactly the windows in which each key has an event, with their ``LANE``.
 
-    Cut into blocks of ``overlap`` windows, an event covers the tail of one block and the head of the next.
-    All events of a key therefore reduce to its longest head and tail per block, a plain aggregation.
+    Each event adds the windows that the key's previous one does not reach, so no range is longer than ``overlap``.
+    Events that are not ``gathered`` by key yet are first reduced to the earliest and the latest of every block of
+    ``overlap`` windows, which together cover the windows of those in between.
     """
-    lanes = lanes or lanes_for(events, RANGE_ENDS)
-    width = windows.overlap
-    earliest, latest, block = F.col("_earliest"), F.col("_latest"), F.col("_block")
-    starts = (
-        scatter(events.select(*keys, windows.first("ts").alias("_first")), keys, lanes)
-        .groupBy(*keys, floor_div(F.col("_first"), width), LANE)
-        .agg(F.min("_first").alias("_earliest"), F.max("_first").alias("_latest"))
-    )
-    tail_start = floor_div(earliest, width) * width
-    head_start = tail_start + width
-    parts = F.array(
-        F.struct(tail_start.alias("_block"), tail_start.alias("_head_stop"), earliest.alias("_tail")),
-        F.struct(
-            head_start.alias("_block"), (latest + width).alias("_head_stop"), (head_start + width).alias("_tail")
-        ),
-    )
-    longest = (
-        gather(starts, keys, lanes)
-        .select(*keys, LANE, F.inline(parts))
-        .groupBy(*keys, "_block", LANE)
-        .agg(F.max("_head_stop").alias("_head_stop"), F.min("_tail").alias("_tail"))
+    width, first = windows.overlap, F.col("_first")
+    starts = events.withColumn("_first", windows.first("ts"))
+    if not gathered:
+        lanes = lanes or lanes_for(events, RANGE_ENDS)
+        blocks = (
+            scatter(starts.select(*keys, first), keys, lanes)
+            .groupBy(*keys, floor_div(first, width), LANE)
+            .agg(F.min(first).alias("_earliest"), F.max(first).alias("_latest"))
+        )
+        outermost = F.array_distinct(F.array("_earliest", "_latest"))
+        starts = gather(blocks, keys, lanes).withColumn("_first", F.explode(outermost))
+    previous = F.lag(first).over(Window.partitionBy(*keys, LANE).orderBy(first))
+    ranges = starts.select(
+        *keys, LANE, F.greatest(first, previous + width).alias("first_window"), (first + width - 1).alias("last_window")
     )
-    ranges = F.array(
-        F.struct(block.alias("first_window"), (F.col("_head_stop") - 1).alias("last_window")),
-        F.struct(
-            F.greatest("_head_stop", "_tail").alias("first_window"), (block + width - 1).alias("last_window")
-        ),
-    )
-    return longest.select(*keys, LANE, F.inline(ranges)).where(F.col("first_window") <= F.col("last_window"))
+    return ranges.where(F.col("first_window") <= F.col("last_window"))
 
 
 def distinct_spans(
     events: DataFrame, member: str, keys: Sequence[str], windows: Windows, name: str
 ) -> DataFrame:
-    """The exact number of distinct non-null ``member`` values per key, as spans."""
+    """The exact number of distinct non-null ``member`` values per key, as spans.
+
+    An ordinary key is shuffled once and counted in one task. Only a hot key is spread over tasks by member.
+    """
     events = events.where(F.col(member).isNotNull())
-    lanes = lanes_for(events, RANGE_ENDS)
-    present = presence_ranges(events, [*keys, member], windows, lanes)
-    return sum_ranges(present.withColumn(name, F.lit(1)), keys, [name], lanes)
+
+    def spans(part: DataFrame, lanes: int, gathered: bool = False) -> DataFrame:
+        present = presence_ranges(part, [*keys, member], windows, lanes, gathered)
+        return sum_ranges(present.withColumn(name, F.lit(1)), keys, [name], lanes, gathered=gathered)
+
+    if not keys:
+        return spans(events, lanes_for(events, RANGE_ENDS))
+    if "ts" not in (*keys, member):
+        events = windows.rounded(events)
+    # One task sorts both the events and the ends of their ranges.
+    ordinary, hot, lanes = split_hot(events, keys, 1 + RANGE_ENDS)
+    return spans(ordinary, lanes, gathered=True).unionByName(spans(hot, lanes))
 
 
 def window_count(

@@ -20,6 +20,7 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.pages.rankings import PAGE_WINDOWS
 from shopsignal.plans.pages.stragglers import hot_page_revisions
 from shopsignal.plans.shoppers.recommendations import SHOP_WEIGHT, WHOLE_SHOP, recommend
+from shopsignal.plans.trending.items import hot_items_by_visitors
 from shopsignal.session import default_settings
 from tests.support import assert_matches_definition, epoch, frame, numbered, rows_of, write_shop
 
@@ -66,6 +67,41 @@ def test_a_viewer_who_is_spread_over_lanes_counts_once(spark, tiny_lanes):
     assert rows_of(window_distinct(views, "user_id", WINDOWS, ["item_id"])) == expected
 
 
+@pytest.mark.parametrize("lane_rows", [LANE_ROWS, lanes.ROWS_PER_LANE])
+def test_only_the_rows_of_ordinary_keys_are_gathered(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", lane_rows)
+    views = _views(spark, 12_000)
+    ordinary, hot, _ = lanes.split_hot(views, ["item_id"], 1)
+    assert rows_of(ordinary.drop(lanes.LANE).unionByName(hot)) == rows_of(views)
+    assert _largest_task(ordinary) <= 1.5 * lane_rows
+    assert 4000 <= hot.count() < 4100
+
+
+@pytest.mark.parametrize("reloads", [1, 100], ids=["hot null key", "ordinary null key"])
+def test_distinct_counts_keep_null_keys_and_skip_null_members_and_times(spark, reloads):
+    rows = [(None, 1, 0), (None, 1, 0), (None, 2, 1), (5, None, 0), (5, 1, None), (5, 1, 2), *[(9, 1, 0)] * reloads]
+    views = frame(spark, rows, "item_id bigint, user_id bigint, ts timestamp")
+    for member, expected in (("user_id", [(None, 2), (5, 1), (9, 1)]), ("ts", [(None, 2), (5, 2), (9, 1)])):
+        assert rows_of(window_distinct(views, member, keys=["item_id"]), "item_id", "members") == expected
+
+
+@pytest.mark.parametrize("query", [hot_items_by_visitors])
+def test_hot_and_ordinary_items_are_ranked_together_on_odd_rows(spark, tiny_lanes, tmp_path, query):
+    # Made-up views around the epoch, where running sums restart, with nulls, copies and the hot item 0.
+    chance = random.Random(0)
+    users, items = [None, *range(30)], [None, *[0] * 20, *range(1, 100)]
+    times = [None, *range(-epoch(20_000), -epoch(-20_000), 150)]
+    rows = [(chance.choice(users), chance.choice(items), None, "pv", chance.choice(times)) for _ in range(1500)]
+    shop = write_shop(tmp_path, behavior_log=numbered(rows + rows[:300]))
+    assert_matches_definition(query(spark, shop), query.__name__, shop)
+
+
+def test_a_hot_item_with_one_viewer_is_ranked_in_all_of_its_windows(spark, tiny_lanes, tmp_path):
+    # Made-up reloads: two bursts, 55 minutes apart, keep the item in 23 windows without a change.
+    shop = write_shop(tmp_path, behavior_log=numbered([(1, 7, None, "pv", -300), (1, 7, None, "pv", 3000)] * 100))
+    assert rows_of(hot_items_by_visitors(spark, shop)) == [(300 * n, 1, 7, 1) for n in range(23)]
+
+
 def test_a_hot_key_stays_spread_until_it_is_reduced(spark):
     reloads = _views(spark, 6000).where("user_id = 0 and item_id = 0")
     assert _largest_task(lanes.scatter(reloads, ["user_id", "item_id"], 16)) < reloads.count() / 2

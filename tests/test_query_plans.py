@@ -15,7 +15,7 @@ from shopsignal.plans.pages.stragglers import hot_page_revisions
 from shopsignal.plans.payments.orders import open_order_backlog
 from shopsignal.plans.payments.reconciliation import unmatched_payments
 from shopsignal.plans.traffic.reports import rolling_day_visitors
-from shopsignal.plans.trending.items import rising_items
+from shopsignal.plans.trending.items import hot_items_by_visitors, rising_items
 from shopsignal.session import default_settings
 from shopsignal.streaming.history import Reach
 from shopsignal.streaming.job import Job
@@ -61,6 +61,13 @@ def test_filters_and_columns_reach_the_scan(spark, sample_shop, plan_of):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
 
 
+@pytest.mark.parametrize("query", [hot_items_by_visitors])
+def test_views_of_ordinary_items_are_shuffled_once_before_the_ranking(spark, sample_shop, plan_of, query):
+    plan = plan_of(query(spark, sample_shop))
+    assert plan.rpartition("WindowGroupLimit")[2].count("Exchange") == 1
+    assert "Generate" not in plan.rpartition("Exchange")[2]
+
+
 def test_page_rankings_are_cut_and_compared_after_one_shuffle(spark, sample_shop, plan_of):
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(hot_page_revisions(spark, sample_shop), "formatted"))
     assert len([columns for columns in shuffled if re.search(r"\b(ranking|window_end)#", columns)]) == 1
