rising_items: shuffle each view as one row

Symptom: rising_items wrote and read 127 MB of shuffle for a 46 MB behavior log.
Evidence: Each view was copied for the next hour before the first shuffle (7.8 million rows, 48 MB), and the ends of both ranges were shuffled again (6.7 million rows, 73 MB).
Fix: Send each view to its item's task first, and derive and sum both hours there. Only hot items are still spread, reduced and shuffled a second time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 426 s, shuffle 1.51 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 185 -> 143 MB; at 6 GB of input CPU 2184 -> 1622 s, shuffle 9.76 -> 1.85 GB, spill 3.51 -> 0.00 GB, read 2.24 -> 3.36 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 839 -> 235 MB; with hot keys, at 1 GB of input CPU 442 -> 430 s, shuffle 1.32 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 126 MB.

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.time import HOUR, MINUTE, period_number
 from shopsignal.operators.filters import keep_events
+from shopsignal.operators.lanes import LANE, scatter, split_hot
 from shopsignal.operators.ranking import ITEM_LABEL, ranking_report, top_n, top_n_over_spans, write_reports
 from shopsignal.operators.windows import (
     HOURLY,
+    RANGE_ENDS,
     count_spans,
     distinct_spans,
     sliding_windows,
@@ -110,22 +112,28 @@ def hot_items_by_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_n_over_spans(spans, ITEM_WINDOWS, "item_id", "visitors", TOP_ITEMS)
 
 
-def rising_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five items whose views grew most against the hour before, every five minutes."""
+def _current_and_previous_views(views: DataFrame, lanes: int, gathered: bool = False) -> DataFrame:
+    """Spans of each item's ``views`` and ``previous_views``, from views that are in lanes."""
     # A view counts as current in its own windows, and as previous in those of one hour later.
     hours_later = F.col("hours_later")
-    ranges = (
-        read_views(spark, data_dir, "item_id")
-        .withColumn("hours_later", F.explode(F.lit([0, 1])))
-        .select(
-            "item_id",
-            (ITEM_WINDOWS.first("ts") + hours_later * ITEM_WINDOWS.overlap).alias("first_window"),
-            (ITEM_WINDOWS.last("ts") + hours_later * ITEM_WINDOWS.overlap).alias("last_window"),
-            (1 - hours_later).alias("views"),
-            hours_later.alias("previous_views"),
-        )
+    ranges = views.withColumn("hours_later", F.explode(F.lit([0, 1]))).select(
+        "item_id",
+        LANE,
+        (ITEM_WINDOWS.first("ts") + hours_later * ITEM_WINDOWS.overlap).alias("first_window"),
+        (ITEM_WINDOWS.last("ts") + hours_later * ITEM_WINDOWS.overlap).alias("last_window"),
+        (1 - hours_later).alias("views"),
+        hours_later.alias("previous_views"),
     )
-    spans = sum_ranges(ranges, ["item_id"], ["views", "previous_views"])
+    return sum_ranges(ranges, ["item_id"], ["views", "previous_views"], lanes, gathered=gathered)
+
+
+def rising_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five items whose views grew most against the hour before, every five minutes."""
+    # A view is shuffled as one row, and only then turns into the ends of its two ranges.
+    views = ITEM_WINDOWS.rounded(read_views(spark, data_dir, "item_id"))
+    ordinary, hot, lanes = split_hot(views, ["item_id"], 2 * RANGE_ENDS)
+    hot_spans = _current_and_previous_views(scatter(hot, ["item_id"], lanes), lanes)
+    spans = _current_and_previous_views(ordinary, lanes, gathered=True).unionByName(hot_spans)
     gains = spans.withColumn("gain", F.col("views") - F.col("previous_views")).where(F.col("gain") > 0)
     return top_n_over_spans(gains, ITEM_WINDOWS, "item_id", "gain", TOP_ITEMS)
 

@@ -20,7 +20,7 @@ from shopsignal.operators.windows import (
 from shopsignal.plans.pages.rankings import PAGE_WINDOWS
 from shopsignal.plans.pages.stragglers import hot_page_revisions
 from shopsignal.plans.shoppers.recommendations import SHOP_WEIGHT, WHOLE_SHOP, recommend
-from shopsignal.plans.trending.items import hot_items_by_visitors
+from shopsignal.plans.trending.items import hot_items_by_visitors, rising_items
 from shopsignal.session import default_settings
 from tests.support import assert_matches_definition, epoch, frame, numbered, rows_of, write_shop
 
@@ -85,7 +85,7 @@ def test_distinct_counts_keep_null_keys_and_skip_null_members_and_times(spark, r
         assert rows_of(window_distinct(views, member, keys=["item_id"]), "item_id", "members") == expected
 
 
-@pytest.mark.parametrize("query", [hot_items_by_visitors])
+@pytest.mark.parametrize("query", [hot_items_by_visitors, rising_items])
 def test_hot_and_ordinary_items_are_ranked_together_on_odd_rows(spark, tiny_lanes, tmp_path, query):
     # Made-up views around the epoch, where running sums restart, with nulls, copies and the hot item 0.
     chance = random.Random(0)

@@ -61,7 +61,7 @@ def test_filters_and_columns_reach_the_scan(spark, sample_shop, plan_of):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
 
 
-@pytest.mark.parametrize("query", [hot_items_by_visitors])
+@pytest.mark.parametrize("query", [hot_items_by_visitors, rising_items])
 def test_views_of_ordinary_items_are_shuffled_once_before_the_ranking(spark, sample_shop, plan_of, query):
     plan = plan_of(query(spark, sample_shop))
     assert plan.rpartition("WindowGroupLimit")[2].count("Exchange") == 1
